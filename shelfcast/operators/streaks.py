@@ -1,0 +1,13 @@
+"""Unbroken stretches of days or weeks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+
+
+def group_streaks(rows: DataFrame, keys: Sequence[str], day: str, step: int = 1) -> GroupedData:
+    """Group rows, one for each ``keys`` and ``day``, into maximal runs ``step`` days apart."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(day))
+    # Along a run, date and place advance together, so their difference names the run.
+    return rows.withColumn("streak", F.unix_date(day) - place * step).groupBy(*keys, "streak")
