@@ -178,12 +178,15 @@ WITH {HISTORY_SQL},
 days AS (
     FROM history UNION ALL
     SELECT store, item, max(ds) + unnest(range(1, 91))::INT, NULL FROM history GROUP BY store, item
+),
+recent AS (
+    SELECT store, item, ds, avg(y) OVER w AS mean, max(y) OVER w AS high, min(y) OVER w AS low
+    FROM history WINDOW w AS (PARTITION BY store, item, dayofweek(ds) ORDER BY ds ROWS 3 PRECEDING)
 )
-SELECT ds, store, item, y::FLOAT AS y, (avg(y) OVER w)::FLOAT AS yhat,
-    (max(y) OVER w)::FLOAT AS yhat_upper, (min(y) OVER w)::FLOAT AS yhat_lower
-FROM days WINDOW w AS (
-    PARTITION BY store, item, dayofweek(ds) ORDER BY ds ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING
-)
+SELECT d.ds, d.store, d.item, y::FLOAT AS y,
+    mean::FLOAT AS yhat, high::FLOAT AS yhat_upper, low::FLOAT AS yhat_lower
+FROM days d ASOF LEFT JOIN recent r
+    ON r.store = d.store AND r.item = d.item AND dayofweek(r.ds) = dayofweek(d.ds) AND d.ds > r.ds
 """
 
 

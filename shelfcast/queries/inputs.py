@@ -97,7 +97,7 @@ holiday_days AS (
     WHERE holiday IS NOT NULL AND ds IS NOT NULL
 )"""
 
-PARSED_LINES_SQL = """
+PARSED_LINES_SQL = r"""
 cells AS (
     SELECT file_name, list_transform(
         regexp_extract_all(line || ',', '((?:"[^"]*"|[^,])*),', 1),
@@ -107,10 +107,10 @@ cells AS (
 ),
 parsed AS (
     SELECT file_name,
-        if(c[1] ~ '[0-9]{4}-[0-9]{2}-[0-9]{2}', try_cast(c[1] AS DATE), NULL) AS date,
-        if(c[2] ~ '[+-]?[0-9]+', try_cast(c[2] AS BIGINT), NULL) AS store,
-        if(c[3] ~ '[+-]?[0-9]+', try_cast(c[3] AS BIGINT), NULL) AS item,
-        if(c[4] ~ '[+-]?[0-9]+', try_cast(c[4] AS INT), NULL) AS sales
+        if(regexp_full_match(c[1], '\d{4}-\d{2}-\d{2}'), try_cast(c[1] AS DATE), NULL) AS date,
+        if(regexp_full_match(c[2], '[+-]?\d+'), try_cast(c[2] AS BIGINT), NULL) AS store,
+        if(regexp_full_match(c[3], '[+-]?\d+'), try_cast(c[3] AS BIGINT), NULL) AS item,
+        if(regexp_full_match(c[4], '[+-]?\d+'), try_cast(c[4] AS INT), NULL) AS sales
     FROM cells
 )"""
 
