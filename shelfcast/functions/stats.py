@@ -49,10 +49,14 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def sum_of(values: Column | str) -> Column:
+    """Sum of an array of numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def mean_of(values: Column | str) -> Column:
     """Mean of an array of numbers; null if it is empty."""
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    return F.try_divide(total, F.size(values))
+    return F.try_divide(sum_of(values), F.size(values))
 
 
 def median_of_sorted(values: Column) -> Column:

@@ -1,24 +1,18 @@
 """Simple forecasts: the bar that a fitted model has to clear."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, SERIES
 from shelfcast.functions.dates import weekday
 from shelfcast.functions.stats import line_slope, mean_of
-from shelfcast.operators.series import (
-    HORIZON_DAYS,
-    SERIES,
-    last_points,
-    pack,
-    split_last_days,
-    unpack,
-)
+from shelfcast.operators.packed import last_points, split_last_days, unpack
 
 _TIE = 1e-6
 
 
 def select_baseline(
-    history: DataFrame, test_days: int = HORIZON_DAYS, recent_days: int = 28
+    series: DataFrame, test_days: int = HORIZON_DAYS, recent_days: int = 28
 ) -> DataFrame:
     """Each simple forecast's error on a series' last ``test_days`` days, and the ``best`` one.
 
@@ -29,16 +23,16 @@ def select_baseline(
     sums = F.col("sums")
     n = F.size("train")
 
-    def add_point(so_far, point):
-        t = F.datediff(point.ds, "first_day").cast("double")
-        return F.array(so_far[0] + t, so_far[1] + point.y, so_far[2] + t * t, so_far[3] + t * point.y)
+    def add_point(so_far: Column, point: Column) -> Column:
+        t, y = F.datediff(point.ds, "first_day").cast("double"), point.y
+        return F.array(so_far[0] + t, so_far[1] + y, so_far[2] + t * t, so_far[3] + t * y)
 
-    def latest_on(day):
+    def latest_on(day: Column) -> Column:
         steps_back = F.nullif(F.array_position("weekdays_backwards", day), F.lit(0))
         return F.get("train", (n - steps_back).cast("int")).y
 
     summaries = (
-        split_last_days(pack(history).where(F.datediff("last_day", "first_day") >= test_days), test_days)
+        split_last_days(series, test_days)
         .withColumns(
             {
                 "sums": F.aggregate("train", F.array_repeat(F.lit(0.0), 4), add_point),

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SERIES
 from shelfcast.functions.stats import mean_of
-from shelfcast.operators.series import SERIES
 from shelfcast.sources.storage import checkpoint
 
 MONTHS = 12

@@ -8,27 +8,23 @@ It needs only sums and equi-joins, never a matrix over all series.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.models.seasonal import DEFAULTS, fit_points, predict
 from shelfcast.models.seasonal_fit import Settings
-from shelfcast.operators.hierarchy import ALL_LEVELS, LEVEL_KEYS, NODE, TOTAL_LEVELS, group_by_level
-from shelfcast.operators.series import (
-    HORIZON_DAYS,
-    SERIES,
-    holdout_points,
-    pack,
-    points_before,
-    unpack,
-)
-from shelfcast.sources.storage import checkpoint
+from shelfcast.operators.blocks import add_blocks, sum_in_blocks
+from shelfcast.operators.hierarchy import ALL_LEVELS, LEVEL_KEYS, NODE, TOTAL_LEVELS, on_levels
+from shelfcast.operators.history import complete_rows
+from shelfcast.operators.packed import holdout_points, pack_blocks, points_before, unpack
+from shelfcast.sources.storage import materialise
 
 _MIN_VARIANCE = 1e-9
 
 
 def forecast(
-    history: DataFrame,
+    sales: DataFrame,
     cutoff: date,
     horizon: int = HORIZON_DAYS,
     active_days: int = 28,
@@ -38,52 +34,48 @@ def forecast(
 
     Only series sold in the ``active_days`` before the cutoff take part.
     """
-    recent = F.col("ds").between(cutoff - timedelta(active_days), cutoff - timedelta(1))
-    active = history.where(recent).select(*SERIES).distinct()
-    totals = group_by_level(history.join(active, SERIES, "left_semi"), ALL_LEVELS, "ds")
-    fitted = pack(totals.agg(F.sum("y").alias("y")), NODE).withColumn(
-        "model", fit_points(points_before(cutoff), settings=settings)
-    )
+    sales = complete_rows(sales)
+    recent = F.col("date").between(cutoff - timedelta(active_days), cutoff - timedelta(1))
+    active = sales.where(recent).select(*SERIES).distinct()
+    blocks = on_levels(sum_in_blocks(sales).join(active, SERIES), ALL_LEVELS)
+    nodes = pack_blocks(add_blocks(blocks.groupBy(*NODE, "start")).repartition(*NODE), NODE)
+    fitted = nodes.withColumn("model", fit_points(points_before(cutoff), settings))
     base = predict(unpack(fitted, holdout_points(cutoff, horizon))).select(
         *NODE,
         "ds",
         "y",
         F.col("yhat").alias("base_yhat"),
-        F.pow(F.col("yhat_upper") - F.col("yhat"), 2).alias("variance"),
+        (F.pow(F.col("yhat_upper") - F.col("yhat"), 2) + _MIN_VARIANCE).alias("variance"),
     )
-    return reconcile(checkpoint(base))
+    return reconcile(materialise(base))
 
 
 def reconcile(base: DataFrame) -> DataFrame:
-    """Add a coherent ``yhat`` to the nodes' ``base_yhat``.
+    """Add a coherent ``yhat`` to the nodes' ``y`` and ``base_yhat``.
 
-    A node's disagreement with its series is shared among them by ``variance``, so the least
-    certain series give way most.
+    A node's disagreement with its series is shared among them by their positive ``variance``, so
+    the least certain series give way most.
     """
-    series = base.where(F.col("level") == "series").withColumn(
-        "variance", F.col("variance") + _MIN_VARIANCE
-    )
-    bottom_up = group_by_level(series, TOTAL_LEVELS, "ds").agg(
-        F.sum("base_yhat").alias("bottom_up"), F.sum("variance").alias("total_variance")
+    series = base.where(F.col("level") == "series").select(
+        *SERIES_DAY, F.col("base_yhat").alias("yhat"), "variance"
     )
-    gaps = _join_nodes(base, bottom_up).withColumn(
-        "gap", (F.col("base_yhat") - F.col("bottom_up")) / F.col("total_variance")
+    gaps = _beside_their_series(base, series, TOTAL_LEVELS).agg(
+        ((F.max("base_yhat") - F.sum("yhat")) / F.sum("variance")).alias("gap")
     )
-    adjusted = series.withColumn("yhat", F.col("base_yhat"))
     for level in TOTAL_LEVELS:
         keys = [*LEVEL_KEYS[level], "ds"]
         share = F.col("gap") * F.col("variance") / len(ALL_LEVELS)
-        adjusted = (
-            adjusted.join(gaps.where(F.col("level") == level).select(*keys, "gap"), keys)
-            .withColumn("yhat", F.col("yhat") + share)
-            .drop("gap")
-        )
-    coherent = group_by_level(adjusted, ALL_LEVELS, "ds").agg(F.sum("yhat").alias("yhat"))
-    return _join_nodes(base, coherent).drop("variance")
+        level_gaps = gaps.where(F.col("level") == level).select(*keys, "gap")
+        # The chain has one row for each day of the horizon.
+        joined = series.join(F.broadcast(level_gaps) if level == "chain" else level_gaps, keys)
+        series = joined.withColumn("yhat", F.col("yhat") + share).drop("gap")
+    return _beside_their_series(base, series, ALL_LEVELS).agg(
+        F.max("y").alias("y"), F.max("base_yhat").alias("base_yhat"), F.sum("yhat").alias("yhat")
+    )
 
 
-def _join_nodes(base: DataFrame, figures: DataFrame) -> DataFrame:
-    keys = [*NODE, "ds"]
-    same_node = [F.col(f"base.{key}").eqNullSafe(F.col(f"figures.{key}")) for key in keys]
-    added = [name for name in figures.columns if name not in keys]
-    return base.alias("base").join(figures.alias("figures"), same_node).select("base.*", *added)
+def _beside_their_series(base: DataFrame, series: DataFrame, levels: list[str]) -> GroupedData:
+    """Group each node's row of ``base`` with the rows of its ``series`` on the same day."""
+    nodes = base.where(F.col("level").isin(levels)).drop("variance")
+    rows = nodes.unionByName(on_levels(series, levels), allowMissingColumns=True)
+    return rows.groupBy(*NODE, "ds")

@@ -4,11 +4,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
-from shelfcast.operators.series import HORIZON_DAYS, SERIES
+from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
+from shelfcast.operators.packed import future_points, points_to_numpy
 
 # A rule gets one series' history (``ds`` and ``y``, in date order) and the days to predict.
 # It returns a frame indexed by day.
@@ -18,38 +21,44 @@ SAME_WEEKDAY_SCHEMA = "yhat float, yhat_upper float, yhat_lower float"
 
 
 def forecast_with_rule(
-    history: DataFrame, rule: Rule, schema: StructType | str, horizon: int = HORIZON_DAYS
+    series: DataFrame, rule: Rule, schema: StructType | str, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Apply ``rule`` to each series, for its history days and the ``horizon`` days after.
+    """Apply ``rule`` to each packed series, for its history days and the ``horizon`` days after.
 
     ``schema`` declares the rule's columns. The result has ``ds, store, item, y`` before them and
     exactly one row for each day: days that the rule leaves out get nulls.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    labels = StructType.fromDDL("ds int, store bigint, item bigint, y float")
-    if clashes := set(declared.names) & set(labels.names):
+    if clashes := set(declared.names) & {*SERIES_DAY, "y"}:
         raise ValueError(f"the rule cannot declare {sorted(clashes)}: they are added for it")
+    fields = list(to_arrow_type(declared.toNullable()))
 
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        order = np.argsort(rows["ds"].to_numpy())
-        known, y = rows["ds"].to_numpy()[order], rows["y"].to_numpy()[order]
-        wanted = np.concatenate([known, known[-1] + 1 + np.arange(horizon)])
-        days = pd.DatetimeIndex(wanted.astype("datetime64[D]").astype("datetime64[s]"))
-        result = rule(pd.DataFrame({"ds": days[: len(known)], "y": y}), days).reindex(days)
-        actuals = np.concatenate([y, np.full(horizon, np.nan)])
-        columns = {name: result[name].array for name in declared.names}
-        return pd.DataFrame({"ds": wanted, "item": key[0], "store": key[1], "y": actuals, **columns})
+    def run_rule(day_numbers: np.ndarray, y: np.ndarray) -> pd.DataFrame:
+        days = pd.DatetimeIndex(day_numbers.astype("datetime64[D]").astype("datetime64[s]"))
+        known = slice(len(days) - horizon)
+        return rule(pd.DataFrame({"ds": days[known], "y": y[known]}), days).reindex(days)
+
+    @F.arrow_udf(ArrayType(declared.toNullable()))
+    def run_batch(points: pa.Array) -> pa.Array:
+        days, y, lengths = points_to_numpy(points)
+        ends = np.cumsum(lengths)
+        results = map(run_rule, np.split(days, ends[:-1]), np.split(y, ends[:-1]))
+        rows = pd.concat(results, ignore_index=True)
+        columns = [pa.array(rows[field.name], field.type, safe=False) for field in fields]
+        values = pa.StructArray.from_arrays(columns, fields=fields)
+        return pa.ListArray.from_arrays([0, *ends], values)
 
-    # Days cross to Python as numbers, which spares a date object for every row.
     return (
-        history.select(*SERIES, F.unix_date("ds").alias("ds"), "y")
-        .groupBy("item", "store")
-        .applyInPandas(run, StructType(labels.fields + declared.fields))
-        .withColumn("ds", F.date_from_unix_date("ds"))
+        series.withColumn("points", F.concat("points", future_points(horizon)))
+        .withColumn("results", run_batch("points"))
+        .select(*SERIES, F.inline(F.arrays_zip("points", "results")))
+        .select("points.ds", *SERIES, F.col("points.y").cast("float").alias("y"), "results.*")
     )
 
 
-def same_weekday_rule(history: pd.DataFrame, days: pd.DatetimeIndex, depth: int = 4) -> pd.DataFrame:
+def same_weekday_rule(
+    history: pd.DataFrame, days: pd.DatetimeIndex, depth: int = 4
+) -> pd.DataFrame:
     """Mean, greatest and least y of the last ``depth`` earlier days on the same weekday."""
     known = pd.DatetimeIndex(history["ds"])
     known_weekdays, wanted_weekdays = known.weekday.to_numpy(), days.weekday.to_numpy()

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.series import SERIES
-from shelfcast.sources.storage import cached, checkpoint
+from shelfcast.functions.stats import sum_of
+from shelfcast.sources.storage import cached
 
 # How many earlier passes an extrapolation draws on.
 _MEMORY = 50
@@ -32,28 +32,31 @@ class _Pass(NamedTuple):
 
 
 def like_for_like_index(
-    history: DataFrame, tolerance: float = 1e-10, max_passes: int = 5000
+    series: DataFrame, tolerance: float = 1e-10, max_passes: int = 5000
 ) -> DataFrame:
     """For each day with positive sales: ``n_series``, ``sales`` and ``demand_index``.
 
     The index averages 1 over each group of days that some chain of series connects. Passes end
     when every day's sales are matched within the relative ``tolerance``.
     """
-    sold = history.where(F.col("y") > 0)
-    day_totals = checkpoint(
-        sold.groupBy("ds").agg(F.count("*").alias("n_series"), F.sum("y").alias("sales"))
+    sold = (
+        series.where(F.exists("points", lambda point: point.y > 0))
+        .select(F.filter("points", lambda point: point.y > 0).alias("points"))
+        .select("points.ds", "points.y", sum_of("points.y").alias("sales"))
     )
-    totals = day_totals.select(F.unix_date("ds").alias("day"), "sales").toArrow().sort_by("day")
-    days, sales = totals["day"].to_numpy(), totals["sales"].to_numpy().astype(float)
-    index = np.empty(0)
-    if len(days):
-        series = sold.groupBy(*SERIES).agg(
-            F.sum("y").cast("double").alias("sales"), F.collect_list(F.unix_date("ds")).alias("days")
+    with cached(sold):
+        totals = (
+            sold.select(F.inline(F.arrays_zip("ds", "y")))
+            .groupBy("ds")
+            .agg(F.count("*").alias("n_series"), F.sum("y").alias("sales"))
+            .toArrow()
+            .sort_by("ds")
         )
-        with cached(series.select("sales", "days")) as series:
-            index = _fit_index(series, days, sales, tolerance, max_passes)
-    fitted = pa.table({"ds": pa.array(days).cast(pa.date32()), "demand_index": index})
-    return day_totals.join(F.broadcast(history.sparkSession.createDataFrame(fitted)), "ds")
+        days = totals["ds"].cast(pa.int32()).to_numpy()
+        sales = totals["sales"].to_numpy().astype(float)
+        index = _fit_index(sold.drop("y"), days, sales, tolerance, max_passes) if len(days) else []
+    result = totals.append_column("demand_index", pa.array(index, pa.float64()))
+    return series.sparkSession.createDataFrame(result)
 
 
 def _fit_index(
@@ -129,8 +132,8 @@ def _sum_sizes(
     place_of = np.zeros(days[-1] - days[0] + 1, int)
     place_of[days - days[0]] = np.arange(len(days))
     for batch in batches:
-        places = place_of[batch["days"].flatten().to_numpy() - days[0]]
-        lengths = batch["days"].value_lengths().to_numpy()
+        places = place_of[batch["ds"].flatten().view(pa.int32()).to_numpy() - days[0]]
+        lengths = batch["ds"].value_lengths().to_numpy()
         starts = np.cumsum(lengths) - lengths
         sales, exposure = batch["sales"].to_numpy(), np.add.reduceat(index[places], starts)
         sizes += np.bincount(places, np.repeat(sales / exposure, lengths), len(days))

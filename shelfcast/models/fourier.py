@@ -4,9 +4,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, SERIES_DAY
 from shelfcast.functions.dates import weekday
 from shelfcast.models.waves import waves, weekdays, yearly_effect, yearly_fields, yearly_waves
-from shelfcast.operators.series import HORIZON_DAYS, SERIES_DAY, future_points, pack, solver, unpack
+from shelfcast.operators.packed import future_points, solver, unpack
 
 _WEEK = waves(np.arange(7), period=7, harmonics=3)
 _MODEL_SCHEMA = """
@@ -15,14 +16,14 @@ _MODEL_SCHEMA = """
 """
 
 
-def forecast(history: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+def forecast(series: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """``trend`` and ``yhat = trend * (1 + season)`` for the days after each series' last.
 
     The trend is the least-squares line. The 26 waves of the season are fitted jointly, with a
     ridge penalty of about one day's weight that keeps short and gappy series solvable.
     """
     model = F.col("model")
-    fitted = pack(history).withColumn("model", solver(_fit_series, _MODEL_SCHEMA)("points"))
+    fitted = series.withColumn("model", solver(_fit_series, _MODEL_SCHEMA)("points"))
     season = model.weekly[weekday("ds")] + yearly_effect()
     return (
         unpack(fitted, future_points(horizon))

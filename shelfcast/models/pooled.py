@@ -12,16 +12,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.functions.dates import RETAIL_YEAR_DAYS
-from shelfcast.functions.stats import clamp, forecast_error, median_of_sorted
+from shelfcast.functions.stats import clamp, forecast_error, mean_of, median_of_sorted
 from shelfcast.models.ratio import WEEKDAY, Season, season_totals
-from shelfcast.operators.series import (
-    HORIZON_DAYS,
-    SERIES,
-    SERIES_DAY,
-    last_points,
-    pack,
-)
+from shelfcast.operators.blocks import sum_in_blocks, with_block_sums
+from shelfcast.operators.history import complete_rows
+from shelfcast.operators.packed import last_points, pack
+from shelfcast.operators.series import series_days
 
 
 def _week_of_year(day: Column | str) -> Column:
@@ -37,7 +35,7 @@ _CHAIN_DAYS = 20
 _LEVEL_DAYS = 56
 
 
-def fit(history: DataFrame, min_days: int = 365) -> DataFrame:
+def fit(sales: DataFrame, min_days: int = 365) -> DataFrame:
     """The model as one row for each series: ``level``, the shared factors and ``n_donors``.
 
     Only *donors*, the series with ``min_days`` history days, teach seasons. A series' level is
@@ -45,7 +43,7 @@ def fit(history: DataFrame, min_days: int = 365) -> DataFrame:
     """
     ratio = clamp(F.col("sales") / F.col("expected"), *_RATIO_RANGE)
     by_item = (
-        season_totals(history, SEASONS)
+        season_totals(series_days(sales), SEASONS)
         .where((F.col("series_days") >= min_days) & (F.col("expected") > 0))
         .groupBy("item", "term", "position")
         .agg(F.sum("n_days").alias("n_days"), F.sum(ratio * F.col("n_days")).alias("ratios"))
@@ -62,7 +60,7 @@ def fit(history: DataFrame, min_days: int = 365) -> DataFrame:
         .groupBy("item")
         .agg(factors.alias("factors"))
     )
-    series = pack(history.repartition(*SERIES), SERIES, F.avg("y").alias("mean_y"))
+    series = pack(sales).withColumn("mean_y", mean_of("points.y"))
     adjusted = F.transform("points", lambda point: point.y / _season_on(point.ds))
     return (
         series.withColumn("points", last_points("points", _LEVEL_DAYS))
@@ -82,15 +80,14 @@ def fit(history: DataFrame, min_days: int = 365) -> DataFrame:
 
 
 def predict_from(
-    model: DataFrame, history: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS
+    model: DataFrame, sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """``yhat`` for the ``horizon`` days from ``cutoff``, beside the history's y where it has one."""
+    """``yhat`` for the ``horizon`` days from ``cutoff``, beside the day's sales ``y``."""
     last_day = cutoff + timedelta(horizon - 1)
-    return (
-        model.withColumn("ds", F.explode(F.sequence(F.lit(cutoff), F.lit(last_day))))
-        .withColumn("yhat", F.col("level") * _season_on("ds"))
-        .join(history.where(F.col("ds").between(cutoff, last_day)), SERIES_DAY, "left")
-    )
+    held_out = complete_rows(sales).where(F.col("date").between(cutoff, last_day))
+    days = model.withColumn("ds", F.explode(F.sequence(F.lit(cutoff), F.lit(last_day))))
+    predictions = days.withColumn("yhat", F.col("level") * _season_on("ds"))
+    return with_block_sums(predictions, y=sum_in_blocks(held_out))
 
 
 def holdout_errors(predictions: DataFrame) -> DataFrame:
@@ -103,13 +100,13 @@ def holdout_errors(predictions: DataFrame) -> DataFrame:
 
 
 def forecast_new_series(
-    history: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS, donor_days: int = 730
+    sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS, donor_days: int = 730
 ) -> DataFrame:
     """Forecast the series first sold in the year before ``cutoff``, with their donors' seasons."""
-    model = fit(history.where(F.col("ds") < cutoff), donor_days)
+    model = fit(sales.where(F.col("date") < cutoff), donor_days)
     donors = model.groupBy("item").agg(F.count_if(F.col("n_days") >= donor_days).alias("n_donors"))
     new = model.where(F.col("first_day") >= cutoff - timedelta(RETAIL_YEAR_DAYS))
-    rows = predict_from(new.join(donors, "item"), history, cutoff, horizon)
+    rows = predict_from(new.join(donors, "item"), sales, cutoff, horizon)
     return rows.select(*SERIES_DAY, "n_donors", "y", "yhat")
 
 

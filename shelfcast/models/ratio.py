@@ -10,17 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.functions.dates import weekday
 from shelfcast.functions.stats import forecast_error, line_slope
-from shelfcast.operators.series import (
-    HORIZON_DAYS,
-    SERIES,
-    SERIES_DAY,
-    future_points,
-    over_series,
-    pack,
-    unpack,
-)
+from shelfcast.operators.series import over_series, with_horizon
 
 # Below this the trend's sum is too near zero, or negative, for a factor to mean anything.
 _MIN_EXPECTED = 1e-6
@@ -46,7 +39,7 @@ class Season(NamedTuple):
 
 
 WEEKDAY = Season("weekday", weekday, range(7))
-MONTH = Season("month", F.month, range(1, 13))
+MONTH_OF_YEAR = Season("month", F.month, range(1, 13))
 
 
 def season_totals(history: DataFrame, seasons: Sequence[Season]) -> DataFrame:
@@ -60,8 +53,7 @@ def season_totals(history: DataFrame, seasons: Sequence[Season]) -> DataFrame:
         for season in seasons
     ]
     sums = (
-        history.repartition(*SERIES)
-        .select("*", F.inline(F.array(*places)))
+        history.select("*", F.inline(F.array(*places)))
         .groupBy(*SERIES, "term", "position")
         .agg(
             F.count("*").alias("n_days"),
@@ -70,6 +62,7 @@ def season_totals(history: DataFrame, seasons: Sequence[Season]) -> DataFrame:
             F.sum(t * t).alias("tt"),
             F.sum(t * F.col("y")).alias("ty"),
             F.min("ds").alias("first_day"),
+            F.max("ds").alias("last_day"),
         )
     )
     # The positions of any one term share out all of a series' days, so they add up to its line.
@@ -82,6 +75,7 @@ def season_totals(history: DataFrame, seasons: Sequence[Season]) -> DataFrame:
             "mean_y": y / n,
             "slope": line_slope(n, t, y, tt, ty),
             "first_day": F.min("first_day").over(whole),
+            "last_day": F.max("last_day").over(whole),
         }
     )
 
@@ -92,6 +86,7 @@ def season_totals(history: DataFrame, seasons: Sequence[Season]) -> DataFrame:
         *SERIES,
         "series_days",
         "first_day",
+        "last_day",
         trend_on(F.unix_date("first_day")).alias("intercept"),
         "slope",
         "term",
@@ -106,12 +101,12 @@ def fit(history: DataFrame) -> DataFrame:
     """One row for each series: its line and its ``weekday`` and ``month`` factors as arrays."""
     factor = F.when(F.col("expected") >= _MIN_EXPECTED, F.col("sales") / F.col("expected"))
     return (
-        season_totals(history, [WEEKDAY, MONTH])
+        season_totals(history, [WEEKDAY, MONTH_OF_YEAR])
         .withColumn("factor", factor)
         .groupBy(*SERIES)
         .agg(
-            *[F.min(name).alias(name) for name in ("first_day", "intercept", "slope")],
-            *[season.factors().alias(season.term) for season in (WEEKDAY, MONTH)],
+            *[F.min(name).alias(name) for name in ("first_day", "last_day", "intercept", "slope")],
+            *[season.factors().alias(season.term) for season in (WEEKDAY, MONTH_OF_YEAR)],
         )
     )
 
@@ -120,7 +115,7 @@ def model_terms(models: DataFrame) -> DataFrame:
     """The models as ``term, position, value`` rows: intercept, slope, 7 weekdays, 12 months."""
     entries = [("intercept", 0, F.col("intercept")), ("slope", 0, F.col("slope"))] + [
         (season.term, position, F.col(season.term)[place])
-        for season in (WEEKDAY, MONTH)
+        for season in (WEEKDAY, MONTH_OF_YEAR)
         for place, position in enumerate(season.positions)
     ]
     cells = [F.lit(cell) for entry in entries for cell in entry]
@@ -132,17 +127,16 @@ def forecast(
     history: DataFrame, horizon: int = HORIZON_DAYS, interval_width: float = 0.95
 ) -> DataFrame:
     """Predictions for each history day and the ``horizon`` after, with normal residual bounds."""
-    # Both sides of the join read the same shuffle, and it pairs whole series, not days.
-    series = pack(history.repartition(*SERIES)).drop("first_day").join(fit(history), SERIES)
+    days = history.join(fit(history), SERIES)
     trend = F.col("intercept") + F.col("slope") * F.datediff("ds", "first_day")
     sigma = F.sqrt(F.avg(forecast_error() * forecast_error()).over(over_series()))
     z = NormalDist().inv_cdf(0.5 + interval_width / 2)
     return (
-        unpack(series, F.concat("points", future_points(horizon)))
+        with_horizon(days, horizon, is_last=F.col("ds") == F.col("last_day"))
         .select(
             *SERIES_DAY,
             "y",
-            (trend * WEEKDAY.factor_on("ds") * MONTH.factor_on("ds")).alias("yhat"),
+            (trend * WEEKDAY.factor_on("ds") * MONTH_OF_YEAR.factor_on("ds")).alias("yhat"),
         )
         .withColumn("margin", z * sigma)
         .withColumns(

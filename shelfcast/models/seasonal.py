@@ -4,40 +4,38 @@ Fitting turns each packed series into a ``model`` struct. Predictions are plain
 arithmetic on that struct, so a saved model answers any day without Python and without the sales.
 """
 
+from collections import Counter
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
 from shelfcast.functions.dates import weekday
 from shelfcast.functions.stats import clamp
-from shelfcast.models.seasonal_fit import MODEL_SCHEMA, Settings, fit_series
+from shelfcast.models.seasonal_fit import MODEL_SCHEMA, Holidays, Settings, fit_series
 from shelfcast.models.waves import yearly_effect
-from shelfcast.operators.holidays import with_holidays
-from shelfcast.operators.reports import PREDICTION
-from shelfcast.operators.series import (
-    HORIZON_DAYS,
-    SERIES,
-    SERIES_DAY,
-    future_points,
-    pack,
-    solver,
-    unpack,
-)
+from shelfcast.operators.holidays import days_by_holiday, with_holidays
+from shelfcast.operators.packed import future_points, solver, unpack
 
 DEFAULTS = Settings()
 COMPONENTS = ["trend", "weekly", "yearly", "multiplicative_terms", "additive_terms"]
 
 
-def fit_points(*points: Column | str, settings: Settings = DEFAULTS) -> Column:
-    """The model fitted to packed points and, optionally, to their (ds, holiday) marks."""
-    return solver(partial(fit_series, settings), MODEL_SCHEMA)(*points)
+def fit_points(
+    points: Column | str, settings: Settings = DEFAULTS, holidays: Holidays | None = None
+) -> Column:
+    """The model fitted to packed points, at least one of which has a y."""
+    return solver(partial(fit_series, settings, holidays or {}), MODEL_SCHEMA)(points)
 
 
-def fit(history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def fit(
+    series: DataFrame, settings: Settings = DEFAULTS, holidays: Holidays | None = None
+) -> DataFrame:
     """The packed series, each with its ``model``. Series without any y are left out."""
-    series = pack(history).where(F.col("n_days") > 0)
-    return series.withColumn("model", fit_points("points", settings=settings))
+    usable = series.where(F.exists("points", lambda point: point.y.isNotNull()))
+    return usable.withColumn("model", fit_points("points", settings, holidays))
 
 
 def predict(rows: DataFrame, holiday_terms: Column | None = None) -> DataFrame:
@@ -120,14 +118,14 @@ def trend_bends(fitted: DataFrame) -> DataFrame:
     """The days on which each series' trend bends, with its slopes in units per day."""
     return (
         fitted.select(*SERIES, F.inline(F.array_distinct("model.stretches")))
+        .select(*SERIES, F.col("knot").alias("bend_day"), "slope_before", "slope_after")
         .withColumn("slope_change", F.col("slope_after") - F.col("slope_before"))
         .where(F.col("slope_change") != 0)
-        .select(*SERIES, F.col("knot").alias("bend_day"), "slope_before", "slope_after", "slope_change")
     )
 
 
 def forecast_with_holidays(
-    history: DataFrame,
+    series: DataFrame,
     calendar: DataFrame,
     horizon: int = HORIZON_DAYS,
     settings: Settings = DEFAULTS,
@@ -137,19 +135,14 @@ def forecast_with_holidays(
     ``holiday_effect`` is the units that the day's holidays add. A holiday that a series has never
     seen adds nothing.
     """
-    marks = F.transform("holidays", lambda name: F.struct("ds", name.alias("holiday")))
-    seen = F.collect_list(F.when(F.col("y").isNotNull(), F.col("marks")))
-    marked = with_holidays(history, calendar).withColumn("marks", marks)
-    fitted = (
-        pack(marked, SERIES, F.flatten(seen).alias("marks"))
-        .where(F.col("n_days") > 0)
-        .withColumn("model", fit_points("points", "marks", settings=settings))
-    )
-    effects = F.col("model.holidays")
-    total = F.aggregate("holidays", F.lit(0.0), lambda so_far, name: so_far + F.coalesce(effects[name], F.lit(0.0)))
-    days = with_holidays(_history_and_horizon(fitted, horizon), calendar)
+    holidays = days_by_holiday(calendar)
+    days = with_holidays(_history_and_horizon(fit(series, settings, holidays), horizon), calendar)
+    # A sum of fixed length is compiled with the rest of the prediction; a fold would not be.
+    most_on_one_day = max(Counter(chain.from_iterable(holidays.values())).values(), default=0)
+    effects = [F.col("model.holidays")[F.get("holidays", place)] for place in range(most_on_one_day)]
+    total = sum(map(F.zeroifnull, effects), F.lit(0.0))
     terms = F.col("holiday_terms")
-    rows = predict(days.withColumn("holiday_terms", F.coalesce(total, F.lit(0.0))), terms)
+    rows = predict(days.withColumn("holiday_terms", total), terms)
     units = F.when(F.col("model.multiplicative"), terms * F.col("trend")).otherwise(terms)
     return rows.select(*SERIES_DAY, "y", "is_holiday", units.alias("holiday_effect"), *PREDICTION)
 

@@ -8,6 +8,7 @@ level, as counts do, and to be heavy-tailed, so that bulk orders and keying erro
 Sales are divided by the series' typical size, so every prior is a share of that size.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -33,6 +34,9 @@ MODEL_SCHEMA = """
     drift double, weekly_margins array<double>, yearly_margins array<double>
 """
 
+# The days that each holiday covers, by name and counted from 1970.
+Holidays = Mapping[str, Sequence[int]]
+
 _MIN_STRETCH_DAYS = 28
 # Prior standard deviations. Higher harmonics are held tighter, which keeps the year smooth.
 _YEARLY_GROWTH_SD = 0.15
@@ -74,13 +78,7 @@ class Settings:
             raise ValueError("max_bends cannot be negative and bend_scale must be positive")
 
 
-def fit_series(
-    settings: Settings,
-    days: np.ndarray,
-    y: np.ndarray,
-    holiday_days: np.ndarray = np.empty(0, int),
-    holiday_names: np.ndarray = np.empty(0, object),
-) -> dict:
+def fit_series(settings: Settings, holidays: Holidays, days: np.ndarray, y: np.ndarray) -> dict:
     """The ``MODEL_SCHEMA`` fields for ascending ``days``, at least one of which has a y."""
     known = ~np.isnan(y)
     days, y = days[known], y[known]
@@ -91,14 +89,12 @@ def fit_series(
     # Weekday effects are centred on the days that the series has: some stores never open Sundays.
     week = np.eye(7) - (np.bincount(weekdays(days), minlength=7) / len(days))[:, None]
     week *= settings.weekly_seasonality
-    names, name_at = np.unique(holiday_names, return_inverse=True)
-    on_holiday = np.zeros((len(names), len(days)))
-    on_holiday[name_at, np.searchsorted(days, holiday_days)] = 1
+    on_holiday = np.reshape([np.isin(days, own) for own in holidays.values()], (-1, len(days)))
     blocks = [
         (_trend_basis(days, knots), np.r_[np.inf, _YEARLY_GROWTH_SD, np.zeros(len(knots) - 1)]),
         (week.take(weekdays(days), axis=1), np.full(7, _WEEKDAY_SD)),
         (yearly_waves(days) * settings.yearly_seasonality, _HARMONIC_SD),
-        (on_holiday, np.full(len(names), _HOLIDAY_SD)),
+        (on_holiday, np.full(len(holidays), _HOLIDAY_SD)),
     ]
     basis, prior_sd = map(np.concatenate, zip(*blocks))
     ends = np.cumsum([len(sd) for _, sd in blocks])
@@ -126,7 +122,7 @@ def fit_series(
         "stretches": [pieces[knot] for knot in knot_of_stretch],
         "weekly": unit * weights[weekly] @ week,
         **yearly_fields(unit * weights[yearly]),
-        "holidays": list(zip(names, unit * weights[holiday])),
+        "holidays": list(zip(holidays, unit * weights[holiday])),
         "noise_margin": noise * np.sqrt(size),
         "noise_floor": _NOISE_FLOOR * size,
         "level_margin": end_margins[0],

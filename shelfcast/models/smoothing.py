@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.functions.dates import weekday
 from shelfcast.functions.stats import ratio_if_positive
-from shelfcast.operators.series import HORIZON_DAYS, SERIES, SERIES_DAY, future_points, pack, unpack
+from shelfcast.operators.packed import future_points, unpack
+
+# The state of the fold is an array: the seven weekday offsets, then these two.
+_LEVEL, _SQUARES = 7, 8
 
 
 def forecast(
-    history: DataFrame,
+    series: DataFrame,
     horizon: int = HORIZON_DAYS,
     level_rate: float = 0.1,
     weekday_rate: float = 0.05,
@@ -20,57 +24,49 @@ def forecast(
     follows recent demand. ``rmse`` is the size of those one-step errors.
     """
 
-    def absorb(state: Column, point: Column) -> Column:
-        day = weekday(point.ds)
-        error = point.y - state.level - state.offsets[day]
-        offsets = F.transform(
-            state.offsets,
-            lambda offset, place: F.when(place == day, offset + weekday_rate * error).otherwise(offset),
-        )
-        return _state(state.level + level_rate * error, offsets, state.squares + error * error)
+    def absorb(state: Column, day: Column) -> Column:
+        error = day.y - state[_LEVEL] - state[day.weekday]
+        offsets = [
+            F.when(day.weekday == place, state[place] + weekday_rate * error).otherwise(state[place])
+            for place in range(7)
+        ]
+        return F.array(*offsets, state[_LEVEL] + level_rate * error, state[_SQUARES] + error**2)
 
+    days = F.transform("points", lambda point: point.withField("weekday", weekday(point.ds)))
     # The first day meets its own value: its error is zero and it changes nothing.
-    start = _state(F.col("points")[0].y.cast("double"), F.array_repeat(F.lit(0.0), 7), F.lit(0.0))
+    start = F.array(*[F.lit(0.0)] * 7, F.col("points")[0].y.cast("double"), F.lit(0.0))
+    smoothed = series.withColumn("state", F.aggregate(days, start, absorb))
     state = F.col("state")
-    smoothed = pack(history).withColumn("state", F.aggregate("points", start, absorb))
     return unpack(smoothed, future_points(horizon)).select(
         *SERIES_DAY,
-        (state.level + state.offsets[weekday("ds")]).alias("yhat"),
-        F.sqrt(ratio_if_positive(state.squares, F.col("n_days") - 1)).alias("rmse"),
+        (state[_LEVEL] + state[weekday("ds")]).alias("yhat"),
+        F.sqrt(ratio_if_positive(state[_SQUARES], F.col("n_days") - 1)).alias("rmse"),
     )
 
 
-def intermittent_rates(
-    history: DataFrame, rate: float = 0.1, max_share: float = 0.5
-) -> DataFrame:
+def intermittent_rates(series: DataFrame, rate: float = 0.1, max_share: float = 0.5) -> DataFrame:
     """Croston's daily demand rate for series that sell on under ``max_share`` of their days.
 
     The size of a sale and the days between sales are smoothed separately; the rate is their
     quotient. Missing, zero and negative days all count as days without demand.
     """
-    count = F.col("n_days")
-    span = F.datediff("last_day", "first_day") + 1
-    gaps = F.zip_with(
-        F.slice("points.ds", 2, count - 1), F.slice("points.ds", 1, count - 1), F.datediff
+    days, count = F.col("demand.ds"), F.size("demand")
+    span = F.datediff(F.array_max(days), F.array_min(days)) + 1
+    gaps = F.zip_with(F.slice(days, 2, count - 1), F.slice(days, 1, count - 1), F.datediff)
+    rates = F.struct(
+        count.cast("bigint").alias("n_demand_days"),
+        _smoothed(F.col("demand.y"), rate).alias("demand_size"),
+        _smoothed(gaps, rate).alias("demand_gap"),
     )
+    # Selecting by a generator picks the demand days once; a filter would for each condition.
+    if_slow = F.when((count >= 2) & (count < max_share * span), F.array(rates))
     return (
-        pack(history.where(F.col("y") > 0))
-        .where((count >= 2) & (count < max_share * span))
-        .withColumn("gaps", gaps)
-        .select(
-            *SERIES,
-            count.alias("n_demand_days"),
-            _smoothed(F.col("points.y"), rate).alias("demand_size"),
-            _smoothed(F.col("gaps"), rate).alias("demand_gap"),
-        )
+        series.withColumn("demand", F.filter("points", lambda point: point.y > 0))
+        .select(*SERIES, F.inline(if_slow))
         .withColumn("daily_rate", F.col("demand_size") / F.col("demand_gap"))
     )
 
 
-def _state(level: Column, offsets: Column, squares: Column) -> Column:
-    return F.struct(level.alias("level"), offsets.alias("offsets"), squares.alias("squares"))
-
-
 def _smoothed(values: Column, rate: float) -> Column:
     return F.aggregate(
         values, values[0].cast("double"), lambda level, value: level + rate * (value - level)

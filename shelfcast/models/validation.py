@@ -7,21 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
 from shelfcast.functions.stats import error_measures, mean_of
 from shelfcast.models.seasonal import DEFAULTS, fit_points, predict
 from shelfcast.models.seasonal_fit import Settings
-from shelfcast.operators.reports import PREDICTION
-from shelfcast.operators.series import (
-    HORIZON_DAYS,
-    SERIES,
-    SERIES_DAY,
-    over_series,
-    pack,
-    points_before,
-    points_between,
-    split_last_days,
-    unpack,
-)
+from shelfcast.operators.packed import points_before, points_between, split_last_days, unpack
+from shelfcast.operators.series import over_series
 
 TWO_YEARS = 730
 # Seasonality mode and whether the trend may bend, in order of preference among equals.
@@ -35,7 +26,7 @@ CANDIDATE = ["seasonality_mode", "bends"]
 
 
 def backtest(
-    history: DataFrame,
+    series: DataFrame,
     cutoffs: Sequence[date],
     horizon: int = HORIZON_DAYS,
     min_days: int = TWO_YEARS,
@@ -47,9 +38,7 @@ def backtest(
     """
     cutoff = F.col("cutoff")
     fitted = (
-        pack(history)
-        .where(F.col("n_days") > min_days)
-        .withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs))).cast("array<date>")))
+        series.withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs))).cast("array<date>")))
         .withColumn("test", points_between(cutoff, F.date_add(cutoff, horizon - 1)))
         .where(F.get("points", min_days - 1).ds < cutoff)
         .where(F.size("test") > 0)
@@ -66,7 +55,7 @@ def backtest_metrics(predictions: DataFrame) -> DataFrame:
 
 
 def candidate_predictions(
-    history: DataFrame, test_days: int = HORIZON_DAYS, min_days: int = TWO_YEARS
+    series: DataFrame, test_days: int = HORIZON_DAYS, min_days: int = TWO_YEARS
 ) -> DataFrame:
     """Each of the ``CANDIDATES``' predictions for each series' last ``test_days`` days."""
     candidates = [
@@ -78,8 +67,7 @@ def candidate_predictions(
         for mode, bends in CANDIDATES
     ]
     fitted = (
-        split_last_days(pack(history), test_days)
-        .where(F.size("train") >= min_days)
+        split_last_days(series, test_days, min_days)
         .select(
             *SERIES,
             "test",
@@ -113,7 +101,7 @@ def score_candidates(predictions: DataFrame) -> DataFrame:
 
 
 def shock_impact(
-    history: DataFrame,
+    series: DataFrame,
     first_day: date,
     last_day: date,
     min_days: int = 365,
@@ -121,14 +109,14 @@ def shock_impact(
 ) -> DataFrame:
     """Sales in a period against what a model fitted on all other days expected of it."""
     outside = F.filter("points", lambda point: ~point.ds.between(first_day, last_day))
-    n_inside = F.count_if(F.col("ds").between(first_day, last_day)).alias("n_inside")
+    n_inside = F.size("inside")
     fitted = (
-        pack(history, SERIES, n_inside)
-        .where((F.col("n_inside") > 0) & (F.col("n_days") - F.col("n_inside") >= min_days))
+        series.withColumn("inside", points_between(first_day, last_day))
+        .where(n_inside.between(1, F.size("points") - min_days))
         .withColumn("model", fit_points(outside, settings=settings))
     )
     return (
-        predict(unpack(fitted, points_between(first_day, last_day)))
+        predict(unpack(fitted, "inside"))
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_days"),

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SERIES, SERIES_DAY
 from shelfcast.functions.dates import RETAIL_YEAR_DAYS, weekday
 from shelfcast.functions.stats import (
     error_measures,
@@ -12,15 +13,16 @@ from shelfcast.functions.stats import (
     inside_interval,
     ratio_if_positive,
 )
+from shelfcast.operators.blocks import with_block_sums
+from shelfcast.operators.history import without_nulls
 from shelfcast.operators.holidays import with_holidays
-from shelfcast.operators.reports import ahead_of_run, with_actuals
-from shelfcast.operators.series import SERIES, SERIES_DAY, on_days
+from shelfcast.operators.reports import actuals_for, ahead_of_run, outcomes, with_actuals
 from shelfcast.operators.skew import with_rank
 
 
-def forecast_vs_actual(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+def forecast_vs_actual(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """Every prediction with its actual, error and whether its interval held; null if unknown."""
-    return with_actuals(forecasts, actuals).select(
+    return with_actuals(forecasts, sales).select(
         "training_date",
         *SERIES_DAY,
         "y",
@@ -30,20 +32,20 @@ def forecast_vs_actual(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     )
 
 
-def fit_metrics(forecasts: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:
+def fit_metrics(forecasts: DataFrame, sales: DataFrame, cutoff: date) -> DataFrame:
     """MAE, MSE and RMSE of each run and series over the days before ``cutoff``."""
     return (
-        with_actuals(forecasts.where(F.col("ds") < cutoff), history, "inner")
+        outcomes(forecasts.where(F.col("ds") < cutoff), sales)
         .groupBy("training_date", *SERIES)
         .agg(F.count("*").alias("n_days"), *error_measures("mae", "mse", "rmse"))
     )
 
 
-def accuracy_by_lead(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+def accuracy_by_lead(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """Error, interval coverage and width by days ahead; the training date itself is day 1."""
     width = F.col("yhat_upper").cast("double") - F.col("yhat_lower")
     return (
-        _outcomes(forecasts, actuals)
+        outcomes(ahead_of_run(forecasts), sales)
         .groupBy((F.datediff("ds", "training_date") + 1).alias("lead_day"))
         .agg(
             F.count("*").alias("n"),
@@ -53,10 +55,10 @@ def accuracy_by_lead(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     )
 
 
-def errors_by_calendar(forecasts: DataFrame, actuals: DataFrame, calendar: DataFrame) -> DataFrame:
+def errors_by_calendar(forecasts: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Bias and error for each store and weekday, on holidays and on ordinary days."""
     return (
-        with_holidays(_outcomes(forecasts, actuals), calendar)
+        with_holidays(outcomes(ahead_of_run(forecasts), sales), calendar)
         .groupBy("store", weekday("ds").alias("weekday"), "is_holiday")
         .agg(
             F.count("*").alias("n"),
@@ -67,14 +69,15 @@ def errors_by_calendar(forecasts: DataFrame, actuals: DataFrame, calendar: DataF
     )
 
 
-def skill_by_series(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+def skill_by_series(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """Each series' error relative to repeating last year's sales, worst of each store first."""
-    last_year = actuals.select(
-        *SERIES, F.date_add("ds", RETAIL_YEAR_DAYS).alias("ds"), F.col("y").alias("naive")
+    predictions = ahead_of_run(forecasts)
+    last_year = sales.withColumn("date", F.date_add("date", RETAIL_YEAR_DAYS))
+    compared = with_block_sums(
+        predictions, y=actuals_for(predictions, sales), naive=actuals_for(predictions, last_year)
     )
     scores = (
-        _outcomes(forecasts, actuals)
-        .join(on_days(last_year, ahead_of_run(forecasts)), SERIES_DAY)
+        without_nulls(compared, "y", "naive")
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n"),
@@ -84,8 +87,3 @@ def skill_by_series(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
         .withColumn("ratio", ratio_if_positive(F.col("mae"), F.col("naive_mae")))
     )
     return with_rank(scores, "store", "ratio", tiebreak="item")
-
-
-def _outcomes(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
-    """True predictions whose day has an actual."""
-    return with_actuals(ahead_of_run(forecasts), actuals, "inner")

@@ -5,10 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SERIES, SERIES_DAY
 from shelfcast.functions.dates import RETAIL_YEAR_DAYS
 from shelfcast.functions.stats import correlation, ratio_if_positive
-from shelfcast.operators.series import SERIES, SERIES_DAY, days_earlier, over_days, over_series
-from shelfcast.operators.streaks import group_streaks
+from shelfcast.operators.blocks import block_days
+from shelfcast.operators.series import (
+    days_earlier,
+    group_streaks,
+    over_days,
+    over_series,
+    series_blocks,
+)
 
 
 def rolling_demand(history: DataFrame, lengths: Sequence[int] = (7, 28, 365)) -> DataFrame:
@@ -26,7 +33,8 @@ def year_over_year(monthly: DataFrame) -> DataFrame:
 
     ``growth_ratio`` compares sales per history day, so missing days do not look like decline.
     """
-    year_before = over_series().orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-12, -12)
+    month_number = F.year("month") * 12 + F.month("month")
+    year_before = over_series().orderBy(month_number).rangeBetween(-12, -12)
     growth = ratio_if_positive(
         F.col("sales") / F.col("n_days"), F.col("prior_sales") / F.col("prior_days")
     )
@@ -39,21 +47,25 @@ def year_over_year(monthly: DataFrame) -> DataFrame:
 
 def autocorrelation(history: DataFrame, lags: Sequence[int] = (1, 7, 28, 182, 364)) -> DataFrame:
     """Correlation of each series with itself ``lag_days`` calendar days earlier."""
-    partners = F.array(*[days_earlier("y", lag) for lag in lags])
-    paired_y = F.when(F.col("earlier").isNotNull(), F.col("y"))
-    return (
-        history.withColumn("partners", partners)
-        .select(*SERIES, "y", F.posexplode("partners").alias("place", "earlier"))
-        .groupBy(*SERIES, F.lit(list(lags))[F.col("place")].alias("lag_days"))
-        .agg(
-            F.count("earlier").alias("n_pairs"),
-            correlation(paired_y, "earlier").alias("correlation"),
+
+    def figures(lag: int) -> Column:
+        earlier = F.col(f"y_{lag}")
+        return F.struct(
+            F.lit(lag).alias("lag_days"),
+            F.count(earlier).alias("n_pairs"),
+            correlation(F.when(earlier.isNotNull(), F.col("y")), earlier).alias("correlation"),
         )
+
+    return (
+        history.withColumns({f"y_{lag}": days_earlier("y", lag) for lag in lags})
+        .groupBy(*SERIES)
+        .agg(F.array(*map(figures, lags)).alias("by_lag"))
+        .select(*SERIES, F.inline("by_lag"))
     )
 
 
 def shock_episodes(
-    history: DataFrame,
+    sales: DataFrame,
     surge: float = 1.5,
     slump: float = 0.5,
     min_prior_sales: int = 100,
@@ -64,23 +76,26 @@ def shock_episodes(
     Only days that a series has in both years are compared, so new and closed stores do not count
     as a change in demand.
     """
-    sales, prior = F.col("sales"), F.col("prior_sales")
-    direction = F.when(sales >= surge * prior, "surge").when(sales <= slump * prior, "slump")
+    # A retail year is 26 fortnights, so a day and its partner have the same slot in their blocks.
+    paired = series_blocks(sales).withColumn("prior", days_earlier("sums", RETAIL_YEAR_DAYS, "start"))
+    now, before = F.col("sales"), F.col("prior_sales")
+    direction = F.when(now >= surge * before, "surge").when(now <= slump * before, "slump")
     weeks = (
-        history.withColumn("prior_y", days_earlier("y", RETAIL_YEAR_DAYS))
+        block_days(paired)
+        .withColumn("prior_y", F.col("prior")[F.col("slot")])
         .where(F.col("prior_y").isNotNull())
         .groupBy("item", F.trunc("ds", "week").alias("week"))
         .agg(F.sum("y").alias("sales"), F.sum("prior_y").alias("prior_sales"))
         .withColumn("direction", direction)
-        .where((prior >= min_prior_sales) & F.col("direction").isNotNull())
+        .where((before >= min_prior_sales) & F.col("direction").isNotNull())
     )
     return (
         group_streaks(weeks, ["item", "direction"], "week", step=7)
         .agg(
             F.min("week").alias("first_week"),
             F.count("*").alias("n_weeks"),
-            F.sum(sales).alias("sales"),
-            F.sum(prior).alias("prior_sales"),
+            F.sum(now).alias("sales"),
+            F.sum(before).alias("prior_sales"),
         )
         .where(F.col("n_weeks") >= min_weeks)
         .select("item", "first_week", "direction", "n_weeks", "sales", "prior_sales")

@@ -5,10 +5,10 @@ A *node* is a ``level`` with the store and item that it keeps; what it sums over
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.series import SERIES
+from shelfcast.columns import SERIES
 
 LEVEL_KEYS = {"series": ["store", "item"], "item": ["item"], "store": ["store"], "chain": []}
 ALL_LEVELS = list(LEVEL_KEYS)
@@ -16,13 +16,12 @@ TOTAL_LEVELS = ["item", "store", "chain"]
 NODE = ["level", *SERIES]
 
 
-def group_by_level(rows: DataFrame, levels: Sequence[str], *keys: str) -> GroupedData:
-    """Group rows of series by ``keys`` and by their node on each of ``levels``, in one pass."""
-    kept = {
-        key: F.when(
-            F.col("level").isin([level for level in levels if key in LEVEL_KEYS[level]]), F.col(key)
-        )
-        for key in SERIES
-    }
+def on_levels(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Rows of series, once for each of ``levels`` and labelled with their ``NODE`` on it."""
+
+    def if_kept(key: str) -> Column:
+        keeping = [level for level in levels if key in LEVEL_KEYS[level]]
+        return F.when(F.col("level").isin(keeping), F.col(key))
+
     copies = rows.withColumn("level", F.explode(F.lit(list(levels))))
-    return copies.withColumns(kept).groupBy(*NODE, *keys)
+    return copies.withColumns({key: if_kept(key) for key in SERIES})

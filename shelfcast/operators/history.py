@@ -6,10 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import days_after, month_start, utc_midnight
-from shelfcast.operators.series import HORIZON_DAYS, SERIES, SERIES_DAY, over_days
-
-SALES_COLUMNS = ["date", "store", "item", "sales"]
+from shelfcast.columns import SALES_COLUMNS, SERIES, SERIES_DAY
+from shelfcast.functions.dates import month_start, utc_midnight
+from shelfcast.operators.blocks import block_days, sum_in_blocks
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
@@ -18,22 +17,24 @@ def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(operator.and_, present))
 
 
-def daily_history(sales: DataFrame) -> DataFrame:
-    """Units for each store, item and day. A null key is a value; all-null sales give null y.
+def complete_rows(sales: DataFrame) -> DataFrame:
+    """The sales rows that have a date, a store, an item and units."""
+    return without_nulls(sales, *SALES_COLUMNS)
 
-    The sum is combined before the shuffle and keyed by day, so it spreads a hot series out.
-    """
-    return sales.groupBy(*SERIES, F.col("date").alias("ds")).agg(F.sum("sales").alias("y"))
+
+def dated_rows(sales: DataFrame) -> DataFrame:
+    """The sales rows that name a day and a series; their units may still be null."""
+    return without_nulls(sales, "date", *SERIES)
 
 
-def dated_history(sales: DataFrame) -> DataFrame:
-    """The daily history of rows that name a day and a series; y may still be null."""
-    return daily_history(without_nulls(sales, "date", *SERIES))
+def daily_history(sales: DataFrame) -> DataFrame:
+    """Units for each store, item and day. A null key is a value; all-null sales give null y."""
+    return block_days(sum_in_blocks(sales)).select(*SERIES_DAY, "y")
 
 
 def complete_history(sales: DataFrame) -> DataFrame:
-    """The daily history of complete rows: what models are fitted on."""
-    return daily_history(without_nulls(sales, *SALES_COLUMNS))
+    """The daily history of complete rows: no column is ever null."""
+    return daily_history(complete_rows(sales))
 
 
 def monthly_history(sales: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def monthly_history(sales: DataFrame) -> DataFrame:
     # One bit for each day of the month counts distinct days without grouping by day first.
     days_seen = F.bit_or(F.expr("shiftleft(1L, dayofmonth(date))"))
     return (
-        without_nulls(sales, *SALES_COLUMNS)
+        complete_rows(sales)
         .groupBy(*SERIES, month_start("date").alias("month"))
         .agg(F.sum("sales").alias("sales"), F.bit_count(days_seen).cast("bigint").alias("n_days"))
     )
@@ -59,7 +60,7 @@ def with_timestamps(history: DataFrame) -> DataFrame:
 
 def unique_messages(feed: DataFrame) -> DataFrame:
     """The complete messages of a batch or streaming feed, each once however often it came."""
-    return without_nulls(feed, *SALES_COLUMNS).dropDuplicates(["message_id"])
+    return complete_rows(feed).dropDuplicates(["message_id"])
 
 
 def sales_with_feed(sales: DataFrame, feed: DataFrame) -> DataFrame:
@@ -72,36 +73,16 @@ def of_series(rows: DataFrame, store: int, item: int) -> DataFrame:
     return rows.where((F.col("store") == store) & (F.col("item") == item))
 
 
+def on_days(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows on the days ``ds`` that occur in ``other``.
+
+    The distinct days are bounded by the calendar, so they are broadcast, and the rows of other
+    days never reach a shuffle.
+    """
+    return rows.join(F.broadcast(other.select("ds").distinct()), "ds", "left_semi")
+
+
 def series_history(sales: DataFrame, store: int, item: int) -> DataFrame:
     """The complete sales rows of one series as ``ds, y``, in date order and not summed."""
     rows = without_nulls(of_series(sales, store, item), "date", "sales")
     return rows.select(F.col("date").alias("ds"), F.col("sales").alias("y")).orderBy("ds", "y")
-
-
-def future_frame(history: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """The days to predict: each series' history days and the ``horizon`` days after its last."""
-    known = history.select(*SERIES_DAY, F.lit(False).alias("is_future"))
-    ahead = (
-        history.groupBy(*SERIES)
-        .agg(F.max("ds").alias("last_day"))
-        .select(*SERIES, F.explode(days_after("last_day", horizon)).alias("ds"))
-    )
-    return known.unionByName(ahead.withColumn("is_future", F.lit(True)))
-
-
-def fill_gaps(history: DataFrame) -> DataFrame:
-    """Make each series unbroken, drawing a straight line across every gap."""
-    gap = F.coalesce(F.datediff(F.lead("ds").over(over_days()), "ds"), F.lit(1))
-    rise = F.coalesce(F.lead("y").over(over_days()) - F.col("y"), F.lit(0))
-    step = F.col("step")
-    return (
-        history.withColumns({"gap": gap, "rise": rise.cast("double")})
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
-        .select(
-            *SERIES,
-            F.date_add("ds", step).alias("ds"),
-            F.when(step == 0, F.col("y")).alias("y"),
-            (F.col("y") + F.col("rise") * step / F.col("gap")).alias("y_filled"),
-            (step > 0).alias("filled"),
-        )
-    )

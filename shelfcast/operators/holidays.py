@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SERIES_DAY
 from shelfcast.functions.stats import ratio_if_positive
-from shelfcast.operators.history import without_nulls
-from shelfcast.operators.series import days_earlier, on_days
+from shelfcast.operators.history import complete_rows, without_nulls
 
 
 def holiday_calendar(holidays: DataFrame) -> DataFrame:
@@ -14,9 +14,8 @@ def holiday_calendar(holidays: DataFrame) -> DataFrame:
     A row covers the days from ``ds + lower_window`` to ``ds + upper_window``. Names are compared
     in lower case without outer spaces, so repeats and overlaps never multiply a day.
     """
-    first, last = (
-        F.date_add("ds", F.coalesce(window, F.lit(0))) for window in ("lower_window", "upper_window")
-    )
+    first = F.date_add("ds", F.coalesce("lower_window", F.lit(0)))
+    last = F.date_add("ds", F.coalesce("upper_window", F.lit(0)))
     return (
         without_nulls(holidays, "holiday", "ds")
         .where(first <= last)
@@ -33,25 +32,49 @@ def with_holidays(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return joined.withColumn("is_holiday", F.col("holidays").isNotNull())
 
 
-def holiday_uplift(history: DataFrame, calendar: DataFrame) -> DataFrame:
-    """For each holiday and item: sales on its days against the ordinary day a week before."""
-    base_days = calendar.select(F.date_sub("ds", 7).alias("ds")).join(calendar, "ds", "left_anti")
-    comparable = calendar.join(base_days.select(F.date_add("ds", 7).alias("ds")), "ds")
-    needed = comparable.select(F.explode(F.array("ds", F.date_sub("ds", 7))).alias("ds"))
+def days_by_holiday(calendar: DataFrame, max_names: int = 1000) -> dict[str, list[int]]:
+    """Each holiday's covered days, counted from 1970, for a model to carry into its tasks.
+
+    A model learns one effect for each name, so more than ``max_names`` of them are refused.
+    """
+    rows = (
+        calendar.select(F.explode("holidays").alias("holiday"), "ds")
+        .groupBy("holiday")
+        .agg(F.collect_list(F.unix_date("ds")))
+        .limit(max_names + 1)
+        .collect()
+    )
+    if len(rows) > max_names:
+        raise ValueError(f"the calendar has more than {max_names} different holidays")
+    return dict(sorted(rows))
+
+
+def holiday_uplift(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each holiday and item: sales on its days against the ordinary day a week before.
+
+    Both days of a pair are summed under the holiday's date, so pairing them needs no join of the
+    sales with themselves, and all other days are dropped before the shuffle.
+    """
+    comparable = calendar.join(calendar.select(F.date_add("ds", 7).alias("ds")), "ds", "left_anti")
+    dates = comparable.select("ds", F.explode(F.array("ds", F.date_sub("ds", 7))).alias("date"))
+    on_holiday = F.col("date") == F.col("ds")
     pairs = (
-        on_days(history, needed)
-        .withColumn("base_y", days_earlier("y", 7))
-        .where(F.col("base_y").isNotNull())
+        complete_rows(sales)
+        .join(F.broadcast(dates), "date")
+        .groupBy(*SERIES_DAY)
+        .agg(
+            F.sum(F.when(on_holiday, F.col("sales"))).alias("y"),
+            F.sum(F.when(~on_holiday, F.col("sales"))).alias("base_y"),
+        )
     )
-    sales, base_sales = F.sum("y"), F.sum("base_y")
     return (
-        with_holidays(pairs, comparable)
+        with_holidays(without_nulls(pairs, "y", "base_y"), calendar)
         .withColumn("holiday", F.explode("holidays"))
         .groupBy("holiday", "item")
         .agg(
             F.count("*").alias("n_days"),
-            sales.alias("sales"),
-            base_sales.alias("base_sales"),
-            ratio_if_positive(sales, base_sales).alias("uplift"),
+            F.sum("y").alias("sales"),
+            F.sum("base_y").alias("base_sales"),
         )
+        .withColumn("uplift", ratio_if_positive(F.col("sales"), F.col("base_sales")))
     )

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SERIES
 from shelfcast.functions.dates import month_start, weekday
 from shelfcast.functions.stats import ratio_if_positive
-from shelfcast.operators.history import SALES_COLUMNS, without_nulls
-from shelfcast.operators.series import SERIES
+from shelfcast.operators.history import complete_rows, without_nulls
 from shelfcast.operators.skew import with_preceding_total
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -55,7 +55,7 @@ def top_items_per_store(sales: DataFrame, count: int = 10) -> DataFrame:
     """Each store's ``count`` best-selling items of each year, with their share of its sales."""
     group = ["store", "year"]
     totals = (
-        without_nulls(sales, *SALES_COLUMNS)
+        complete_rows(sales)
         .groupBy("store", F.year("date").alias("year"), "item")
         .agg(F.sum("sales").alias("total_sale_items"))
     )

@@ -1,61 +1,61 @@
 """Audits of the input: what is missing, repeated, damaged or implausible."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import month_start
+from shelfcast.columns import SALES_COLUMNS, SERIES, SERIES_DAY
 from shelfcast.functions.stats import median_of_sorted
-from shelfcast.operators.history import SALES_COLUMNS, without_nulls
-from shelfcast.operators.series import SERIES, SERIES_DAY, over_series
+from shelfcast.operators.blocks import MONTH, block_days, sum_in_blocks
+from shelfcast.operators.history import complete_rows, without_nulls
+from shelfcast.operators.series import over_days, series_days
 
 
 def series_coverage(sales: DataFrame) -> DataFrame:
     """For each series: its span, gaps, incomplete rows and exactly repeated rows."""
-    copies = F.col("count")
-    complete = F.col("date").isNotNull() & F.col("sales").isNotNull()
-    # All incomplete rows of a series are gathered under a null day.
-    days = (
+    n_complete = F.count_if(F.col("date").isNotNull() & F.col("sales").isNotNull())
+    row_counts = (
         without_nulls(sales, *SERIES)
-        .groupBy(*SERIES, F.when(complete, F.col("date")).alias("ds"), "sales")
-        .count()
-        .groupBy(*SERIES_DAY)
+        .groupBy(*SERIES)
         .agg(
-            F.sum(copies).alias("n_rows"),
-            F.sum(copies - 1).alias("n_repeated"),
-            F.sum(copies * F.col("sales")).alias("y"),
+            F.count("*").alias("n_rows"),
+            (F.count("*") - n_complete).alias("n_incomplete"),
+            (n_complete - F.count_distinct("date", "sales")).alias("n_repeated"),
         )
-        .withColumn("gap", F.datediff("ds", F.lag("ds").over(over_series().orderBy("ds"))) - 1)
     )
-    dated = F.col("ds").isNotNull()
-    return days.groupBy(*SERIES).agg(
-        F.sum("n_rows").alias("n_rows"),
-        _or_zero(F.sum(F.when(~dated, F.col("n_rows")))).alias("n_incomplete"),
-        _or_zero(F.sum(F.when(dated, F.col("n_repeated")))).alias("n_repeated"),
-        F.count("ds").alias("n_days"),
-        F.min("ds").alias("first_day"),
-        F.max("ds").alias("last_day"),
-        _or_zero(F.sum("gap")).alias("missing_days"),
-        _or_zero(F.max("gap")).alias("longest_gap"),
-        F.count_if(dated & (F.col("y") <= 0)).alias("n_nonpositive_days"),
+    day_counts = (
+        series_days(sales)
+        .withColumn("gap", F.datediff("ds", F.lag("ds").over(over_days())).cast("bigint") - 1)
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("n_days"),
+            F.min("ds").alias("first_day"),
+            F.max("ds").alias("last_day"),
+            F.sum("gap").alias("missing_days"),
+            F.max("gap").alias("longest_gap"),
+            F.count_if(F.col("y") <= 0).alias("n_nonpositive_days"),
+        )
     )
+    return row_counts.join(day_counts, SERIES, "left").fillna(0)
 
 
-def demand_outliers(history: DataFrame, threshold: float = 6.0, min_days: int = 7) -> DataFrame:
+def demand_outliers(sales: DataFrame, threshold: float = 6.0, min_days: int = 7) -> DataFrame:
     """Days further than ``threshold`` median absolute deviations from their month's median.
 
-    Months with fewer than ``min_days`` history days, or without any spread, flag nothing.
+    Months with fewer than ``min_days`` history days, or without any spread, flag nothing. Each
+    month of a series is summed into one block, so the exact medians cost no further shuffle.
     """
-    values, median, mad = F.col("days.y"), F.col("median_y"), F.col("mad")
-    deviations = F.sort_array(F.transform(values, lambda y: F.abs(y - median)))
+    median, mad = F.col("median_y"), F.col("mad")
     deviation = F.col("y") - median
-    return (
-        history.groupBy("item", "store", month_start("ds"))
-        .agg(F.sort_array(F.collect_list(F.struct("y", "ds"))).alias("days"))
-        .where(F.size("days") >= min_days)
-        .withColumn("median_y", median_of_sorted(values))
-        .withColumn("deviations", deviations)
+    months = (
+        sum_in_blocks(complete_rows(sales), period=MONTH)
+        .where(F.bit_count("seen") >= min_days)
+        .withColumn("values", F.sort_array(F.array_compact("sums")))
+        .withColumn("median_y", median_of_sorted(F.col("values")))
+        .withColumn("deviations", F.sort_array(F.transform("values", lambda y: F.abs(y - median))))
         .withColumn("mad", median_of_sorted(F.col("deviations")))
-        .select(*SERIES, median, mad, F.inline("days"))
+    )
+    return (
+        block_days(months, MONTH)
         .where(F.abs(deviation) > threshold * F.nullif(mad, F.lit(0.0)))
         .select(*SERIES_DAY, "y", median, mad, (deviation / mad).alias("score"))
     )
@@ -77,9 +77,5 @@ def file_verdicts(lines: DataFrame, good: DataFrame, rejected: DataFrame) -> Dat
             F.count_if(F.array_contains("bad_cells", name)).alias(f"bad_{name}")
             for name in SALES_COLUMNS
         ],
-        _or_zero(F.sum("sales")).alias("good_units"),
+        F.coalesce(F.sum("sales"), F.lit(0)).alias("good_units"),
     )
-
-
-def _or_zero(figure: Column) -> Column:
-    return F.coalesce(figure, F.lit(0)).cast("bigint")

@@ -9,11 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
 from shelfcast.functions.dates import month_start, utc_midnight
-from shelfcast.operators.hierarchy import TOTAL_LEVELS, group_by_level
-from shelfcast.operators.series import HORIZON_DAYS, SERIES, SERIES_DAY, on_days, over_series
+from shelfcast.operators.blocks import sum_in_blocks, with_block_sums
+from shelfcast.operators.hierarchy import NODE, TOTAL_LEVELS, on_levels
+from shelfcast.operators.history import complete_rows, without_nulls
+from shelfcast.operators.series import over_series
 
-PREDICTION = ["yhat", "yhat_upper", "yhat_lower"]
 # Model column names and what the business calls them.
 BUSINESS_NAMES = {
     "ds": "date",
@@ -46,9 +48,23 @@ def forecast_in_force(forecasts: DataFrame) -> DataFrame:
     return ahead_of_run(forecasts).groupBy(*SERIES_DAY).agg(*newest)
 
 
-def with_actuals(forecasts: DataFrame, history: DataFrame, how: str = "left") -> DataFrame:
-    """Add the history's ``y`` for the same series and day."""
-    return forecasts.join(on_days(history, forecasts), SERIES_DAY, how)
+def actuals_for(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
+    """The history that ``forecasts`` can be compared with, in blocks.
+
+    The span of the forecasts reaches the scan as a filter, so older sales are not even read.
+    """
+    first, last = (forecasts.select(extreme("ds")).scalar() for extreme in (F.min, F.max))
+    return sum_in_blocks(complete_rows(sales).where(F.col("date").between(first, last)))
+
+
+def with_actuals(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add ``y``, the units that the series sold on the day; null if it has no such sales."""
+    return with_block_sums(forecasts, y=actuals_for(forecasts, sales))
+
+
+def outcomes(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
+    """The rows of ``with_actuals`` that have a y."""
+    return without_nulls(with_actuals(forecasts, sales), "y")
 
 
 def as_published(forecast: DataFrame, training_date: date | None = None) -> DataFrame:
@@ -67,16 +83,16 @@ def with_business_names(forecast: DataFrame) -> DataFrame:
     return forecast.withColumnsRenamed(BUSINESS_NAMES)
 
 
-def forecast_report(forecasts: DataFrame, history: DataFrame) -> DataFrame:
+def forecast_report(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """Every prediction beside the sales that its run knew; the horizon has null sales."""
     known = F.when(F.col("ds") < F.col("training_date"), F.col("y"))
-    return with_business_names(as_published(with_actuals(forecasts, history).withColumn("y", known)))
+    return with_business_names(as_published(with_actuals(forecasts, sales).withColumn("y", known)))
 
 
-def observed_report(forecasts: DataFrame, history: DataFrame) -> DataFrame:
+def observed_report(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """The complete rows of ``forecast_report``: fitted days with sales."""
     fitted = forecasts.where(F.col("ds") < F.col("training_date"))
-    return with_business_names(as_published(with_actuals(fitted, history, "inner")))
+    return with_business_names(as_published(outcomes(fitted, sales)))
 
 
 def next_days(forecasts: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
@@ -97,11 +113,10 @@ def close_up(forecasts: DataFrame, from_days: int = 545, to_days: int = 90) -> D
 
 
 def close_up_with_actuals(
-    forecasts: DataFrame, history: DataFrame, from_days: int = 545, to_days: int = 90
+    forecasts: DataFrame, sales: DataFrame, from_days: int = 545, to_days: int = 90
 ) -> DataFrame:
-    """``close_up`` with the history's ``y`` beside each day."""
-    rows = close_up(forecasts, from_days, to_days)
-    return rows.join(on_days(history, forecasts), SERIES_DAY, "left")
+    """``close_up`` with the day's sales ``y`` beside each row."""
+    return with_block_sums(close_up(forecasts, from_days, to_days), y=actuals_for(forecasts, sales))
 
 
 def monthly_totals(forecasts: DataFrame) -> DataFrame:
@@ -111,7 +126,8 @@ def monthly_totals(forecasts: DataFrame) -> DataFrame:
         .groupBy(*SERIES, month_start("ds").alias("month"))
         .agg(F.count("*").alias("n_rows"), F.sum("yhat").alias("predicted"))
     )
-    return group_by_level(by_series, TOTAL_LEVELS, "month").agg(
+    by_node = on_levels(by_series, TOTAL_LEVELS).groupBy(*NODE, "month")
+    return by_node.agg(
         F.count("*").alias("n_series"),
         F.sum("n_rows").alias("n_rows"),
         F.sum("predicted").alias("predicted"),

@@ -1,25 +1,35 @@
-"""Working on whole series: windows along the calendar, and series packed into one row.
+"""Windows along each series' calendar.
 
-A series is one store and item. Everything here takes a *history*, which has one row for each
-series and day. However many sales rows a series has, its history is no longer than the calendar,
-so a hot series weighs no more than any other by the time it is gathered in one place.
+They run over a history, which has one row for each series and day. However many sales rows a
+series has, its history is no longer than the calendar, so a hot series weighs no more than any
+other by the time it is gathered in one place.
 """
 
-from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
+from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.functions.dates import days_after
+from shelfcast.operators.blocks import block_days, sum_in_blocks
+from shelfcast.operators.history import complete_rows, dated_rows
 
-SERIES = ["store", "item"]
-SERIES_DAY = ["store", "item", "ds"]
-HORIZON_DAYS = 90
+
+def series_blocks(sales: DataFrame, keep_unknown_days: bool = False) -> DataFrame:
+    """The daily history in blocks, with each series gathered in one partition.
+
+    A day whose sales are all null is left out, or with ``keep_unknown_days`` kept with a null y.
+    """
+    rows = dated_rows(sales) if keep_unknown_days else complete_rows(sales)
+    return sum_in_blocks(rows).repartition(*SERIES)
+
+
+def series_days(sales: DataFrame, keep_unknown_days: bool = False) -> DataFrame:
+    """``series_blocks`` as a history, on which windows and sums by series need no shuffle."""
+    # Sorting the few blocks leaves next to nothing for a later sort of the many days.
+    blocks = series_blocks(sales, keep_unknown_days).sortWithinPartitions("item", "store", "start")
+    return block_days(blocks).select(*SERIES_DAY, "y")
 
 
 def over_series(*more_keys: str) -> WindowSpec:
@@ -27,112 +37,71 @@ def over_series(*more_keys: str) -> WindowSpec:
     return Window.partitionBy("item", "store", *more_keys)
 
 
-def over_days() -> WindowSpec:
+def over_days(day: str = "ds") -> WindowSpec:
     """Window along one series, whose range frames count calendar days."""
-    return over_series().orderBy(F.unix_date("ds"))
+    return over_series().orderBy(F.unix_date(day))
 
 
-def days_earlier(column: str, days: int) -> Column:
+def days_earlier(column: str, days: int, day: str = "ds") -> Column:
     """The series' value exactly ``days`` calendar days earlier; null if that day is missing."""
-    return F.max(column).over(over_days().rangeBetween(-days, -days))
-
-
-def on_days(history: DataFrame, other: DataFrame) -> DataFrame:
-    """The history on the days ``ds`` that occur in ``other``.
-
-    The distinct days are bounded by the calendar, so they are broadcast. Spark then applies the
-    filter to the sales scan and never sums or shuffles the other days.
-    """
-    return history.join(F.broadcast(other.select("ds").distinct()), "ds", "left_semi")
+    return F.first(column).over(over_days(day).rangeBetween(-days, -days))
 
 
-def pack(history: DataFrame, keys: Sequence[str] = SERIES, *extras: Column) -> DataFrame:
-    """One row for each series: its ``points`` (ds, y) in date order and ``n_days`` with a y.
+def with_horizon(history: DataFrame, horizon: int, is_last: Column) -> DataFrame:
+    """Repeat each series' last row for the ``horizon`` days after it, without its y.
 
-    ``extras`` are further aggregates to compute in the same pass.
+    Unlike a union with the future days, this keeps the history's partitioning and order.
     """
-    return history.groupBy(*reversed(keys)).agg(
-        F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("points"),
-        F.count("y").alias("n_days"),
-        F.min("ds").alias("first_day"),
-        F.max("ds").alias("last_day"),
-        *extras,
+    if horizon < 0:
+        raise ValueError(f"a horizon cannot be negative, got {horizon}")
+    ahead = F.col("ahead")
+    return (
+        history.withColumn("ahead", F.when(is_last, horizon).otherwise(0))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), ahead)))
+        .withColumns(
+            {
+                "ds": F.date_add("ds", ahead),
+                "y": F.when(ahead == 0, F.col("y")),
+                "is_future": ahead > 0,
+            }
+        )
+        .drop("ahead")
     )
 
 
-def unpack(series: DataFrame, points: Column | str) -> DataFrame:
-    """One row with ``ds`` and ``y`` for each of ``points``, beside the series' other columns."""
-    return series.withColumn("points", F.col(points) if isinstance(points, str) else points).select(
-        *[name for name in series.columns if name != "points"], F.inline("points")
+def future_frame(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """The days to predict: each series' dates in ``sales`` and the ``horizon`` days after."""
+    # Without their sums, the blocks are only a bit mask of the days.
+    blocks = sum_in_blocks(dated_rows(sales))
+    known = block_days(blocks).select(*SERIES_DAY, F.lit(False).alias("is_future"))
+    ahead = (
+        known.groupBy(*SERIES)
+        .agg(F.max("ds").alias("last_day"))
+        .select(*SERIES, F.explode(days_after("last_day", horizon)).alias("ds"))
+    )
+    return known.unionByName(ahead.withColumn("is_future", F.lit(True)))
+
+
+def fill_gaps(history: DataFrame) -> DataFrame:
+    """Make each series unbroken, drawing a straight line across every gap."""
+    gap = F.coalesce(F.datediff(F.lead("ds").over(over_days()), "ds"), F.lit(1))
+    rise = F.coalesce(F.lead("y").over(over_days()) - F.col("y"), F.lit(0))
+    step = F.col("step")
+    return (
+        history.withColumns({"gap": gap, "rise": rise.cast("double")})
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
+        .select(
+            *SERIES,
+            F.date_add("ds", step).alias("ds"),
+            F.when(step == 0, F.col("y")).alias("y"),
+            (F.col("y") + F.col("rise") * step / F.col("gap")).alias("y_filled"),
+            (step > 0).alias("filled"),
+        )
     )
 
 
-def points_before(day: Column | date) -> Column:
-    """The packed points dated strictly before ``day``."""
-    return F.filter("points", lambda point: point.ds < F.lit(day))
-
-
-def points_between(first: Column | date, last: Column | date) -> Column:
-    """The packed points from ``first`` to ``last``, both included."""
-    return F.filter("points", lambda point: point.ds.between(F.lit(first), F.lit(last)))
-
-
-def last_points(points: Column | str, count: int) -> Column:
-    """The last ``count`` points, or all if there are fewer."""
-    return F.slice(points, F.greatest(F.size(points) - count + 1, F.lit(1)), count)
-
-
-def future_points(horizon: int) -> Column:
-    """Points without a y for the ``horizon`` days after a packed series' last day."""
-    days = days_after("last_day", horizon)
-    return F.transform(days, lambda day: _point(day, F.lit(None).cast("bigint")))
-
-
-def holdout_points(cutoff: date, horizon: int) -> Column:
-    """A point for each of the ``horizon`` days from ``cutoff``, with its y where there is one."""
-    known = points_between(cutoff, cutoff + timedelta(horizon - 1))
-    days = days_after(F.lit(cutoff - timedelta(1)), horizon)
-    missing = F.array_except(days, known.ds)
-    return F.concat(known, F.transform(missing, lambda day: _point(day, F.lit(None).cast("bigint"))))
-
-
-def split_last_days(series: DataFrame, test_days: int) -> DataFrame:
-    """Split the points into ``test``, those of the last ``test_days`` days, and ``train``."""
-    start = F.date_sub("last_day", test_days - 1)
-    test = F.filter(last_points("points", test_days), lambda point: point.ds >= start)
-    train = F.slice("points", 1, F.size("points") - F.size("test"))
-    return series.withColumn("test", test).withColumn("train", train)
-
-
-def solver(solve: Callable[..., dict], schema: str) -> Callable[..., Column]:
-    """Turn a numeric routine for one series into a column function over packed series.
-
-    Each argument of the column function is an array of structs. ``solve`` gets every field of
-    them as a numpy array, dates as days since 1970 and numbers as floats with NaN for null, and
-    returns the fields of ``schema``. Series reach Python in Arrow batches.
-    """
-    result_type = StructType.fromDDL(schema)
-    arrow_type = to_arrow_type(result_type)
-
-    def solve_batch(*columns: pa.Array) -> pa.Array:
-        fields = [field for column in columns for field in _fields_by_row(column)]
-        return pa.array([solve(*row) for row in zip(*fields)], arrow_type)
-
-    return F.arrow_udf(solve_batch, result_type)
-
-
-def _point(day: Column, y: Column) -> Column:
-    return F.struct(day.alias("ds"), y.alias("y"))
-
-
-def _fields_by_row(column: pa.ListArray) -> list[list[np.ndarray]]:
-    offsets = column.offsets.to_numpy()
-    cuts = offsets[1:-1] - offsets[0]
-    return [np.split(_to_numpy(field), cuts) for field in column.flatten().flatten()]
-
-
-def _to_numpy(values: pa.Array) -> np.ndarray:
-    if pa.types.is_date32(values.type):
-        return values.view(pa.int32()).to_numpy().astype(np.int64)
-    array = values.to_numpy(zero_copy_only=False)
-    return array.astype(np.float64) if pa.types.is_primitive(values.type) else array
+def group_streaks(rows: DataFrame, keys: Sequence[str], day: str, step: int = 1) -> GroupedData:
+    """Group rows, one for each ``keys`` and ``day``, into maximal runs ``step`` days apart."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(day))
+    # Along a run, date and place advance together, so their difference names the run.
+    return rows.withColumn("streak", F.unix_date(day) - place * step).groupBy(*keys, "streak")

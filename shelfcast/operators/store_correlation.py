@@ -1,30 +1,33 @@
 """How closely an item's demand moves together across stores."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SERIES
+from shelfcast.operators.packed import pack, points_to_numpy
+
 SCHEMA = "item bigint, store_a bigint, store_b bigint, n_days bigint, correlation double"
 
 
-def correlate_stores(history: DataFrame, stores_per_tile: int = 64) -> DataFrame:
-    """For each item and two stores: the Pearson correlation of y over their common days.
+def correlate_stores(sales: DataFrame, stores_per_tile: int = 64) -> DataFrame:
+    """For each item and two stores: the Pearson correlation of their sales on common days.
 
     Pairing rows would multiply the history by the number of stores. Instead stores are hashed
     into tiles, and a task compares two tiles of one item as a store-by-day matrix. Its size does
     not depend on how many stores sell the item, and only finished coefficients leave it.
     """
-    n_stores = history.select("store").distinct().count()
-    n_tiles = max(1, math.ceil(n_stores / stores_per_tile))
+    n_tiles = sales.select(F.ceil(F.count_distinct("store") / stores_per_tile)).scalar()
     return (
-        history.withColumn("tile", F.pmod(F.hash("store"), F.lit(n_tiles)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+        pack(sales)
+        .withColumn("n_tiles", n_tiles)
+        .withColumn("tile", F.pmod(F.hash("store"), "n_tiles"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .select(
-            *history.columns,
-            (F.col("tile") < F.col("partner")).alias("in_low_tile"),
+            *SERIES,
+            "points",
+            "tile",
             F.least("tile", "partner").alias("low_tile"),
             F.greatest("tile", "partner").alias("high_tile"),
         )
@@ -33,28 +36,13 @@ def correlate_stores(history: DataFrame, stores_per_tile: int = 64) -> DataFrame
     )
 
 
-def _compare_tiles(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+def _compare_tiles(key: tuple[pa.Scalar, ...], series: pa.Table) -> pa.Table:
     item, low_tile, high_tile = (part.as_py() for part in key)
-    stores, first_row, store_at = np.unique(
-        rows["store"].to_numpy(), return_index=True, return_inverse=True
-    )
-    days, day_at = np.unique(rows["ds"].cast(pa.int32()).to_numpy(), return_inverse=True)
-    y = np.zeros((len(stores), len(days)))
-    present = np.zeros(y.shape, dtype=bool)
-    y[store_at, day_at], present[store_at, day_at] = rows["y"].to_numpy(), True
-
-    # Entry [a, b] describes store a on the days it shares with store b.
-    n_days = present @ present.T.astype(float)
-    means = y @ present.T / np.maximum(n_days, 1)
-    squares, products = np.empty_like(means), np.empty_like(means)
-    for a in range(len(stores)):
-        own = (y[a] - means[a][:, None]) * (present[a] & present)
-        squares[a] = np.einsum("bd,bd->b", own, own)
-        products[a] = np.einsum("bd,bd->b", own, y - means[:, a][:, None])
-
-    side = rows["in_low_tile"].to_numpy()[first_row]
-    across = (side[:, None] != side) | (low_tile == high_tile)
-    a, b = np.nonzero(np.triu(across & (n_days > 0), 1))
+    series = series.sort_by("store")
+    stores, tiles = series["store"].to_numpy(), series["tile"].to_numpy()
+    n_days, squares, products = _common_moments(*_as_matrix(series["points"].combine_chunks()))
+    wanted = (tiles[:, None] != tiles) | (low_tile == high_tile)
+    a, b = np.nonzero(np.triu(wanted & (n_days > 0), 1))
     spread = np.sqrt(squares[a, b] * squares[b, a])
     coefficient = np.clip(products[a, b] / np.where(spread > 0, spread, 1), -1, 1)
     return pa.table(
@@ -66,3 +54,26 @@ def _compare_tiles(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
             "correlation": pa.array(coefficient, mask=spread == 0),
         }
     )
+
+
+def _as_matrix(points: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Sales by store and day, 0 where missing, and which of them are present."""
+    days, values, lengths = points_to_numpy(points)
+    calendar, day_at = np.unique(days, return_inverse=True)
+    store_at = np.repeat(np.arange(len(points)), lengths)
+    y = np.zeros((len(points), len(calendar)))
+    present = np.zeros(y.shape, dtype=bool)
+    y[store_at, day_at], present[store_at, day_at] = values, True
+    return y, present
+
+
+def _common_moments(y: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Entry [a, b] is about the days that a shares with b: count, a's squares, cross products."""
+    n_days = present @ present.T.astype(float)
+    means = y @ present.T / np.maximum(n_days, 1)
+    squares, products = np.empty_like(means), np.empty_like(means)
+    for a in range(len(y)):
+        own = (y[a] - means[a][:, None]) * (present[a] & present)
+        squares[a] = np.einsum("bd,bd->b", own, own)
+        products[a] = np.einsum("bd,bd->b", own, y - means[:, a][:, None])
+    return n_days, squares, products

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.history import SALES_COLUMNS, without_nulls
+from shelfcast.operators.history import complete_rows, without_nulls
 from shelfcast.operators.profile import distinct_stores
 
 
@@ -46,7 +46,7 @@ def wide_history_preview(
 
 def store_totals_wide(sales: DataFrame, stores: Sequence[int] | None = None) -> DataFrame:
     """Units over all items for each day, from complete rows, ascending."""
-    complete = without_nulls(sales, *SALES_COLUMNS)
+    complete = complete_rows(sales)
     return _side_by_side(complete, ["ds"], _header(sales, stores)).orderBy("ds")
 
 

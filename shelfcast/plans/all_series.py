@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.functions.stats import error_measures, forecast_error
 from shelfcast.models import seasonal
-from shelfcast.operators.history import complete_history, dated_history, without_nulls
+from shelfcast.operators.history import without_nulls
+from shelfcast.operators.packed import pack
 from shelfcast.operators.reports import as_published, with_business_names
-from shelfcast.operators.series import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.plans.job import Job
 from shelfcast.sources.sales_files import InputFormat, read_sales
 
@@ -73,8 +74,8 @@ def evaluate_all_series(
     count; ``training_date`` defaults to today.
     """
     job = Job("evaluate_all_series", output_dir)
-    history = complete_history(read_sales(spark, input_path, input_format))
-    fitted = seasonal.forecast(seasonal.fit(history), horizon=0)
+    series = pack(read_sales(spark, input_path, input_format))
+    fitted = seasonal.forecast(seasonal.fit(series), horizon=0)
     judged = fitted if cutoff is None else fitted.where(F.col("ds") < cutoff)
     errors = job.write(
         "daily_errors", judged.select(*SERIES_DAY, "y", "yhat", forecast_error().alias("error"))
@@ -123,5 +124,5 @@ def run_log(sales: DataFrame, forecasts: DataFrame, horizon: int, training_date:
 
 
 def _write_forecasts(job: Job, sales: DataFrame, horizon: int, training_date: date) -> DataFrame:
-    forecast = seasonal.forecast(seasonal.fit(dated_history(sales)), horizon)
+    forecast = seasonal.forecast(seasonal.fit(pack(sales, keep_unknown_days=True)), horizon)
     return job.write("forecasts", as_published(forecast, training_date))

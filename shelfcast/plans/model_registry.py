@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.columns import PREDICTION, SERIES
 from shelfcast.models import seasonal
 from shelfcast.models.seasonal_fit import MODEL_SCHEMA
-from shelfcast.operators.reports import PREDICTION
-from shelfcast.operators.series import SERIES
 from shelfcast.operators.skew import salted_lookup
 from shelfcast.sources.keyed_table import KeyedTable
 

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
 from shelfcast.models import seasonal
-from shelfcast.operators.reports import PREDICTION
-from shelfcast.operators.series import HORIZON_DAYS, SERIES, SERIES_DAY, pack
 from shelfcast.sources.storage import Folder
 
 _INPUT_SCHEMA = (
@@ -43,12 +42,12 @@ class ResumableRun:
         self._horizon = horizon
         self._chunks = chunks
 
-    def attempt(self, history: DataFrame, max_chunks: int | None = None) -> bool:
+    def attempt(self, series: DataFrame, max_chunks: int | None = None) -> bool:
         """Forecast the unfinished chunks, or ``max_chunks`` of them; tell whether all are done."""
         if "input" not in self._root.names():
             chunk = F.pmod(F.xxhash64(*SERIES), F.lit(self._chunks)).alias("chunk")
-            series = pack(history).select(*SERIES, "points", "last_day", chunk)
-            self._root.add("input", series, partition_by="chunk")
+            chunked = series.select(*SERIES, "points", "last_day", chunk)
+            self._root.add("input", chunked, partition_by="chunk")
         finished = self._forecasts.names()
         pending = [name for name in self._input.names() if name not in finished]
         number = 1

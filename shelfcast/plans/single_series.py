@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, PREDICTION
 from shelfcast.functions.stats import error_measures
 from shelfcast.models import seasonal
 from shelfcast.operators import profile
-from shelfcast.operators.history import complete_history, of_series
-from shelfcast.operators.reports import PREDICTION, close_up
-from shelfcast.operators.series import HORIZON_DAYS
+from shelfcast.operators.history import of_series
+from shelfcast.operators.packed import pack
+from shelfcast.operators.reports import close_up
 from shelfcast.plans.job import Job
 from shelfcast.sources.sales_files import InputFormat, read_sales
 
@@ -65,7 +66,7 @@ def outlook_for_one_series(
 def _profile_and_forecast(
     job: Job, sales: DataFrame, store: int, item: int, horizon: int
 ) -> DataFrame:
-    fitted = seasonal.fit(complete_history(of_series(sales, store, item)))
+    fitted = seasonal.fit(pack(of_series(sales, store, item)))
     by_day, components = job.write_together(
         sales_by_day=profile.sales_by_day(sales), components=seasonal.forecast(fitted, horizon)
     )

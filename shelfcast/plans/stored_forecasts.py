@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.models import seasonal
-from shelfcast.operators.history import complete_history, sales_with_feed, unique_messages
-from shelfcast.operators.series import HORIZON_DAYS, SERIES, SERIES_DAY, pack
+from shelfcast.operators.history import sales_with_feed, unique_messages
+from shelfcast.operators.packed import pack, pack_blocks
+from shelfcast.operators.series import series_blocks
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.storage import checkpoint
 
@@ -53,7 +55,7 @@ class RefreshedForecasts:
 
     def publish(self, sales: DataFrame, training_date: date) -> None:
         """Forecast every series in ``sales``."""
-        self._refit(pack(complete_history(sales)), training_date)
+        self._refit(pack(sales), training_date)
 
     def refresh(self, sales: DataFrame, feed: DataFrame, training_date: date) -> int:
         """Refit the series whose messages changed, replace all their rows, and count them.
@@ -70,8 +72,8 @@ class RefreshedForecasts:
         changed = checkpoint(digests.join(seen, digests.columns, "left_anti"))
         count = changed.count()
         if count:
-            history = complete_history(sales_with_feed(sales, feed)).join(changed, SERIES)
-            self._refit(pack(history, ["feed_digest", *SERIES]), training_date)
+            blocks = series_blocks(sales_with_feed(sales, feed)).join(changed, SERIES)
+            self._refit(pack_blocks(blocks, ["feed_digest", *SERIES]), training_date)
         return count
 
     def read(self) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.history import daily_history, unique_messages
-from shelfcast.operators.series import SERIES, SERIES_DAY, on_days
+from shelfcast.columns import SERIES, SERIES_DAY
+from shelfcast.operators.history import daily_history, on_days, unique_messages
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.tables import SALES_SCHEMA
 

@@ -1,4 +1,4 @@
-"""Jobs that examine models on a daily history and keep the evidence."""
+"""Jobs that examine models and keep the evidence."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,48 +6,48 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.models import clusters, pooled, seasonal, validation
-from shelfcast.operators.series import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.plans.job import Job
 
 
 def backtest(
-    history: DataFrame, output_dir: str, cutoffs: Sequence[date], horizon: int = HORIZON_DAYS
+    series: DataFrame, output_dir: str, cutoffs: Sequence[date], horizon: int = HORIZON_DAYS
 ) -> Job:
     """Refit at each cutoff; write the out-of-sample ``predictions`` and their ``metrics``."""
     job = Job("backtest", output_dir)
-    predictions = job.write("predictions", validation.backtest(history, cutoffs, horizon))
+    predictions = job.write("predictions", validation.backtest(series, cutoffs, horizon))
     job.write("metrics", validation.backtest_metrics(predictions))
     return job.finish()
 
 
-def tune(history: DataFrame, output_dir: str, test_days: int = HORIZON_DAYS) -> Job:
+def tune(series: DataFrame, output_dir: str, test_days: int = HORIZON_DAYS) -> Job:
     """Try each candidate; write its ``predictions``, the ``scores`` and the ``chosen_settings``."""
     job = Job("tune", output_dir)
-    predictions = job.write("predictions", validation.candidate_predictions(history, test_days))
+    predictions = job.write("predictions", validation.candidate_predictions(series, test_days))
     scores = job.write("scores", validation.score_candidates(predictions))
     job.write("chosen_settings", scores.where("chosen").select(*SERIES, *validation.CANDIDATE))
     return job.finish()
 
 
-def find_bends(history: DataFrame, output_dir: str) -> Job:
+def find_bends(series: DataFrame, output_dir: str) -> Job:
     """Fit every series once; write the ``fitted`` series with their models, and their ``bends``."""
     job = Job("find_bends", output_dir)
-    fitted = job.write("fitted", seasonal.fit(history))
+    fitted = job.write("fitted", seasonal.fit(series))
     job.write("bends", seasonal.trend_bends(fitted))
     return job.finish()
 
 
 def train_pooled_model(
-    history: DataFrame, output_dir: str, cutoff: date, horizon: int = HORIZON_DAYS
+    sales: DataFrame, output_dir: str, cutoff: date, horizon: int = HORIZON_DAYS
 ) -> Job:
     """Train one ``model`` on the days before ``cutoff`` and test its ``predictions`` on the next.
 
     Reports the held-out ``mae`` beside ``mean_mae``, that of each series' earlier mean.
     """
     job = Job("train_pooled_model", output_dir)
-    model = job.write("model", pooled.fit(history.where(F.col("ds") < cutoff)))
-    held_out = pooled.predict_from(model, history, cutoff, horizon)
+    model = job.write("model", pooled.fit(sales.where(F.col("date") < cutoff)))
+    held_out = pooled.predict_from(model, sales, cutoff, horizon)
     predictions = job.write("predictions", held_out.select(*SERIES_DAY, "y", "yhat", "mean_y"))
     job.report(**pooled.holdout_errors(predictions).first().asDict())
     return job.finish()

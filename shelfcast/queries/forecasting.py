@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES_DAY
 from shelfcast.models import (
     baselines,
     coherent,
@@ -16,8 +17,6 @@ from shelfcast.models import (
     smoothing,
     validation,
 )
-from shelfcast.operators.reports import PREDICTION
-from shelfcast.operators.series import HORIZON_DAYS, SERIES_DAY
 from shelfcast.plans import studies
 from shelfcast.queries.inputs import HISTORY_SQL, HOLDOUT_START, Inputs, output_folder
 from shelfcast.sources.storage import save_parquet
@@ -94,7 +93,7 @@ FROM fitted WINDOW w AS (PARTITION BY store, item)
 
 def fourier_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """A repeatable forecast with smooth weekly and yearly seasons instead of monthly steps."""
-    return fourier.forecast(Inputs(spark, data_dir).history, horizon)
+    return fourier.forecast(Inputs(spark, data_dir).series, horizon)
 
 
 def smoothing_forecast(
@@ -105,12 +104,12 @@ def smoothing_forecast(
     weekday_rate: float = 0.05,
 ) -> DataFrame:
     """A fast-adapting forecast by exponential smoothing with a weekly season."""
-    return smoothing.forecast(Inputs(spark, data_dir).history, horizon, level_rate, weekday_rate)
+    return smoothing.forecast(Inputs(spark, data_dir).series, horizon, level_rate, weekday_rate)
 
 
 def intermittent_demand_forecast(spark: SparkSession, data_dir: str, rate: float = 0.1) -> DataFrame:
     """A daily demand rate for slow movers, which sell too seldom for a seasonal model."""
-    return smoothing.intermittent_rates(Inputs(spark, data_dir).history, rate)
+    return smoothing.intermittent_rates(Inputs(spark, data_dir).series, rate)
 
 
 INTERMITTENT_DEMAND_FORECAST_SQL = f"""
@@ -134,7 +133,7 @@ FROM sequences
 
 def select_baseline_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simple forecast that did best on each series' last 90 days."""
-    return baselines.select_baseline(Inputs(spark, data_dir).history)
+    return baselines.select_baseline(Inputs(spark, data_dir).series)
 
 
 SELECT_BASELINE_PER_SERIES_SQL = f"""
@@ -167,9 +166,9 @@ def custom_model_per_series(
     spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """A user's own rule run on every series: here, the last four days on the same weekday."""
-    history = Inputs(spark, data_dir).history
+    series = Inputs(spark, data_dir).series
     return custom.forecast_with_rule(
-        history, custom.same_weekday_rule, custom.SAME_WEEKDAY_SCHEMA, horizon
+        series, custom.same_weekday_rule, custom.SAME_WEEKDAY_SCHEMA, horizon
     )
 
 
@@ -194,7 +193,7 @@ def forecast_components(
     spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """Every series' forecast explained by its trend, weekly and yearly parts."""
-    rows = seasonal.forecast(seasonal.fit(Inputs(spark, data_dir).history), horizon)
+    rows = seasonal.forecast(seasonal.fit(Inputs(spark, data_dir).series), horizon)
     return rows.select(*SERIES_DAY, "y", "trend", "weekly", "yearly", "multiplicative_terms", "yhat")
 
 
@@ -202,7 +201,7 @@ def component_uncertainty(
     spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """The full forecast table, with lower and upper bounds for the trend and each season."""
-    fitted = seasonal.fit(Inputs(spark, data_dir).history)
+    fitted = seasonal.fit(Inputs(spark, data_dir).series)
     return seasonal.forecast_with_uncertainty(fitted, horizon)
 
 
@@ -210,28 +209,28 @@ def changepoint_forecast(
     spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, output_dir: str | None = None
 ) -> DataFrame:
     """A forecast whose trend bends where growth changed; the bends are saved too."""
-    job = studies.find_bends(Inputs(spark, data_dir).history, output_folder(spark, output_dir))
+    job = studies.find_bends(Inputs(spark, data_dir).series, output_folder(spark, output_dir))
     rows = seasonal.forecast(job.tables["fitted"], horizon)
     return rows.select(*SERIES_DAY, "y", "trend", *PREDICTION)
 
 
 def trend_bends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each series' fitted trend bends, and by how much."""
-    return seasonal.trend_bends(seasonal.fit(Inputs(spark, data_dir).history))
+    return seasonal.trend_bends(seasonal.fit(Inputs(spark, data_dir).series))
 
 
 def holiday_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """A forecast with learned holiday effects on top of trend and seasons."""
     inputs = Inputs(spark, data_dir)
-    return seasonal.forecast_with_holidays(inputs.history, inputs.calendar, horizon)
+    return seasonal.forecast_with_holidays(inputs.series, inputs.calendar, horizon)
 
 
 def pooled_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START, output_dir: str | None = None
 ) -> DataFrame:
     """One model trained across all stores and items, saved, and tested on held-out days."""
-    history = Inputs(spark, data_dir).history
-    job = studies.train_pooled_model(history, output_folder(spark, output_dir), cutoff)
+    sales = Inputs(spark, data_dir).sales
+    job = studies.train_pooled_model(sales, output_folder(spark, output_dir), cutoff)
     return job.tables["predictions"].select(*SERIES_DAY, "y", "yhat")
 
 
@@ -239,12 +238,12 @@ def new_series_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
 ) -> DataFrame:
     """A forecast for newly listed items, with seasons borrowed from the stores that sell them."""
-    return pooled.forecast_new_series(Inputs(spark, data_dir).history, cutoff)
+    return pooled.forecast_new_series(Inputs(spark, data_dir).sales, cutoff)
 
 
 def coherent_forecast(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
     """Forecasts for series, items, stores and the chain, reconciled so that they add up."""
-    return coherent.forecast(Inputs(spark, data_dir).history, cutoff)
+    return coherent.forecast(Inputs(spark, data_dir).sales, cutoff)
 
 
 def rolling_backtest(
@@ -254,15 +253,15 @@ def rolling_backtest(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Out-of-sample predictions from refits at past cutoffs; their errors are saved too."""
-    history = Inputs(spark, data_dir).history
-    return studies.backtest(history, output_folder(spark, output_dir), cutoffs).tables["predictions"]
+    series, folder = Inputs(spark, data_dir).series, output_folder(spark, output_dir)
+    return studies.backtest(series, folder, cutoffs).tables["predictions"]
 
 
 def tune_model_per_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each series' best seasonality mode and trend shape by held-out error, with the evidence."""
-    job = studies.tune(Inputs(spark, data_dir).history, output_folder(spark, output_dir))
+    job = studies.tune(Inputs(spark, data_dir).series, output_folder(spark, output_dir))
     return job.tables["scores"]
 
 
@@ -273,4 +272,4 @@ def shock_impact_estimate(
     last_day: date = date(2016, 5, 1),
 ) -> DataFrame:
     """What each series would have sold without a demand shock, and the units gained or lost."""
-    return validation.shock_impact(Inputs(spark, data_dir).history, first_day, last_day)
+    return validation.shock_impact(Inputs(spark, data_dir).series, first_day, last_day)

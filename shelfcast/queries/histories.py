@@ -5,8 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import dynamics, history, wide
-from shelfcast.operators.series import HORIZON_DAYS, SERIES_DAY
+from shelfcast.columns import HORIZON_DAYS, SERIES_DAY
+from shelfcast.operators import dynamics, history, series, wide
 from shelfcast.queries.inputs import HISTORY_SQL, STORE_COLUMNS_SQL, STORES, Inputs
 
 COMPARED_DAYS = (date(2013, 3, 27), date(2013, 1, 8))
@@ -43,7 +43,7 @@ DAILY_HISTORY_TS_SQL = f"SELECT * REPLACE (ds::TIMESTAMP AS ds) FROM ({DAILY_HIS
 
 def daily_history_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily history with UTC timestamps and without incomplete records."""
-    return history.with_timestamps(Inputs(spark, data_dir).history)
+    return history.with_timestamps(history.complete_history(Inputs(spark, data_dir).sales))
 
 
 DAILY_HISTORY_COMPLETE_SQL = f"FROM ({DAILY_HISTORY_TS_SQL}) WHERE COLUMNS(*) IS NOT NULL"
@@ -113,7 +113,7 @@ FROM daily_sales WHERE COLUMNS(*) IS NOT NULL GROUP BY 1 ORDER BY 1
 
 def future_frame(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """The days to predict for every series: its history days and the horizon."""
-    return history.future_frame(history.dated_history(Inputs(spark, data_dir).sales), horizon)
+    return series.future_frame(Inputs(spark, data_dir).sales, horizon)
 
 
 FUTURE_FRAME_SQL = """
@@ -128,7 +128,7 @@ SELECT store, item, max(ds) + unnest(range(1, 91))::INT, true FROM days GROUP BY
 
 def fill_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series as an unbroken daily series, with the filled days marked."""
-    return history.fill_gaps(Inputs(spark, data_dir).history)
+    return series.fill_gaps(Inputs(spark, data_dir).history)
 
 
 FILL_HISTORY_GAPS_SQL = f"""

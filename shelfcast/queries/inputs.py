@@ -5,9 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.history import complete_history, sales_with_feed
+from shelfcast.operators.history import sales_with_feed
 from shelfcast.operators.holidays import holiday_calendar
+from shelfcast.operators.packed import pack
 from shelfcast.operators.reports import daily_forecasts
+from shelfcast.operators.series import series_days
 from shelfcast.sources.storage import scratch_folder
 from shelfcast.sources.tables import read_table
 
@@ -31,8 +33,13 @@ class Inputs:
 
     @property
     def history(self) -> DataFrame:
-        """The daily history of the complete sales rows."""
-        return complete_history(self.sales)
+        """The daily history of the complete sales rows, gathered by series."""
+        return series_days(self.sales)
+
+    @property
+    def series(self) -> DataFrame:
+        """The same history, packed into one row for each series."""
+        return pack(self.sales)
 
     @property
     def feed(self) -> DataFrame:
@@ -40,9 +47,9 @@ class Inputs:
         return read_table(self.spark, self.data_dir, "sales_feed")
 
     @property
-    def actuals(self) -> DataFrame:
-        """The daily history of the loaded sales and the feed together."""
-        return complete_history(sales_with_feed(self.sales, self.feed))
+    def sales_with_feed(self) -> DataFrame:
+        """The loaded sales rows and the feed's messages together."""
+        return sales_with_feed(self.sales, self.feed)
 
     @property
     def archive(self) -> DataFrame:

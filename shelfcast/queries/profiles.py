@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import profile
-from shelfcast.operators.history import daily_history
+from shelfcast.operators.history import complete_history, daily_history
 from shelfcast.queries.inputs import Inputs
 
 
@@ -113,7 +113,7 @@ FROM (SELECT {name}::DOUBLE AS v FROM days)"""
 
 def approx_history_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of daily demand for each store and year."""
-    return profile.approx_quantiles(Inputs(spark, data_dir).history)
+    return profile.approx_quantiles(complete_history(Inputs(spark, data_dir).sales))
 
 
 def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:

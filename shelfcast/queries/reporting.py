@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES_DAY
 from shelfcast.operators import accuracy, reports
-from shelfcast.operators.series import HORIZON_DAYS, SERIES_DAY
 from shelfcast.queries.inputs import (
     ACTUALS_SQL,
     FORECASTS_SQL,
@@ -27,7 +27,7 @@ outcomes AS (
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business report of every run: predictions and bounds beside the sales it knew."""
     inputs = Inputs(spark, data_dir)
-    return reports.forecast_report(inputs.forecasts, inputs.history)
+    return reports.forecast_report(inputs.forecasts, inputs.sales)
 
 
 FORECAST_REPORT_SQL = f"""
@@ -42,7 +42,7 @@ FROM forecasts LEFT JOIN history USING (store, item, ds)
 def forecast_report_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business report without incomplete rows: fitted days with sales."""
     inputs = Inputs(spark, data_dir)
-    return reports.observed_report(inputs.forecasts, inputs.history)
+    return reports.observed_report(inputs.forecasts, inputs.sales)
 
 
 FORECAST_REPORT_OBSERVED_SQL = f"FROM ({FORECAST_REPORT_SQL}) WHERE COLUMNS(*) IS NOT NULL"
@@ -53,8 +53,8 @@ def forecast_window(
 ) -> DataFrame:
     """The close-up of each forecast: its recent stretch, with the sales beside it."""
     inputs = Inputs(spark, data_dir)
-    rows = reports.close_up_with_actuals(inputs.forecasts, inputs.history, from_days, to_days)
-    return rows.select("training_date", *SERIES_DAY, "y", *reports.PREDICTION)
+    rows = reports.close_up_with_actuals(inputs.forecasts, inputs.sales, from_days, to_days)
+    return rows.select("training_date", *SERIES_DAY, "y", *PREDICTION)
 
 
 FORECAST_WINDOW_SQL = f"""
@@ -124,7 +124,7 @@ WHERE training_date = (SELECT max(training_date) FROM forecasts)
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published prediction beside what was really sold."""
     inputs = Inputs(spark, data_dir)
-    return accuracy.forecast_vs_actual(inputs.forecasts, inputs.actuals)
+    return accuracy.forecast_vs_actual(inputs.forecasts, inputs.sales_with_feed)
 
 
 FORECAST_VS_ACTUAL_SQL = f"""
@@ -140,7 +140,7 @@ def fit_metrics_by_series(
 ) -> DataFrame:
     """MAE, MSE and RMSE of each run and series before a cutoff, saved by training date."""
     inputs = Inputs(spark, data_dir)
-    metrics = accuracy.fit_metrics(inputs.forecasts, inputs.history, cutoff)
+    metrics = accuracy.fit_metrics(inputs.forecasts, inputs.sales, cutoff)
     path = f"{output_folder(spark, output_dir)}/metrics"
     return save_parquet(metrics, path, partition_by="training_date").select(*metrics.columns)
 
@@ -157,7 +157,7 @@ WHERE ds < DATE '2018-01-01' GROUP BY training_date, store, item
 def accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How error grows, and how well intervals hold, as forecasts reach further ahead."""
     inputs = Inputs(spark, data_dir)
-    return accuracy.accuracy_by_lead(inputs.forecasts, inputs.actuals)
+    return accuracy.accuracy_by_lead(inputs.forecasts, inputs.sales_with_feed)
 
 
 ACCURACY_BY_LEAD_SQL = f"""
@@ -173,7 +173,7 @@ FROM outcomes GROUP BY ALL
 def errors_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores, weekdays and holidays on which predictions run high or low."""
     inputs = Inputs(spark, data_dir)
-    return accuracy.errors_by_calendar(inputs.forecasts, inputs.actuals, inputs.calendar)
+    return accuracy.errors_by_calendar(inputs.forecasts, inputs.sales_with_feed, inputs.calendar)
 
 
 ERRORS_BY_CALENDAR_SQL = f"""
@@ -187,7 +187,7 @@ FROM (SELECT *, ds IN (SELECT ds FROM holiday_days) AS is_holiday FROM outcomes)
 def forecast_skill_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the published forecast does worse than repeating last year, ranked in each store."""
     inputs = Inputs(spark, data_dir)
-    return accuracy.skill_by_series(inputs.forecasts, inputs.actuals)
+    return accuracy.skill_by_series(inputs.forecasts, inputs.sales_with_feed)
 
 
 FORECAST_SKILL_BY_SERIES_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models import seasonal
+from shelfcast.operators.history import complete_history
 from shelfcast.operators.reports import run_inventory
 from shelfcast.plans.model_registry import ModelRegistry, answer_requests
 from shelfcast.plans.resumable_run import ResumableRun
@@ -74,7 +75,7 @@ def merge_feed_into_history(
     inputs = Inputs(spark, data_dir)
     stored = StoredHistory(spark, f"{output_folder(spark, output_dir)}/history")
     if not stored.exists():
-        stored.load(inputs.history)
+        stored.load(complete_history(inputs.sales))
     stored.merge(inputs.feed)
     return stored.read()
 
@@ -113,10 +114,10 @@ def forecast_resume_after_stop(
     output_dir: str | None = None,
 ) -> DataFrame:
     """A forecast run in two attempts: the first stops halfway, the second does only the rest."""
-    history, path = Inputs(spark, data_dir).history, f"{output_folder(spark, output_dir)}/run"
-    ResumableRun(spark, path, training_date, chunks=chunks).attempt(history, chunks // 2)
+    series, path = Inputs(spark, data_dir).series, f"{output_folder(spark, output_dir)}/run"
+    ResumableRun(spark, path, training_date, chunks=chunks).attempt(series, chunks // 2)
     restarted = ResumableRun(spark, path, training_date, chunks=chunks)
-    restarted.attempt(history)
+    restarted.attempt(series)
     return restarted.published()
 
 
@@ -125,5 +126,5 @@ def score_saved_models(
 ) -> DataFrame:
     """Save a model for each series, then answer the forecast requests from the saved models."""
     inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/models"
-    ModelRegistry(spark, path).save(seasonal.fit(inputs.history))
+    ModelRegistry(spark, path).save(seasonal.fit(inputs.series))
     return answer_requests(inputs.requests, ModelRegistry(spark, path).load())

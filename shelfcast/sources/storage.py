@@ -40,6 +40,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Cut lineage with a Parquet table in shared scratch storage.
+
+    Unlike ``checkpoint``, this runs the last stage of ``rows`` only once, and readers keep column
+    pruning and size estimates. It does not keep the partitioning.
+    """
+    return save_parquet(rows, scratch_folder(rows.sparkSession, "table"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage is kept, so lost blocks are recomputed."""

@@ -5,11 +5,11 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SERIES, SERIES_DAY
 from shelfcast.functions.stats import error_measures
-from shelfcast.operators.history import daily_history, unique_messages
+from shelfcast.operators.history import on_days, unique_messages
 from shelfcast.operators.reports import forecast_in_force
-from shelfcast.operators.series import SERIES, SERIES_DAY, on_days
-from shelfcast.operators.streaks import group_streaks
+from shelfcast.operators.series import group_streaks
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.storage import cached
 from shelfcast.streaming.live_table import LiveTable
@@ -37,7 +37,8 @@ class ForecastMonitor(LiveTable):
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return daily_history(unique_messages(stream))
+        by_day = unique_messages(stream).groupBy(*SERIES, F.col("date").alias("ds"))
+        return by_day.agg(F.sum("sales").alias("y"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Counting reads the whole batch, which Spark needs to commit its state, and fills the

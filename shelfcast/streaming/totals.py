@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SERIES, SERIES_DAY
 from shelfcast.functions.dates import utc_instant
-from shelfcast.operators.history import unique_messages
-from shelfcast.operators.series import SERIES, SERIES_DAY, on_days
+from shelfcast.operators.history import on_days, unique_messages
 from shelfcast.sources import sales_files
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.storage import cached
