@@ -10,6 +10,7 @@ from types import NoneType
 
 from pyspark.sql import DataFrame
 
+from shelfcast.models.seasonal_fit import Settings
 from shelfcast.plans import all_series, exploration, ingest, single_series
 from shelfcast.queries import (
     diagnostics,
@@ -33,8 +34,11 @@ JOBS = [
     all_series.evaluate_all_series,
     ingest.ingest_sales,
     ingest.validate_uploads,
+    ingest.take_in_uploads,
 ]
 QUERY_MODULES = [profiles, histories, diagnostics, forecasting, reporting, jobs, upkeep, streams]
+# A job's ``settings`` are given as one option for each of their fields.
+_MODEL_OPTIONS = inspect.signature(Settings).parameters
 
 
 def named_queries() -> list[Callable[..., DataFrame]]:
@@ -63,6 +67,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     arguments = vars(build_parser().parse_args(argv))
     function, save = arguments.pop("function"), arguments.pop("save", None)
+    if "settings" in inspect.signature(function).parameters:
+        arguments["settings"] = Settings(**{name: arguments.pop(name) for name in _MODEL_OPTIONS})
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     result = function(get_session(f"shelfcast {function.__name__}"), **arguments)
@@ -82,7 +88,11 @@ def _add_commands(
         summary = description.splitlines()[0]
         command = subparsers.add_parser(function.__name__, help=summary, description=description)
         command.set_defaults(function=function)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        parameters = dict(inspect.signature(function).parameters)
+        del parameters["spark"]
+        if parameters.pop("settings", None):
+            parameters.update(_MODEL_OPTIONS)
+        for parameter in parameters.values():
             _add_parameter(command, parameter)
         commands.append(command)
     return commands
@@ -96,9 +106,12 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         kind, options = typing.get_args(kind)[0], {"nargs": "+"}
     elif typing.get_origin(kind) is typing.Literal:
         kind, options = str, {"choices": typing.get_args(kind)}
-    options["type"] = date.fromisoformat if kind is date else kind
+    if kind is bool:
+        options["action"] = argparse.BooleanOptionalAction
+    else:
+        options["type"] = date.fromisoformat if kind is date else kind
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, **options)
     else:
-        flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+        options.update(default=parameter.default, help="default: %(default)s")
+        command.add_argument("--" + parameter.name.replace("_", "-"), **options)

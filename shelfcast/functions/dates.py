@@ -18,10 +18,15 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def check_horizon(days: int) -> None:
+    """Refuse a negative number of days to look ahead."""
+    if days < 0:
+        raise ValueError(f"a horizon cannot be negative, got {days}")
+
+
 def days_after(day: Column | str, count: int) -> Column:
     """Array of the ``count`` calendar days that follow ``day``."""
-    if count < 0:
-        raise ValueError(f"a horizon cannot be negative, got {count}")
+    check_horizon(count)
     return F.slice(F.sequence(day, F.date_add(day, count)), 2, count)
 
 

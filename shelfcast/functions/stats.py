@@ -3,29 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ERROR = "(y - CAST(yhat AS double))"
+_INSIDE = "(CAST(y AS double) BETWEEN yhat_lower AND yhat_upper)"
+_MAE = f"avg(abs({_ERROR}))"
+_MSE = f"avg({_ERROR} * {_ERROR})"
+_MEASURES = {
+    "bias": f"avg({_ERROR})",
+    "mae": _MAE,
+    "mse": _MSE,
+    # Where all errors are alike, rounding alone could put the root below the mean.
+    "rmse": f"greatest(sqrt({_MSE}), {_MAE})",
+    "coverage": f"avg(CAST({_INSIDE} AS int))",
+}
+
 
 def forecast_error() -> Column:
     """Actual minus predicted: positive where the forecast was too low."""
-    return F.col("y") - F.col("yhat").cast("double")
+    return F.expr(_ERROR)
 
 
 def inside_interval() -> Column:
     """Whether the actual lies within the forecast's bounds, both included."""
-    return F.col("y").cast("double").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    return F.expr(_INSIDE)
 
 
 def error_measures(*names: str) -> list[Column]:
     """Aggregates of ``y`` against ``yhat``, chosen from bias, mae, mse, rmse and coverage."""
-    error = forecast_error()
-    mse = F.avg(error * error)
-    measures = {
-        "bias": F.avg(error),
-        "mae": F.avg(F.abs(error)),
-        "mse": mse,
-        "rmse": F.sqrt(mse),
-        "coverage": F.avg(inside_interval().cast("int")),
-    }
-    return [measures[name].alias(name) for name in names]
+    return [F.expr(f"{_MEASURES[name]} AS {name}") for name in names]
 
 
 def ratio_if_positive(numerator: Column, denominator: Column) -> Column:

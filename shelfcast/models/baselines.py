@@ -1,18 +1,19 @@
 """Simple forecasts: the bar that a fitted model has to clear."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, SERIES
 from shelfcast.functions.dates import weekday
-from shelfcast.functions.stats import line_slope, mean_of
-from shelfcast.operators.packed import last_points, split_last_days, unpack
+from shelfcast.functions.stats import line_slope
+from shelfcast.operators.blocks import block_days, blocks_between, last_day_seen
+from shelfcast.operators.series import days_newest_first, over_series, series_blocks
 
 _TIE = 1e-6
 
 
 def select_baseline(
-    series: DataFrame, test_days: int = HORIZON_DAYS, recent_days: int = 28
+    sales: DataFrame, test_days: int = HORIZON_DAYS, recent_days: int = 28
 ) -> DataFrame:
     """Each simple forecast's error on a series' last ``test_days`` days, and the ``best`` one.
 
@@ -20,52 +21,35 @@ def select_baseline(
     them, "weekday" the last sale on the same weekday, and "trend" their least-squares line.
     Ties go to the first in that order.
     """
-    sums = F.col("sums")
-    n = F.size("train")
-
-    def add_point(so_far: Column, point: Column) -> Column:
-        t, y = F.datediff(point.ds, "first_day").cast("double"), point.y
-        return F.array(so_far[0] + t, so_far[1] + y, so_far[2] + t * t, so_far[3] + t * y)
-
-    def latest_on(day: Column) -> Column:
-        steps_back = F.nullif(F.array_position("weekdays_backwards", day), F.lit(0))
-        return F.get("train", (n - steps_back).cast("int")).y
-
-    summaries = (
-        split_last_days(series, test_days)
-        .withColumns(
-            {
-                "sums": F.aggregate("train", F.array_repeat(F.lit(0.0), 4), add_point),
-                "weekdays_backwards": F.reverse(F.transform("train.ds", lambda day: weekday(day))),
-            }
-        )
-        .select(
-            *SERIES,
-            "first_day",
-            "test",
-            mean_of(last_points("train", recent_days).y).alias("recent"),
-            F.transform(F.sequence(F.lit(0), F.lit(6)), latest_on).alias("latest"),
-            line_slope(n, *[sums[place] for place in range(4)]).alias("slope"),
-            (sums[0] / n).alias("mean_t"),
-            (sums[1] / n).alias("mean_y"),
+    blocks = series_blocks(sales).withColumn("last_day", F.max(last_day_seen()).over(over_series()))
+    train = blocks_between(blocks, F.col("start"), F.date_sub("last_day", test_days))
+    test = blocks_between(blocks, F.date_sub("last_day", test_days - 1), F.col("last_day"))
+
+    t, y = F.datediff("ds", "last_day").cast("double"), F.col("y")
+    latest = [F.expr(f"max_by(y, ds) FILTER (WHERE weekday = {day})") for day in range(7)]
+    models = (
+        days_newest_first(train)
+        .withColumn("weekday", weekday("ds"))
+        .groupBy(*SERIES)
+        .agg(
+            F.avg(F.when(F.col("recency") <= recent_days, y)).alias("recent"),
+            F.array(*latest).alias("latest"),
+            line_slope(F.count("*"), *map(F.sum, (t, y, t * t, t * y))).alias("slope"),
+            F.avg(t).alias("mean_t"),
+            F.avg(y).alias("mean_y"),
         )
     )
     predictions = {
         "recent": F.col("recent"),
         "weekday": F.coalesce(F.col("latest")[weekday("ds")], "recent"),
-        "trend": F.col("mean_y") + F.col("slope") * (F.datediff("ds", "first_day") - F.col("mean_t")),
+        "trend": F.col("mean_y") + F.col("slope") * (t - F.col("mean_t")),
     }
+    errors = [F.avg(F.abs(y - yhat)).alias(f"mae_{name}") for name, yhat in predictions.items()]
     least = F.least(*[f"mae_{name}" for name in predictions])
     best = F.coalesce(*[F.when(F.col(f"mae_{name}") <= least + _TIE, name) for name in predictions])
     return (
-        unpack(summaries, "test")
+        block_days(test.join(models, SERIES))
         .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("n_test"),
-            *[
-                F.avg(F.abs(F.col("y") - yhat)).alias(f"mae_{name}")
-                for name, yhat in predictions.items()
-            ],
-        )
+        .agg(F.count("*").alias("n_test"), *errors)
         .withColumn("best", best)
     )

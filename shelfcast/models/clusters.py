@@ -15,7 +15,7 @@ MONTHS = 12
 
 
 class Clustering(NamedTuple):
-    """``members`` has each series' cluster and distance; ``centres`` each cluster's mean profile."""
+    """``members`` has each series' cluster and distance; ``centres`` the mean profiles."""
 
     members: DataFrame
     centres: DataFrame
@@ -45,7 +45,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> C
     """Group the profiles into at most ``clusters`` by k-means."""
     profiles = checkpoint(profiles)
     labelled = profiles.withColumn("cluster", F.lit(0))
-    if clusters > 1 and not profiles.isEmpty():
+    # Spark's k-means fails unless it can find two different centres.
+    if clusters > 1 and profiles.select("profile").distinct().limit(2).count() > 1:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
         k_means = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster")
         labelled = k_means.fit(vectors).transform(vectors)

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
-from shelfcast.models.seasonal import DEFAULTS, fit_points, predict
+from shelfcast.models.seasonal import DEFAULTS, fit_days, predict
 from shelfcast.models.seasonal_fit import Settings
-from shelfcast.operators.blocks import add_blocks, sum_in_blocks
+from shelfcast.operators.blocks import add_blocks, bits_between
 from shelfcast.operators.hierarchy import ALL_LEVELS, LEVEL_KEYS, NODE, TOTAL_LEVELS, on_levels
-from shelfcast.operators.history import complete_rows
-from shelfcast.operators.packed import holdout_points, pack_blocks, points_before, unpack
+from shelfcast.operators.packed import days_before, days_from, pack_blocks, unpack
+from shelfcast.operators.series import over_series, series_blocks
 from shelfcast.sources.storage import materialise
 
 _MIN_VARIANCE = 1e-9
@@ -34,13 +34,15 @@ def forecast(
 
     Only series sold in the ``active_days`` before the cutoff take part.
     """
-    sales = complete_rows(sales)
-    recent = F.col("date").between(cutoff - timedelta(active_days), cutoff - timedelta(1))
-    active = sales.where(recent).select(*SERIES).distinct()
-    blocks = on_levels(sum_in_blocks(sales).join(active, SERIES), ALL_LEVELS)
-    nodes = pack_blocks(add_blocks(blocks.groupBy(*NODE, "start")).repartition(*NODE), NODE)
-    fitted = nodes.withColumn("model", fit_points(points_before(cutoff), settings))
-    base = predict(unpack(fitted, holdout_points(cutoff, horizon))).select(
+    recent = bits_between(F.col("start"), cutoff - timedelta(active_days), cutoff - timedelta(1))
+    is_active = F.bool_or(F.col("seen").bitwiseAND(recent) != 0).over(over_series())
+    blocks = series_blocks(sales).withColumn("is_active", is_active).where("is_active")
+    totals = add_blocks(on_levels(blocks, TOTAL_LEVELS).groupBy(*NODE, "start"))
+    nodes = pack_blocks(totals.repartition(*NODE), NODE).unionByName(
+        pack_blocks(blocks).withColumn("level", F.lit("series"))
+    )
+    fitted = nodes.withColumn("model", fit_days(days_before(cutoff), settings))
+    base = predict(unpack(fitted, days_from(cutoff, horizon))).select(
         *NODE,
         "ds",
         "y",

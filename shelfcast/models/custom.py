@@ -1,23 +1,24 @@
 """Running a caller's own forecasting rule on every series."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
-from shelfcast.operators.packed import future_points, points_to_numpy
+from shelfcast.columns import HORIZON_DAYS, SERIES
+from shelfcast.functions.dates import check_horizon
+from shelfcast.operators.numeric import from_packed
 
 # A rule gets one series' history (``ds`` and ``y``, in date order) and the days to predict.
 # It returns a frame indexed by day.
 Rule = Callable[[pd.DataFrame, pd.DatetimeIndex], pd.DataFrame]
 
 SAME_WEEKDAY_SCHEMA = "yhat float, yhat_upper float, yhat_lower float"
+_LABEL_SCHEMA = "ds date, store bigint, item bigint, y float"
 
 
 def forecast_with_rule(
@@ -28,32 +29,34 @@ def forecast_with_rule(
     ``schema`` declares the rule's columns. The result has ``ds, store, item, y`` before them and
     exactly one row for each day: days that the rule leaves out get nulls.
     """
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if clashes := set(declared.names) & {*SERIES_DAY, "y"}:
+    check_horizon(horizon)
+    labels = StructType.fromDDL(_LABEL_SCHEMA)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    if clashes := set(declared.names) & set(labels.names):
         raise ValueError(f"the rule cannot declare {sorted(clashes)}: they are added for it")
-    fields = list(to_arrow_type(declared.toNullable()))
+    result_schema = StructType([*labels, *declared])
+    arrow_schema = to_arrow_schema(result_schema)
 
-    def run_rule(day_numbers: np.ndarray, y: np.ndarray) -> pd.DataFrame:
-        days = pd.DatetimeIndex(day_numbers.astype("datetime64[D]").astype("datetime64[s]"))
-        known = slice(len(days) - horizon)
-        return rule(pd.DataFrame({"ds": days[known], "y": y[known]}), days).reindex(days)
+    def run_rule(keys: list[pa.Scalar], known: np.ndarray, y: np.ndarray) -> pa.RecordBatch:
+        dates = np.append(known, known[-1] + 1 + np.arange(horizon)).astype("datetime64[D]")
+        actuals = np.append(y, np.full(horizon, np.nan))
+        days = pd.DatetimeIndex(dates.astype("datetime64[s]"))
+        answers = rule(pd.DataFrame({"ds": days[: len(y)], "y": y}), days).reindex(days)
+        columns = [dates, *(np.full(len(days), key.as_py()) for key in keys), actuals]
+        columns += [answers[name] for name in declared.names]
+        typed = [
+            pa.array(column, kind, from_pandas=True, safe=False)
+            for column, kind in zip(columns, arrow_schema.types)
+        ]
+        return pa.record_batch(typed, schema=arrow_schema)
 
-    @F.arrow_udf(ArrayType(declared.toNullable()))
-    def run_batch(points: pa.Array) -> pa.Array:
-        days, y, lengths = points_to_numpy(points)
-        ends = np.cumsum(lengths)
-        results = map(run_rule, np.split(days, ends[:-1]), np.split(y, ends[:-1]))
-        rows = pd.concat(results, ignore_index=True)
-        columns = [pa.array(rows[field.name], field.type, safe=False) for field in fields]
-        values = pa.StructArray.from_arrays(columns, fields=fields)
-        return pa.ListArray.from_arrays([0, *ends], values)
+    def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            histories = from_packed(batch["blocks"]).each()
+            for *keys, (known, y) in zip(batch["store"], batch["item"], histories):
+                yield run_rule(keys, known, y)
 
-    return (
-        series.withColumn("points", F.concat("points", future_points(horizon)))
-        .withColumn("results", run_batch("points"))
-        .select(*SERIES, F.inline(F.arrays_zip("points", "results")))
-        .select("points.ds", *SERIES, F.col("points.y").cast("float").alias("y"), "results.*")
-    )
+    return series.select(*SERIES, "blocks").mapInArrow(run_partition, result_schema)
 
 
 def same_weekday_rule(

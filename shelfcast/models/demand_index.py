@@ -15,11 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.stats import sum_of
-from shelfcast.sources.storage import cached
+from shelfcast.operators.blocks import demand_blocks
+from shelfcast.operators.numeric import from_packed
+from shelfcast.operators.packed import pack_blocks, unpack
+from shelfcast.operators.series import series_blocks
+from shelfcast.sources.storage import cached, materialise
 
 # How many earlier passes an extrapolation draws on.
 _MEMORY = 50
+# The days of the years 1 to 9999: the most that the model can hold.
+_MAX_DAYS = 3_652_059
 
 
 class _Pass(NamedTuple):
@@ -32,31 +37,30 @@ class _Pass(NamedTuple):
 
 
 def like_for_like_index(
-    series: DataFrame, tolerance: float = 1e-10, max_passes: int = 5000
+    sales: DataFrame, tolerance: float = 1e-10, max_passes: int = 5000
 ) -> DataFrame:
     """For each day with positive sales: ``n_series``, ``sales`` and ``demand_index``.
 
     The index averages 1 over each group of days that some chain of series connects. Passes end
     when every day's sales are matched within the relative ``tolerance``.
     """
-    sold = (
-        series.where(F.exists("points", lambda point: point.y > 0))
-        .select(F.filter("points", lambda point: point.y > 0).alias("points"))
-        .select("points.ds", "points.y", sum_of("points.y").alias("sales"))
+    sold = pack_blocks(demand_blocks(series_blocks(sales))).selectExpr(
+        "blocks",
+        "arrays_zip(blocks.start, blocks.seen) AS days",
+        "aggregate(flatten(blocks.y), 0D, (so_far, y) -> so_far + greatest(y, 0)) AS sales",
     )
     with cached(sold):
-        totals = (
-            sold.select(F.inline(F.arrays_zip("ds", "y")))
-            .groupBy("ds")
-            .agg(F.count("*").alias("n_series"), F.sum("y").alias("sales"))
-            .toArrow()
-            .sort_by("ds")
-        )
-        days = totals["ds"].cast(pa.int32()).to_numpy()
-        sales = totals["sales"].to_numpy().astype(float)
-        index = _fit_index(sold.drop("y"), days, sales, tolerance, max_passes) if len(days) else []
-    result = totals.append_column("demand_index", pa.array(index, pa.float64()))
-    return series.sparkSession.createDataFrame(result)
+        figures = F.count("*").alias("n_series"), F.sum("y").alias("sales")
+        totals = materialise(unpack(sold.select("blocks")).groupBy("ds").agg(*figures))
+        calendar = totals.limit(_MAX_DAYS + 1).toArrow().sort_by("ds")
+        if len(calendar) > _MAX_DAYS:
+            raise ValueError(f"the sales lie on more than {_MAX_DAYS} different days")
+        days = calendar["ds"].cast(pa.int32()).to_numpy()
+        units = calendar["sales"].to_numpy().astype(float)
+        series = sold.drop("blocks")
+        index = _fit_index(series, days, units, tolerance, max_passes) if len(days) else []
+    model = pa.table({"ds": calendar["ds"], "demand_index": pa.array(index, pa.float64())})
+    return totals.join(F.broadcast(sales.sparkSession.createDataFrame(model)), "ds")
 
 
 def _fit_index(
@@ -102,19 +106,19 @@ def _merge_groups(groups: np.ndarray, lowest_linked: np.ndarray) -> np.ndarray:
 
 
 def _run_pass(
-    series: DataFrame, days: np.ndarray, sales: np.ndarray, log_index: np.ndarray, groups: np.ndarray
+    series: DataFrame,
+    days: np.ndarray,
+    sales: np.ndarray,
+    log_index: np.ndarray,
+    groups: np.ndarray,
 ) -> _Pass:
     model = series.sparkSession.sparkContext.broadcast((days, np.exp(log_index), groups))
     partial_sums = series.mapInArrow(
         lambda batches: _sum_sizes(batches, *model.value),
         "place bigint, sizes double, misfit double, linked bigint",
     )
-    sums = (
-        partial_sums.groupBy("place")
-        .agg(*[F.sum(name).alias(name) for name in ("sizes", "misfit")], F.min("linked").alias("linked"))
-        .toArrow()
-        .sort_by("place")
-    )
+    merged = map(F.expr, ["sum(sizes) AS sizes", "sum(misfit) AS misfit", "min(linked) AS linked"])
+    sums = partial_sums.groupBy("place").agg(*merged).toArrow().sort_by("place")
     model.destroy()
     return _Pass(
         log_index,
@@ -132,9 +136,8 @@ def _sum_sizes(
     place_of = np.zeros(days[-1] - days[0] + 1, int)
     place_of[days - days[0]] = np.arange(len(days))
     for batch in batches:
-        places = place_of[batch["ds"].flatten().view(pa.int32()).to_numpy() - days[0]]
-        lengths = batch["ds"].value_lengths().to_numpy()
-        starts = np.cumsum(lengths) - lengths
+        sold = from_packed(batch["days"])
+        places, starts, lengths = place_of[sold.days - days[0]], sold.bounds[:-1], sold.lengths()
         sales, exposure = batch["sales"].to_numpy(), np.add.reduceat(index[places], starts)
         sizes += np.bincount(places, np.repeat(sales / exposure, lengths), len(days))
         misfit += sales @ np.log(exposure)

@@ -2,12 +2,11 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, SERIES_DAY
-from shelfcast.functions.dates import weekday
 from shelfcast.models.waves import waves, weekdays, yearly_effect, yearly_fields, yearly_waves
-from shelfcast.operators.packed import future_points, solver, unpack
+from shelfcast.operators.numeric import solver
+from shelfcast.operators.packed import days_ahead, unpack
 
 _WEEK = waves(np.arange(7), period=7, harmonics=3)
 _MODEL_SCHEMA = """
@@ -22,13 +21,11 @@ def forecast(series: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     The trend is the least-squares line. The 26 waves of the season are fitted jointly, with a
     ridge penalty of about one day's weight that keeps short and gappy series solvable.
     """
-    model = F.col("model")
-    fitted = series.withColumn("model", solver(_fit_series, _MODEL_SCHEMA)("points"))
-    season = model.weekly[weekday("ds")] + yearly_effect()
-    return (
-        unpack(fitted, future_points(horizon))
-        .withColumn("trend", model.last_level + model.slope * F.datediff("ds", "last_day"))
-        .select(*SERIES_DAY, "trend", (F.col("trend") * (1 + season)).alias("yhat"))
+    fitted = series.withColumn("model", solver(_fit_series, _MODEL_SCHEMA)("blocks"))
+    return unpack(fitted, days_ahead(horizon)).selectExpr(
+        *SERIES_DAY,
+        "model.last_level + model.slope * datediff(ds, last_day) AS trend",
+        f"trend * (1 + model.weekly[dayofweek(ds) - 1] + {yearly_effect()}) AS yhat",
     )
 
 
@@ -40,4 +37,5 @@ def _fit_series(days: np.ndarray, y: np.ndarray) -> dict:
     ridge = (1 + np.mean(trend**2)) * np.eye(len(design))
     weights = np.linalg.solve(design @ design.T + ridge, design @ (y - trend))
     weekly, yearly = np.split(weights, [len(_WEEK)])
-    return {"last_level": trend[-1], "slope": slope, "weekly": weekly @ _WEEK, **yearly_fields(yearly)}
+    seasons = {"weekly": weekly @ _WEEK, **yearly_fields(yearly)}
+    return {"last_level": trend[-1], "slope": slope, **seasons}

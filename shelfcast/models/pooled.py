@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.functions.dates import RETAIL_YEAR_DAYS
-from shelfcast.functions.stats import clamp, forecast_error, mean_of, median_of_sorted
+from shelfcast.functions.stats import clamp, forecast_error, median_of_sorted
 from shelfcast.models.ratio import WEEKDAY, Season, season_totals
-from shelfcast.operators.blocks import sum_in_blocks, with_block_sums
-from shelfcast.operators.history import complete_rows
-from shelfcast.operators.packed import last_points, pack
-from shelfcast.operators.series import series_days
+from shelfcast.operators.blocks import block_days
+from shelfcast.operators.packed import days_from, pack, unpack
+from shelfcast.operators.series import days_newest_first, series_blocks
+from shelfcast.sources.storage import materialise
 
 
 def _week_of_year(day: Column | str) -> Column:
@@ -41,9 +41,10 @@ def fit(sales: DataFrame, min_days: int = 365) -> DataFrame:
     Only *donors*, the series with ``min_days`` history days, teach seasons. A series' level is
     the median of its last eight weeks of history with the seasons taken out.
     """
+    blocks = series_blocks(sales)
     ratio = clamp(F.col("sales") / F.col("expected"), *_RATIO_RANGE)
     by_item = (
-        season_totals(series_days(sales), SEASONS)
+        season_totals(block_days(blocks), SEASONS)
         .where((F.col("series_days") >= min_days) & (F.col("expected") > 0))
         .groupBy("item", "term", "position")
         .agg(F.sum("n_days").alias("n_days"), F.sum(ratio * F.col("n_days")).alias("ratios"))
@@ -60,10 +61,9 @@ def fit(sales: DataFrame, min_days: int = 365) -> DataFrame:
         .groupBy("item")
         .agg(factors.alias("factors"))
     )
-    series = pack(sales).withColumn("mean_y", mean_of("points.y"))
-    adjusted = F.transform("points", lambda point: point.y / _season_on(point.ds))
+    adjusted = F.transform("recent", lambda day: day.y / _season_on(day.ds))
     return (
-        series.withColumn("points", last_points("points", _LEVEL_DAYS))
+        _series_summaries(blocks)
         .join(item_factors, "item", "left")
         .withColumn("factors", F.coalesce("factors", by_chain.agg(factors).scalar()))
         .select("*", "factors.*")
@@ -83,11 +83,10 @@ def predict_from(
     model: DataFrame, sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """``yhat`` for the ``horizon`` days from ``cutoff``, beside the day's sales ``y``."""
-    last_day = cutoff + timedelta(horizon - 1)
-    held_out = complete_rows(sales).where(F.col("date").between(cutoff, last_day))
-    days = model.withColumn("ds", F.explode(F.sequence(F.lit(cutoff), F.lit(last_day))))
-    predictions = days.withColumn("yhat", F.col("level") * _season_on("ds"))
-    return with_block_sums(predictions, y=sum_in_blocks(held_out))
+    held_out = pack(sales.where(F.col("date").between(cutoff, cutoff + timedelta(horizon - 1))))
+    series = model.join(held_out.select(*SERIES, "blocks"), SERIES, "left")
+    days = unpack(series, days_from(cutoff, horizon))
+    return days.withColumn("yhat", F.col("level") * _season_on("ds"))
 
 
 def holdout_errors(predictions: DataFrame) -> DataFrame:
@@ -103,13 +102,22 @@ def forecast_new_series(
     sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS, donor_days: int = 730
 ) -> DataFrame:
     """Forecast the series first sold in the year before ``cutoff``, with their donors' seasons."""
-    model = fit(sales.where(F.col("date") < cutoff), donor_days)
+    model = materialise(fit(sales.where(F.col("date") < cutoff), donor_days))
     donors = model.groupBy("item").agg(F.count_if(F.col("n_days") >= donor_days).alias("n_donors"))
     new = model.where(F.col("first_day") >= cutoff - timedelta(RETAIL_YEAR_DAYS))
     rows = predict_from(new.join(donors, "item"), sales, cutoff, horizon)
     return rows.select(*SERIES_DAY, "n_donors", "y", "yhat")
 
 
+def _series_summaries(blocks: DataFrame) -> DataFrame:
+    """Each series' first day, number of days and mean, with its ``recent`` days as an array."""
+    overall = block_days(blocks).groupBy(*SERIES)
+    recent = days_newest_first(blocks).where(F.col("recency") <= _LEVEL_DAYS).groupBy(*SERIES)
+    return overall.agg(
+        F.min("ds").alias("first_day"), F.count("*").alias("n_days"), F.avg("y").alias("mean_y")
+    ).join(recent.agg(F.collect_list(F.struct("ds", "y")).alias("recent")), SERIES)
+
+
 def _season_on(day: Column | str) -> Column:
     weekday, week = (season.factor_on(day) for season in SEASONS)
     return weekday * week

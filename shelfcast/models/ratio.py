@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.functions.dates import weekday
 from shelfcast.functions.stats import forecast_error, line_slope
-from shelfcast.operators.series import over_series, with_horizon
+from shelfcast.operators.blocks import block_days
+from shelfcast.operators.series import over_series, series_blocks, with_horizon
 
 # Below this the trend's sum is too near zero, or negative, for a factor to mean anything.
 _MIN_EXPECTED = 1e-6
@@ -48,12 +49,10 @@ def season_totals(history: DataFrame, seasons: Sequence[Season]) -> DataFrame:
     The trend is the series' least-squares line; its ``intercept`` is its value on ``first_day``.
     """
     t = F.unix_date("ds").cast("double")
-    places = [
-        F.struct(F.lit(season.term).alias("term"), season.position_of("ds").alias("position"))
-        for season in seasons
-    ]
+    positions = F.array(*[season.position_of("ds") for season in seasons])
+    # Terms are numbered while every day is grouped, and named afterwards.
     sums = (
-        history.select("*", F.inline(F.array(*places)))
+        history.select("*", F.posexplode(positions).alias("term", "position"))
         .groupBy(*SERIES, "term", "position")
         .agg(
             F.count("*").alias("n_days"),
@@ -64,6 +63,7 @@ def season_totals(history: DataFrame, seasons: Sequence[Season]) -> DataFrame:
             F.min("ds").alias("first_day"),
             F.max("ds").alias("last_day"),
         )
+        .withColumn("term", F.lit([season.term for season in seasons])[F.col("term")])
     )
     # The positions of any one term share out all of a series' days, so they add up to its line.
     whole = over_series("term")
@@ -124,10 +124,11 @@ def model_terms(models: DataFrame) -> DataFrame:
 
 
 def forecast(
-    history: DataFrame, horizon: int = HORIZON_DAYS, interval_width: float = 0.95
+    sales: DataFrame, horizon: int = HORIZON_DAYS, interval_width: float = 0.95
 ) -> DataFrame:
     """Predictions for each history day and the ``horizon`` after, with normal residual bounds."""
-    days = history.join(fit(history), SERIES)
+    blocks = series_blocks(sales)
+    days = block_days(blocks.join(fit(block_days(blocks)), SERIES))
     trend = F.col("intercept") + F.col("slope") * F.datediff("ds", "first_day")
     sigma = F.sqrt(F.avg(forecast_error() * forecast_error()).over(over_series()))
     z = NormalDist().inv_cdf(0.5 + interval_width / 2)

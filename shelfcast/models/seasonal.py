@@ -12,67 +12,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
-from shelfcast.functions.dates import weekday
-from shelfcast.functions.stats import clamp
 from shelfcast.models.seasonal_fit import MODEL_SCHEMA, Holidays, Settings, fit_series
 from shelfcast.models.waves import yearly_effect
 from shelfcast.operators.holidays import days_by_holiday, with_holidays
-from shelfcast.operators.packed import future_points, solver, unpack
+from shelfcast.operators.numeric import solver
+from shelfcast.operators.packed import days_ahead, unpack
 
 DEFAULTS = Settings()
 COMPONENTS = ["trend", "weekly", "yearly", "multiplicative_terms", "additive_terms"]
 
-
-def fit_points(
-    points: Column | str, settings: Settings = DEFAULTS, holidays: Holidays | None = None
+# The prediction for a row's ``ds`` and ``model``. Each formula may use those above it.
+_FORMULAS = {
+    "place": "datediff(ds, model.first_day) div model.stretch_days",
+    "stretch": "model.stretches[least(greatest(place, 0), size(model.stretches) - 1)]",
+    "slope": "if(ds < stretch.knot, stretch.slope_before, stretch.slope_after)",
+    "trend": "stretch.level + slope * datediff(ds, stretch.knot)",
+    "weekly": "model.weekly[dayofweek(ds) - 1]",
+    "yearly": yearly_effect(),
+    "terms": "weekly + yearly + holiday_terms",
+    "multiplicative_terms": "if(model.multiplicative, terms, 0D)",
+    "additive_terms": "if(model.multiplicative, 0D, terms)",
+    "yhat": "trend * (1 + multiplicative_terms) + additive_terms",
+    # Outside the history the trend may stray: by the error of its slope and by new bends.
+    "days_outside": "greatest(datediff(ds, model.last_day), datediff(model.first_day, ds), 0)",
+    "stray": "days_outside * sqrt(pow(model.slope_margin, 2) + model.drift * days_outside / 3)",
+    "noise": "model.noise_margin * sqrt(abs(yhat) + model.noise_floor)",
+    "margin": "sqrt(pow(noise, 2) + pow(stray * (1 + multiplicative_terms), 2))",
+    "yhat_upper": "yhat + margin",
+    "yhat_lower": "yhat - margin",
+    "trend_margin": "hypot(model.level_margin, stray)",
+    "weekly_margin": "model.weekly_margins[dayofweek(ds) - 1]",
+    "yearly_margin": "model.yearly_margins[month(ds) - 1]",
+    "terms_margin": "hypot(weekly_margin, yearly_margin)",
+    "multiplicative_terms_margin": "if(model.multiplicative, terms_margin, 0D)",
+    "additive_terms_margin": "if(model.multiplicative, 0D, terms_margin)",
+}
+_RESULTS = [*COMPONENTS, *(f"{name}_margin" for name in COMPONENTS), *PREDICTION]
+
+
+def fit_days(
+    days: Column | str, settings: Settings = DEFAULTS, holidays: Holidays | None = None
 ) -> Column:
-    """The model fitted to packed points, at least one of which has a y."""
-    return solver(partial(fit_series, settings, holidays or {}), MODEL_SCHEMA)(points)
+    """The model fitted to chosen days of a packed series, at least one of which has a y."""
+    return solver(partial(fit_series, settings, holidays or {}), MODEL_SCHEMA)(days)
 
 
 def fit(
     series: DataFrame, settings: Settings = DEFAULTS, holidays: Holidays | None = None
 ) -> DataFrame:
     """The packed series, each with its ``model``. Series without any y are left out."""
-    usable = series.where(F.exists("points", lambda point: point.y.isNotNull()))
-    return usable.withColumn("model", fit_points("points", settings, holidays))
+    usable = series.where("exists(blocks, block -> array_max(block.y) IS NOT NULL)")
+    return usable.withColumn("model", fit_days("blocks", settings, holidays))
 
 
-def predict(rows: DataFrame, holiday_terms: Column | None = None) -> DataFrame:
-    """Add the ``COMPONENTS`` and the prediction with bounds to rows with ``ds`` and ``model``.
+def predict(rows: DataFrame, holiday_terms: str = "0D") -> DataFrame:
+    """Add the prediction, and the ``COMPONENTS`` with their margins, to rows of ``ds, model``.
 
-    ``yhat = trend * (1 + multiplicative_terms) + additive_terms``, unclipped. The bounds combine
-    the day's noise with the uncertainty of the trend, which grows outside the history.
+    ``yhat = trend * (1 + multiplicative_terms) + additive_terms``, unclipped. Its bounds combine
+    the day's noise with the uncertainty of the trend. ``holiday_terms`` is SQL for what the day
+    adds to its two seasons.
     """
-    model, stretch, trend, yhat = map(F.col, ("model", "stretch", "trend", "yhat"))
-    place = F.floor(F.datediff("ds", model.first_day) / model.stretch_days)
-    from_knot = F.datediff("ds", stretch.knot)
-    slope = F.when(from_knot < 0, stretch.slope_before).otherwise(stretch.slope_after)
-    terms = F.col("weekly") + F.col("yearly")
-    if holiday_terms is not None:
-        terms += holiday_terms
-    factor = 1 + F.col("multiplicative_terms")
-    noise = model.noise_margin * F.sqrt(F.abs(yhat) + model.noise_floor)
-    return (
-        rows.withColumns(
-            {
-                "stretch": model.stretches[clamp(place, 0, F.size(model.stretches) - 1)],
-                "weekly": model.weekly[weekday("ds")],
-                "yearly": yearly_effect(),
-            }
-        )
-        .withColumns(
-            {
-                "trend": stretch.level + slope * from_knot,
-                "multiplicative_terms": F.when(model.multiplicative, terms).otherwise(0.0),
-                "additive_terms": F.when(model.multiplicative, 0.0).otherwise(terms),
-            }
-        )
-        .withColumn("yhat", trend * factor + F.col("additive_terms"))
-        .withColumn("margin", F.hypot(noise, _extrapolation_margin() * factor))
-        .withColumns({"yhat_upper": yhat + F.col("margin"), "yhat_lower": yhat - F.col("margin")})
-        .drop("stretch", "margin")
-    )
+    formulas = {"holiday_terms": holiday_terms, **_FORMULAS}
+    if clashes := set(rows.columns) & set(formulas):
+        raise ValueError(f"the rows to predict cannot have the columns {sorted(clashes)}")
+    computed = rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in formulas.items()])
+    return computed.selectExpr(*rows.columns, *_RESULTS)
 
 
 def forecast(fitted: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -83,7 +87,7 @@ def forecast(fitted: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 
 def forecast_ahead(fitted: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Predictions for the ``horizon`` days only, beside the other columns of ``fitted``."""
-    return predict(unpack(fitted, future_points(horizon)))
+    return predict(unpack(fitted, days_ahead(horizon)))
 
 
 def forecast_with_uncertainty(fitted: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -92,26 +96,28 @@ def forecast_with_uncertainty(fitted: DataFrame, horizon: int = HORIZON_DAYS) ->
     The seasons' bounds show how well the history determines them. The trend's widen into the
     horizon, assuming that it may go on bending as much as it did.
     """
-    model = F.col("model")
-    weekly, yearly = model.weekly_margins[weekday("ds")], model.yearly_margins[F.month("ds") - 1]
-    margins = {
-        "trend": F.hypot(model.level_margin, _extrapolation_margin()),
-        "weekly": weekly,
-        "yearly": yearly,
-        "multiplicative_terms": F.hypot(weekly, yearly) * model.multiplicative.cast("int"),
-        "additive_terms": F.hypot(weekly, yearly) * (~model.multiplicative).cast("int"),
-    }
-    bounded = [
-        column
-        for name, margin in margins.items()
-        for column in (
-            F.col(name),
-            (F.col(name) - margin).alias(f"{name}_lower"),
-            (F.col(name) + margin).alias(f"{name}_upper"),
-        )
-    ]
+    bounded = chain.from_iterable(map(_with_bounds, COMPONENTS))
     rows = predict(_history_and_horizon(fitted, horizon))
-    return rows.select(*SERIES_DAY, "y", *bounded, "yhat", "yhat_lower", "yhat_upper")
+    return rows.selectExpr(*SERIES_DAY, "y", *bounded, "yhat", "yhat_lower", "yhat_upper")
+
+
+def season_curves(fitted: DataFrame) -> DataFrame:
+    """The shape of each series' week and year: an ``effect`` with bounds for each ``position``.
+
+    Season "weekly" has the positions 0 (Sunday) to 6, and "yearly" the days of the year 1 to 365.
+    """
+    # Any year without a leap day would do; this one also begins on a Sunday.
+    year = fitted.selectExpr("*", "explode(sequence(DATE '2017-01-01', DATE '2017-12-31')) AS ds")
+    seasons = """stack(2,
+        'weekly', dayofyear(ds) - 1, weekly, weekly_margin,
+        'yearly', dayofyear(ds), yearly, yearly_margin
+    ) AS (season, position, effect, effect_margin)"""
+    return (
+        predict(year)
+        .selectExpr(*SERIES, seasons)
+        .where("season = 'yearly' OR position < 7")
+        .selectExpr(*SERIES, "season", "position", *_with_bounds("effect"))
+    )
 
 
 def trend_bends(fitted: DataFrame) -> DataFrame:
@@ -139,22 +145,16 @@ def forecast_with_holidays(
     days = with_holidays(_history_and_horizon(fit(series, settings, holidays), horizon), calendar)
     # A sum of fixed length is compiled with the rest of the prediction; a fold would not be.
     most_on_one_day = max(Counter(chain.from_iterable(holidays.values())).values(), default=0)
-    effects = [F.col("model.holidays")[F.get("holidays", place)] for place in range(most_on_one_day)]
-    total = sum(map(F.zeroifnull, effects), F.lit(0.0))
-    terms = F.col("holiday_terms")
-    rows = predict(days.withColumn("holiday_terms", total), terms)
-    units = F.when(F.col("model.multiplicative"), terms * F.col("trend")).otherwise(terms)
-    return rows.select(*SERIES_DAY, "y", "is_holiday", units.alias("holiday_effect"), *PREDICTION)
+    effects = [f"zeroifnull(model.holidays[get(holidays, {k})])" for k in range(most_on_one_day)]
+    terms = f"({' + '.join(['0D', *effects])})"
+    units = f"{terms} * if(model.multiplicative, trend, 1D) AS holiday_effect"
+    return predict(days, terms).selectExpr(*SERIES_DAY, "y", "is_holiday", units, *PREDICTION)
 
 
 def _history_and_horizon(fitted: DataFrame, horizon: int) -> DataFrame:
-    return unpack(fitted, F.concat("points", future_points(horizon)))
+    return unpack(fitted, F.concat("blocks", days_ahead(horizon)))
 
 
-def _extrapolation_margin() -> Column:
-    """How far the trend may stray outside the history: by its slope's error and by new bends."""
-    model = F.col("model")
-    outside = F.greatest(
-        F.datediff("ds", model.last_day), F.datediff(model.first_day, "ds"), F.lit(0)
-    )
-    return outside * F.sqrt(model.slope_margin * model.slope_margin + model.drift * outside / 3)
+def _with_bounds(name: str) -> list[str]:
+    margin = f"{name}_margin"
+    return [name, f"{name} - {margin} AS {name}_lower", f"{name} + {margin} AS {name}_upper"]

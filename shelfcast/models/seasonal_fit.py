@@ -11,6 +11,7 @@ Sales are divided by the series' typical size, so every prior is a share of that
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
+from typing import Literal, get_args
 
 import numpy as np
 
@@ -34,6 +35,7 @@ MODEL_SCHEMA = """
     drift double, weekly_margins array<double>, yearly_margins array<double>
 """
 
+SeasonalityMode = Literal["multiplicative", "additive"]
 # The days that each holiday covers, by name and counted from 1970.
 Holidays = Mapping[str, Sequence[int]]
 
@@ -50,7 +52,7 @@ _MIN_NOISE_SD = 1e-3
 # Steps end once the fit moves by less than this share of the noise.
 _TOLERANCE = 0.05
 _MAX_STEPS = 12
-_MID_MONTH_WAVES = yearly_waves((np.arange(12) + 0.5) * YEAR_DAYS / 12)
+_MID_MONTH_WAVES = yearly_waves(np.linspace(15, 349, 12).astype(int))
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ class Settings:
     the typical change of yearly growth at one of them; more makes the trend more flexible.
     """
 
-    seasonality_mode: str = "multiplicative"
+    seasonality_mode: SeasonalityMode = "multiplicative"
     weekly_seasonality: bool = True
     yearly_seasonality: bool = True
     max_bends: int = 25
@@ -70,7 +72,7 @@ class Settings:
     interval_width: float = 0.95
 
     def __post_init__(self):
-        if self.seasonality_mode not in ("multiplicative", "additive"):
+        if self.seasonality_mode not in get_args(SeasonalityMode):
             raise ValueError(f"unknown seasonality mode {self.seasonality_mode!r}")
         if not (0 < self.interval_width < 1 and 0 < self.bend_range <= 1):
             raise ValueError("interval_width and bend_range must lie between 0 and 1")

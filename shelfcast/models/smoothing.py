@@ -1,15 +1,16 @@
-"""Exponential smoothing, as a fold over each packed series."""
+"""Exponential smoothing: forecasts that follow recent demand."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
-from shelfcast.functions.dates import weekday
-from shelfcast.functions.stats import ratio_if_positive
-from shelfcast.operators.packed import future_points, unpack
-
-# The state of the fold is an array: the seven weekday offsets, then these two.
-_LEVEL, _SQUARES = 7, 8
+from shelfcast.models.waves import weekdays
+from shelfcast.operators.blocks import block_days, demand_blocks, first_day_seen, last_day_seen
+from shelfcast.operators.numeric import from_packed
+from shelfcast.operators.packed import days_ahead, unpack
+from shelfcast.operators.series import over_days, over_series, series_blocks
 
 
 def forecast(
@@ -18,56 +19,64 @@ def forecast(
     level_rate: float = 0.1,
     weekday_rate: float = 0.05,
 ) -> DataFrame:
-    """A smoothed level plus weekday offsets, for the days after each series' last.
+    """A smoothed level plus weekday offsets, for the days after each packed series' last.
 
-    Each day's error moves the level and that weekday's offset by their rates, so the forecast
-    follows recent demand. ``rmse`` is the size of those one-step errors.
+    Each day's error moves the level and that weekday's offset by their rates. ``rmse`` is the
+    size of those one-step errors.
     """
 
-    def absorb(state: Column, day: Column) -> Column:
-        error = day.y - state[_LEVEL] - state[day.weekday]
-        offsets = [
-            F.when(day.weekday == place, state[place] + weekday_rate * error).otherwise(state[place])
-            for place in range(7)
-        ]
-        return F.array(*offsets, state[_LEVEL] + level_rate * error, state[_SQUARES] + error**2)
+    @F.arrow_udf("level double, offsets array<double>, squares double")
+    def smooth(blocks: pa.Array) -> pa.Array:
+        return _smooth_together(blocks, level_rate, weekday_rate)
 
-    days = F.transform("points", lambda point: point.withField("weekday", weekday(point.ds)))
-    # The first day meets its own value: its error is zero and it changes nothing.
-    start = F.array(*[F.lit(0.0)] * 7, F.col("points")[0].y.cast("double"), F.lit(0.0))
-    smoothed = series.withColumn("state", F.aggregate(days, start, absorb))
-    state = F.col("state")
-    return unpack(smoothed, future_points(horizon)).select(
+    return unpack(series.withColumn("state", smooth("blocks")), days_ahead(horizon)).selectExpr(
         *SERIES_DAY,
-        (state[_LEVEL] + state[weekday("ds")]).alias("yhat"),
-        F.sqrt(ratio_if_positive(state[_SQUARES], F.col("n_days") - 1)).alias("rmse"),
+        "state.level + state.offsets[dayofweek(ds) - 1] AS yhat",
+        "sqrt(try_divide(state.squares, n_days - 1)) AS rmse",
     )
 
 
-def intermittent_rates(series: DataFrame, rate: float = 0.1, max_share: float = 0.5) -> DataFrame:
+def intermittent_rates(sales: DataFrame, rate: float = 0.1, max_share: float = 0.5) -> DataFrame:
     """Croston's daily demand rate for series that sell on under ``max_share`` of their days.
 
     The size of a sale and the days between sales are smoothed separately; the rate is their
     quotient. Missing, zero and negative days all count as days without demand.
     """
-    days, count = F.col("demand.ds"), F.size("demand")
-    span = F.datediff(F.array_max(days), F.array_min(days)) + 1
-    gaps = F.zip_with(F.slice(days, 2, count - 1), F.slice(days, 1, count - 1), F.datediff)
-    rates = F.struct(
-        count.cast("bigint").alias("n_demand_days"),
-        _smoothed(F.col("demand.y"), rate).alias("demand_size"),
-        _smoothed(gaps, rate).alias("demand_gap"),
+    whole, count, place = over_series(), F.col("n_demand_days"), F.col("place")
+    span = F.datediff(F.max(last_day_seen()).over(whole), F.min(first_day_seen()).over(whole)) + 1
+    slow_movers = (
+        demand_blocks(series_blocks(sales))
+        .withColumns({"n_demand_days": F.sum(F.bit_count("seen")).over(whole), "span": span})
+        .where((count >= 2) & (count < max_share * F.col("span")))
     )
-    # Selecting by a generator picks the demand days once; a filter would for each condition.
-    if_slow = F.when((count >= 2) & (count < max_share * span), F.array(rates))
+
+    def smoothed(name: str, first_place: int) -> Column:
+        """Aggregate: smoothing unrolled into a sum, whose weights fade with every later value."""
+        weight = F.when(place == first_place, 1.0).otherwise(rate) * F.pow(1 - rate, count - place)
+        return F.sum(weight * F.col(name))
+
+    gap = F.datediff("ds", F.lag("ds").over(over_days()))
     return (
-        series.withColumn("demand", F.filter("points", lambda point: point.y > 0))
-        .select(*SERIES, F.inline(if_slow))
+        block_days(slow_movers)
+        .withColumns({"place": F.row_number().over(over_days()), "gap": gap})
+        .groupBy(*SERIES, "n_demand_days")
+        .agg(smoothed("y", 1).alias("demand_size"), smoothed("gap", 2).alias("demand_gap"))
         .withColumn("daily_rate", F.col("demand_size") / F.col("demand_gap"))
     )
 
 
-def _smoothed(values: Column, rate: float) -> Column:
-    return F.aggregate(
-        values, values[0].cast("double"), lambda level, value: level + rate * (value - level)
-    )
+def _smooth_together(blocks: pa.ListArray, level_rate: float, weekday_rate: float) -> pa.Array:
+    """Each day depends on the one before, so a whole batch of series advances day by day."""
+    histories = from_packed(blocks)
+    starts, lengths = histories.bounds[:-1], histories.lengths()
+    y, weekday = histories.y, weekdays(histories.days)
+    level, offsets, squares = y[starts], np.zeros((len(blocks), 7)), np.zeros(len(blocks))
+    for step in range(1, lengths.max(initial=0)):
+        running = np.flatnonzero(lengths > step)
+        today = starts[running] + step
+        error = y[today] - level[running] - offsets[running, weekday[today]]
+        level[running] += level_rate * error
+        offsets[running, weekday[today]] += weekday_rate * error
+        squares[running] += error * error
+    state = {"level": level, "offsets": offsets.tolist(), "squares": squares}
+    return pa.record_batch(state).to_struct_array()

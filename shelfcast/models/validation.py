@@ -3,15 +3,23 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
 from shelfcast.functions.stats import error_measures, mean_of
-from shelfcast.models.seasonal import DEFAULTS, fit_points, predict
+from shelfcast.models.seasonal import DEFAULTS, fit, fit_days, forecast_ahead, predict
 from shelfcast.models.seasonal_fit import Settings
-from shelfcast.operators.packed import points_before, points_between, split_last_days, unpack
+from shelfcast.operators.packed import (
+    count_days,
+    days_before,
+    days_between,
+    days_outside,
+    unpack,
+    y_values,
+)
 from shelfcast.operators.series import over_series
 
 TWO_YEARS = 730
@@ -39,12 +47,12 @@ def backtest(
     cutoff = F.col("cutoff")
     fitted = (
         series.withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs))).cast("array<date>")))
-        .withColumn("test", points_between(cutoff, F.date_add(cutoff, horizon - 1)))
-        .where(F.get("points", min_days - 1).ds < cutoff)
-        .where(F.size("test") > 0)
-        .withColumn("model", fit_points(points_before(cutoff), settings=settings))
+        .withColumn("train", days_before(cutoff))
+        .withColumn("test", days_between(cutoff, F.date_add(cutoff, horizon - 1)))
+        .where((count_days("train") >= max(min_days, 1)) & (F.size("test") > 0))
+        .withColumn("model", fit_days("train", settings))
     )
-    return predict(unpack(fitted, "test")).select("cutoff", *SERIES_DAY, "y", *PREDICTION)
+    return predict(unpack(fitted, F.col("test"))).select("cutoff", *SERIES_DAY, "y", *PREDICTION)
 
 
 def backtest_metrics(predictions: DataFrame) -> DataFrame:
@@ -62,21 +70,24 @@ def candidate_predictions(
         F.struct(
             F.lit(mode).alias("seasonality_mode"),
             F.lit(bends).alias("bends"),
-            fit_points("train", settings=candidate_settings(mode, bends)).alias("model"),
+            fit_days("train", candidate_settings(mode, bends)).alias("model"),
         )
         for mode, bends in CANDIDATES
     ]
+    test_start = F.date_sub("last_day", test_days - 1)
     fitted = (
-        split_last_days(series, test_days, min_days)
+        series.withColumn("train", days_before(test_start))
+        .where(count_days("train") >= max(min_days, 1))
+        .withColumn("train_y", y_values("train"))
         .select(
             *SERIES,
-            "test",
-            mean_of("train.y").alias("train_mean"),
+            days_between(test_start, F.col("last_day")).alias("test"),
+            mean_of("train_y").alias("train_mean"),
             F.array(*candidates).alias("candidates"),
         )
         .select(*SERIES, "test", "train_mean", F.inline_outer("candidates"))
     )
-    rows = predict(unpack(fitted, "test"))
+    rows = predict(unpack(fitted, F.col("test")))
     return rows.select(*SERIES, *CANDIDATE, "ds", "y", "yhat", "train_mean")
 
 
@@ -100,6 +111,23 @@ def score_candidates(predictions: DataFrame) -> DataFrame:
     )
 
 
+def forecast_as_chosen(
+    series: DataFrame, chosen: DataFrame, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """Forecast each series under its ``chosen`` candidate, or the defaults if it has none."""
+    defaults = {"seasonality_mode": DEFAULTS.seasonality_mode, "bends": True}
+    labelled = series.join(chosen, SERIES, "left").fillna(defaults)
+    fitted = [
+        fit(
+            labelled.where((F.col("seasonality_mode") == mode) & (F.col("bends") == bends)),
+            candidate_settings(mode, bends),
+        )
+        for mode, bends in CANDIDATES
+    ]
+    rows = forecast_ahead(reduce(DataFrame.unionByName, fitted), horizon)
+    return rows.select(*SERIES_DAY, *CANDIDATE, *PREDICTION)
+
+
 def shock_impact(
     series: DataFrame,
     first_day: date,
@@ -108,15 +136,13 @@ def shock_impact(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Sales in a period against what a model fitted on all other days expected of it."""
-    outside = F.filter("points", lambda point: ~point.ds.between(first_day, last_day))
-    n_inside = F.size("inside")
     fitted = (
-        series.withColumn("inside", points_between(first_day, last_day))
-        .where(n_inside.between(1, F.size("points") - min_days))
-        .withColumn("model", fit_points(outside, settings=settings))
+        series.withColumn("inside", days_between(first_day, last_day))
+        .where(count_days("inside").between(1, F.col("n_days") - max(min_days, 1)))
+        .withColumn("model", fit_days(days_outside(first_day, last_day), settings))
     )
     return (
-        predict(unpack(fitted, "inside"))
+        predict(unpack(fitted, F.col("inside")))
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_days"),

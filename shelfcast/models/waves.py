@@ -3,8 +3,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 YEAR_DAYS = 365.25
 YEARLY_HARMONICS = 10
@@ -26,9 +24,12 @@ def waves(days: np.ndarray, period: float, harmonics: int) -> np.ndarray:
     return np.concatenate([powers.real, powers.imag])
 
 
+_LEAP_CYCLE_WAVES = waves(np.arange(_LEAP_CYCLE_DAYS), YEAR_DAYS, YEARLY_HARMONICS)
+
+
 def yearly_waves(days: np.ndarray) -> np.ndarray:
-    """The basis of the yearly season over ``days``."""
-    return waves(days % _LEAP_CYCLE_DAYS, YEAR_DAYS, YEARLY_HARMONICS)
+    """The basis of the yearly season over the day numbers ``days``."""
+    return _LEAP_CYCLE_WAVES.take(days % _LEAP_CYCLE_DAYS, axis=1)
 
 
 def yearly_fields(weights: np.ndarray) -> dict:
@@ -37,12 +38,10 @@ def yearly_fields(weights: np.ndarray) -> dict:
     return {"amplitudes": np.hypot(cosines, sines), "phases": np.arctan2(sines, cosines)}
 
 
-def yearly_effect() -> Column:
-    """The yearly season on ``ds``, from the ``amplitudes`` and ``phases`` of the row's ``model``."""
+def yearly_effect() -> str:
+    """SQL for the yearly season on ``ds``, from the amplitudes and phases of the ``model``."""
     angle = f"pmod(unix_date(ds), {_LEAP_CYCLE_DAYS}) * {2 * math.pi / YEAR_DAYS!r}D"
-    return F.expr(
-        " + ".join(
-            f"model.amplitudes[{k}] * cos({k + 1} * {angle} - model.phases[{k}])"
-            for k in range(YEARLY_HARMONICS)
-        )
+    return " + ".join(
+        f"model.amplitudes[{k}] * cos({k + 1} * ({angle}) - model.phases[{k}])"
+        for k in range(YEARLY_HARMONICS)
     )

@@ -13,10 +13,9 @@ from shelfcast.functions.stats import (
     inside_interval,
     ratio_if_positive,
 )
-from shelfcast.operators.blocks import with_block_sums
 from shelfcast.operators.history import without_nulls
 from shelfcast.operators.holidays import with_holidays
-from shelfcast.operators.reports import actuals_for, ahead_of_run, outcomes, with_actuals
+from shelfcast.operators.reports import ahead_of_run, outcomes, with_actuals, without_bounds
 from shelfcast.operators.skew import with_rank
 
 
@@ -35,7 +34,7 @@ def forecast_vs_actual(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
 def fit_metrics(forecasts: DataFrame, sales: DataFrame, cutoff: date) -> DataFrame:
     """MAE, MSE and RMSE of each run and series over the days before ``cutoff``."""
     return (
-        outcomes(forecasts.where(F.col("ds") < cutoff), sales)
+        outcomes(without_bounds(forecasts).where(F.col("ds") < cutoff), sales)
         .groupBy("training_date", *SERIES)
         .agg(F.count("*").alias("n_days"), *error_measures("mae", "mse", "rmse"))
     )
@@ -58,7 +57,7 @@ def accuracy_by_lead(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
 def errors_by_calendar(forecasts: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Bias and error for each store and weekday, on holidays and on ordinary days."""
     return (
-        with_holidays(outcomes(ahead_of_run(forecasts), sales), calendar)
+        with_holidays(outcomes(without_bounds(ahead_of_run(forecasts)), sales), calendar)
         .groupBy("store", weekday("ds").alias("weekday"), "is_holiday")
         .agg(
             F.count("*").alias("n"),
@@ -71,11 +70,7 @@ def errors_by_calendar(forecasts: DataFrame, sales: DataFrame, calendar: DataFra
 
 def skill_by_series(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """Each series' error relative to repeating last year's sales, worst of each store first."""
-    predictions = ahead_of_run(forecasts)
-    last_year = sales.withColumn("date", F.date_add("date", RETAIL_YEAR_DAYS))
-    compared = with_block_sums(
-        predictions, y=actuals_for(predictions, sales), naive=actuals_for(predictions, last_year)
-    )
+    compared = with_actuals(without_bounds(ahead_of_run(forecasts)), sales, naive=RETAIL_YEAR_DAYS)
     scores = (
         without_nulls(compared, "y", "naive")
         .groupBy(*SERIES)

@@ -1,81 +1,125 @@
-"""Daily sums side by side: one row for a series and a run of consecutive days.
+"""Days side by side: one row for a series and a run of consecutive days.
 
-Shuffles, sorts and joins are paid for by the row. A *block* holds a fortnight of a history, so
-they see a fraction of the rows, and a hot series is still summed by many tasks, a block each.
+Shuffles, sorts, windows and joins are paid for by the row. A *block* holds a fortnight of a
+series, so they see a fraction of the rows, and a hot series is still summed by many tasks.
 
-A block has its first day ``start``, the ``sums`` of its days in order, and in ``seen`` one bit for
-each day that has sales rows. A sum is null if its day has no rows, or only null sales.
+A block has its first day ``start`` and, in ``seen``, one bit for each day that it holds. Each of
+its values is an array with an entry for every day. Sales of 5, 3 and 4 units on the first, third
+and again the third day of a fortnight become::
+
+    store  item  start       seen   y
+    1      7     2017-12-28  0b101  [5, null, 7, null, ...]
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
-from shelfcast.functions.dates import month_start
+from shelfcast.functions.stats import clamp
+
+Day = Column | date
 
 
 class Period(NamedTuple):
-    """A way of cutting the calendar: the first day of a day's block, and the longest block."""
+    """A way of cutting the calendar: a day's slot in its block, and the longest block."""
 
-    start_of: Callable[[Column | str], Column]
+    slot_of: Callable[[Column], Column]
     days: int
 
+    def start_of(self, day: Column) -> Column:
+        """The first day of the block that holds ``day``."""
+        return F.date_sub(day, self.slot_of(day))
+
+    def each_slot(self, template: str, separator: str = ", ") -> str:
+        """A SQL ``template`` written out for every ``{slot}``, so that Spark compiles it."""
+        return separator.join(template.format(slot=slot) for slot in range(self.days))
 
-FORTNIGHT = Period(lambda day: F.date_sub(day, F.pmod(F.unix_date(day), 14)), 14)
-MONTH = Period(month_start, 31)
 
+FORTNIGHT = Period(lambda day: F.pmod(F.unix_date(day), 14), 14)
+MONTH = Period(lambda day: F.dayofmonth(day) - 1, 31)
 
-def sum_in_blocks(
-    sales: DataFrame, keys: Sequence[str] = SERIES, period: Period = FORTNIGHT
+
+def in_blocks(
+    rows: DataFrame, keys: Sequence[str], values: dict[str, str], period: Period = FORTNIGHT
 ) -> DataFrame:
-    """Sum sales rows into blocks. A null key or date is a value of its own."""
-    placed = sales.withColumn("start", period.start_of("date")).withColumn(
-        "slot", F.coalesce(F.datediff("date", "start"), F.lit(0))
-    )
-    return placed.groupBy(*keys, "start").agg(
-        F.expr("bit_or(shiftleft(1, slot))").alias("seen"),
-        _for_each_slot("sum(if(slot = {slot}, sales, NULL))", period).alias("sums"),
+    """Group rows with a day ``ds`` into blocks. A null key or day is a value of its own.
+
+    ``values`` gives each value's name and the SQL aggregate that merges the rows of one day.
+    """
+    arrays = [
+        f"array({period.each_slot(aggregate + ' FILTER (WHERE slot = {slot})')}) AS {name}"
+        for name, aggregate in values.items()
+    ]
+    return (
+        rows.withColumn("slot", F.coalesce(period.slot_of(F.col("ds")), F.lit(0)))
+        .groupBy(*keys, F.expr("date_sub(ds, slot) AS start"))
+        .agg(F.expr("bit_or(shiftleft(1, slot)) AS seen"), *map(F.expr, arrays))
     )
 
 
-def add_blocks(grouped: GroupedData, period: Period = FORTNIGHT) -> DataFrame:
-    """Add up, day by day, blocks that are grouped by their ``start`` and coarser keys."""
-    return grouped.agg(
-        F.bit_or("seen").alias("seen"), _for_each_slot("sum(sums[{slot}])", period).alias("sums")
-    )
+def sum_in_blocks(sales: DataFrame, period: Period = FORTNIGHT) -> DataFrame:
+    """The daily history ``y`` of sales rows, in blocks; a day of only null sales has a null y."""
+    return in_blocks(sales.withColumnRenamed("date", "ds"), SERIES, {"y": "sum(sales)"}, period)
+
+
+def add_blocks(grouped: GroupedData) -> DataFrame:
+    """Add up, day by day, the y of fortnights that are grouped by ``start`` and coarser keys."""
+    sums = FORTNIGHT.each_slot("sum(y[{slot}])")
+    return grouped.agg(F.expr("bit_or(seen) AS seen"), F.expr(f"array({sums}) AS y"))
 
 
-def block_days(blocks: DataFrame, period: Period = FORTNIGHT) -> DataFrame:
-    """One row for each day seen: the block's columns, the day's ``slot``, ``ds`` and ``y``."""
-    slot = F.col("slot")
+def block_days(
+    blocks: DataFrame, values: Sequence[str] = ("y",), period: Period = FORTNIGHT
+) -> DataFrame:
+    """One row for each day seen, with its ``slot``, its ``ds`` and its entry of the ``values``.
+
+    A value whose whole array is null, as after an outer join, is null on every day.
+    """
+    arrays = [f"sequence(0, {period.days - 1})", *(f"coalesce({name}, array())" for name in values)]
+    days = f"inline(arrays_zip({', '.join(arrays)})) AS ({', '.join(['slot', *values])})"
     return (
-        blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(period.days - 1))))
-        .where(F.bit_get("seen", slot) == 1)
-        .withColumns({"ds": F.date_add("start", slot), "y": F.col("sums")[slot]})
+        blocks.selectExpr(*[name for name in blocks.columns if name not in values], days)
+        .where("bit_get(seen, slot) = 1")
+        .selectExpr("*", "date_add(start, slot) AS ds")
     )
 
 
-def block_points(period: Period = FORTNIGHT) -> Column:
-    """A block's days as an array of ``ds, y`` structs, with null for the days not seen."""
-    point = "named_struct('ds', date_add(start, {slot}), 'y', sums[{slot}])"
-    return _for_each_slot(f"if(bit_get(seen, {{slot}}) = 1, {point}, NULL)", period)
+def first_day_seen() -> Column:
+    """The earliest day that a block holds: that of its lowest bit."""
+    return F.expr("date_add(start, bit_count((seen & -seen) - 1))")
 
 
-def with_block_sums(rows: DataFrame, **columns: DataFrame) -> DataFrame:
-    """Look each row's series and day ``ds`` up in tables of fortnights; null where it is missing.
+def last_day_seen() -> Column:
+    """The latest day that a block holds: that of its highest bit."""
+    return F.expr("date_add(start, length(bin(seen)) - 1)")
 
-    Each keyword names a column to add and gives the blocks to take it from.
-    """
-    joined = rows.withColumn("start", FORTNIGHT.start_of("ds"))
-    for name, blocks in columns.items():
-        sums = blocks.select(*SERIES, "start", F.col("sums").alias(name))
-        joined = joined.join(sums, [*SERIES, "start"], "left")
-    slot = F.datediff("ds", "start")
-    return joined.select(*rows.columns, *[F.col(name)[slot].alias(name) for name in columns])
+
+def bits_before(start: Column, day: Day) -> Column:
+    """The bits of the fortnight from ``start`` that stand for days strictly before ``day``."""
+    count = clamp(F.datediff(F.lit(day), start), 0, FORTNIGHT.days)
+    return F.call_function("shiftleft", F.lit(1), count) - 1
+
+
+def bits_between(start: Column, first: Day, last: Day) -> Column:
+    """The bits of the fortnight from ``start`` for the days ``first`` to ``last``, inclusive."""
+    up_to_last = bits_before(start, F.date_add(F.lit(last), 1))
+    return up_to_last.bitwiseAND(F.bitwise_not(bits_before(start, first)))
+
+
+def blocks_between(blocks: DataFrame, first: Day, last: Day) -> DataFrame:
+    """Fortnights narrowed to the days from ``first`` to ``last``, inclusive."""
+    return _narrowed(blocks, bits_between(F.col("start"), first, last))
+
+
+def demand_blocks(blocks: DataFrame) -> DataFrame:
+    """Fortnights narrowed to the days with a positive y."""
+    positive = FORTNIGHT.each_slot("if(y[{slot}] > 0, shiftleft(1, {slot}), 0)", " | ")
+    return _narrowed(blocks, F.expr(positive))
 
 
-def _for_each_slot(template: str, period: Period) -> Column:
-    return F.expr(f"array({', '.join(template.format(slot=slot) for slot in range(period.days))})")
+def _narrowed(blocks: DataFrame, bits: Column) -> DataFrame:
+    return blocks.withColumn("seen", F.col("seen").bitwiseAND(bits)).where("seen != 0")

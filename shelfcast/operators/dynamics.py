@@ -10,11 +10,11 @@ from shelfcast.functions.dates import RETAIL_YEAR_DAYS
 from shelfcast.functions.stats import correlation, ratio_if_positive
 from shelfcast.operators.blocks import block_days
 from shelfcast.operators.series import (
-    days_earlier,
     group_streaks,
     over_days,
     over_series,
     series_blocks,
+    y_earlier,
 )
 
 
@@ -45,7 +45,7 @@ def year_over_year(monthly: DataFrame) -> DataFrame:
     ).withColumn("growth_ratio", growth)
 
 
-def autocorrelation(history: DataFrame, lags: Sequence[int] = (1, 7, 28, 182, 364)) -> DataFrame:
+def autocorrelation(sales: DataFrame, lags: Sequence[int] = (1, 7, 28, 182, 364)) -> DataFrame:
     """Correlation of each series with itself ``lag_days`` calendar days earlier."""
 
     def figures(lag: int) -> Column:
@@ -56,8 +56,9 @@ def autocorrelation(history: DataFrame, lags: Sequence[int] = (1, 7, 28, 182, 36
             correlation(F.when(earlier.isNotNull(), F.col("y")), earlier).alias("correlation"),
         )
 
+    lagged = {f"y_{lag}": y_earlier(lag) for lag in lags}
     return (
-        history.withColumns({f"y_{lag}": days_earlier("y", lag) for lag in lags})
+        block_days(series_blocks(sales).withColumns(lagged), ["y", *lagged])
         .groupBy(*SERIES)
         .agg(F.array(*map(figures, lags)).alias("by_lag"))
         .select(*SERIES, F.inline("by_lag"))
@@ -76,13 +77,11 @@ def shock_episodes(
     Only days that a series has in both years are compared, so new and closed stores do not count
     as a change in demand.
     """
-    # A retail year is 26 fortnights, so a day and its partner have the same slot in their blocks.
-    paired = series_blocks(sales).withColumn("prior", days_earlier("sums", RETAIL_YEAR_DAYS, "start"))
+    paired = series_blocks(sales).withColumn("prior_y", y_earlier(RETAIL_YEAR_DAYS))
     now, before = F.col("sales"), F.col("prior_sales")
     direction = F.when(now >= surge * before, "surge").when(now <= slump * before, "slump")
     weeks = (
-        block_days(paired)
-        .withColumn("prior_y", F.col("prior")[F.col("slot")])
+        block_days(paired, ["y", "prior_y"])
         .where(F.col("prior_y").isNotNull())
         .groupBy("item", F.trunc("ds", "week").alias("week"))
         .agg(F.sum("y").alias("sales"), F.sum("prior_y").alias("prior_sales"))

@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SALES_COLUMNS, SERIES, SERIES_DAY
@@ -73,16 +73,21 @@ def of_series(rows: DataFrame, store: int, item: int) -> DataFrame:
     return rows.where((F.col("store") == store) & (F.col("item") == item))
 
 
-def on_days(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows on the days ``ds`` that occur in ``other``.
+def among_days_of(other: DataFrame, max_days: int = 5000) -> Column:
+    """A filter on ``ds`` that keeps at least the days in ``other``, ahead of a join with it.
 
-    The distinct days are bounded by the calendar, so they are broadcast, and the rows of other
-    days never reach a shuffle.
+    The days are listed in the filter, so that the scan skips the stored pages that hold none of
+    them. If there are more than ``max_days``, everything is kept and the join does all the work.
     """
-    return rows.join(F.broadcast(other.select("ds").distinct()), "ds", "left_semi")
+    days = without_nulls(other, "ds").select(F.unix_date("ds")).distinct().take(max_days + 1)
+    if not days or len(days) > max_days:
+        return F.lit(bool(days))
+    return F.expr(f"ds IN ({', '.join(f'date_from_unix_date({day})' for (day,) in days)})")
 
 
 def series_history(sales: DataFrame, store: int, item: int) -> DataFrame:
     """The complete sales rows of one series as ``ds, y``, in date order and not summed."""
     rows = without_nulls(of_series(sales, store, item), "date", "sales")
-    return rows.select(F.col("date").alias("ds"), F.col("sales").alias("y")).orderBy("ds", "y")
+    # The input split breaks ties, so that a mass of equal rows is sorted by many tasks.
+    named = rows.selectExpr("date AS ds", "sales AS y", "spark_partition_id() AS split")
+    return named.orderBy("ds", "y", "split").drop("split")

@@ -1,25 +1,34 @@
 """Series packed into one row each: the form in which models take them.
 
-A packed series has its ``points``, an array of ``ds, y`` structs in date order, their
-``first_day`` and ``last_day``, and ``n_days``, the number of points with a y. Sales are summed by
-day before they are gathered, so no row is longer than the calendar.
+A packed series has its fortnights as the array ``blocks``, in date order, with their ``first_day``,
+``last_day`` and ``n_days``. Sales are summed by day before they are gathered, so no row is longer
+than the calendar. The ``days_*`` functions choose days of a series, again as an array of blocks,
+to fit a model on or to ``unpack``.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from shelfcast.columns import SERIES
-from shelfcast.functions.dates import days_after
-from shelfcast.operators.blocks import block_points
+from shelfcast.functions.dates import check_horizon
+from shelfcast.operators.blocks import (
+    FORTNIGHT,
+    Day,
+    bits_before,
+    bits_between,
+    block_days,
+    first_day_seen,
+    last_day_seen,
+)
 from shelfcast.operators.series import series_blocks
 
+PACKED_SCHEMA = """
+    store bigint, item bigint, blocks array<struct<start: date, seen: int, y: array<bigint>>>,
+    first_day date, last_day date, n_days bigint
+"""
+
 
 def pack(sales: DataFrame, keep_unknown_days: bool = False) -> DataFrame:
     """Pack the daily history of every series.
@@ -31,96 +40,73 @@ def pack(sales: DataFrame, keep_unknown_days: bool = False) -> DataFrame:
 
 def pack_blocks(blocks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Pack the blocks that share ``keys``; fastest if they are partitioned by them already."""
-    in_order = F.sort_array(F.collect_list(F.struct("start", "points")))
-    return (
-        blocks.withColumn("points", block_points())
-        .groupBy(*reversed(keys))
-        .agg(F.array_compact(F.flatten(in_order.points)).alias("points"))
-        .select(
-            *keys,
-            "points",
-            F.element_at("points", 1).ds.alias("first_day"),
-            F.element_at("points", -1).ds.alias("last_day"),
-            F.size(F.array_compact("points.y")).cast("bigint").alias("n_days"),
-        )
+    # The finest key leads because it settles most comparisons when Spark sorts the groups.
+    return blocks.groupBy(*reversed(keys)).agg(
+        F.expr("sort_array(collect_list(struct(start, seen, y))) AS blocks"),
+        F.min(first_day_seen()).alias("first_day"),
+        F.max(last_day_seen()).alias("last_day"),
+        F.expr("sum(bit_count(seen)) AS n_days"),
     )
 
 
-def unpack(series: DataFrame, points: Column | str = "points") -> DataFrame:
-    """One row with ``ds`` and ``y`` for each of ``points``, beside the series' other columns."""
-    others = [name for name in series.columns if name != "points"]
-    # Computed inside the generator, the points would keep Spark from compiling the loop.
-    chosen = series.withColumn("points", F.col(points) if isinstance(points, str) else points)
-    return chosen.select(*others, F.inline("points"))
+def unpack(series: DataFrame, days: Column | None = None) -> DataFrame:
+    """One row with ``ds`` and ``y`` for each of ``days``, beside the series' other columns."""
+    # Chosen inside the generator, the days would keep Spark from compiling the loop. An outer
+    # generator spares the filter for empty arrays, which would choose them a second time.
+    chosen = series if days is None else series.withColumn("blocks", days)
+    return block_days(chosen.selectExpr("*", "inline_outer(blocks)").drop("blocks"))
 
 
-def points_before(day: Column | date) -> Column:
-    """The points dated strictly before ``day``."""
-    return F.filter("points", lambda point: point.ds < F.lit(day))
+def days_before(day: Day) -> Column:
+    """The history days strictly before ``day``."""
+    return _narrowed(lambda start: bits_before(start, day))
 
 
-def points_between(first: Column | date, last: Column | date) -> Column:
-    """The points from ``first`` to ``last``, both included."""
-    return F.filter("points", lambda point: point.ds.between(F.lit(first), F.lit(last)))
+def days_between(first: Day, last: Day) -> Column:
+    """The history days from ``first`` to ``last``, inclusive."""
+    return _narrowed(lambda start: bits_between(start, first, last))
 
 
-def last_points(points: Column | str, count: int) -> Column:
-    """The last ``count`` points, or all if there are fewer."""
-    return F.slice(points, F.greatest(F.size(points) - count + 1, F.lit(1)), count)
+def days_outside(first: Day, last: Day) -> Column:
+    """The history days before ``first`` or after ``last``."""
+    return _narrowed(lambda start: F.bitwise_not(bits_between(start, first, last)))
 
 
-def future_points(horizon: int) -> Column:
-    """Points without a y for the ``horizon`` days after the series' last day."""
-    return F.transform(days_after("last_day", horizon), _unknown_point)
+def days_from(first: Day, count: int) -> Column:
+    """All ``count`` calendar days from ``first``, with their y where the history has one."""
+    check_horizon(count)
+    first = F.lit(first)
 
+    def block(number: Column) -> Column:
+        start = F.date_add(FORTNIGHT.start_of(first), number * FORTNIGHT.days)
+        seen = bits_between(start, first, F.date_add(first, count - 1))
+        known = F.get(F.filter("blocks", lambda own: own.start == start), 0)
+        return F.struct(start.alias("start"), seen.alias("seen"), known.y.alias("y"))
 
-def holdout_points(cutoff: date, horizon: int) -> Column:
-    """A point for each of the ``horizon`` days from ``cutoff``, with its y where there is one."""
-    known = points_between(cutoff, cutoff + timedelta(horizon - 1))
-    missing = F.array_except(days_after(F.lit(cutoff - timedelta(1)), horizon), known.ds)
-    return F.concat(known, F.transform(missing, _unknown_point))
+    return F.transform(F.expr(f"sequence(0, {count // FORTNIGHT.days + 1})"), block)
 
 
-def split_last_days(series: DataFrame, test_days: int, min_train: int = 1) -> DataFrame:
-    """Split the points into ``test``, those of the last ``test_days`` days, and ``train``.
+def days_ahead(horizon: int) -> Column:
+    """The ``horizon`` days after the series' last."""
+    return days_from(F.date_add("last_day", 1), horizon)
 
-    Series with fewer than ``min_train`` training points are left out.
-    """
-    start = F.date_sub("last_day", test_days - 1)
-    test = F.filter(last_points("points", test_days), lambda point: point.ds >= start)
-    return (
-        series.where(F.get("points", min_train - 1).ds < start)
-        .withColumn("test", test)
-        .withColumn("train", F.slice("points", 1, F.size("points") - F.size("test")))
-    )
 
+def count_days(days: Column | str) -> Column:
+    """The number of chosen ``days``."""
+    return F.aggregate(days, F.lit(0), lambda so_far, block: so_far + F.bit_count(block.seen))
 
-def solver(solve: Callable[[np.ndarray, np.ndarray], dict], schema: str) -> Callable[..., Column]:
-    """Turn a numeric routine for one series into a column function of its points.
 
-    ``solve`` gets the days, counted from 1970, and the y values, NaN where unknown. It returns
-    the fields of ``schema``. Series reach Python in Arrow batches, which Spark bounds in bytes.
-    """
-    result_type = StructType.fromDDL(schema)
-    arrow_type = to_arrow_type(result_type)
+def y_values(days: Column | str) -> Column:
+    """The y of the chosen ``days`` as one array."""
 
-    def solve_batch(points: pa.Array) -> pa.Array:
-        days, y, lengths = points_to_numpy(points)
-        cuts = np.cumsum(lengths)[:-1]
-        return pa.array(list(map(solve, np.split(days, cuts), np.split(y, cuts))), arrow_type)
+    def of_block(block: Column) -> Column:
+        return F.filter(block.y, lambda _, slot: F.bit_get(block.seen, slot) == 1)
 
-    return F.arrow_udf(solve_batch, result_type)
+    return F.flatten(F.transform(days, of_block))
 
 
-def points_to_numpy(points: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The days and y values of a batch of series, end to end, and the length of each series."""
-    days, y = points.flatten().flatten()
-    return (
-        days.view(pa.int32()).to_numpy().astype(np.int64),
-        y.to_numpy(zero_copy_only=False).astype(np.float64),
-        points.value_lengths().to_numpy(),
+def _narrowed(bits_of: Callable[[Column], Column]) -> Column:
+    masked = F.transform(
+        "blocks", lambda block: block.withField("seen", block.seen.bitwiseAND(bits_of(block.start)))
     )
-
-
-def _unknown_point(day: Column) -> Column:
-    return F.struct(day.alias("ds"), F.lit(None).cast("bigint").alias("y"))
+    return F.filter(masked, lambda block: block.seen != 0)

@@ -95,9 +95,11 @@ def approx_assortment(sales: DataFrame, precision_bits: int = 15) -> DataFrame:
         .groupBy("store", month_start("date").alias("month"))
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("item", precision_bits).alias("items"))
     )
+    merged = F.hll_union_agg("items")
+    # Only a sketch that has been merged with another estimates regardless of the order of rows.
     return sketches.cube("store", "month").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("items")).alias("approx_items"),
+        F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("approx_items"),
     )
 
 

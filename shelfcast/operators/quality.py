@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SALES_COLUMNS, SERIES, SERIES_DAY
 from shelfcast.functions.stats import median_of_sorted
-from shelfcast.operators.blocks import MONTH, block_days, sum_in_blocks
+from shelfcast.operators.blocks import MONTH, block_days, last_day_seen, sum_in_blocks
 from shelfcast.operators.history import complete_rows, without_nulls
-from shelfcast.operators.series import over_days, series_days
+from shelfcast.operators.series import over_days, series_blocks
 
 
 def series_coverage(sales: DataFrame) -> DataFrame:
@@ -22,9 +22,15 @@ def series_coverage(sales: DataFrame) -> DataFrame:
             (n_complete - F.count_distinct("date", "sales")).alias("n_repeated"),
         )
     )
+    blocks = series_blocks(sales).withColumn(
+        "previous_end", F.lag(last_day_seen()).over(over_days("start"))
+    )
+    # With the day's own and later bits cleared, the last day seen is the one before it.
+    previous_day = F.when(F.col("seen") != 0, last_day_seen()).otherwise(F.col("previous_end"))
     day_counts = (
-        series_days(sales)
-        .withColumn("gap", F.datediff("ds", F.lag("ds").over(over_days())).cast("bigint") - 1)
+        block_days(blocks)
+        .withColumn("seen", F.expr("seen & (shiftleft(1, slot) - 1)"))
+        .withColumn("gap", F.datediff("ds", previous_day).cast("bigint") - 1)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_days"),
@@ -49,13 +55,13 @@ def demand_outliers(sales: DataFrame, threshold: float = 6.0, min_days: int = 7)
     months = (
         sum_in_blocks(complete_rows(sales), period=MONTH)
         .where(F.bit_count("seen") >= min_days)
-        .withColumn("values", F.sort_array(F.array_compact("sums")))
+        .withColumn("values", F.sort_array(F.array_compact("y")))
         .withColumn("median_y", median_of_sorted(F.col("values")))
         .withColumn("deviations", F.sort_array(F.transform("values", lambda y: F.abs(y - median))))
         .withColumn("mad", median_of_sorted(F.col("deviations")))
     )
     return (
-        block_days(months, MONTH)
+        block_days(months, period=MONTH)
         .where(F.abs(deviation) > threshold * F.nullif(mad, F.lit(0.0)))
         .select(*SERIES_DAY, "y", median, mad, (deviation / mad).alias("score"))
     )

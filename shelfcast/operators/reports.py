@@ -1,7 +1,7 @@
 """Views of published forecasts for planners.
 
-*Forecasts* have one row for each run (``training_date``), series and date ``ds``, with ``yhat``,
-``yhat_upper`` and ``yhat_lower``.
+*Forecasts* have a row for each run (``training_date``), series and date ``ds``, with ``yhat`` and,
+where they are needed, ``yhat_upper`` and ``yhat_lower``. Copies of a row count once.
 """
 
 from datetime import date
@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
 from shelfcast.functions.dates import month_start, utc_midnight
-from shelfcast.operators.blocks import sum_in_blocks, with_block_sums
+from shelfcast.operators.blocks import (
+    block_days,
+    blocks_between,
+    in_blocks,
+    last_day_seen,
+    sum_in_blocks,
+)
 from shelfcast.operators.hierarchy import NODE, TOTAL_LEVELS, on_levels
 from shelfcast.operators.history import complete_rows, without_nulls
 from shelfcast.operators.series import over_series
@@ -24,11 +30,24 @@ BUSINESS_NAMES = {
     "yhat_upper": "sales_predicted_upper",
     "yhat_lower": "sales_predicted_lower",
 }
+# The close-up of a forecast, in days before its last: from a year and a half to the horizon.
+CLOSE_UP_FROM_DAYS = 545
+CLOSE_UP_TO_DAYS = 90
 
 
-def daily_forecasts(archive: DataFrame) -> DataFrame:
-    """The rows of a forecast archive, each once, with ``ds`` as a date."""
-    return archive.withColumn("ds", F.col("ds").cast("date")).distinct()
+def dated_forecasts(archive: DataFrame) -> DataFrame:
+    """The rows of a forecast archive with ``ds`` as a date."""
+    return archive.withColumn("ds", F.col("ds").cast("date"))
+
+
+def without_bounds(forecasts: DataFrame) -> DataFrame:
+    """The point forecasts alone, which are a third of the work to merge and join."""
+    return forecasts.drop("yhat_upper", "yhat_lower")
+
+
+def without_copies(forecasts: DataFrame) -> DataFrame:
+    """Each prediction once."""
+    return _predicted_days(_forecast_blocks(forecasts))
 
 
 def latest_run(forecasts: DataFrame) -> DataFrame:
@@ -39,7 +58,7 @@ def latest_run(forecasts: DataFrame) -> DataFrame:
 
 def ahead_of_run(forecasts: DataFrame) -> DataFrame:
     """The true predictions: rows for days that their run had not seen."""
-    return forecasts.where(F.col("ds") >= F.col("training_date"))
+    return forecasts.where("ds >= training_date")
 
 
 def forecast_in_force(forecasts: DataFrame) -> DataFrame:
@@ -48,18 +67,14 @@ def forecast_in_force(forecasts: DataFrame) -> DataFrame:
     return ahead_of_run(forecasts).groupBy(*SERIES_DAY).agg(*newest)
 
 
-def actuals_for(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
-    """The history that ``forecasts`` can be compared with, in blocks.
+def with_actuals(forecasts: DataFrame, sales: DataFrame, **earlier: int) -> DataFrame:
+    """Each prediction once, with ``y``: the units sold on its day, or null if there are no sales.
 
-    The span of the forecasts reaches the scan as a filter, so older sales are not even read.
+    Each keyword adds a column of that name with the units sold the given number of days earlier.
     """
-    first, last = (forecasts.select(extreme("ds")).scalar() for extreme in (F.min, F.max))
-    return sum_in_blocks(complete_rows(sales).where(F.col("date").between(first, last)))
-
-
-def with_actuals(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add ``y``, the units that the series sold on the day; null if it has no such sales."""
-    return with_block_sums(forecasts, y=actuals_for(forecasts, sales))
+    lags = {"y": 0, **earlier}
+    histories = {name: _history_for(forecasts, sales, lag) for name, lag in lags.items()}
+    return _predicted_days(_forecast_blocks(forecasts), **histories)
 
 
 def outcomes(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
@@ -85,44 +100,53 @@ def with_business_names(forecast: DataFrame) -> DataFrame:
 
 def forecast_report(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """Every prediction beside the sales that its run knew; the horizon has null sales."""
-    known = F.when(F.col("ds") < F.col("training_date"), F.col("y"))
-    return with_business_names(as_published(with_actuals(forecasts, sales).withColumn("y", known)))
+    rows = with_actuals(forecasts, sales).withColumn("y", F.expr("if(ds < training_date, y, NULL)"))
+    return with_business_names(as_published(rows))
 
 
 def observed_report(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """The complete rows of ``forecast_report``: fitted days with sales."""
-    fitted = forecasts.where(F.col("ds") < F.col("training_date"))
-    return with_business_names(as_published(outcomes(fitted, sales)))
+    return with_business_names(as_published(outcomes(forecasts.where("ds < training_date"), sales)))
 
 
 def next_days(forecasts: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """The latest run's predictions for the ``days`` days from its training date, as a report."""
     upcoming = ahead_of_run(latest_run(forecasts)).where(F.datediff("ds", "training_date") < days)
-    return with_business_names(upcoming.select("ds", *SERIES, *PREDICTION, "training_date"))
+    rows = without_copies(upcoming).select("ds", *SERIES, *PREDICTION, "training_date")
+    return with_business_names(rows)
 
 
-def close_up(forecasts: DataFrame, from_days: int = 545, to_days: int = 90) -> DataFrame:
-    """The rows from ``from_days`` to ``to_days`` before the last day of their series and run."""
-    run = [name for name in forecasts.columns if name == "training_date"]
-    days_left = F.datediff(F.max("ds").over(over_series(*run)), "ds")
+def close_up(
+    forecast: DataFrame, from_days: int = CLOSE_UP_FROM_DAYS, to_days: int = CLOSE_UP_TO_DAYS
+) -> DataFrame:
+    """The rows of one run from ``from_days`` to ``to_days`` before the last day of their series."""
     return (
-        forecasts.withColumn("days_left", days_left)
+        forecast.withColumn("days_left", F.datediff(F.max("ds").over(over_series()), "ds"))
         .where(F.col("days_left").between(to_days, from_days))
         .drop("days_left")
     )
 
 
-def close_up_with_actuals(
-    forecasts: DataFrame, sales: DataFrame, from_days: int = 545, to_days: int = 90
+def close_ups_with_actuals(
+    forecasts: DataFrame,
+    sales: DataFrame,
+    from_days: int = CLOSE_UP_FROM_DAYS,
+    to_days: int = CLOSE_UP_TO_DAYS,
 ) -> DataFrame:
-    """``close_up`` with the day's sales ``y`` beside each row."""
-    return with_block_sums(close_up(forecasts, from_days, to_days), y=actuals_for(forecasts, sales))
+    """The ``close_up`` of every run, with the day's sales ``y`` beside each row."""
+    last_day = F.max(last_day_seen()).over(over_series("training_date"))
+    recent = blocks_between(
+        _forecast_blocks(forecasts).withColumn("last_day", last_day),
+        F.date_sub("last_day", from_days),
+        F.date_sub("last_day", to_days),
+    )
+    return _predicted_days(recent, y=_history_for(forecasts, sales))
 
 
 def monthly_totals(forecasts: DataFrame) -> DataFrame:
     """The latest run's predicted units by month: for each item, each store and the chain."""
     by_series = (
-        ahead_of_run(latest_run(forecasts))
+        without_copies(without_bounds(ahead_of_run(latest_run(forecasts))))
         .groupBy(*SERIES, month_start("ds").alias("month"))
         .agg(F.count("*").alias("n_rows"), F.sum("yhat").alias("predicted"))
     )
@@ -136,19 +160,23 @@ def monthly_totals(forecasts: DataFrame) -> DataFrame:
 
 def revisions(forecasts: DataFrame) -> DataFrame:
     """How far each run moved a series' predictions from those of its previous run."""
-    run_number = F.dense_rank().over(over_series().orderBy("training_date"))
-    same_day = over_series("ds").orderBy("training_date")
-    change = F.abs(F.col("yhat").cast("double") - F.col("previous_yhat"))
-    return (
-        ahead_of_run(forecasts.withColumn("run_number", run_number))
+    same_days = over_series("start").orderBy("training_date")
+    paired = (
+        _forecast_blocks(without_bounds(forecasts))
+        .withColumn("run_number", F.dense_rank().over(over_series().orderBy("training_date")))
         .withColumns(
             {
-                "runs_apart": F.col("run_number") - F.lag("run_number").over(same_day),
-                "previous_date": F.lag("training_date").over(same_day),
-                "previous_yhat": F.lag("yhat").over(same_day),
+                "runs_apart": F.col("run_number") - F.lag("run_number").over(same_days),
+                "previous_date": F.lag("training_date").over(same_days),
+                "previous_yhat": F.lag("yhat").over(same_days),
             }
         )
-        .where(F.col("runs_apart") == 1)
+        .where("runs_apart = 1")
+    )
+    days = without_nulls(block_days(paired, ["yhat", "previous_yhat"]), "previous_yhat")
+    change = F.abs(F.col("yhat").cast("double") - F.col("previous_yhat"))
+    return (
+        ahead_of_run(days)
         .groupBy(*SERIES, "training_date", "previous_date")
         .agg(
             F.count("*").alias("n_days"),
@@ -160,12 +188,41 @@ def revisions(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def run_inventory(forecasts: DataFrame) -> DataFrame:
-    """For each run and store: its rows, items, first and last day and predicted units."""
-    return forecasts.groupBy("training_date", "store").agg(
+def run_inventory(published: DataFrame) -> DataFrame:
+    """For each run and store: its published rows, items, first and last day and predicted units."""
+    return published.groupBy("training_date", "store").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("item").alias("n_items"),
         F.min("ds").cast("date").alias("first_ds"),
         F.max("ds").cast("date").alias("last_ds"),
         F.sum("yhat").alias("total_yhat"),
     )
+
+
+def _predictions_of(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name in PREDICTION]
+
+
+def _forecast_blocks(forecasts: DataFrame) -> DataFrame:
+    """Each run's predictions in fortnights. Copies merge on the way, before they are shuffled."""
+    values = {name: f"max({name})" for name in _predictions_of(forecasts)}
+    return in_blocks(forecasts, ["training_date", *SERIES], values)
+
+
+def _history_for(forecasts: DataFrame, sales: DataFrame, lag: int = 0) -> DataFrame:
+    """The history in blocks, moved ``lag`` days ahead, over the span of the ``forecasts``.
+
+    The span reaches the scan as a filter, so other sales are not even read.
+    """
+    span = [forecasts.select(F.date_sub(extreme("ds"), lag)).scalar() for extreme in (F.min, F.max)]
+    within = complete_rows(sales).where(F.col("date").between(*span))
+    return sum_in_blocks(within.withColumn("date", F.date_add("date", lag)))
+
+
+def _predicted_days(blocks: DataFrame, **histories: DataFrame) -> DataFrame:
+    """Rows of forecast blocks, each with a column for its day's y in each of the ``histories``."""
+    for name, history in histories.items():
+        sums = history.select(*SERIES, "start", F.col("y").alias(name))
+        blocks = blocks.join(sums, [*SERIES, "start"], "left")
+    values = [*histories, *_predictions_of(blocks)]
+    return block_days(blocks, values).select("training_date", *SERIES_DAY, *values)

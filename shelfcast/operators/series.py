@@ -1,8 +1,8 @@
 """Windows along each series' calendar.
 
-They run over a history, which has one row for each series and day. However many sales rows a
-series has, its history is no longer than the calendar, so a hot series weighs no more than any
-other by the time it is gathered in one place.
+They run over a history, which has one row for each series and day, or over its blocks. However
+many sales rows a series has, its history is no longer than the calendar, so a hot series weighs
+no more than any other by the time it is gathered in one place.
 """
 
 from collections.abc import Sequence
@@ -11,25 +11,35 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
-from shelfcast.functions.dates import days_after
-from shelfcast.operators.blocks import block_days, sum_in_blocks
+from shelfcast.functions.dates import check_horizon, days_after
+from shelfcast.operators.blocks import (
+    FORTNIGHT,
+    block_days,
+    in_blocks,
+    last_day_seen,
+    sum_in_blocks,
+)
 from shelfcast.operators.history import complete_rows, dated_rows
 
 
 def series_blocks(sales: DataFrame, keep_unknown_days: bool = False) -> DataFrame:
     """The daily history in blocks, with each series gathered in one partition.
 
-    A day whose sales are all null is left out, or with ``keep_unknown_days`` kept with a null y.
+    Windows, sums and joins by series need no further shuffle. A day whose sales are all null is
+    left out, or with ``keep_unknown_days`` kept with a null y.
     """
     rows = dated_rows(sales) if keep_unknown_days else complete_rows(sales)
     return sum_in_blocks(rows).repartition(*SERIES)
 
 
-def series_days(sales: DataFrame, keep_unknown_days: bool = False) -> DataFrame:
-    """``series_blocks`` as a history, on which windows and sums by series need no shuffle."""
-    # Sorting the few blocks leaves next to nothing for a later sort of the many days.
-    blocks = series_blocks(sales, keep_unknown_days).sortWithinPartitions("item", "store", "start")
-    return block_days(blocks).select(*SERIES_DAY, "y")
+def in_series_order(blocks: DataFrame) -> DataFrame:
+    """Sort gathered blocks, which leaves next to nothing for a later sort of their many days."""
+    return blocks.sortWithinPartitions("item", "store", "start")
+
+
+def series_days(sales: DataFrame) -> DataFrame:
+    """``series_blocks`` as a history, ready for windows over its days."""
+    return block_days(in_series_order(series_blocks(sales))).select(*SERIES_DAY, "y")
 
 
 def over_series(*more_keys: str) -> WindowSpec:
@@ -42,9 +52,28 @@ def over_days(day: str = "ds") -> WindowSpec:
     return over_series().orderBy(F.unix_date(day))
 
 
-def days_earlier(column: str, days: int, day: str = "ds") -> Column:
-    """The series' value exactly ``days`` calendar days earlier; null if that day is missing."""
-    return F.first(column).over(over_days(day).rangeBetween(-days, -days))
+def y_earlier(days: int) -> Column:
+    """Window over fortnights: the series' y exactly ``days`` calendar days before each day."""
+
+    def fortnight(back: int) -> Column:
+        frame = over_days("start").rangeBetween(-back, -back)
+        missing = F.expr(f"array_repeat(CAST(NULL AS bigint), {FORTNIGHT.days})")
+        return F.coalesce(F.first("y").over(frame), missing) if back else F.col("y")
+
+    rest = days % FORTNIGHT.days
+    if not rest:
+        return fortnight(days)
+    straddled = F.concat(fortnight(days - rest + FORTNIGHT.days), fortnight(days - rest))
+    return F.slice(straddled, FORTNIGHT.days - rest + 1, FORTNIGHT.days)
+
+
+def days_newest_first(blocks: DataFrame) -> DataFrame:
+    """The days of the blocks with their ``recency``: 1 for a series' last, 2 for the one before."""
+    held = F.bit_count("seen")
+    in_later_blocks = F.sum(held).over(over_series().orderBy(F.desc("start"))) - held
+    return block_days(blocks.withColumn("recency", in_later_blocks)).withColumn(
+        "recency", F.expr("recency + bit_count(shiftright(seen, slot))")
+    )
 
 
 def with_horizon(history: DataFrame, horizon: int, is_last: Column) -> DataFrame:
@@ -52,31 +81,22 @@ def with_horizon(history: DataFrame, horizon: int, is_last: Column) -> DataFrame
 
     Unlike a union with the future days, this keeps the history's partitioning and order.
     """
-    if horizon < 0:
-        raise ValueError(f"a horizon cannot be negative, got {horizon}")
-    ahead = F.col("ahead")
+    check_horizon(horizon)
+    steps = F.when(is_last, F.expr(f"sequence(0, {horizon})")).otherwise(F.expr("array(0)"))
     return (
-        history.withColumn("ahead", F.when(is_last, horizon).otherwise(0))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), ahead)))
-        .withColumns(
-            {
-                "ds": F.date_add("ds", ahead),
-                "y": F.when(ahead == 0, F.col("y")),
-                "is_future": ahead > 0,
-            }
-        )
+        history.withColumn("ahead", F.explode(steps))
+        .withColumns({"ds": F.date_add("ds", "ahead"), "y": F.expr("if(ahead = 0, y, NULL)")})
         .drop("ahead")
     )
 
 
 def future_frame(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """The days to predict: each series' dates in ``sales`` and the ``horizon`` days after."""
-    # Without their sums, the blocks are only a bit mask of the days.
-    blocks = sum_in_blocks(dated_rows(sales))
-    known = block_days(blocks).select(*SERIES_DAY, F.lit(False).alias("is_future"))
+    blocks = in_blocks(dated_rows(sales).withColumnRenamed("date", "ds"), SERIES, values={})
+    known = block_days(blocks, values=[]).select(*SERIES_DAY, F.lit(False).alias("is_future"))
     ahead = (
-        known.groupBy(*SERIES)
-        .agg(F.max("ds").alias("last_day"))
+        blocks.groupBy(*SERIES)
+        .agg(F.max(last_day_seen()).alias("last_day"))
         .select(*SERIES, F.explode(days_after("last_day", horizon)).alias("ds"))
     )
     return known.unionByName(ahead.withColumn("is_future", F.lit(True)))

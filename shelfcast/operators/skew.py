@@ -55,7 +55,8 @@ def salted_lookup(
 
     A key with more than ``rows_per_shard`` rows is split by a hash of ``row_id``, and only its
     lookup row is copied. The broadcast list of hot keys holds the heaviest ``MAX_SALTED_KEYS``;
-    any other key has under 0.01% of the rows and joins unsalted, with the same result.
+    any other key has under 0.01% of the rows and joins unsalted, with the same result. Rows with
+    a null in their key match nothing and are spread evenly.
     """
     key = list(key)
     hot = F.broadcast(
@@ -66,7 +67,9 @@ def salted_lookup(
         .limit(MAX_SALTED_KEYS)
     )
     shards = F.coalesce("shards", F.lit(1))
-    spread = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(row_id), shards))
+    keyless = F.expr(" OR ".join(f"{name} IS NULL" for name in key))
+    salt = F.when(keyless, F.xxhash64(row_id)).otherwise(F.pmod(F.xxhash64(row_id), shards))
+    spread = rows.join(hot, key, "left").withColumn("salt", salt)
     copies = lookup.join(hot, key, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), shards - 1))
     )

@@ -5,8 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES
-from shelfcast.operators.packed import pack, points_to_numpy
+from shelfcast.operators.blocks import sum_in_blocks
+from shelfcast.operators.history import complete_rows
+from shelfcast.operators.numeric import from_blocks
 
 SCHEMA = "item bigint, store_a bigint, store_b bigint, n_days bigint, correlation double"
 
@@ -20,27 +21,24 @@ def correlate_stores(sales: DataFrame, stores_per_tile: int = 64) -> DataFrame:
     """
     n_tiles = sales.select(F.ceil(F.count_distinct("store") / stores_per_tile)).scalar()
     return (
-        pack(sales)
+        sum_in_blocks(complete_rows(sales))
         .withColumn("n_tiles", n_tiles)
         .withColumn("tile", F.pmod(F.hash("store"), "n_tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .select(
-            *SERIES,
-            "points",
-            "tile",
-            F.least("tile", "partner").alias("low_tile"),
-            F.greatest("tile", "partner").alias("high_tile"),
-        )
+        .selectExpr("*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile")
+        .drop("n_tiles", "partner")
         .groupBy("item", "low_tile", "high_tile")
         .applyInArrow(_compare_tiles, SCHEMA)
     )
 
 
-def _compare_tiles(key: tuple[pa.Scalar, ...], series: pa.Table) -> pa.Table:
+def _compare_tiles(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
     item, low_tile, high_tile = (part.as_py() for part in key)
-    series = series.sort_by("store")
-    stores, tiles = series["store"].to_numpy(), series["tile"].to_numpy()
-    n_days, squares, products = _common_moments(*_as_matrix(series["points"].combine_chunks()))
+    stores, first_block, store_at = np.unique(
+        blocks["store"].to_numpy(), return_index=True, return_inverse=True
+    )
+    tiles = blocks["tile"].to_numpy()[first_block]
+    n_days, squares, products = _common_moments(*_as_matrix(blocks, store_at))
     wanted = (tiles[:, None] != tiles) | (low_tile == high_tile)
     a, b = np.nonzero(np.triu(wanted & (n_days > 0), 1))
     spread = np.sqrt(squares[a, b] * squares[b, a])
@@ -56,14 +54,14 @@ def _compare_tiles(key: tuple[pa.Scalar, ...], series: pa.Table) -> pa.Table:
     )
 
 
-def _as_matrix(points: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def _as_matrix(blocks: pa.Table, store_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sales by store and day, 0 where missing, and which of them are present."""
-    days, values, lengths = points_to_numpy(points)
-    calendar, day_at = np.unique(days, return_inverse=True)
-    store_at = np.repeat(np.arange(len(points)), lengths)
-    y = np.zeros((len(points), len(calendar)))
+    sold = from_blocks(*(blocks[name].combine_chunks() for name in ("start", "seen", "y")))
+    calendar, day_at = np.unique(sold.days, return_inverse=True)
+    cells = np.repeat(store_at, sold.lengths()), day_at
+    y = np.zeros((store_at.max() + 1, len(calendar)))
     present = np.zeros(y.shape, dtype=bool)
-    y[store_at, day_at], present[store_at, day_at] = values, True
+    y[cells], present[cells] = sold.y, True
     return y, present
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.functions.stats import error_measures, forecast_error
 from shelfcast.models import seasonal
-from shelfcast.operators.history import without_nulls
+from shelfcast.models.seasonal_fit import Settings
+from shelfcast.operators.history import dated_rows, without_nulls
 from shelfcast.operators.packed import pack
 from shelfcast.operators.reports import as_published, with_business_names
 from shelfcast.plans.job import Job
@@ -22,21 +23,20 @@ def forecast_all_series(
     horizon: int = HORIZON_DAYS,
     training_date: date | None = None,
     input_format: InputFormat | None = None,
+    settings: Settings = seasonal.DEFAULTS,
 ) -> Job:
     """Forecast every series and publish the table and its business report.
 
-    Writes ``forecasts`` and offers it to SQL as ``new_forecasts``. The ``report`` is written once
-    and split by ``observed``: the folder ``observed=true`` is the report without incomplete rows.
+    Writes ``forecasts`` and offers it to SQL as ``new_forecasts``. The same rows under business
+    names are the ``report``, and its complete rows, the days with sales, ``report_observed``.
     ``training_date`` defaults to today.
     """
     job = Job("forecast_all_series", output_dir)
     sales = read_sales(spark, input_path, input_format)
-    forecasts = _write_forecasts(job, sales, horizon, training_date or date.today())
+    forecasts = _write_forecasts(job, sales, horizon, training_date or date.today(), settings)
     forecasts.createOrReplaceTempView("new_forecasts")
-    marked = with_business_names(forecasts).withColumn("observed", F.col("sales").isNotNull())
-    report = job.write("report", marked, partition_by="observed")
-    job.tables["report"] = report.drop("observed")
-    job.tables["report_observed"] = report.where("observed").drop("observed")
+    report = with_business_names(forecasts)
+    job.write_together(report=report, report_observed=without_nulls(report))
     return job.finish()
 
 
@@ -47,6 +47,7 @@ def forecast_with_run_log(
     horizon: int = HORIZON_DAYS,
     training_date: date | None = None,
     input_format: InputFormat | None = None,
+    settings: Settings = seasonal.DEFAULTS,
 ) -> Job:
     """Forecast every series and write a ``run_log`` beside the ``forecasts``.
 
@@ -55,7 +56,7 @@ def forecast_with_run_log(
     job = Job("forecast_with_run_log", output_dir)
     training_date = training_date or date.today()
     sales = read_sales(spark, input_path, input_format)
-    forecasts = _write_forecasts(job, sales, horizon, training_date)
+    forecasts = _write_forecasts(job, sales, horizon, training_date, settings)
     job.write("run_log", run_log(sales, forecasts, horizon, training_date))
     return job.finish()
 
@@ -67,6 +68,7 @@ def evaluate_all_series(
     cutoff: date | None = None,
     training_date: date | None = None,
     input_format: InputFormat | None = None,
+    settings: Settings = seasonal.DEFAULTS,
 ) -> Job:
     """Fit every series and save how well it fits the history days before ``cutoff``.
 
@@ -75,7 +77,7 @@ def evaluate_all_series(
     """
     job = Job("evaluate_all_series", output_dir)
     series = pack(read_sales(spark, input_path, input_format))
-    fitted = seasonal.forecast(seasonal.fit(series), horizon=0)
+    fitted = seasonal.forecast(seasonal.fit(series, settings), horizon=0)
     judged = fitted if cutoff is None else fitted.where(F.col("ds") < cutoff)
     errors = job.write(
         "daily_errors", judged.select(*SERIES_DAY, "y", "yhat", forecast_error().alias("error"))
@@ -93,7 +95,7 @@ def evaluate_all_series(
 def run_log(sales: DataFrame, forecasts: DataFrame, horizon: int, training_date: date) -> DataFrame:
     """What each series had, whether ``forecasts`` holds it, and how well it was fitted."""
     inputs = (
-        without_nulls(sales, "date", *SERIES)
+        dated_rows(sales)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_rows"),
@@ -123,6 +125,8 @@ def run_log(sales: DataFrame, forecasts: DataFrame, horizon: int, training_date:
     )
 
 
-def _write_forecasts(job: Job, sales: DataFrame, horizon: int, training_date: date) -> DataFrame:
-    forecast = seasonal.forecast(seasonal.fit(pack(sales, keep_unknown_days=True)), horizon)
-    return job.write("forecasts", as_published(forecast, training_date))
+def _write_forecasts(
+    job: Job, sales: DataFrame, horizon: int, training_date: date, settings: Settings
+) -> DataFrame:
+    fitted = seasonal.fit(pack(sales, keep_unknown_days=True), settings)
+    return job.write("forecasts", as_published(seasonal.forecast(fitted, horizon), training_date))

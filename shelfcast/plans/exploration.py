@@ -38,5 +38,6 @@ def explore_stores_and_items(
     job.report(
         distinct_stores=job.tables["stores"].count(),
         distinct_items=job.tables["distinct_items"].first()[0],
+        stores_shown=list(header),
     )
     return job.finish()

@@ -6,6 +6,8 @@ from shelfcast.operators.quality import file_verdicts
 from shelfcast.plans.job import Job
 from shelfcast.sources import sales_files
 from shelfcast.sources.sales_files import InputFormat
+from shelfcast.streaming.sources import upload_stream
+from shelfcast.streaming.totals import LiveHistory
 
 
 def ingest_sales(
@@ -27,10 +29,23 @@ def validate_uploads(spark: SparkSession, input_path: str, output_dir: str) -> J
     The verdicts are counted from the two written tables, so they always agree with them.
     """
     job = Job("validate_uploads", output_dir)
-    lines = sales_files.read_lines(spark, input_path)
-    parsed = sales_files.parse_lines(lines)
+    lines = sales_files.read_numbered_lines(spark, input_path)
+    parsed = sales_files.parse_lines(sales_files.without_headers(lines))
     good, rejected = job.write_together(
         good_rows=sales_files.good_rows(parsed), quarantine=sales_files.rejected_lines(parsed)
     )
     job.write("verdicts", file_verdicts(lines, good, rejected))
     return job.finish()
+
+
+def take_in_uploads(spark: SparkSession, input_path: str, output_dir: str) -> Job:
+    """Add the CSV files that have landed in a folder since the last run to a stored history.
+
+    ``output_dir`` keeps the daily ``history``, the ``quarantine`` and the list of files read, so
+    the job can be run on a schedule and stopped at any time.
+    """
+    job = Job("take_in_uploads", output_dir)
+    live = LiveHistory(spark, job.output_dir)
+    job.tables["history"] = live.catch_up(upload_stream(spark, input_path))
+    job.tables["quarantine"] = live.quarantined()
+    return job.finish()

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
 from shelfcast.models import seasonal
-from shelfcast.sources.storage import Folder
+from shelfcast.operators.packed import PACKED_SCHEMA
+from shelfcast.sources.storage import Folder, no_rows
 
-_INPUT_SCHEMA = (
-    "store bigint, item bigint, points array<struct<ds: date, y: bigint>>, last_day date"
-)
 _OUTPUT_SCHEMA = (
     "store bigint, item bigint, ds date, yhat double, yhat_upper double, yhat_lower double,"
     " training_date date, attempt int"
@@ -44,10 +42,9 @@ class ResumableRun:
 
     def attempt(self, series: DataFrame, max_chunks: int | None = None) -> bool:
         """Forecast the unfinished chunks, or ``max_chunks`` of them; tell whether all are done."""
-        if "input" not in self._root.names():
-            chunk = F.pmod(F.xxhash64(*SERIES), F.lit(self._chunks)).alias("chunk")
-            chunked = series.select(*SERIES, "points", "last_day", chunk)
-            self._root.add("input", chunked, partition_by="chunk")
+        if not self._root.has("input"):
+            chunk = F.pmod(F.xxhash64(*SERIES), F.lit(self._chunks))
+            self._root.add("input", series.withColumn("chunk", chunk), partition_by="chunk")
         finished = self._forecasts.names()
         pending = [name for name in self._input.names() if name not in finished]
         number = 1
@@ -60,13 +57,12 @@ class ResumableRun:
     def published(self) -> DataFrame:
         """The forecasts of the finished series, with the ``attempt`` that published each."""
         if not self._forecasts.names():
-            return self._spark.createDataFrame([], _OUTPUT_SCHEMA)
+            return no_rows(self._spark, _OUTPUT_SCHEMA)
         return self._spark.read.schema(_OUTPUT_SCHEMA).parquet(self._forecasts.path).drop("chunk")
 
     def _forecast_chunk(self, name: str, attempt: int) -> DataFrame:
-        series = self._spark.read.schema(_INPUT_SCHEMA).parquet(self._input.child(name))
-        fitted = series.withColumn("model", seasonal.fit_points("points"))
-        return seasonal.forecast_ahead(fitted, self._horizon).select(
+        series = self._spark.read.schema(PACKED_SCHEMA).parquet(self._input.child(name))
+        return seasonal.forecast_ahead(seasonal.fit(series), self._horizon).select(
             *SERIES_DAY,
             *PREDICTION,
             F.lit(self._training_date).alias("training_date"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import HORIZON_DAYS, PREDICTION
 from shelfcast.functions.stats import error_measures
 from shelfcast.models import seasonal
+from shelfcast.models.seasonal_fit import Settings
 from shelfcast.operators import profile
 from shelfcast.operators.history import of_series
 from shelfcast.operators.packed import pack
@@ -27,6 +28,7 @@ def forecast_one_series(
     horizon: int = HORIZON_DAYS,
     cutoff: date | None = None,
     input_format: InputFormat | None = None,
+    settings: Settings = seasonal.DEFAULTS,
 ) -> Job:
     """Profile all sales, forecast one series and report the errors of its fit.
 
@@ -35,7 +37,7 @@ def forecast_one_series(
     """
     job = Job("forecast_one_series", output_dir)
     sales = read_sales(spark, input_path, input_format)
-    components = _profile_and_forecast(job, sales, store, item, horizon)
+    components = _profile_and_forecast(job, sales, store, item, horizon, settings)
     # One series is no longer than the calendar, so it can be one ordered file.
     in_order = components.select("ds", "y", *PREDICTION).coalesce(1).sortWithinPartitions("ds")
     forecast = job.write_csv("forecast", in_order)
@@ -52,6 +54,7 @@ def outlook_for_one_series(
     item: int = 1,
     horizon: int = OUTLOOK_DAYS,
     input_format: InputFormat | None = None,
+    settings: Settings = seasonal.DEFAULTS,
 ) -> Job:
     """Profile all sales and give one series' outlook, split into trend and seasons.
 
@@ -59,12 +62,13 @@ def outlook_for_one_series(
     """
     job = Job("outlook_for_one_series", output_dir)
     sales = read_sales(spark, input_path, input_format)
-    job.write("close_up", close_up(_profile_and_forecast(job, sales, store, item, horizon)))
+    components = _profile_and_forecast(job, sales, store, item, horizon, settings)
+    job.write("close_up", close_up(components))
     return job.finish()
 
 
 def _profile_and_forecast(
-    job: Job, sales: DataFrame, store: int, item: int, horizon: int
+    job: Job, sales: DataFrame, store: int, item: int, horizon: int, settings: Settings
 ) -> DataFrame:
     fitted = seasonal.fit(pack(of_series(sales, store, item)))
     by_day, components = job.write_together(

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.models import seasonal
 from shelfcast.operators.history import sales_with_feed, unique_messages
-from shelfcast.operators.packed import pack, pack_blocks
-from shelfcast.operators.series import series_blocks
+from shelfcast.operators.packed import pack
+from shelfcast.operators.reports import without_copies
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.storage import checkpoint
 
+# Up to this many changed series are broadcast, to drop all other sales before they are shuffled.
+MAX_BROADCAST_SERIES = 2_000_000
+
 
 class CurrentForecasts:
     """For each series and day, the prediction of the latest run that has it."""
@@ -24,14 +27,15 @@ class CurrentForecasts:
         )
         self._table = KeyedTable(spark, path, SERIES_DAY, schema)
 
-    def apply(self, run: DataFrame) -> None:
-        """Take over one run's rows that are new or later than the stored ones.
+    def apply(self, forecasts: DataFrame, training_date: date) -> None:
+        """Take over the rows of one run in ``forecasts`` that are new or later than those stored.
 
-        Runs may arrive in any order, and more than once.
+        Runs may arrive in any order, and more than once. For the newest run, the usual case,
+        file statistics show that no stored row can stand in its way.
         """
-        stored = self.read().select(*SERIES_DAY, F.col("training_date").alias("stored_date"))
-        is_news = F.col("stored_date").isNull() | (F.col("training_date") > F.col("stored_date"))
-        self._table.upsert(run.join(stored, SERIES_DAY, "left").where(is_news))
+        run = without_copies(forecasts.where(F.col("training_date") == training_date))
+        as_recent = self.read().where(F.col("training_date") >= training_date)
+        self._table.upsert(run.join(as_recent, SERIES_DAY, "left_anti"))
 
     def read(self) -> DataFrame:
         """The current predictions."""
@@ -72,8 +76,10 @@ class RefreshedForecasts:
         changed = checkpoint(digests.join(seen, digests.columns, "left_anti"))
         count = changed.count()
         if count:
-            blocks = series_blocks(sales_with_feed(sales, feed)).join(changed, SERIES)
-            self._refit(pack_blocks(blocks, ["feed_digest", *SERIES]), training_date)
+            rows = sales_with_feed(sales, feed)
+            if count <= MAX_BROADCAST_SERIES:
+                rows = rows.join(F.broadcast(changed), SERIES, "left_semi")
+            self._refit(pack(rows).join(changed, SERIES), training_date)
         return count
 
     def read(self) -> DataFrame:
@@ -81,6 +87,5 @@ class RefreshedForecasts:
         return self._table.read().drop("feed_digest")
 
     def _refit(self, series: DataFrame, training_date: date) -> None:
-        fitted = series.withColumn("model", seasonal.fit_points("points"))
-        rows = seasonal.forecast_ahead(fitted, self._horizon)
+        rows = seasonal.forecast_ahead(seasonal.fit(series), self._horizon)
         self._table.upsert(rows.withColumn("training_date", F.lit(training_date)))

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES, SERIES_DAY
-from shelfcast.operators.history import daily_history, on_days, unique_messages
+from shelfcast.columns import SERIES_DAY
+from shelfcast.operators.blocks import block_days, sum_in_blocks
+from shelfcast.operators.history import among_days_of, complete_rows, unique_messages
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.tables import SALES_SCHEMA
+
+_DAYS_SCHEMA = "store bigint, item bigint, ds date, loaded bigint, fed bigint"
+_MESSAGES_SCHEMA = "message_id bigint, store bigint, item bigint, ds date, sales int"
 
 
 class StoredHistory:
@@ -18,39 +21,37 @@ class StoredHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._days = KeyedTable(
-            spark,
-            f"{path}/days",
-            SERIES_DAY,
-            "store bigint, item bigint, ds date, loaded bigint, fed bigint",
-        )
+        self._days = KeyedTable(spark, f"{path}/days", SERIES_DAY, _DAYS_SCHEMA, day="ds")
+        # Copies of a message share its day, so only that day has to be searched for them.
         self._messages = KeyedTable(
-            spark, f"{path}/messages", ["message_id"], f"message_id bigint, {SALES_SCHEMA}"
+            spark, f"{path}/messages", ["message_id", "ds"], _MESSAGES_SCHEMA, day="ds"
         )
 
     def exists(self) -> bool:
         """Whether the table has been started."""
         return self._days.exists()
 
-    def load(self, history: DataFrame) -> None:
-        """Start the table from a complete daily history."""
+    def load(self, sales: DataFrame) -> None:
+        """Start the table from sales rows. Files are ordered by date, so merges read little."""
         if self.exists():
             raise FileExistsError("the history is already stored; merge changes into it")
-        self._days.upsert(history.withColumnRenamed("y", "loaded"))
+        blocks = sum_in_blocks(complete_rows(sales)).sortWithinPartitions("start")
+        self._days.upsert(block_days(blocks).withColumnRenamed("y", "loaded"))
 
     def merge(self, feed: DataFrame) -> None:
         """Add the feed's sales to their days, or start new days. Only those days are written."""
-        messages = unique_messages(feed)
-        self._messages.upsert(messages)
-        recorded = daily_history(self._messages.read()).withColumnRenamed("y", "fed")
-        touched = messages.select(*SERIES, F.col("date").alias("ds")).distinct()
-        stored = on_days(self._days.read(), touched).drop("fed")
+        self._messages.upsert(unique_messages(feed).withColumnRenamed("date", "ds"))
+        touched = complete_rows(feed).withColumnRenamed("date", "ds").select(*SERIES_DAY).distinct()
+        on_touched_dates = among_days_of(touched)
+        recorded = self._messages.read().where(on_touched_dates).groupBy(*SERIES_DAY)
         self._days.upsert(
-            recorded.join(touched, SERIES_DAY, "left_semi").join(stored, SERIES_DAY, "left")
+            recorded.agg(F.sum("sales").alias("fed"))
+            .join(touched, SERIES_DAY, "left_semi")
+            .join(self._days.read().where(on_touched_dates).drop("fed"), SERIES_DAY, "left")
         )
 
     def read(self) -> DataFrame:
-        """The current history; ``change`` tells whether the feed kept, updated or inserted a day."""
+        """The current history; ``change`` tells if the feed kept, updated or inserted a day."""
         loaded, fed = F.col("loaded"), F.col("fed")
         change = F.when(fed.isNull(), "kept").when(loaded.isNull(), "inserted").otherwise("updated")
         return self._days.read().select(

@@ -67,7 +67,7 @@ def seasonal_ratio_forecast(
     spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """A fully repeatable forecast: straight trend times weekday and month factors, with bounds."""
-    return ratio.forecast(Inputs(spark, data_dir).history, horizon)
+    return ratio.forecast(Inputs(spark, data_dir).sales, horizon)
 
 
 SEASONAL_RATIO_FORECAST_SQL = f"""
@@ -107,9 +107,11 @@ def smoothing_forecast(
     return smoothing.forecast(Inputs(spark, data_dir).series, horizon, level_rate, weekday_rate)
 
 
-def intermittent_demand_forecast(spark: SparkSession, data_dir: str, rate: float = 0.1) -> DataFrame:
+def intermittent_demand_forecast(
+    spark: SparkSession, data_dir: str, rate: float = 0.1
+) -> DataFrame:
     """A daily demand rate for slow movers, which sell too seldom for a seasonal model."""
-    return smoothing.intermittent_rates(Inputs(spark, data_dir).series, rate)
+    return smoothing.intermittent_rates(Inputs(spark, data_dir).sales, rate)
 
 
 INTERMITTENT_DEMAND_FORECAST_SQL = f"""
@@ -133,7 +135,7 @@ FROM sequences
 
 def select_baseline_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simple forecast that did best on each series' last 90 days."""
-    return baselines.select_baseline(Inputs(spark, data_dir).series)
+    return baselines.select_baseline(Inputs(spark, data_dir).sales)
 
 
 SELECT_BASELINE_PER_SERIES_SQL = f"""
@@ -147,7 +149,9 @@ fits AS (
         if(count(*) > 1, regr_slope(y, t), 0) AS slope, avg(y) - slope * avg(t) AS intercept
     FROM aged WHERE t <= -90 GROUP BY store, item
 ),
-weekdays AS (SELECT store, item, weekday, max_by(y, ds) AS latest FROM aged WHERE t <= -90 GROUP BY ALL),
+weekdays AS (
+    SELECT store, item, weekday, max_by(y, ds) AS latest FROM aged WHERE t <= -90 GROUP BY ALL
+),
 errors AS (
     SELECT store, item, count(*) AS n_test, avg(abs(y - recent)) AS mae_recent,
         avg(abs(y - coalesce(latest, recent))) AS mae_weekday,
@@ -194,7 +198,7 @@ def forecast_components(
 ) -> DataFrame:
     """Every series' forecast explained by its trend, weekly and yearly parts."""
     rows = seasonal.forecast(seasonal.fit(Inputs(spark, data_dir).series), horizon)
-    return rows.select(*SERIES_DAY, "y", "trend", "weekly", "yearly", "multiplicative_terms", "yhat")
+    return rows.drop("additive_terms", "yhat_upper", "yhat_lower")
 
 
 def component_uncertainty(
@@ -219,6 +223,11 @@ def trend_bends(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.trend_bends(seasonal.fit(Inputs(spark, data_dir).series))
 
 
+def season_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shape of each series' week and year, with bounds, ready to plot."""
+    return seasonal.season_curves(seasonal.fit(Inputs(spark, data_dir).series))
+
+
 def holiday_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
     """A forecast with learned holiday effects on top of trend and seasons."""
     inputs = Inputs(spark, data_dir)
@@ -241,7 +250,9 @@ def new_series_forecast(
     return pooled.forecast_new_series(Inputs(spark, data_dir).sales, cutoff)
 
 
-def coherent_forecast(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def coherent_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """Forecasts for series, items, stores and the chain, reconciled so that they add up."""
     return coherent.forecast(Inputs(spark, data_dir).sales, cutoff)
 
@@ -265,6 +276,15 @@ def tune_model_per_series(
     return job.tables["scores"]
 
 
+def tuned_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, output_dir: str | None = None
+) -> DataFrame:
+    """Each series' next days under the settings that did best on its held-out days."""
+    series = Inputs(spark, data_dir).series
+    chosen = studies.tune(series, output_folder(spark, output_dir)).tables["chosen_settings"]
+    return validation.forecast_as_chosen(series, chosen, horizon)
+
+
 def shock_impact_estimate(
     spark: SparkSession,
     data_dir: str,

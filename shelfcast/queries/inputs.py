@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.history import sales_with_feed
 from shelfcast.operators.holidays import holiday_calendar
 from shelfcast.operators.packed import pack
-from shelfcast.operators.reports import daily_forecasts
+from shelfcast.operators.reports import dated_forecasts
 from shelfcast.operators.series import series_days
 from shelfcast.sources.storage import scratch_folder
 from shelfcast.sources.tables import read_table
@@ -58,8 +58,8 @@ class Inputs:
 
     @property
     def forecasts(self) -> DataFrame:
-        """The archived predictions, one for each run, series and date."""
-        return daily_forecasts(self.archive)
+        """The archived predictions by run, series and date, repeats included."""
+        return dated_forecasts(self.archive)
 
     @property
     def requests(self) -> DataFrame:

@@ -83,7 +83,9 @@ def distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.distinct_items(Inputs(spark, data_dir).sales)
 
 
-DISTINCT_ITEMS_SQL = "SELECT count(*) AS distinct_items FROM (SELECT DISTINCT item FROM daily_sales)"
+DISTINCT_ITEMS_SQL = """
+SELECT count(*) AS distinct_items FROM (SELECT DISTINCT item FROM daily_sales)
+"""
 
 
 def distinct_stores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def forecast_window(
 ) -> DataFrame:
     """The close-up of each forecast: its recent stretch, with the sales beside it."""
     inputs = Inputs(spark, data_dir)
-    rows = reports.close_up_with_actuals(inputs.forecasts, inputs.sales, from_days, to_days)
+    rows = reports.close_ups_with_actuals(inputs.forecasts, inputs.sales, from_days, to_days)
     return rows.select("training_date", *SERIES_DAY, "y", *PREDICTION)
 
 

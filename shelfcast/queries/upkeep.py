@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models import seasonal
-from shelfcast.operators.history import complete_history
 from shelfcast.operators.reports import run_inventory
 from shelfcast.plans.model_registry import ModelRegistry, answer_requests
 from shelfcast.plans.resumable_run import ResumableRun
@@ -57,7 +56,7 @@ def upsert_current_forecasts(
     forecasts = Inputs(spark, data_dir).forecasts
     current = CurrentForecasts(spark, f"{output_folder(spark, output_dir)}/current_forecasts")
     for training_date in training_dates(forecasts):
-        current.apply(forecasts.where(F.col("training_date") == training_date))
+        current.apply(forecasts, training_date)
     return current.read()
 
 
@@ -75,7 +74,7 @@ def merge_feed_into_history(
     inputs = Inputs(spark, data_dir)
     stored = StoredHistory(spark, f"{output_folder(spark, output_dir)}/history")
     if not stored.exists():
-        stored.load(complete_history(inputs.sales))
+        stored.load(inputs.sales)
     stored.merge(inputs.feed)
     return stored.read()
 

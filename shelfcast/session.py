@@ -1,12 +1,21 @@
 """The Spark session of the command line. The library itself works with any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sales compress to about two bytes a row, so even a small file is worth splitting.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.files.openCostInBytes": "256k",
+    # A megabyte of shuffled history is a second of fitting, so small partitions stay apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+# The feed streams remember every message id, which is more than executors can keep in memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -14,8 +23,14 @@ def get_session(app_name: str, settings: dict[str, str] | None = None) -> SparkS
     """Get or start a session; ``settings`` and ``spark-submit`` override the recommended ones."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     spark = builder.config(map=settings or {}).getOrCreate()
-    chosen: SparkConf = spark.sparkContext.getConf()
-    for key, value in RECOMMENDED_SETTINGS.items():
+    chosen = spark.sparkContext.getConf()
+    recommended = RECOMMENDED_SETTINGS | ({} if is_local(spark) else CLUSTER_SETTINGS)
+    for key, value in recommended.items():
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")

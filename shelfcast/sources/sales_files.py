@@ -7,9 +7,11 @@ alone, so no line can stop a load.
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from shelfcast.sources.storage import Folder
 from shelfcast.sources.tables import SALES_SCHEMA, SCHEMAS
 
 InputFormat = Literal["parquet", "csv", "lines"]
@@ -31,82 +33,59 @@ def read_sales(
     """Read ``date, store, item, sales`` rows.
 
     ``input_format`` is "parquet" for a typed table, "csv" for headed CSV files, or "lines" for
-    a Parquet table of their numbered lines. Left out, it is "parquet" for a path that ends in
-    ``.parquet`` and "csv" for any other.
+    a Parquet table of their numbered lines. Left out, it is "parquet" if the path or the files in
+    it are named ``*.parquet``, and otherwise "csv".
     """
-    if input_format is None:
-        input_format = "parquet" if _is_parquet(path) else "csv"
+    input_format = input_format or ("parquet" if _is_parquet(spark, path) else "csv")
     if input_format == "parquet":
         return spark.read.schema(SALES_SCHEMA).parquet(path)
     if input_format == "lines":
-        lines = spark.read.schema(SCHEMAS["sales_csv_lines"]).parquet(path)
-        return parse_lines(lines).select(*CELLS)
+        return parse_lines(without_headers(_read_line_table(spark, path))).select(*CELLS)
     if input_format == "csv":
-        # With a separator that no line can hold, Spark drops each file's header without a
-        # shuffle and leaves the cells to the strict rules here.
-        body = spark.read.csv(path, "line string", header=True, sep="\r", quote="")
-        return _with_cells(body).select(*CELLS)
+        return parse_lines(read_body(spark.read, path)).select(*CELLS)
     raise ValueError(f"unknown input format {input_format!r}")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``file_name, line_no, line`` from text files or from a ``.parquet`` table of lines."""
-    if _is_parquet(path):
-        return spark.read.schema(SCHEMAS["sales_csv_lines"]).parquet(path)
-    return number_lines(with_origin(spark.read.text(path)))
+def read_body(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Read ``file_name, line`` for everything below the headers, as a batch or as a stream."""
+    # With a separator that no line can hold, Spark drops each file's header without a shuffle and
+    # leaves the cells to the strict rules here.
+    body = reader.csv(path, "line string", header=True, sep="\r", quote="")
+    return body.select(F.col("_metadata.file_path").alias("file_name"), "line")
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Tag the lines of a batch or streaming text source with their file and block."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
-
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``file_name, line_no, line`` from text files or from a Parquet table of their lines.
 
-def number_lines(tagged: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1, block by block, so that no task takes a whole file."""
-    block = ["file_name", "block"]
-    up_to_block = Window.partitionBy("file_name").orderBy("block")
+    Text is numbered split by split, so that no task has to take a whole file.
+    """
+    if _is_parquet(spark, path):
+        return _read_line_table(spark, path)
+    split = ["file_name", "split"]
+    text = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "value AS line"
+    )
+    up_to_split = Window.partitionBy("file_name").orderBy("split")
     offsets = (
-        tagged.groupBy(*block)
+        text.groupBy(*split)
         .count()
-        .select(*block, (F.sum("count").over(up_to_block) - F.col("count")).alias("offset"))
+        .select(*split, (F.sum("count").over(up_to_split) - F.col("count")).alias("offset"))
     )
     return (
-        tagged.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("place", F.row_number().over(Window.partitionBy(*block).orderBy("read_order")))
-        .join(offsets, block)
+        text.withColumn("read_order", F.monotonically_increasing_id())
+        .withColumn("place", F.row_number().over(Window.partitionBy(*split).orderBy("read_order")))
+        .join(offsets, split)
         .select("file_name", (F.col("offset") + F.col("place")).alias("line_no"), "line")
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed cells and ``bad_cells``, the names of the null ones, to numbered lines.
-
-    Each file's first line is its header and is skipped, as are blank lines.
-    """
-    failures = F.array(*[F.when(F.col(name).isNull(), name) for name in CELLS])
-    parsed = _with_cells(lines.where(F.col("line_no") != 1))
-    return parsed.withColumn("bad_cells", F.array_compact(failures))
-
-
-def good_rows(parsed: DataFrame) -> DataFrame:
-    """The complete rows among parsed lines, typed, with the file and line they came from."""
-    return parsed.dropna(subset=list(CELLS)).select(*CELLS, "file_name", "line_no")
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The incomplete lines among parsed lines, with their raw text and failing cells."""
-    return parsed.where(F.size("bad_cells") > 0).select("file_name", "line_no", "line", "bad_cells")
-
-
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def without_headers(numbered: DataFrame) -> DataFrame:
+    """Numbered lines without the first of each file."""
+    return numbered.where("line_no != 1")
 
 
-def _with_cells(body: DataFrame) -> DataFrame:
+def parse_lines(body: DataFrame) -> DataFrame:
+    """Add the typed cells and ``bad_cells``, the names of the null ones; skip blank lines."""
     line = F.col("line")
     # No readable cell holds a comma, so quoted text with one can be emptied before the split.
     emptied = F.regexp_replace(line, '"([^",]*+)"|"[^"]*+"', '"$1"')
@@ -115,14 +94,40 @@ def _with_cells(body: DataFrame) -> DataFrame:
         _typed(F.get("cells", position), pattern, data_type).alias(name)
         for position, (name, (pattern, data_type)) in enumerate(CELLS.items())
     ]
+    failures = ", ".join(f"if({name} IS NULL, '{name}', '')" for name in CELLS)
     # Behind a generator, later filters on the cells do not each parse the line again.
     return (
         body.where(F.trim(line) != "")
         .withColumn("cells", cells)
         .select(*body.columns, F.inline(F.array(F.struct(*typed))))
+        .withColumn("bad_cells", F.expr(f"array_remove(array({failures}), '')"))
     )
 
 
+def good_rows(parsed: DataFrame) -> DataFrame:
+    """The complete rows among parsed lines: their typed cells and where they came from."""
+    return parsed.where(_is_complete()).drop("line", "bad_cells")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The incomplete lines among parsed lines: their origin, raw text and failing cells."""
+    return parsed.where(~_is_complete()).drop(*CELLS)
+
+
+def _is_complete() -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in CELLS))
+
+
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    return any(map(Folder(spark, path).has, ("*.parquet", "*/*.parquet")))
+
+
+def _read_line_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["sales_csv_lines"]).parquet(path).drop("line_id")
+
+
 def _typed(cell: Column, pattern: str, data_type: str) -> Column:
     readable = cell.rlike(rf'\A("?){pattern}\1\z')
     return F.when(readable, F.replace(cell, F.lit('"')).try_cast(data_type))

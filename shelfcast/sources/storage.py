@@ -7,6 +7,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shelfcast.session import is_local
 
 CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd"}
 
@@ -20,7 +23,7 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
     return context.getCheckpointDir()
@@ -59,6 +62,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which the optimiser knows to be empty and drops from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def save_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write Parquet to a path that must not exist, and return what reads back."""
     rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
@@ -97,6 +105,10 @@ class Folder:
         found = (status.getPath().getName() for status in self._file_system.listStatus(folder))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def has(self, pattern: str) -> bool:
+        """Whether any entry has that name, in which ``*`` stands for any text."""
+        return bool(self._file_system.globStatus(self._hadoop_path(self.child(pattern))))
+
     def staging_path(self) -> str:
         """An unused path inside the folder that Spark's readers pass over."""
         return self.child(f"_staging/{uuid.uuid4().hex}")

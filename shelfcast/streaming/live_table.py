@@ -20,7 +20,8 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = KeyedTable(spark, f"{path}/table", self.key, self.schema)
+        day = "ds" if "ds" in self.key else None
+        self.table = KeyedTable(spark, f"{path}/table", self.key, self.schema, day)
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow ``stream``, resuming from the checkpoint; ``trigger`` is passed on to Spark."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES, SERIES_DAY
 from shelfcast.functions.stats import error_measures
-from shelfcast.operators.history import on_days, unique_messages
+from shelfcast.operators.history import among_days_of, unique_messages
 from shelfcast.operators.reports import forecast_in_force
 from shelfcast.operators.series import group_streaks
 from shelfcast.sources.keyed_table import KeyedTable
@@ -41,14 +41,13 @@ class ForecastMonitor(LiveTable):
         return by_day.agg(F.sum("sales").alias("y"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting reads the whole batch, which Spark needs to commit its state, and fills the
-        # cache that the joins below share.
+        # Finding its days reads the whole batch, which Spark needs to commit its state, and fills
+        # the cache that the joins below share.
         with cached(batch):
-            if batch.count():
-                in_force = forecast_in_force(on_days(self._forecasts, batch))
-                self._days.upsert(batch.join(in_force, SERIES_DAY))
-                touched = batch.select(*SERIES).distinct()
-                self.table.upsert(self.summarise(self._days.read().join(touched, SERIES, "left_semi")))
+            in_force = forecast_in_force(self._forecasts.where(among_days_of(batch)))
+            self._days.upsert(batch.join(in_force, SERIES_DAY))
+            touched = self._days.read().join(batch.select(*SERIES).distinct(), SERIES, "left_semi")
+            self.table.upsert(self.summarise(touched))
 
     @abstractmethod
     def summarise(self, days: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.sales_files import with_origin
+from shelfcast.sources.sales_files import read_body
 from shelfcast.sources.tables import SCHEMAS
 
 
@@ -21,9 +21,9 @@ def feed_stream(spark: SparkSession, path: str, **options: str | int) -> DataFra
 
 
 def upload_stream(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """The lines of the CSV files that land in ``folder``, each tagged with its origin.
+    """``file_name, line`` for the headed CSV files that land in ``folder`` or its subfolders.
 
     A file must be complete when it appears. Spark reads it once, however old its timestamp.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d").options(**options)
-    return with_origin(reader.text(folder))
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    return read_body(reader.options(**options), folder)

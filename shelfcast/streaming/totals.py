@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES, SERIES_DAY
+from shelfcast.columns import SERIES_DAY
 from shelfcast.functions.dates import utc_instant
-from shelfcast.operators.history import on_days, unique_messages
+from shelfcast.operators.history import among_days_of, unique_messages
 from shelfcast.sources import sales_files
-from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.storage import cached
+from shelfcast.sources.storage import Folder, cached, no_rows
 from shelfcast.streaming.live_table import LiveTable
 
 
 class LiveHistory(LiveTable):
-    """The daily history of an ``upload_stream``; incomplete lines go to ``quarantine``.
+    """The daily history of an ``upload_stream``; incomplete lines are ``quarantined``.
 
     The stored table is the only state, so no date is too late. Each row remembers the last batch
     added to it, which is how a repeated batch is recognised.
@@ -24,27 +23,34 @@ class LiveHistory(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.quarantine = KeyedTable(
-            spark,
-            f"{path}/quarantine",
-            ["file_name", "line_no"],
-            "file_name string, line_no bigint, line string, bad_cells array<string>",
-        )
+        self._spark = spark
+        self._quarantine = Folder(spark, f"{path}/quarantine")
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return sales_files.parse_lines(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(sales_files.parse_lines(sales_files.number_lines(batch))) as parsed:
-            self.quarantine.upsert(sales_files.rejected_lines(parsed))
-            self._add(sales_files.good_rows(parsed), batch_id)
+        with cached(batch):
+            if not self._quarantine.has(name := f"batch={batch_id}"):
+                self._quarantine.add(name, sales_files.rejected_lines(batch))
+            self._add(sales_files.good_rows(batch).withColumnRenamed("date", "ds"), batch_id)
 
     def read(self) -> DataFrame:
         return super().read().drop("batch_id")
 
+    def quarantined(self) -> DataFrame:
+        """The lines set aside so far, with their file, their failing cells and their batch."""
+        schema = "file_name string, line string, bad_cells array<string>, batch bigint"
+        if not self._quarantine.has("batch=*"):
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(self._quarantine.path)
+
     def _add(self, sales: DataFrame, batch_id: int) -> None:
-        arrived = sales.groupBy(*SERIES, F.col("date").alias("ds")).agg(
+        arrived = sales.groupBy(*SERIES_DAY).agg(
             F.sum("sales").alias("new_y"), F.count("*").alias("new_rows")
         )
         self.table.upsert(
-            arrived.join(on_days(self.table.read(), arrived), SERIES_DAY, "left")
+            arrived.join(self.table.read().where(among_days_of(sales)), SERIES_DAY, "left")
             .fillna({"y": 0, "n_rows": 0, "batch_id": -1})
             .where(F.col("batch_id") < batch_id)
             .withColumns(
