@@ -1,9 +1,8 @@
 """Forecasts for series, items, stores and the chain that add up.
 
-Each node is forecast on its own, and the forecasts disagree. Reconciliation follows Hollyman,
-Petropoulos and Tipping, "Understanding forecast reconciliation" (2021): for each level, take the
-series forecasts closest to their own that add up to that level's, then average over the levels.
-It needs only sums and equi-joins, never a matrix over all series.
+Each node is forecast on its own, and the forecasts disagree. The series are reconciled with each
+level of totals by weighted least squares, the three results are averaged, and the totals are
+summed from them. That takes only sums and equi-joins, never a matrix over all series.
 """
 
 from datetime import date, timedelta
@@ -55,8 +54,8 @@ def forecast(
 def reconcile(base: DataFrame) -> DataFrame:
     """Add a coherent ``yhat`` to the nodes' ``y`` and ``base_yhat``.
 
-    A node's disagreement with its series is shared among them by their positive ``variance``, so
-    the least certain series give way most.
+    A total and its series share their disagreement by their positive ``variance``, so the least
+    certain forecast gives way most.
     """
     series = base.where(F.col("level") == "series").select(
         *SERIES_DAY, F.col("base_yhat").alias("yhat"), "variance"
@@ -66,7 +65,7 @@ def reconcile(base: DataFrame) -> DataFrame:
     )
     for level in TOTAL_LEVELS:
         keys = [*LEVEL_KEYS[level], "ds"]
-        share = F.col("gap") * F.col("variance") / len(ALL_LEVELS)
+        share = F.col("gap") * F.col("variance") / len(TOTAL_LEVELS)
         level_gaps = gaps.where(F.col("level") == level).select(*keys, "gap")
         # The chain has one row for each day of the horizon.
         joined = series.join(F.broadcast(level_gaps) if level == "chain" else level_gaps, keys)
@@ -78,6 +77,6 @@ def reconcile(base: DataFrame) -> DataFrame:
 
 def _beside_their_series(base: DataFrame, series: DataFrame, levels: list[str]) -> GroupedData:
     """Group each node's row of ``base`` with the rows of its ``series`` on the same day."""
-    nodes = base.where(F.col("level").isin(levels)).drop("variance")
+    nodes = base.where(F.col("level").isin(levels))
     rows = nodes.unionByName(on_levels(series, levels), allowMissingColumns=True)
     return rows.groupBy(*NODE, "ds")

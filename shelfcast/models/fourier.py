@@ -4,15 +4,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shelfcast.columns import HORIZON_DAYS, SERIES_DAY
-from shelfcast.models.waves import waves, weekdays, yearly_effect, yearly_fields, yearly_waves
+from shelfcast.models.waves import (
+    YEARLY_TYPE,
+    waves,
+    weekdays,
+    yearly_effect,
+    yearly_fields,
+    yearly_waves,
+)
 from shelfcast.operators.numeric import solver
 from shelfcast.operators.packed import days_ahead, unpack
 
 _WEEK = waves(np.arange(7), period=7, harmonics=3)
-_MODEL_SCHEMA = """
-    last_level double, slope double,
-    weekly array<double>, amplitudes array<double>, phases array<double>
-"""
+_MODEL_SCHEMA = f"last_level double, slope double, weekly array<double>, yearly {YEARLY_TYPE}"
 
 
 def forecast(series: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -37,5 +41,5 @@ def _fit_series(days: np.ndarray, y: np.ndarray) -> dict:
     ridge = (1 + np.mean(trend**2)) * np.eye(len(design))
     weights = np.linalg.solve(design @ design.T + ridge, design @ (y - trend))
     weekly, yearly = np.split(weights, [len(_WEEK)])
-    seasons = {"weekly": weekly @ _WEEK, **yearly_fields(yearly)}
+    seasons = {"weekly": weekly @ _WEEK, "yearly": yearly_fields(yearly)}
     return {"last_level": trend[-1], "slope": slope, **seasons}

@@ -17,8 +17,8 @@ from shelfcast.functions.dates import RETAIL_YEAR_DAYS
 from shelfcast.functions.stats import clamp, forecast_error, median_of_sorted
 from shelfcast.models.ratio import WEEKDAY, Season, season_totals
 from shelfcast.operators.blocks import block_days
-from shelfcast.operators.packed import days_from, pack, unpack
-from shelfcast.operators.series import days_newest_first, series_blocks
+from shelfcast.operators.packed import days_between, days_from, pack, pack_blocks, unpack
+from shelfcast.operators.series import series_blocks
 from shelfcast.sources.storage import materialise
 
 
@@ -36,36 +36,22 @@ _LEVEL_DAYS = 56
 
 
 def fit(sales: DataFrame, min_days: int = 365) -> DataFrame:
-    """The model as one row for each series: ``level``, the shared factors and ``n_donors``.
+    """The model as one row for each series: its ``level`` and the factors that it shares.
 
     Only *donors*, the series with ``min_days`` history days, teach seasons. A series' level is
-    the median of its last eight weeks of history with the seasons taken out.
+    the median of its last eight weeks with the seasons taken out.
     """
-    blocks = series_blocks(sales)
-    ratio = clamp(F.col("sales") / F.col("expected"), *_RATIO_RANGE)
-    by_item = (
-        season_totals(block_days(blocks), SEASONS)
-        .where((F.col("series_days") >= min_days) & (F.col("expected") > 0))
-        .groupBy("item", "term", "position")
-        .agg(F.sum("n_days").alias("n_days"), F.sum(ratio * F.col("n_days")).alias("ratios"))
-    )
-    by_chain = by_item.groupBy("term", "position").agg(
-        (F.sum("ratios") / F.sum("n_days")).alias("factor")
-    )
-    shrunk = (F.col("ratios") + _CHAIN_DAYS * F.col("factor")) / (F.col("n_days") + _CHAIN_DAYS)
-    factors = F.struct(*[season.factors().alias(season.term) for season in SEASONS])
-    # The chain has one row for each weekday and week, so it is safe to broadcast.
-    item_factors = (
-        by_item.join(F.broadcast(by_chain), ["term", "position"])
-        .withColumn("factor", shrunk)
-        .groupBy("item")
-        .agg(factors.alias("factors"))
+    series = materialise(_summaries(sales))
+    recent = (
+        unpack(series.drop("cells"))
+        .groupBy(*SERIES, "first_day", "n_days", "mean_y")
+        .agg(F.collect_list(F.struct("ds", "y")).alias("recent"))
     )
+    item_factors, chain_factors = _factors(series.where(F.col("n_days") >= min_days))
     adjusted = F.transform("recent", lambda day: day.y / _season_on(day.ds))
     return (
-        _series_summaries(blocks)
-        .join(item_factors, "item", "left")
-        .withColumn("factors", F.coalesce("factors", by_chain.agg(factors).scalar()))
+        recent.join(item_factors, "item", "left")
+        .withColumn("factors", F.coalesce("factors", chain_factors.scalar()))
         .select("*", "factors.*")
         .withColumn("adjusted", F.sort_array(adjusted))
         .select(
@@ -109,13 +95,41 @@ def forecast_new_series(
     return rows.select(*SERIES_DAY, "n_donors", "y", "yhat")
 
 
-def _series_summaries(blocks: DataFrame) -> DataFrame:
-    """Each series' first day, number of days and mean, with its ``recent`` days as an array."""
-    overall = block_days(blocks).groupBy(*SERIES)
-    recent = days_newest_first(blocks).where(F.col("recency") <= _LEVEL_DAYS).groupBy(*SERIES)
-    return overall.agg(
-        F.min("ds").alias("first_day"), F.count("*").alias("n_days"), F.avg("y").alias("mean_y")
-    ).join(recent.agg(F.collect_list(F.struct("ds", "y")).alias("recent")), SERIES)
+def _summaries(sales: DataFrame) -> DataFrame:
+    """What the model needs of a series: its totals by season as ``cells``, and its last days."""
+    blocks = series_blocks(sales)
+    cell = F.struct("term", "position", "n_days", "sales", "expected")
+    totals = (
+        season_totals(block_days(blocks), SEASONS)
+        .groupBy(*SERIES)
+        .agg(F.collect_list(cell).alias("cells"), F.expr("sum(sales) / sum(n_days) AS mean_y"))
+    )
+    last_days = days_between(F.date_sub("last_day", _LEVEL_DAYS - 1), F.col("last_day"))
+    return pack_blocks(blocks).withColumn("blocks", last_days).join(totals, SERIES)
+
+
+def _factors(donors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``factors`` that the donors teach: one row for each item, and one row for the chain."""
+    ratio = clamp(F.col("sales") / F.col("expected"), *_RATIO_RANGE)
+    by_item = (
+        donors.select("item", F.inline("cells"))
+        .where(F.col("expected") > 0)
+        .groupBy("item", "term", "position")
+        .agg(F.sum("n_days").alias("n_days"), F.sum(ratio * F.col("n_days")).alias("ratios"))
+    )
+    by_chain = by_item.groupBy("term", "position").agg(
+        (F.sum("ratios") / F.sum("n_days")).alias("factor")
+    )
+    shrunk = (F.col("ratios") + _CHAIN_DAYS * F.col("factor")) / (F.col("n_days") + _CHAIN_DAYS)
+    factors = F.struct(*[season.factors().alias(season.term) for season in SEASONS])
+    # The chain has one row for each weekday and week, so it is safe to broadcast.
+    item_factors = (
+        by_item.join(F.broadcast(by_chain), ["term", "position"])
+        .withColumn("factor", shrunk)
+        .groupBy("item")
+        .agg(factors.alias("factors"))
+    )
+    return item_factors, by_chain.agg(factors.alias("factors"))
 
 
 def _season_on(day: Column | str) -> Column:

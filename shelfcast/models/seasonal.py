@@ -4,7 +4,6 @@ Fitting turns each packed series into a ``model`` struct. Predictions are plain
 arithmetic on that struct, so a saved model answers any day without Python and without the sales.
 """
 
-from collections import Counter
 from functools import partial
 from itertools import chain
 
@@ -19,6 +18,7 @@ from shelfcast.operators.numeric import solver
 from shelfcast.operators.packed import days_ahead, unpack
 
 DEFAULTS = Settings()
+NO_HOLIDAYS = Holidays.of({})
 COMPONENTS = ["trend", "weekly", "yearly", "multiplicative_terms", "additive_terms"]
 
 # The prediction for a row's ``ds`` and ``model``. Each formula may use those above it.
@@ -29,7 +29,7 @@ _FORMULAS = {
     "trend": "stretch.level + slope * datediff(ds, stretch.knot)",
     "weekly": "model.weekly[dayofweek(ds) - 1]",
     "yearly": yearly_effect(),
-    "terms": "weekly + yearly + holiday_terms",
+    "terms": "weekly + yearly + coalesce(model.holiday_days[ds], 0D)",
     "multiplicative_terms": "if(model.multiplicative, terms, 0D)",
     "additive_terms": "if(model.multiplicative, 0D, terms)",
     "yhat": "trend * (1 + multiplicative_terms) + additive_terms",
@@ -51,31 +51,29 @@ _RESULTS = [*COMPONENTS, *(f"{name}_margin" for name in COMPONENTS), *PREDICTION
 
 
 def fit_days(
-    days: Column | str, settings: Settings = DEFAULTS, holidays: Holidays | None = None
+    days: Column | str, settings: Settings = DEFAULTS, holidays: Holidays = NO_HOLIDAYS
 ) -> Column:
     """The model fitted to chosen days of a packed series, at least one of which has a y."""
-    return solver(partial(fit_series, settings, holidays or {}), MODEL_SCHEMA)(days)
+    return solver(partial(fit_series, settings, holidays), MODEL_SCHEMA)(days)
 
 
 def fit(
-    series: DataFrame, settings: Settings = DEFAULTS, holidays: Holidays | None = None
+    series: DataFrame, settings: Settings = DEFAULTS, holidays: Holidays = NO_HOLIDAYS
 ) -> DataFrame:
     """The packed series, each with its ``model``. Series without any y are left out."""
     usable = series.where("exists(blocks, block -> array_max(block.y) IS NOT NULL)")
     return usable.withColumn("model", fit_days("blocks", settings, holidays))
 
 
-def predict(rows: DataFrame, holiday_terms: str = "0D") -> DataFrame:
+def predict(rows: DataFrame) -> DataFrame:
     """Add the prediction, and the ``COMPONENTS`` with their margins, to rows of ``ds, model``.
 
     ``yhat = trend * (1 + multiplicative_terms) + additive_terms``, unclipped. Its bounds combine
-    the day's noise with the uncertainty of the trend. ``holiday_terms`` is SQL for what the day
-    adds to its two seasons.
+    the day's noise with the uncertainty of the trend.
     """
-    formulas = {"holiday_terms": holiday_terms, **_FORMULAS}
-    if clashes := set(rows.columns) & set(formulas):
+    if clashes := set(rows.columns) & set(_FORMULAS):
         raise ValueError(f"the rows to predict cannot have the columns {sorted(clashes)}")
-    computed = rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in formulas.items()])
+    computed = rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in _FORMULAS.items()])
     return computed.selectExpr(*rows.columns, *_RESULTS)
 
 
@@ -141,14 +139,11 @@ def forecast_with_holidays(
     ``holiday_effect`` is the units that the day's holidays add. A holiday that a series has never
     seen adds nothing.
     """
-    holidays = days_by_holiday(calendar)
-    days = with_holidays(_history_and_horizon(fit(series, settings, holidays), horizon), calendar)
-    # A sum of fixed length is compiled with the rest of the prediction; a fold would not be.
-    most_on_one_day = max(Counter(chain.from_iterable(holidays.values())).values(), default=0)
-    effects = [f"zeroifnull(model.holidays[get(holidays, {k})])" for k in range(most_on_one_day)]
-    terms = f"({' + '.join(['0D', *effects])})"
-    units = f"{terms} * if(model.multiplicative, trend, 1D) AS holiday_effect"
-    return predict(days, terms).selectExpr(*SERIES_DAY, "y", "is_holiday", units, *PREDICTION)
+    fitted = fit(series, settings, Holidays.of(days_by_holiday(calendar)))
+    rows = with_holidays(predict(_history_and_horizon(fitted, horizon)), calendar)
+    units = "model.holiday_days[ds] * if(model.multiplicative, trend, 1D)"
+    effect = f"if(is_holiday, {units}, 0D) AS holiday_effect"
+    return rows.selectExpr(*SERIES_DAY, "y", "is_holiday", effect, *PREDICTION)
 
 
 def _history_and_horizon(fitted: DataFrame, horizon: int) -> DataFrame:

@@ -8,16 +8,16 @@ level, as counts do, and to be heavy-tailed, so that bulk orders and keying erro
 Sales are divided by the series' typical size, so every prior is a share of that size.
 """
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
-from typing import Literal, get_args
+from typing import Literal, NamedTuple, get_args
 
 import numpy as np
 
 from shelfcast.models.waves import (
     YEAR_DAYS,
     YEARLY_HARMONICS,
+    YEARLY_TYPE,
     weekdays,
     yearly_fields,
     yearly_waves,
@@ -25,19 +25,18 @@ from shelfcast.models.waves import (
 
 # ``stretches`` cuts the calendar from ``first_day`` into pieces of ``stretch_days``, each with
 # one knot of the trend, so scoring finds a day's slope by division. Margins are half-widths of
-# intervals; ``drift`` is the growth of the slope's squared margin for each day ahead.
-MODEL_SCHEMA = """
+# intervals; ``drift`` is the growth of the slope's squared margin for each day ahead. ``holidays``
+# has the effect of each name, and ``holiday_days`` their sum on each day of the calendar.
+MODEL_SCHEMA = f"""
     first_day date, last_day date, multiplicative boolean, stretch_days int,
     stretches array<struct<knot: date, level: double, slope_before: double, slope_after: double>>,
-    weekly array<double>, amplitudes array<double>, phases array<double>,
-    holidays map<string, double>,
+    weekly array<double>, yearly {YEARLY_TYPE},
+    holidays map<string, double>, holiday_days map<date, double>,
     noise_margin double, noise_floor double, level_margin double, slope_margin double,
     drift double, weekly_margins array<double>, yearly_margins array<double>
 """
 
 SeasonalityMode = Literal["multiplicative", "additive"]
-# The days that each holiday covers, by name and counted from 1970.
-Holidays = Mapping[str, Sequence[int]]
 
 _MIN_STRETCH_DAYS = 28
 # Prior standard deviations. Higher harmonics are held tighter, which keeps the year smooth.
@@ -80,6 +79,29 @@ class Settings:
             raise ValueError("max_bends cannot be negative and bend_scale must be positive")
 
 
+class Holidays(NamedTuple):
+    """A calendar for fitting: ``covers[i, j]`` tells whether ``names[i]`` covers ``days[j]``."""
+
+    names: list[str]
+    days: np.ndarray
+    covers: np.ndarray
+
+    @classmethod
+    def of(cls, days_by_name: dict[str, list[int]]) -> "Holidays":
+        """The calendar in which each name covers the given day numbers."""
+        days = np.array(sorted(set().union(*days_by_name.values())), int)
+        covers = np.array([np.isin(days, own) for own in days_by_name.values()], float)
+        return cls(list(days_by_name), days, covers.reshape(len(days_by_name), len(days)))
+
+    def on(self, days: np.ndarray) -> np.ndarray:
+        """One row for each name, with 1 on those of the distinct ``days`` that it covers."""
+        rows = np.zeros((len(self.names), len(days)))
+        if self.names:
+            _, theirs, own = np.intersect1d(days, self.days, True, return_indices=True)
+            rows[:, theirs] = self.covers[:, own]
+        return rows
+
+
 def fit_series(settings: Settings, holidays: Holidays, days: np.ndarray, y: np.ndarray) -> dict:
     """The ``MODEL_SCHEMA`` fields for ascending ``days``, at least one of which has a y."""
     known = ~np.isnan(y)
@@ -91,12 +113,11 @@ def fit_series(settings: Settings, holidays: Holidays, days: np.ndarray, y: np.n
     # Weekday effects are centred on the days that the series has: some stores never open Sundays.
     week = np.eye(7) - (np.bincount(weekdays(days), minlength=7) / len(days))[:, None]
     week *= settings.weekly_seasonality
-    on_holiday = np.reshape([np.isin(days, own) for own in holidays.values()], (-1, len(days)))
     blocks = [
         (_trend_basis(days, knots), np.r_[np.inf, _YEARLY_GROWTH_SD, np.zeros(len(knots) - 1)]),
         (week.take(weekdays(days), axis=1), np.full(7, _WEEKDAY_SD)),
         (yearly_waves(days) * settings.yearly_seasonality, _HARMONIC_SD),
-        (on_holiday, np.full(len(holidays), _HOLIDAY_SD)),
+        (holidays.on(days), np.full(len(holidays.names), _HOLIDAY_SD)),
     ]
     basis, prior_sd = map(np.concatenate, zip(*blocks))
     ends = np.cumsum([len(sd) for _, sd in blocks])
@@ -116,6 +137,7 @@ def fit_series(settings: Settings, holidays: Holidays, days: np.ndarray, y: np.n
     pieces = list(zip(knots.tolist(), levels.tolist(), slopes[:1] + slopes, slopes))
     at_end, a_day_later = _trend_basis(days[-1] + np.arange(2), knots).T
     end_margins = size * margins(trend, np.column_stack([at_end, a_day_later - at_end]))
+    effects = unit * weights[holiday]
     return {
         "first_day": int(days[0]),
         "last_day": int(days[-1]),
@@ -123,8 +145,9 @@ def fit_series(settings: Settings, holidays: Holidays, days: np.ndarray, y: np.n
         "stretch_days": stretch_days,
         "stretches": [pieces[knot] for knot in knot_of_stretch],
         "weekly": unit * weights[weekly] @ week,
-        **yearly_fields(unit * weights[yearly]),
-        "holidays": list(zip(holidays, unit * weights[holiday])),
+        "yearly": yearly_fields(unit * weights[yearly]),
+        "holidays": list(zip(holidays.names, effects)),
+        "holiday_days": list(zip(holidays.days.tolist(), (effects @ holidays.covers).tolist())),
         "noise_margin": noise * np.sqrt(size),
         "noise_floor": _NOISE_FLOOR * size,
         "level_margin": end_margins[0],
@@ -200,9 +223,14 @@ def _posterior(
 
 
 def _robust_sd(residuals: np.ndarray) -> float:
-    """Standard deviation read off the 80% quantile, which is 1.28 of it for normal noise."""
+    """Standard deviation read off the 80% quantile, which is 1.28 of it for normal noise.
+
+    That is nil for a series that mostly sells nothing, and would switch off its priors. So it is
+    never less than the root mean square with every residual capped at one.
+    """
     sizes = np.abs(residuals)
-    return max(_quantile(sizes, 0.8) / 1.28 or sizes.mean(), _MIN_NOISE_SD)
+    capped = np.minimum(sizes, 1)
+    return max(_quantile(sizes, 0.8) / 1.28, np.sqrt(capped @ capped / len(sizes)), _MIN_NOISE_SD)
 
 
 def _quantile(values: np.ndarray, fraction: float) -> float:

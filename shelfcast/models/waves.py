@@ -6,6 +6,9 @@ import numpy as np
 
 YEAR_DAYS = 365.25
 YEARLY_HARMONICS = 10
+_HARMONICS = range(1, YEARLY_HARMONICS + 1)
+# Fields rather than arrays: without bounds checks, scoring stays small enough to be compiled.
+YEARLY_TYPE = f"struct<{', '.join(f'height_{k}: double, phase_{k}: double' for k in _HARMONICS)}>"
 # Four years: the first whole number of days after which the yearly waves repeat exactly.
 _LEAP_CYCLE_DAYS = 1461
 # Day numbers count from 1970-01-01, which was a Thursday.
@@ -32,16 +35,16 @@ def yearly_waves(days: np.ndarray) -> np.ndarray:
     return _LEAP_CYCLE_WAVES.take(days % _LEAP_CYCLE_DAYS, axis=1)
 
 
-def yearly_fields(weights: np.ndarray) -> dict:
-    """Weights of ``yearly_waves`` as amplitudes and phases, which take half the work to score."""
+def yearly_fields(weights: np.ndarray) -> tuple[float, ...]:
+    """Weights of ``yearly_waves`` as the heights and phases of ``YEARLY_TYPE``."""
     cosines, sines = weights.reshape(2, -1)
-    return {"amplitudes": np.hypot(cosines, sines), "phases": np.arctan2(sines, cosines)}
+    return tuple(np.ravel([np.hypot(cosines, sines), np.arctan2(sines, cosines)], order="F"))
 
 
 def yearly_effect() -> str:
-    """SQL for the yearly season on ``ds``, from the amplitudes and phases of the ``model``."""
+    """SQL for the yearly season on ``ds``, from the row's ``model.yearly``."""
     angle = f"pmod(unix_date(ds), {_LEAP_CYCLE_DAYS}) * {2 * math.pi / YEAR_DAYS!r}D"
     return " + ".join(
-        f"model.amplitudes[{k}] * cos({k + 1} * ({angle}) - model.phases[{k}])"
-        for k in range(YEARLY_HARMONICS)
+        f"model.yearly.height_{k} * cos({k} * ({angle}) - model.yearly.phase_{k})"
+        for k in _HARMONICS
     )

@@ -9,7 +9,7 @@ from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.functions.stats import error_measures, forecast_error
 from shelfcast.models import seasonal
 from shelfcast.models.seasonal_fit import Settings
-from shelfcast.operators.history import dated_rows, without_nulls
+from shelfcast.operators.history import dated_rows
 from shelfcast.operators.packed import pack
 from shelfcast.operators.reports import as_published, with_business_names
 from shelfcast.plans.job import Job
@@ -28,15 +28,21 @@ def forecast_all_series(
     """Forecast every series and publish the table and its business report.
 
     Writes ``forecasts`` and offers it to SQL as ``new_forecasts``. The same rows under business
-    names are the ``report``, and its complete rows, the days with sales, ``report_observed``.
-    ``training_date`` defaults to today.
+    names are the ``report``. Its subfolder ``observed=true`` holds the complete rows, the days
+    with sales, and reads on its own. ``training_date`` defaults to today.
     """
     job = Job("forecast_all_series", output_dir)
     sales = read_sales(spark, input_path, input_format)
     forecasts = _write_forecasts(job, sales, horizon, training_date or date.today(), settings)
     forecasts.createOrReplaceTempView("new_forecasts")
     report = with_business_names(forecasts)
-    job.write_together(report=report, report_observed=without_nulls(report))
+    # Two filtered writes spare the sort that a write partitioned by a column would take.
+    parts = {
+        "report/observed=true": report.where("sales IS NOT NULL"),
+        "report/observed=false": report.where("sales IS NULL"),
+    }
+    observed, unobserved = job.write_together(**parts)
+    job.tables.update(report=observed.unionByName(unobserved), report_observed=observed)
     return job.finish()
 
 

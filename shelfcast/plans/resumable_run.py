@@ -21,7 +21,8 @@ class ResumableRun:
 
     The first attempt stores the run's input, split into chunks by a hash of the series, so later
     attempts see the same sales even if new ones have arrived. A chunk's forecasts appear all at
-    once, and a chunk that has appeared is never fitted again.
+    once, and a chunk that has appeared is never fitted again. Another training date or horizon
+    makes another run.
     """
 
     def __init__(
@@ -33,7 +34,7 @@ class ResumableRun:
         chunks: int = 16,
     ):
         self._spark = spark
-        self._root = Folder(spark, path)
+        self._root = Folder(spark, f"{path}/{training_date}_{horizon}_days")
         self._input = Folder(spark, self._root.child("input"))
         self._forecasts = Folder(spark, self._root.child("forecasts"))
         self._training_date = training_date

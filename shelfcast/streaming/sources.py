@@ -2,7 +2,10 @@
 
 import posixpath
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.sales_files import read_body
@@ -10,14 +13,15 @@ from shelfcast.sources.tables import SCHEMAS
 
 
 def feed_stream(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
-    """Feed messages from a Parquet file or folder.
+    """Feed messages from a Parquet file or folder. A message may still come more than once.
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` limits the size of a batch.
     """
     # The file source takes a folder or a pattern. As a pattern, the path may also be one file.
     parent, name = posixpath.split(path.rstrip("/"))
     pattern = posixpath.join(parent, "{%s}" % re.sub(r"([,{}])", r"\\\1", name))
-    return spark.readStream.schema(SCHEMAS["sales_feed"]).options(**options).parquet(pattern)
+    feed = spark.readStream.schema(SCHEMAS["sales_feed"]).options(**options).parquet(pattern)
+    return feed.mapInArrow(_thin_out_copies, feed.schema)
 
 
 def upload_stream(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
@@ -27,3 +31,14 @@ def upload_stream(spark: SparkSession, folder: str, **options: str | int) -> Dat
     """
     reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     return read_body(reader.options(**options), folder)
+
+
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one copy of each message in every Arrow batch.
+
+    Spark deduplicates a stream only after the shuffle, so without this step all copies of a
+    message that is redelivered over and over would go to one task.
+    """
+    for batch in batches:
+        _, first_copies = np.unique(batch["message_id"].to_numpy(), return_index=True)
+        yield batch.take(first_copies)

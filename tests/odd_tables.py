@@ -119,9 +119,10 @@ def _feed(random) -> list[tuple]:
 
 
 def _lines() -> list[tuple]:
+    bulk_order = f"2018-04-03,1,1,{INT_MAX}"
     files = {
         "damaged.csv": [HEADER, *LINES, "", "   ", None],
-        "Damaged.csv": ["\ufeff" + HEADER, *["2018-04-03,1,1,2147483647"] * 2, "2018-04-02,1,1,5"],
+        "Damaged.csv": ["\ufeff" + HEADER, bulk_order, bulk_order, "2018-04-02,1,1,5"],
         "header only.csv": [HEADER],
     }
     lines = [(name, no, line) for name, text in files.items() for no, line in enumerate(text, 1)]

@@ -45,8 +45,9 @@ def test_all_series_are_published_with_their_report(spark, run, odd_dir, sales_c
     assert_sound_bounds(forecasts)
     assert (forecasts.training_date.dt.date == date.today()).all()
     report = forecasts.rename(columns=BUSINESS_NAMES)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "report")), report)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "report_observed")), report.dropna())
+    assert_same_rows(spark.read.parquet(str(tmp_path / "report")).drop("observed"), report)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "report/observed=true")), report.dropna())
+    assert_same_rows(job.tables["report"], report)
     assert job.figures["elapsed_seconds"] > 0
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         all_series.forecast_all_series(spark, sales_csv, str(tmp_path))

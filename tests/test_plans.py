@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfcast.queries import diagnostics, forecasting, histories, profiles, reporting
+from shelfcast.queries import diagnostics, forecasting, histories, profiles, reporting, upkeep
 
 SHUFFLES = {
     histories.daily_history: 1,
@@ -35,8 +35,8 @@ def plan_of(spark, odd_dir, configure, capsys):
         }
     )
 
-    def plan(query):
-        query(spark, odd_dir).explain()
+    def plan(query, mode="simple"):
+        query(spark, odd_dir).explain(mode)
         return capsys.readouterr().out
 
     return plan
@@ -67,3 +67,19 @@ def test_best_sellers_are_cut_down_inside_every_task(plan_of):
 @pytest.mark.parametrize("query", [forecasting.forecast_components, forecasting.trend_bends])
 def test_each_series_is_fitted_once(plan_of, query):
     assert plan_of(query).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        forecasting.forecast_components,
+        forecasting.component_uncertainty,
+        forecasting.holiday_forecast,
+        upkeep.score_saved_models,
+        reporting.forecast_vs_actual,
+        diagnostics.demand_autocorrelation,
+    ],
+)
+def test_the_widest_loops_stay_small_enough_for_the_jvm_to_compile(plan_of, query):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query, "codegen"))
+    assert max(map(int, sizes)) < 8000

@@ -95,6 +95,12 @@ def test_keying_errors_barely_move_the_forecast(spark):
     np.testing.assert_allclose(ordinary.yhat, ordinary.truth, rtol=0.03)
 
 
+def test_a_launch_after_a_long_dormancy_is_not_blown_up(spark):
+    rows = [(day, 1, 1, 50 * (t >= 810)) for t, day in enumerate(FIVE_YEARS[:900])]
+    result = to_pandas(seasonal.forecast(seasonal.fit(pack(frame(spark, rows)))))
+    assert result.yhat.max() < 1.5 * 50
+
+
 def test_additive_seasons_are_in_units(spark):
     def units(day):
         return 50 + (day - FIVE_YEARS[0]).days / 10 + 21 * (day.weekday() == 5)
