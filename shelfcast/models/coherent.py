@@ -10,13 +10,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
+from shelfcast.columns import HORIZON_DAYS, SERIES_DAY
 from shelfcast.models.seasonal import DEFAULTS, fit_days, predict
 from shelfcast.models.seasonal_fit import Settings
 from shelfcast.operators.blocks import add_blocks, bits_between
 from shelfcast.operators.hierarchy import ALL_LEVELS, LEVEL_KEYS, NODE, TOTAL_LEVELS, on_levels
 from shelfcast.operators.packed import days_before, days_from, pack_blocks, unpack
-from shelfcast.operators.series import over_series, series_blocks
+from shelfcast.operators.series import gather, over_series, series_blocks
 from shelfcast.sources.storage import materialise
 
 _MIN_VARIANCE = 1e-9
@@ -37,7 +37,7 @@ def forecast(
     is_active = F.bool_or(F.col("seen").bitwiseAND(recent) != 0).over(over_series())
     blocks = series_blocks(sales).withColumn("is_active", is_active).where("is_active")
     totals = add_blocks(on_levels(blocks, TOTAL_LEVELS).groupBy(*NODE, "start"))
-    nodes = pack_blocks(totals.repartition(*NODE), NODE).unionByName(
+    nodes = pack_blocks(gather(totals, NODE), NODE).unionByName(
         pack_blocks(blocks).withColumn("level", F.lit("series"))
     )
     fitted = nodes.withColumn("model", fit_days(days_before(cutoff), settings))

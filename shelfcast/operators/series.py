@@ -29,7 +29,21 @@ def series_blocks(sales: DataFrame, keep_unknown_days: bool = False) -> DataFram
     left out, or with ``keep_unknown_days`` kept with a null y.
     """
     rows = dated_rows(sales) if keep_unknown_days else complete_rows(sales)
-    return sum_in_blocks(rows).repartition(*SERIES)
+    return gather(sum_in_blocks(rows), SERIES)
+
+
+def gather(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the blocks that share ``keys`` into one partition.
+
+    Spark merges partitions that are small in bytes, but a megabyte of blocks is seconds of work.
+    So where there is a core for every partition, they are kept apart.
+    """
+    spark = blocks.sparkSession
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions <= spark.sparkContext.defaultParallelism:
+        return blocks.repartition(partitions, *keys)
+    return blocks.repartition(*keys)
 
 
 def in_series_order(blocks: DataFrame) -> DataFrame:

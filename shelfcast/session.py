@@ -7,7 +7,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sales compress to about two bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
-    # A megabyte of shuffled history is a second of fitting, so small partitions stay apart.
+    # A shuffled row unfolds into a fortnight of days, so even a small partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 # The feed streams remember every message id, which is more than executors can keep in memory.

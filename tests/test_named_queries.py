@@ -1,6 +1,7 @@
 """Every named query against its SQL, where it has one, and on tables without usable rows."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pandas as pd
@@ -39,28 +40,43 @@ def unusable_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("unusable"), tables)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_tables_give_the_result_of_the_sql(run, odd_dir, name):
-    expected = sql_result(odd_dir, SQL[name])
-    assert len(expected) > 0
-    assert_same_rows(run(name, odd_dir), expected)
+@pytest.fixture
+def data_dir(request, tables):
+    return request.getfixturevalue(f"{tables}_dir")
+
+
+@pytest.fixture(scope="module", autouse=True)
+def run_ahead(request, run):
+    """Small queries leave most cores idle, so those of the selected tests run side by side.
+
+    A query that fails here fails again in its own test.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        for name, tables in dict.fromkeys((case["name"], case["tables"]) for case in cases):
+            pool.submit(run, name, request.getfixturevalue(f"{tables}_dir"))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_a_whole_chain_gives_the_result_of_the_sql(run, chain_dir, name):
-    assert_same_rows(run(name, chain_dir), sql_result(chain_dir, SQL[name]))
+@pytest.mark.parametrize("tables", ["odd", "chain"])
+def test_a_query_gives_the_result_of_its_sql(run, data_dir, name):
+    expected = sql_result(data_dir, SQL[name])
+    assert len(expected) > 0
+    assert_same_rows(run(name, data_dir), expected)
 
 
 @pytest.mark.parametrize("name", ORDERED)
-def test_rows_come_in_order(run, odd_dir, name):
-    expected = sql_result(odd_dir, SQL[name])
-    pd.testing.assert_frame_equal(run(name, odd_dir), expected, check_dtype=False)
+@pytest.mark.parametrize("tables", ["odd", "chain"])
+def test_rows_come_in_order(run, data_dir, name):
+    expected = sql_result(data_dir, SQL[name])
+    pd.testing.assert_frame_equal(run(name, data_dir), expected, check_dtype=False)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_tables_without_usable_rows_stop_no_query(run, unusable_dir, name):
-    result = run(name, unusable_dir)
+@pytest.mark.parametrize("tables", ["unusable"])
+def test_tables_without_usable_rows_stop_no_query(run, data_dir, name):
+    result = run(name, data_dir)
     if SQL[name]:
-        assert_same_rows(result, sql_result(unusable_dir, SQL[name]))
+        assert_same_rows(result, sql_result(data_dir, SQL[name]))
     else:
         assert result.empty

@@ -193,7 +193,7 @@ def test_a_chain_is_fitted_far_better_on_holidays_with_their_effects(run, chain_
 )
 def test_any_series_has_a_finite_model(sales, mode):
     days, y = np.array(sorted(sales.items())).T
-    model = fit_series(Settings(seasonality_mode=mode), {}, days, y.astype(float))
+    model = fit_series(Settings(seasonality_mode=mode), seasonal.NO_HOLIDAYS, days, y.astype(float))
     assert all(np.isfinite(np.array(value, float)).all() for value in model.values())
 
 
