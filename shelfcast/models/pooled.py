@@ -28,6 +28,7 @@ def _week_of_year(day: Column | str) -> Column:
 
 
 SEASONS = [WEEKDAY, Season("week", _week_of_year, range(52))]
+_TERMS = [season.term for season in SEASONS]
 # One series' say in a factor is limited to this range, which disarms keying errors.
 _RATIO_RANGE = (0.05, 3.0)
 # The chain's factor counts as this many days of an item's own history.
@@ -47,12 +48,12 @@ def fit(sales: DataFrame, min_days: int = 365) -> DataFrame:
         .groupBy(*SERIES, "first_day", "n_days", "mean_y")
         .agg(F.collect_list(F.struct("ds", "y")).alias("recent"))
     )
-    item_factors, chain_factors = _factors(series.where(F.col("n_days") >= min_days))
+    lessons = _lessons(series.where(F.col("n_days") >= min_days))
+    chain = _chain_factors(lessons)
     adjusted = F.transform("recent", lambda day: day.y / _season_on(day.ds))
     return (
-        recent.join(item_factors, "item", "left")
-        .withColumn("factors", F.coalesce("factors", chain_factors.scalar()))
-        .select("*", "factors.*")
+        recent.join(_item_factors(lessons, chain), "item", "left")
+        .withColumns({term: F.coalesce(term, chain[term]) for term in _TERMS})
         .withColumn("adjusted", F.sort_array(adjusted))
         .select(
             *SERIES,
@@ -60,7 +61,7 @@ def fit(sales: DataFrame, min_days: int = 365) -> DataFrame:
             "n_days",
             "mean_y",
             F.greatest(median_of_sorted(F.col("adjusted")), F.lit(0.0)).alias("level"),
-            *[season.term for season in SEASONS],
+            *_TERMS,
         )
     )
 
@@ -108,28 +109,31 @@ def _summaries(sales: DataFrame) -> DataFrame:
     return pack_blocks(blocks).withColumn("blocks", last_days).join(totals, SERIES)
 
 
-def _factors(donors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``factors`` that the donors teach: one row for each item, and one row for the chain."""
+def _lessons(donors: DataFrame) -> DataFrame:
+    """For each donor, term and position: its days, and their ``ratios`` of sales to trend."""
     ratio = clamp(F.col("sales") / F.col("expected"), *_RATIO_RANGE)
-    by_item = (
-        donors.select("item", F.inline("cells"))
-        .where(F.col("expected") > 0)
-        .groupBy("item", "term", "position")
-        .agg(F.sum("n_days").alias("n_days"), F.sum(ratio * F.col("n_days")).alias("ratios"))
-    )
-    by_chain = by_item.groupBy("term", "position").agg(
-        (F.sum("ratios") / F.sum("n_days")).alias("factor")
-    )
-    shrunk = (F.col("ratios") + _CHAIN_DAYS * F.col("factor")) / (F.col("n_days") + _CHAIN_DAYS)
-    factors = F.struct(*[season.factors().alias(season.term) for season in SEASONS])
-    # The chain has one row for each weekday and week, so it is safe to broadcast.
-    item_factors = (
-        by_item.join(F.broadcast(by_chain), ["term", "position"])
-        .withColumn("factor", shrunk)
+    cells = donors.select("item", F.inline("cells")).where(F.col("expected") > 0)
+    return cells.withColumn("ratios", ratio * F.col("n_days"))
+
+
+def _chain_factors(lessons: DataFrame) -> Column:
+    """The chain's factors, one for each weekday and week, as a constant map from term to array."""
+    means = lessons.groupBy("term", "position").agg(F.expr("sum(ratios) / sum(n_days)"))
+    found = {(term, position): factor for term, position, factor in means.collect()}
+    arrays = [[found.get((season.term, at), 1.0) for at in season.positions] for season in SEASONS]
+    return F.map_from_arrays(F.lit(_TERMS), F.lit(arrays))
+
+
+def _item_factors(lessons: DataFrame, chain: Column) -> DataFrame:
+    """Each taught item's arrays of factors, drawn towards those of the ``chain``."""
+    prior = chain[F.col("term")][F.col("position")]
+    shrunk = (F.sum("ratios") + _CHAIN_DAYS * prior) / (F.sum("n_days") + _CHAIN_DAYS)
+    return (
+        lessons.groupBy("item", "term", "position")
+        .agg(shrunk.alias("factor"))
         .groupBy("item")
-        .agg(factors.alias("factors"))
+        .agg(*[season.factors(chain[season.term]).alias(season.term) for season in SEASONS])
     )
-    return item_factors, by_chain.agg(factors.alias("factors"))
 
 
 def _season_on(day: Column | str) -> Column:

@@ -27,12 +27,18 @@ class Season(NamedTuple):
     position_of: Callable[[Column | str], Column]
     positions: range
 
-    def factors(self) -> Column:
-        """Aggregate: rows of ``term, position, factor`` as an array, with 1 where none is given."""
+    def factors(self, defaults: Column | None = None) -> Column:
+        """Aggregate: rows of ``term, position, factor`` as an array.
+
+        A position without a factor gets its entry of the array ``defaults``, or else 1.
+        """
         entry = F.when(F.col("term") == self.term, F.struct("position", "factor"))
         known = F.map_from_entries(F.collect_list(entry))
-        positions = F.sequence(F.lit(self.positions[0]), F.lit(self.positions[-1]))
-        return F.transform(positions, lambda position: F.coalesce(known[position], F.lit(1.0)))
+        return F.zip_with(
+            F.expr(f"sequence({self.positions[0]}, {self.positions[-1]})"),
+            F.array_repeat(F.lit(1.0), len(self.positions)) if defaults is None else defaults,
+            lambda position, default: F.coalesce(known[position], default),
+        )
 
     def factor_on(self, day: Column | str) -> Column:
         """A day's entry in the array of factors that is named after the season."""

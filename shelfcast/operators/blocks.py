@@ -54,10 +54,12 @@ def in_blocks(
         f"array({period.each_slot(aggregate + ' FILTER (WHERE slot = {slot})')}) AS {name}"
         for name, aggregate in values.items()
     ]
+    # Were it nullable, Spark would filter on it in some branches of a plan and shuffle them apart.
+    seen = "coalesce(bit_or(shiftleft(1, slot)), 0) AS seen"
     return (
         rows.withColumn("slot", F.coalesce(period.slot_of(F.col("ds")), F.lit(0)))
         .groupBy(*keys, F.expr("date_sub(ds, slot) AS start"))
-        .agg(F.expr("bit_or(shiftleft(1, slot)) AS seen"), *map(F.expr, arrays))
+        .agg(*map(F.expr, [seen, *arrays]))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SERIES
 from shelfcast.functions.dates import month_start, weekday
 from shelfcast.functions.stats import ratio_if_positive
+from shelfcast.operators.blocks import sum_in_blocks
 from shelfcast.operators.history import complete_rows, without_nulls
 from shelfcast.operators.skew import with_preceding_total
 
@@ -121,13 +122,25 @@ def describe(rows: DataFrame, columns: Sequence[str] = ("store", "item", "y")) -
     Rows are reduced to a frequency table and the quartiles are read off its running counts, so
     no task holds all values of a column.
     """
-    value, frequency, count = F.col("value").cast("double"), F.col("frequency"), F.col("count")
-    frequencies = (
-        rows.select(F.posexplode(F.array(*columns)).alias("column", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("column", "value")
-        .agg(F.count("*").alias("frequency"))
+    cells = rows.select(F.posexplode(F.array(*columns)).alias("column", "value"))
+    return _describe_cells(cells.withColumn("weight", F.lit(1)), columns)
+
+
+def describe_history(sales: DataFrame) -> DataFrame:
+    """``describe`` of the daily history, whose store and item are counted a fortnight at a time."""
+    cells = (
+        sum_in_blocks(sales)
+        .selectExpr("seen", "posexplode(concat(array(store, item), y)) AS (pos, value)")
+        .selectExpr("least(pos, 2) AS column", "value", "if(pos < 2, bit_count(seen), 1) AS weight")
     )
+    return _describe_cells(cells, [*SERIES, "y"])
+
+
+def _describe_cells(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Describe rows of a ``column`` number, a ``value`` and the ``weight`` with which it counts."""
+    value, frequency, count = F.col("value").cast("double"), F.col("frequency"), F.col("count")
+    by_value = without_nulls(cells, "value").groupBy("column", "value")
+    frequencies = by_value.agg(F.sum("weight").alias("frequency"))
     placed = with_preceding_total(frequencies, "column", ["value"], frequency)
     totals = placed.groupBy("column").agg(
         F.sum(frequency).alias("count"),
@@ -144,7 +157,7 @@ def describe(rows: DataFrame, columns: Sequence[str] = ("store", "item", "y")) -
             F.max(value).alias("max"),
         )
     )
-    names = rows.sparkSession.tvf.posexplode(F.lit(list(columns))).toDF("column", "column_name")
+    names = cells.sparkSession.tvf.posexplode(F.lit(list(columns))).toDF("column", "column_name")
     return names.join(figures, "column", "left").drop("column").fillna({"count": 0})
 
 

@@ -20,6 +20,7 @@ from shelfcast.operators.blocks import (
     sum_in_blocks,
 )
 from shelfcast.operators.history import complete_rows, dated_rows
+from shelfcast.session import shuffle_partitions
 
 
 def series_blocks(sales: DataFrame, keep_unknown_days: bool = False) -> DataFrame:
@@ -38,10 +39,8 @@ def gather(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     Spark merges partitions that are small in bytes, but a megabyte of blocks is seconds of work.
     So where there is a core for every partition, they are kept apart.
     """
-    spark = blocks.sparkSession
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    if partitions <= spark.sparkContext.defaultParallelism:
+    partitions = shuffle_partitions(blocks.sparkSession)
+    if partitions <= blocks.sparkSession.sparkContext.defaultParallelism:
         return blocks.repartition(partitions, *keys)
     return blocks.repartition(*keys)
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.storage import checkpoint
 
 MAX_SALTED_KEYS = 10_000
@@ -59,12 +60,15 @@ def salted_lookup(
     a null in their key match nothing and are spread evenly.
     """
     key = list(key)
+    # A few shards for each task even the load out; more would only add copies.
+    max_shards = 8 * shuffle_partitions(rows.sparkSession)
     hot = F.broadcast(
         rows.groupBy(*key)
         .agg(F.ceil(F.count("*") / rows_per_shard).alias("shards"))
         .where(F.col("shards") > 1)
         .orderBy(F.desc("shards"), *key)
         .limit(MAX_SALTED_KEYS)
+        .withColumn("shards", F.least("shards", F.lit(max_shards)))
     )
     shards = F.coalesce("shards", F.lit(1))
     keyless = F.expr(" OR ".join(f"{name} IS NULL" for name in key))

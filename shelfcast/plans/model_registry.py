@@ -10,7 +10,8 @@ from shelfcast.models.seasonal_fit import MODEL_SCHEMA
 from shelfcast.operators.skew import salted_lookup
 from shelfcast.sources.keyed_table import KeyedTable
 
-REQUESTS_PER_TASK = 1_000_000
+# A copy of a model weighs as much as some fifty requests, so shards of this size add little.
+_REQUESTS_PER_SHARD = 2000
 
 
 class ModelRegistry:
@@ -19,20 +20,18 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str):
         model_type = StructType.fromDDL(MODEL_SCHEMA).simpleString()
         schema = f"store bigint, item bigint, model {model_type}"
-        self._table = KeyedTable(spark, path, SERIES, schema)
+        self.table = KeyedTable(spark, path, SERIES, schema)
 
     def save(self, fitted: DataFrame) -> None:
         """Store the models of ``seasonal.fit``, replacing earlier ones of the same series."""
-        self._table.upsert(fitted)
+        self.table.upsert(fitted)
 
     def load(self) -> DataFrame:
         """The stored ``store, item, model`` rows."""
-        return self._table.read()
+        return self.table.read()
 
 
-def answer_requests(
-    requests: DataFrame, models: DataFrame, requests_per_task: int = REQUESTS_PER_TASK
-) -> DataFrame:
+def answer_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
     """One answer for each request, for any date, from ``models`` alone.
 
     ``status`` is "invalid" for a request without date, store or item, "unknown" for a series
@@ -41,7 +40,7 @@ def answer_requests(
     incomplete = F.col("date").isNull() | F.col("store").isNull() | F.col("item").isNull()
     status = F.when(incomplete, "invalid").when(F.col("model").isNull(), "unknown").otherwise("ok")
     matched = salted_lookup(
-        requests, models.select(*SERIES, "model"), SERIES, "request_id", requests_per_task
+        requests, models.select(*SERIES, "model"), SERIES, "request_id", _REQUESTS_PER_SHARD
     )
     answers = seasonal.predict(matched.withColumn("ds", F.col("date")))
     return answers.select("request_id", "date", *SERIES, status.alias("status"), *PREDICTION)

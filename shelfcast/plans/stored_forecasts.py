@@ -25,7 +25,7 @@ class CurrentForecasts:
             "store bigint, item bigint, ds date,"
             " yhat float, yhat_upper float, yhat_lower float, training_date date"
         )
-        self._table = KeyedTable(spark, path, SERIES_DAY, schema)
+        self.table = KeyedTable(spark, path, SERIES_DAY, schema)
 
     def apply(self, forecasts: DataFrame, training_date: date) -> None:
         """Take over the rows of one run in ``forecasts`` that are new or later than those stored.
@@ -35,11 +35,11 @@ class CurrentForecasts:
         """
         run = without_copies(forecasts.where(F.col("training_date") == training_date))
         as_recent = self.read().where(F.col("training_date") >= training_date)
-        self._table.upsert(run.join(as_recent, SERIES_DAY, "left_anti"))
+        self.table.upsert(run.join(as_recent, SERIES_DAY, "left_anti"))
 
     def read(self) -> DataFrame:
         """The current predictions."""
-        return self._table.read()
+        return self.table.read()
 
 
 class RefreshedForecasts:
@@ -50,12 +50,12 @@ class RefreshedForecasts:
             "store bigint, item bigint, ds date, yhat double, yhat_upper double,"
             " yhat_lower double, training_date date, feed_digest bigint"
         )
-        self._table = KeyedTable(spark, path, SERIES, schema)
+        self.table = KeyedTable(spark, path, SERIES, schema)
         self._horizon = horizon
 
     def exists(self) -> bool:
         """Whether any forecasts have been published."""
-        return self._table.exists()
+        return self.table.exists()
 
     def publish(self, sales: DataFrame, training_date: date) -> None:
         """Forecast every series in ``sales``."""
@@ -72,7 +72,7 @@ class RefreshedForecasts:
             .groupBy(*SERIES)
             .agg(F.bit_xor(F.xxhash64("message_id")).alias("feed_digest"))
         )
-        seen = self._table.read().select(*digests.columns).distinct()
+        seen = self.table.read().select(*digests.columns).distinct()
         changed = checkpoint(digests.join(seen, digests.columns, "left_anti"))
         count = changed.count()
         if count:
@@ -84,8 +84,8 @@ class RefreshedForecasts:
 
     def read(self) -> DataFrame:
         """The current forecasts, each with the date of its fit."""
-        return self._table.read().drop("feed_digest")
+        return self.table.read().drop("feed_digest")
 
     def _refit(self, series: DataFrame, training_date: date) -> None:
         rows = seasonal.forecast_ahead(seasonal.fit(series), self._horizon)
-        self._table.upsert(rows.withColumn("training_date", F.lit(training_date)))
+        self.table.upsert(rows.withColumn("training_date", F.lit(training_date)))

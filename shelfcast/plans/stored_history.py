@@ -21,39 +21,39 @@ class StoredHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._days = KeyedTable(spark, f"{path}/days", SERIES_DAY, _DAYS_SCHEMA, day="ds")
+        self.days = KeyedTable(spark, f"{path}/days", SERIES_DAY, _DAYS_SCHEMA, day="ds")
         # Copies of a message share its day, so only that day has to be searched for them.
-        self._messages = KeyedTable(
+        self.messages = KeyedTable(
             spark, f"{path}/messages", ["message_id", "ds"], _MESSAGES_SCHEMA, day="ds"
         )
 
     def exists(self) -> bool:
         """Whether the table has been started."""
-        return self._days.exists()
+        return self.days.exists()
 
     def load(self, sales: DataFrame) -> None:
         """Start the table from sales rows. Files are ordered by date, so merges read little."""
         if self.exists():
             raise FileExistsError("the history is already stored; merge changes into it")
         blocks = sum_in_blocks(complete_rows(sales)).sortWithinPartitions("start")
-        self._days.upsert(block_days(blocks).withColumnRenamed("y", "loaded"))
+        self.days.upsert(block_days(blocks).withColumnRenamed("y", "loaded"))
 
     def merge(self, feed: DataFrame) -> None:
         """Add the feed's sales to their days, or start new days. Only those days are written."""
-        self._messages.upsert(unique_messages(feed).withColumnRenamed("date", "ds"))
+        self.messages.upsert(unique_messages(feed).withColumnRenamed("date", "ds"))
         touched = complete_rows(feed).withColumnRenamed("date", "ds").select(*SERIES_DAY).distinct()
         on_touched_dates = among_days_of(touched)
-        recorded = self._messages.read().where(on_touched_dates).groupBy(*SERIES_DAY)
-        self._days.upsert(
+        recorded = self.messages.read().where(on_touched_dates).groupBy(*SERIES_DAY)
+        self.days.upsert(
             recorded.agg(F.sum("sales").alias("fed"))
             .join(touched, SERIES_DAY, "left_semi")
-            .join(self._days.read().where(on_touched_dates).drop("fed"), SERIES_DAY, "left")
+            .join(self.days.read().where(on_touched_dates).drop("fed"), SERIES_DAY, "left")
         )
 
     def read(self) -> DataFrame:
         """The current history; ``change`` tells if the feed kept, updated or inserted a day."""
         loaded, fed = F.col("loaded"), F.col("fed")
         change = F.when(fed.isNull(), "kept").when(loaded.isNull(), "inserted").otherwise("updated")
-        return self._days.read().select(
+        return self.days.read().select(
             *SERIES_DAY, F.coalesce(loaded + fed, loaded, fed).alias("y"), change.alias("change")
         )

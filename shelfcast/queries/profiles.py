@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import profile
-from shelfcast.operators.history import complete_history, daily_history
+from shelfcast.operators.history import complete_history
 from shelfcast.queries.inputs import Inputs
 
 
@@ -98,7 +98,7 @@ DISTINCT_STORES_SQL = "SELECT DISTINCT store FROM daily_sales ORDER BY store NUL
 
 def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of the daily history, with exact quartiles."""
-    return profile.describe(daily_history(Inputs(spark, data_dir).sales))
+    return profile.describe_history(Inputs(spark, data_dir).sales)
 
 
 HISTORY_SUMMARY_SQL = """

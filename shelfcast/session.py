@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself works with any session."""
+"""Starting a Spark session and asking about one. The library works with any session."""
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +34,9 @@ def get_session(app_name: str, settings: dict[str, str] | None = None) -> SparkS
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before Spark merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

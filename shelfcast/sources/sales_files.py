@@ -114,6 +114,12 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~_is_complete()).drop(*CELLS)
 
 
+def without_good_text(parsed: DataFrame) -> DataFrame:
+    """Parsed lines in which only the rejected keep more than their cells: far less to cache."""
+    others = [name for name in parsed.columns if name not in CELLS]
+    return parsed.withColumns({name: F.when(~_is_complete(), F.col(name)) for name in others})
+
+
 def _is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in CELLS))
 

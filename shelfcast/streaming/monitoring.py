@@ -28,7 +28,7 @@ class ForecastMonitor(LiveTable):
     def __init__(self, spark: SparkSession, path: str, forecasts: DataFrame):
         super().__init__(spark, path)
         self._forecasts = forecasts
-        self._days = KeyedTable(
+        self.days = KeyedTable(
             spark,
             f"{path}/days",
             SERIES_DAY,
@@ -45,8 +45,8 @@ class ForecastMonitor(LiveTable):
         # the cache that the joins below share.
         with cached(batch):
             in_force = forecast_in_force(self._forecasts.where(among_days_of(batch)))
-            self._days.upsert(batch.join(in_force, SERIES_DAY))
-            touched = self._days.read().join(batch.select(*SERIES).distinct(), SERIES, "left_semi")
+            self.days.upsert(batch.join(in_force, SERIES_DAY))
+            touched = self.days.read().join(batch.select(*SERIES).distinct(), SERIES, "left_semi")
             self.table.upsert(self.summarise(touched))
 
     @abstractmethod

@@ -27,7 +27,7 @@ class LiveHistory(LiveTable):
         self._quarantine = Folder(spark, f"{path}/quarantine")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return sales_files.parse_lines(stream)
+        return sales_files.without_good_text(sales_files.parse_lines(stream))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -28,7 +28,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, day):
     table = KeyedTable(spark, str(tmp_path), ["item", "ds"], SCHEMA, day, max_parts=3)
     assert not table.exists() and rows_of(table) == []
     pick, expected = random.Random(1), {}
-    for number, size in enumerate([30, 0, 4, 6, 5]):
+    for number, size in enumerate([30, 0, 4, 6, 5, 3, 4, 2]):
         changes = {(pick.randrange(3), DAY + timedelta(pick.randrange(9))) for _ in range(size)}
         table.upsert(frame(spark, [(*key, number) for key in changes], SCHEMA))
         expected |= dict.fromkeys(changes, number)
@@ -36,7 +36,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, day):
     before, files = rows_of(table), files_under(tmp_path)
     table.compact()
     assert rows_of(table) == before
-    assert len(table.superseded()) == 5
+    assert len(table.superseded()) == 8
     assert files.items() <= files_under(tmp_path).items()
 
 
