@@ -25,6 +25,7 @@ from shelfcast.sources.storage import cached, materialise
 _MEMORY = 50
 # The days of the years 1 to 9999: the most that the model can hold.
 _MAX_DAYS = 3_652_059
+_SERIES_DAYS_PER_TASK = 500_000
 
 
 class _Pass(NamedTuple):
@@ -57,7 +58,9 @@ def like_for_like_index(
             raise ValueError(f"the sales lie on more than {_MAX_DAYS} different days")
         days = calendar["ds"].cast(pa.int32()).to_numpy()
         units = calendar["sales"].to_numpy().astype(float)
-        series = sold.drop("blocks")
+        # Every task reports on the whole calendar in every pass, so none should be nearly empty.
+        tasks = 1 + int(calendar["n_series"].to_numpy().sum()) // _SERIES_DAYS_PER_TASK
+        series = sold.drop("blocks").coalesce(tasks)
         index = _fit_index(series, days, units, tolerance, max_passes) if len(days) else []
     model = pa.table({"ds": calendar["ds"], "demand_index": pa.array(index, pa.float64())})
     return totals.join(F.broadcast(sales.sparkSession.createDataFrame(model)), "ds")

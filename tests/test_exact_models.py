@@ -105,7 +105,8 @@ def test_the_demand_index_matches_the_sales_of_every_series_and_day(run, odd_dir
     np.testing.assert_allclose(unconnected_groups.mean(), [1, 1])
 
 
-def test_the_demand_index_is_chained_through_short_lived_series(spark):
+def test_the_demand_index_is_chained_through_short_lived_series_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(demand_index, "_SERIES_DAYS_PER_TASK", 1)
     days = days_from(date(2018, 1, 1), 9)
     truth = np.array([1, 2, 4, 3, 5, 1, 1, 6, 2])
     rows = [
