@@ -11,6 +11,11 @@ from shelfcast.sources.storage import checkpoint
 MAX_SALTED_KEYS = 10_000
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Mark narrow ``rows`` for a broadcast join if they are few; more are left to a shuffle."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def with_preceding_total(
     rows: DataFrame, group: str, order: Sequence[Column | str], weight: Column
 ) -> DataFrame:

@@ -1,5 +1,8 @@
 """Starting a Spark session and asking about one. The library works with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -10,12 +13,14 @@ RECOMMENDED_SETTINGS = {
     # A shuffled row unfolds into a fortnight of days, so even a small partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
-# The feed streams remember every message id, which is more than executors can keep in memory.
-CLUSTER_SETTINGS = {
+# For streams that forget nothing, and so remember more than executors can keep in memory.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -24,13 +29,29 @@ def get_session(app_name: str, settings: dict[str, str] | None = None) -> SparkS
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     spark = builder.config(map=settings or {}).getOrCreate()
     chosen = spark.sparkContext.getConf()
-    recommended = RECOMMENDED_SETTINGS | ({} if is_local(spark) else CLUSTER_SETTINGS)
+    recommended = RECOMMENDED_SETTINGS | ({} if is_local(spark) else STATE_ON_DISK)
     for key, value in recommended.items():
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block. A stream started in it keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
     return spark.sparkContext.master.startswith("local")

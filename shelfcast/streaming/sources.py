@@ -12,15 +12,19 @@ from shelfcast.sources.sales_files import read_body
 from shelfcast.sources.tables import SCHEMAS
 
 
+def file_or_folder(path: str) -> str:
+    """``path`` as a pattern, which is the only way to give a file stream one file."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, "{%s}" % re.sub(r"([,{}])", r"\\\1", name))
+
+
 def feed_stream(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
     """Feed messages from a Parquet file or folder. A message may still come more than once.
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` limits the size of a batch.
     """
-    # The file source takes a folder or a pattern. As a pattern, the path may also be one file.
-    parent, name = posixpath.split(path.rstrip("/"))
-    pattern = posixpath.join(parent, "{%s}" % re.sub(r"([,{}])", r"\\\1", name))
-    feed = spark.readStream.schema(SCHEMAS["sales_feed"]).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS["sales_feed"]).options(**options)
+    feed = reader.parquet(file_or_folder(path))
     return feed.mapInArrow(_thin_out_copies, feed.schema)
 
 
