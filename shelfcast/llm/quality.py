@@ -16,12 +16,15 @@ _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WIDTH = 3
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, n_buckets: int = 1 << 16) -> list[float]:
+def fit_log_ratios(
+    trusted: DataFrame, raw: DataFrame, n_buckets: int = 1 << 16, smoothing: float = 10.0
+) -> list[float]:
     """For each bucket of hashed words and word pairs: the log of its trusted over its raw share.
 
     Every whole ``text`` of both tables is counted, repeated ones each time. Tasks add up their own
-    counts, so that each sends ``n_buckets`` rows at most. The trusted counts are smoothed towards
-    the raw shares, by one n-gram a bucket on average; with no trusted text, all ratios are 0.
+    counts, so that each sends ``n_buckets`` rows at most. The raw counts are scaled to the size of
+    the trusted text, and both get ``smoothing`` added, so an n-gram that is merely too rare to
+    occur there is not held against a document. With no trusted text, all ratios are 0.
     """
     texts = trusted.select("text", F.lit(True).alias("trusted")).unionByName(
         raw.select("text", F.lit(False).alias("trusted"))
@@ -32,21 +35,18 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, n_buckets: int = 1 << 16)
         .groupBy("bucket")
         .agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
     )
-    in_trusted, in_raw = [0] * n_buckets, [1] * n_buckets
-    for bucket, n_trusted, n_raw in counts.collect():
-        in_trusted[bucket] += n_trusted
-        in_raw[bucket] += n_raw
-    all_trusted, all_raw = sum(in_trusted), sum(in_raw)
-    return [
-        round(math.log((n_trusted * all_raw / n_raw + n_buckets) / (all_trusted + n_buckets)), 6)
-        for n_trusted, n_raw in zip(in_trusted, in_raw)
-    ]
+    found = counts.collect()
+    scale = sum(row[1] for row in found) / max(sum(row[2] for row in found), 1)
+    ratios = [0.0] * n_buckets
+    for bucket, n_trusted, n_raw in found:
+        ratios[bucket] = round(math.log((n_trusted + smoothing) / (scale * n_raw + smoothing)), 6)
+    return ratios
 
 
 def judge_quality(
     docs: DataFrame,
     log_ratios: Sequence[float],
-    min_log_ratio: float = -0.15,
+    min_log_ratio: float = -0.12,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
