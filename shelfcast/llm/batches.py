@@ -51,6 +51,12 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def end_to_end(values: pa.Array) -> str | bytes:
+    """All strings, or all bytes, of an array as one."""
+    one_list = pa.ListArray.from_arrays([0, len(values)], values)
+    return pc.binary_join(one_list, pa.scalar("", values.type))[0].as_py()
+
+
 def offsets(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where runs of these lengths begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -64,7 +70,7 @@ def spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
-    """The different values in order. On short integer arrays this is far quicker than ``unique``."""
+    """The different values in order. On short arrays this is far quicker than ``np.unique``."""
     values = np.sort(values)
     fresh = np.ones(len(values), bool)
     fresh[1:] = values[1:] != values[:-1]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.batches import offsets
+from shelfcast.llm.batches import end_to_end, offsets
 
 # Pads a row of ids, and is the rank of a pair that makes no token.
 _NONE = np.iinfo(np.int32).max
@@ -64,8 +64,7 @@ def merge_pieces(pieces: pa.BinaryArray, tokens: pa.BinaryArray, pairs: PairTabl
     whole = pc.index_in(pieces, tokens).fill_null(_NONE).to_numpy()
     lengths = pc.binary_length(pieces).to_numpy()
     bounds = offsets(lengths)
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), b"")[0].as_py()
-    ids = pairs.byte_ids[np.frombuffer(joined, np.uint8)]
+    ids = pairs.byte_ids[np.frombuffer(end_to_end(pieces), np.uint8)]
 
     # Each piece's ids replace its bytes, and padding fills the places that fall free.
     is_token = (whole != _NONE) & (lengths > 0)

@@ -1,4 +1,4 @@
-"""Exact deduplication of a growing corpus, as a stream whose state lies on disk and never expires."""
+"""Exact deduplication of a growing corpus, as a stream with state on disk that never expires."""
 
 import re
 from collections.abc import Callable

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.batches import code_points, spread
+from shelfcast.llm.batches import code_points, end_to_end, spread
 
 MAX_EDITS = 2
 # An automaton has a state before and after each letter of its word, and they share 32 bits.
@@ -21,7 +21,7 @@ def usual_edits(term: str) -> int:
 
 
 class Lexicon:
-    """Terms, each with the number of edits that it tolerates. One over 29 letters tolerates none."""
+    """Terms, each with the number of edits that it tolerates; none if it has over 29 letters."""
 
     def __init__(self, terms: Sequence[str], edits: Sequence[int]):
         self.terms = pa.array(terms, pa.string())
@@ -59,8 +59,7 @@ class Lexicon:
         step = max(_VISITS_AT_ONCE // len(self._term), 1)
         for length in np.flatnonzero(self._slack[:, 0] >= 0):
             alike = np.flatnonzero(lengths == length)
-            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(alike)], words.take(alike)), "")
-            spelled = code_points(joined[0].as_py()).reshape(-1, length)
+            spelled = code_points(end_to_end(words.take(alike))).reshape(-1, length)
             for start in range(0, len(alike), step):
                 for word, term, edits in self._walk(spelled[start : start + step]):
                     np.minimum.at(best, alike[start + word], edits * size + term)
