@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that of the largest id. Null is the least id and the empty text."""
+    """Keep the row of the largest id for each text. Null is the least id and the empty text."""
     return mark_copies(docs.select(COLUMNS)).where("kept").select(COLUMNS)
 
 
