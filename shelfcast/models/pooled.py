@@ -5,17 +5,22 @@
 An item's factors are learned from all stores that sell it and drawn towards those of the whole
 chain, the more so the less history the item has. A series that is too short to show a season
 thus borrows its item's, and an unknown item borrows the chain's.
+
+Every series teaches, in proportion to its days, by how its sales depart from its own straight line.
+The lines and the chain's factors are estimated from each other in turns, so that the line of a
+short series does not swallow the stretch of the season that it has seen.
 """
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.functions.dates import RETAIL_YEAR_DAYS
-from shelfcast.functions.stats import clamp, forecast_error, median_of_sorted
-from shelfcast.models.ratio import WEEKDAY, Season, season_totals
+from shelfcast.functions.stats import clamp, forecast_error, median_of_sorted, sum_of
+from shelfcast.models.ratio import WEEKDAY, Season, season_sums
 from shelfcast.operators.blocks import block_days
 from shelfcast.operators.packed import days_between, days_from, pack, pack_blocks, unpack
 from shelfcast.operators.series import series_blocks
@@ -28,28 +33,39 @@ def _week_of_year(day: Column | str) -> Column:
 
 
 SEASONS = [WEEKDAY, Season("week", _week_of_year, range(52))]
+LEVEL_DAYS = 56
 _TERMS = [season.term for season in SEASONS]
-# One series' say in a factor is limited to this range, which disarms keying errors.
-_RATIO_RANGE = (0.05, 3.0)
 # The chain's factor counts as this many days of an item's own history.
 _CHAIN_DAYS = 20
-_LEVEL_DAYS = 56
-
-
-def fit(sales: DataFrame, min_days: int = 365) -> DataFrame:
+# Growth cannot be told from season over about this many days, so such a slope is drawn to zero.
+_SLOPE_DAYS = 90
+# The turns end once no factor of the chain moves by more than this.
+_TOLERANCE = 0.005
+
+
+def fit(
+    sales: DataFrame,
+    level_days: int = LEVEL_DAYS,
+    ratio_range: tuple[float, float] = (0.05, 3.0),
+    donor_days: int = 1,
+    max_passes: int = 20,
+) -> DataFrame:
     """The model as one row for each series: its ``level`` and the factors that it shares.
 
-    Only *donors*, the series with ``min_days`` history days, teach seasons. A series' level is
-    the median of its last eight weeks with the seasons taken out.
+    A series' level is the median of its last ``level_days`` calendar days with the seasons taken
+    out. Its say in a factor is held within ``ratio_range``, which disarms keying errors. All series
+    teach unless ``donor_days`` asks for a longer history. ``converged`` tells whether the chain's
+    factors came to rest within ``max_passes`` turns.
     """
-    series = materialise(_summaries(sales))
+    series = materialise(_summaries(sales, level_days))
+    donors = series.where(F.col("n_days") >= donor_days)
+    chain, converged = _chain_factors(donors, ratio_range, max_passes)
+    lessons = _lessons(donors, chain, ratio_range)
     recent = (
-        unpack(series.drop("cells"))
+        unpack(series.drop("terms"))
         .groupBy(*SERIES, "first_day", "n_days", "mean_y")
         .agg(F.collect_list(F.struct("ds", "y")).alias("recent"))
     )
-    lessons = _lessons(series.where(F.col("n_days") >= min_days))
-    chain = _chain_factors(lessons)
     adjusted = F.transform("recent", lambda day: day.y / _season_on(day.ds))
     return (
         recent.join(_item_factors(lessons, chain), "item", "left")
@@ -62,6 +78,7 @@ def fit(sales: DataFrame, min_days: int = 365) -> DataFrame:
             "mean_y",
             F.greatest(median_of_sorted(F.col("adjusted")), F.lit(0.0)).alias("level"),
             *_TERMS,
+            F.lit(converged).alias("converged"),
         )
     )
 
@@ -89,39 +106,76 @@ def forecast_new_series(
     sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS, donor_days: int = 730
 ) -> DataFrame:
     """Forecast the series first sold in the year before ``cutoff``, with their donors' seasons."""
-    model = materialise(fit(sales.where(F.col("date") < cutoff), donor_days))
+    model = materialise(fit(sales.where(F.col("date") < cutoff), donor_days=donor_days))
     donors = model.groupBy("item").agg(F.count_if(F.col("n_days") >= donor_days).alias("n_donors"))
     new = model.where(F.col("first_day") >= cutoff - timedelta(RETAIL_YEAR_DAYS))
     rows = predict_from(new.join(donors, "item"), sales, cutoff, horizon)
     return rows.select(*SERIES_DAY, "n_donors", "y", "yhat")
 
 
-def _summaries(sales: DataFrame) -> DataFrame:
-    """What the model needs of a series: its totals by season as ``cells``, and its last days."""
+def _summaries(sales: DataFrame, level_days: int) -> DataFrame:
+    """What the model needs of a series: each term's sums by position, and its last days."""
     blocks = series_blocks(sales)
-    cell = F.struct("term", "position", "n_days", "sales", "expected")
+    cells = F.sort_array(F.collect_list(F.struct("position", "n_days", "sales", "t", "tt", "ty")))
     totals = (
-        season_totals(block_days(blocks), SEASONS)
-        .groupBy(*SERIES)
-        .agg(F.collect_list(cell).alias("cells"), F.expr("sum(sales) / sum(n_days) AS mean_y"))
+        season_sums(block_days(blocks), SEASONS)
+        .groupBy(*SERIES, "term")
+        .agg(cells.alias("cells"), F.expr("sum(sales) / sum(n_days) AS mean_y"))
+        .groupBy(*SERIES, "mean_y")
+        .agg(F.collect_list(F.struct("term", "cells")).alias("terms"))
     )
-    last_days = days_between(F.date_sub("last_day", _LEVEL_DAYS - 1), F.col("last_day"))
+    last_days = days_between(F.date_sub("last_day", level_days - 1), F.col("last_day"))
     return pack_blocks(blocks).withColumn("blocks", last_days).join(totals, SERIES)
 
 
-def _lessons(donors: DataFrame) -> DataFrame:
-    """For each donor, term and position: its days, and their ``ratios`` of sales to trend."""
-    ratio = clamp(F.col("sales") / F.col("expected"), *_RATIO_RANGE)
-    cells = donors.select("item", F.inline("cells")).where(F.col("expected") > 0)
-    return cells.withColumn("ratios", ratio * F.col("n_days"))
+def _lessons(donors: DataFrame, chain: Column, ratio_range: tuple[float, float]) -> DataFrame:
+    """For each series, term and position: its days, and their ``ratios`` of sales to its line.
+
+    The line is the one that, times the ``chain``'s factors, matches the series' sales.
+    """
+
+    def total(name: str, scaled: bool) -> Column:
+        def part(cell: Column) -> Column:
+            return cell[name] * (chain[F.col("term")][cell.position] if scaled else 1)
+
+        return sum_of(F.transform("cells", part)).alias(f"all_{name}")
+
+    totals = [total(name, True) for name in ("n_days", "t", "tt")]
+    totals += [total(name, False) for name in ("sales", "ty")]
+    n, t, tt, y, ty = (F.col(f"all_{name}") for name in ("n_days", "t", "tt", "sales", "ty"))
+    slope = (n * ty - t * y) / (n * tt - t * t + n * n * _SLOPE_DAYS**2)
+    return (
+        donors.select("item", F.inline("terms"))
+        .select("*", *totals)
+        .select("*", F.inline("cells"))
+        .withColumn("expected", F.col("n_days") * (y - slope * t) / n + slope * F.col("t"))
+        .where(F.col("expected") > 0)
+        .withColumn("ratios", clamp(F.expr("sales / expected"), *ratio_range) * F.col("n_days"))
+    )
 
 
-def _chain_factors(lessons: DataFrame) -> Column:
-    """The chain's factors, one for each weekday and week, as a constant map from term to array."""
-    means = lessons.groupBy("term", "position").agg(F.expr("sum(ratios) / sum(n_days)"))
-    found = {(term, position): factor for term, position, factor in means.collect()}
-    arrays = [[found.get((season.term, at), 1.0) for at in season.positions] for season in SEASONS]
-    return F.map_from_arrays(F.lit(_TERMS), F.lit(arrays))
+def _chain_factors(
+    donors: DataFrame, ratio_range: tuple[float, float], max_passes: int
+) -> tuple[Column, bool]:
+    """The chain's factors as a constant map from term to array, and whether they came to rest."""
+    factors, moved = {season.term: np.ones(len(season.positions)) for season in SEASONS}, np.inf
+
+    def as_column() -> Column:
+        arrays = [values.tolist() for values in factors.values()]
+        return F.map_from_arrays(F.lit(_TERMS), F.lit(arrays))
+
+    for _ in range(max_passes):
+        cells = _lessons(donors, as_column(), ratio_range).groupBy("term", "position")
+        found = cells.agg(*(F.sum(name).alias(name) for name in ("ratios", "n_days"))).toArrow()
+        moved = 0.0
+        for term, own in found.to_pandas().groupby("term"):
+            # Lines and factors could trade any constant, so the factors average 1 over all days.
+            updated = own.ratios / own.n_days * own.n_days.sum() / own.ratios.sum()
+            moved = max(moved, (updated - factors[term][own.position]).abs().max())
+            factors[term][own.position] = updated
+        if moved < _TOLERANCE:
+            break
+    return as_column(), bool(moved < _TOLERANCE)
 
 
 def _item_factors(lessons: DataFrame, chain: Column) -> DataFrame:

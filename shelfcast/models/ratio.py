@@ -49,15 +49,12 @@ WEEKDAY = Season("weekday", weekday, range(7))
 MONTH_OF_YEAR = Season("month", F.month, range(1, 13))
 
 
-def season_totals(history: DataFrame, seasons: Sequence[Season]) -> DataFrame:
-    """For each series, term and position: its days, ``sales`` and the trend's ``expected`` sales.
-
-    The trend is the series' least-squares line; its ``intercept`` is its value on ``first_day``.
-    """
+def season_sums(history: DataFrame, seasons: Sequence[Season]) -> DataFrame:
+    """For each series, term and position: its days, ``sales`` and the sums that a line needs."""
     t = F.unix_date("ds").cast("double")
     positions = F.array(*[season.position_of("ds") for season in seasons])
     # Terms are numbered while every day is grouped, and named afterwards.
-    sums = (
+    return (
         history.select("*", F.posexplode(positions).alias("term", "position"))
         .groupBy(*SERIES, "term", "position")
         .agg(
@@ -71,10 +68,17 @@ def season_totals(history: DataFrame, seasons: Sequence[Season]) -> DataFrame:
         )
         .withColumn("term", F.lit([season.term for season in seasons])[F.col("term")])
     )
+
+
+def season_totals(history: DataFrame, seasons: Sequence[Season]) -> DataFrame:
+    """For each series, term and position: its days, ``sales`` and the trend's ``expected`` sales.
+
+    The trend is the series' least-squares line; its ``intercept`` is its value on ``first_day``.
+    """
     # The positions of any one term share out all of a series' days, so they add up to its line.
     whole = over_series("term")
     n, t, y, tt, ty = (F.sum(name).over(whole) for name in ("n_days", "t", "sales", "tt", "ty"))
-    line = sums.withColumns(
+    line = season_sums(history, seasons).withColumns(
         {
             "series_days": n,
             "mean_t": t / n,
