@@ -1,13 +1,17 @@
 """A like-for-like index of daily demand that the changing assortment does not distort.
 
 Sales are taken as ``size[series] * index[day]``, fitted so that this adds up to the real sales of
-every series and every day (iterative proportional fitting). The sizes, whose number grows with
-the data, exist only inside tasks. The application holds the model alone: one index for each
-calendar day, which it broadcasts for every pass over the series.
+every series and every day. The sizes, whose number grows with the data, exist only inside tasks.
+The application holds the model alone: one index for each calendar day, which it broadcasts for
+every pass over the series.
+
+Where long series tie the days together, scaling each day to its sales settles in a few passes.
+Where short ones only link each day to its neighbours, that would take thousands. So once progress
+is slow, passes also sum how strongly each two days are coupled, and take Newton steps.
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +27,14 @@ from shelfcast.sources.storage import cached, materialise
 
 # How many earlier passes an extrapolation draws on.
 _MEMORY = 50
+# Newton steps begin when a pass leaves more than this share of the error.
+_SLOW = 0.6
+# The most that one of them moves the logarithm of an index, after a run of good ones.
+_REACH = 32.0
+# Couplings are summed within blocks of days that together have this many cells at most. One block
+# spans eleven years; across the blocks of a longer calendar, the extrapolation makes up for them.
+_COUPLING_CELLS = 1 << 24
+_SERIES_PER_PRODUCT = 1024
 # The days of the years 1 to 9999: the most that the model can hold.
 _MAX_DAYS = 3_652_059
 _SERIES_DAYS_PER_TASK = 500_000
@@ -32,14 +44,23 @@ class _Pass(NamedTuple):
     """What one pass over the series found for a trial ``log_index``."""
 
     log_index: np.ndarray
-    correction: np.ndarray
+    modelled: np.ndarray
     misfit: float
     lowest_linked_group: np.ndarray
 
 
-def like_for_like_index(
-    sales: DataFrame, tolerance: float = 1e-10, max_passes: int = 5000
-) -> DataFrame:
+class _Shares(NamedTuple):
+    """Some series end to end: the ``places`` of their days, and each day's share of its series."""
+
+    places: np.ndarray
+    owner: np.ndarray
+    starts: np.ndarray
+    shares: np.ndarray
+    sales: np.ndarray
+    log_exposure: np.ndarray
+
+
+def like_for_like_index(sales: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """For each day with positive sales: ``n_series``, ``sales`` and ``demand_index``.
 
     The index averages 1 over each group of days that some chain of series connects. Passes end
@@ -53,50 +74,59 @@ def like_for_like_index(
     with cached(sold):
         figures = F.count("*").alias("n_series"), F.sum("y").alias("sales")
         totals = materialise(unpack(sold.select("blocks")).groupBy("ds").agg(*figures))
-        calendar = totals.limit(_MAX_DAYS + 1).toArrow().sort_by("ds")
-        if len(calendar) > _MAX_DAYS:
-            raise ValueError(f"the sales lie on more than {_MAX_DAYS} different days")
-        days = calendar["ds"].cast(pa.int32()).to_numpy()
-        units = calendar["sales"].to_numpy().astype(float)
-        # Every task reports on the whole calendar in every pass, so none should be nearly empty.
-        tasks = 1 + int(calendar["n_series"].to_numpy().sum()) // _SERIES_DAYS_PER_TASK
-        series = sold.drop("blocks").coalesce(tasks)
-        index = _fit_index(series, days, units, tolerance, max_passes) if len(days) else []
+        # Series that sold on the same days act as one.
+        series = materialise(sold.groupBy("days").agg(F.sum("sales").alias("sales")))
+    calendar = totals.limit(_MAX_DAYS + 1).toArrow().sort_by("ds")
+    if len(calendar) > _MAX_DAYS:
+        raise ValueError(f"the sales lie on more than {_MAX_DAYS} different days")
+    days = calendar["ds"].cast(pa.int32()).to_numpy()
+    units = calendar["sales"].to_numpy().astype(float)
+    # Every task reports on the whole calendar in every pass, so there should be few, and full ones.
+    tasks = 1 + int(calendar["n_series"].to_numpy().sum()) // _SERIES_DAYS_PER_TASK
+    series = series.coalesce(min(tasks, 2 * sales.sparkSession.sparkContext.defaultParallelism))
+    index = _fit_index(series, days, units, tolerance) if len(days) else []
     model = pa.table({"ds": calendar["ds"], "demand_index": pa.array(index, pa.float64())})
     return totals.join(F.broadcast(sales.sparkSession.createDataFrame(model)), "ds")
 
 
 def _fit_index(
-    series: DataFrame, days: np.ndarray, sales: np.ndarray, tolerance: float, max_passes: int
+    series: DataFrame, days: np.ndarray, sales: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """Iterate to the fixed point, with Anderson extrapolation to save most of the passes."""
-    groups = np.arange(len(days))
-    accepted: deque[_Pass] = deque(maxlen=_MEMORY)
-    trial, extrapolated = np.zeros(len(days)), False
-    for _ in range(max_passes):
+    """Descend the misfit, which is convex, to its one lowest point."""
+    groups, trial = np.arange(len(days)), np.zeros(len(days))
+    steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
+    best, least_error, slow, reach = None, np.inf, False, 2.0
+    while True:
         result = _run_pass(series, days, sales, trial, groups)
         settled = np.array_equal(result.lowest_linked_group, groups)
         groups = _merge_groups(groups, result.lowest_linked_group)
-        if settled and np.abs(result.correction).max() < tolerance:
-            index = np.exp(trial + result.correction)
+        if best and not result.misfit <= best.misfit + 1e-12:
+            # Scaling each day never makes the fit worse, and neither does a short Newton step.
+            trial, reach = best.log_index + np.log(sales / best.modelled), max(reach / 8, 0.25)
+            steps.clear()
+            continue
+        best, step = result, np.log(sales / result.modelled)
+        error = np.abs(step).max()
+        if settled and error < tolerance:
+            peaks = np.full(len(days), -np.inf)
+            np.maximum.at(peaks, groups, trial)
+            index = np.exp(trial + step - peaks[groups])
             return index * np.bincount(groups)[groups] / np.bincount(groups, index)[groups]
-        if extrapolated and not result.misfit <= accepted[-1].misfit + 1e-12:
-            # The plain step never makes the fit worse.
-            trial, extrapolated = accepted[-1].log_index + accepted[-1].correction, False
-        else:
-            accepted.append(result)
-            trial, extrapolated = _extrapolate(accepted, np.sqrt(sales)), len(accepted) > 1
-    raise ArithmeticError(f"the index did not settle in {max_passes} passes")
-
-
-def _extrapolate(passes: deque[_Pass], weights: np.ndarray) -> np.ndarray:
-    """The mix of the corrected trials whose corrections cancel best."""
-    corrected = np.array([done.log_index + done.correction for done in passes])
-    corrections = np.array([done.correction * weights for done in passes])
-    differences = np.diff(corrections, axis=0)
+        if not slow and error > max(_SLOW * least_error, tolerance):
+            slow, steps = True, deque(maxlen=1 if len(days) ** 2 <= _COUPLING_CELLS else _MEMORY)
+        least_error = min(least_error, error)
+        if slow:
+            step, reach = _newton_step(series, days, sales, result, reach), min(2 * reach, _REACH)
+        steps.append((trial, step))
+        trial = _extrapolate(*np.stack(steps, axis=1), np.sqrt(sales))
+
+
+def _extrapolate(trials: np.ndarray, steps: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Anderson's mix of the trials after their steps: the one in which the steps cancel best."""
+    differences = np.diff(steps * weights, axis=0)
     lengths = np.linalg.norm(differences, axis=1, keepdims=True) + np.finfo(float).tiny
-    mix = np.linalg.lstsq((differences / lengths).T, corrections[-1], rcond=1e-10)[0]
-    return corrected[-1] - mix @ (np.diff(corrected, axis=0) / lengths)
+    mix = np.linalg.lstsq((differences / lengths).T, steps[-1] * weights, rcond=1e-10)[0]
+    return trials[-1] + steps[-1] - (mix / lengths.ravel()) @ np.diff(trials + steps, axis=0)
 
 
 def _merge_groups(groups: np.ndarray, lowest_linked: np.ndarray) -> np.ndarray:
@@ -115,42 +145,86 @@ def _run_pass(
     log_index: np.ndarray,
     groups: np.ndarray,
 ) -> _Pass:
-    model = series.sparkSession.sparkContext.broadcast((days, np.exp(log_index), groups))
-    partial_sums = series.mapInArrow(
-        lambda batches: _sum_sizes(batches, *model.value),
-        "place bigint, sizes double, misfit double, linked bigint",
-    )
-    merged = map(F.expr, ["sum(sizes) AS sizes", "sum(misfit) AS misfit", "min(linked) AS linked"])
-    sums = partial_sums.groupBy("place").agg(*merged).toArrow().sort_by("place")
-    model.destroy()
-    return _Pass(
-        log_index,
-        np.log(sales / sums["sizes"].to_numpy()) - log_index,
-        (sums["misfit"].to_numpy().sum() - sales @ log_index) / sales.sum(),
-        sums["linked"].to_numpy(),
-    )
-
+    def sum_by_day(batches: Iterator[_Shares]) -> dict[str, np.ndarray]:
+        modelled, misfit, linked = np.zeros(len(days)), 0.0, groups.copy()
+        for sold in batches:
+            modelled += np.bincount(sold.places, sold.sales[sold.owner] * sold.shares, len(days))
+            misfit += sold.sales @ sold.log_exposure
+            lowest = np.minimum.reduceat(groups[sold.places], sold.starts)
+            np.minimum.at(linked, sold.places, lowest[sold.owner])
+        cells, misfits = np.arange(len(days)), np.full(len(days), misfit / len(days))
+        return {"cell": cells, "modelled": modelled, "misfit": misfits, "linked": linked * 1.0}
+
+    sums = _merged(series, days, log_index, sum_by_day, modelled="sum", misfit="sum", linked="min")
+    misfit = (sums["misfit"].sum() - sales @ log_index) / sales.sum()
+    return _Pass(log_index, sums["modelled"].clip(1e-100), misfit, sums["linked"].astype(int))
+
+
+def _newton_step(
+    series: DataFrame, days: np.ndarray, sales: np.ndarray, at: _Pass, reach: float
+) -> np.ndarray:
+    """Solve the day-by-day system in which each series couples its days by their shares.
 
-def _sum_sizes(
-    batches: Iterator[pa.RecordBatch], days: np.ndarray, index: np.ndarray, groups: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Size one partition's series under ``index`` and total them by day."""
-    sizes, misfit, linked = np.zeros(len(days)), 0.0, groups.copy()
-    place_of = np.zeros(days[-1] - days[0] + 1, int)
-    place_of[days - days[0]] = np.arange(len(days))
-    for batch in batches:
-        sold = from_packed(batch["days"])
-        places, starts, lengths = place_of[sold.days - days[0]], sold.bounds[:-1], sold.lengths()
-        sales, exposure = batch["sales"].to_numpy(), np.add.reduceat(index[places], starts)
-        sizes += np.bincount(places, np.repeat(sales / exposure, lengths), len(days))
-        misfit += sales @ np.log(exposure)
-        lowest = np.minimum.reduceat(groups[places], starts)
-        np.minimum.at(linked, places, np.repeat(lowest, lengths))
-    yield pa.record_batch(
-        {
-            "place": np.arange(len(days)),
-            "sizes": sizes,
-            "misfit": np.full(len(days), misfit / len(days)),
-            "linked": linked,
-        }
-    )
+    Each day is damped by its own gap, so that no log index moves by more than ``reach``.
+    """
+    width, place = min(len(days), _COUPLING_CELLS // len(days)), np.arange(len(days))
+
+    def sum_couplings(batches: Iterator[_Shares]) -> dict[str, np.ndarray]:
+        couplings = np.zeros((len(days), width))
+        for sold in batches:
+            weights, blocks = np.sqrt(sold.sales)[sold.owner] * sold.shares, sold.places // width
+            for inside in (blocks == block for block in np.unique(blocks)):
+                places, column = np.unique(sold.places[inside], return_inverse=True)
+                rows = np.zeros((len(sold.sales), len(places)))
+                rows[sold.owner[inside], column] = weights[inside]
+                couplings[np.ix_(places, places % width)] += rows.T @ rows
+        # Couplings are mutual, so one triangle of each block is enough.
+        cells = np.flatnonzero(couplings * (np.arange(width) <= place[:, None] % width))
+        return {"cell": cells, "coupling": couplings.flat[cells]}
+
+    sums = _merged(series, days, at.log_index, sum_couplings, coupling="sum")
+    curvature = np.zeros((len(days), width))
+    curvature.flat[sums["cell"]] = -sums["coupling"]
+    gaps = sales - at.modelled
+    # The scale of each group of days is free; a trace of further damping pins it where it is.
+    curvature[place, place % width] += at.modelled + np.abs(gaps) / reach + 1e-12 * sales
+    steps = []
+    for own in np.split(place, place[width::width]):
+        lower = curvature[own, : len(own)]
+        steps.append(np.linalg.solve(lower + np.tril(lower, -1).T, gaps[own]))
+    return np.concatenate(steps)
+
+
+def _merged(
+    series: DataFrame,
+    days: np.ndarray,
+    log_index: np.ndarray,
+    of_task: Callable[[Iterator[_Shares]], dict[str, np.ndarray]],
+    **merges: str,
+) -> dict[str, np.ndarray]:
+    """Run ``of_task`` on every partition, and merge each of its figures by ``cell``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            _shares(batch.slice(start, _SERIES_PER_PRODUCT), days, log_index)
+            for batch in batches
+            for start in range(0, len(batch), _SERIES_PER_PRODUCT)
+        )
+        yield from pa.table(of_task(parts)).to_batches(max_chunksize=1 << 16)
+
+    partial = series.mapInArrow(run, ", ".join(["cell bigint", *(f"{n} double" for n in merges)]))
+    figures = [F.expr(f"{merge}({name}) AS {name}") for name, merge in merges.items()]
+    merged = partial.groupBy("cell").agg(*figures).toArrow().sort_by("cell")
+    return {name: merged[name].to_numpy() for name in merged.column_names}
+
+
+def _shares(batch: pa.RecordBatch, days: np.ndarray, log_index: np.ndarray) -> _Shares:
+    sold = from_packed(batch["days"])
+    places, starts = np.searchsorted(days, sold.days), sold.bounds[:-1]
+    owner = np.repeat(np.arange(len(batch)), sold.lengths())
+    # Measured from each series' peak, the indexes of a long chain cannot overflow.
+    peaks = np.maximum.reduceat(log_index[places], starts)
+    index = np.exp(log_index[places] - peaks[owner])
+    exposure = np.add.reduceat(index, starts)
+    shares, sales = index / exposure[owner], batch["sales"].to_numpy()
+    return _Shares(places, owner, starts, shares, sales, peaks + np.log(exposure))
