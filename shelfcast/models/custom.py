@@ -27,7 +27,8 @@ def forecast_with_rule(
     """Apply ``rule`` to each packed series, for its history days and the ``horizon`` days after.
 
     ``schema`` declares the rule's columns. The result has ``ds, store, item, y`` before them and
-    exactly one row for each day: days that the rule leaves out get nulls.
+    exactly one row for each day: days that the rule leaves out get nulls. Numbers are rounded to a
+    declared float; any other value that does not fit its type is an error.
     """
     check_horizon(horizon)
     labels = StructType.fromDDL(_LABEL_SCHEMA)
@@ -45,7 +46,7 @@ def forecast_with_rule(
         columns = [dates, *(np.full(len(days), key.as_py()) for key in keys), actuals]
         columns += [answers[name] for name in declared.names]
         typed = [
-            pa.array(column, kind, from_pandas=True, safe=False)
+            pa.array(column, kind, from_pandas=True, safe=not pa.types.is_floating(kind))
             for column, kind in zip(columns, arrow_schema.types)
         ]
         return pa.record_batch(typed, schema=arrow_schema)

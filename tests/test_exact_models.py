@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -118,6 +119,38 @@ def test_the_demand_index_is_chained_through_short_lived_series_in_many_tasks(sp
     np.testing.assert_allclose(index.demand_index, truth / truth.mean(), rtol=1e-7)
 
 
+@pytest.mark.parametrize(
+    ("n_series", "length", "step", "cells"),
+    [(1825, 2, 1, 1 << 24), (258, 21, 7, 1 << 24), (20, 21, 7, 10_000)],
+    ids=["two days each", "three weeks each", "a calendar in three blocks"],
+)
+def test_an_ever_changing_assortment_settles_in_few_passes(
+    spark, monkeypatch, n_series, length, step, cells
+):
+    passes, run_pass = [], demand_index._run_pass
+    monkeypatch.setattr(demand_index, "_COUPLING_CELLS", cells)
+    monkeypatch.setattr(demand_index, "_run_pass", lambda *x: passes.append(1) or run_pass(*x))
+    days, random = days_from(date(2013, 1, 1), 1826), np.random.default_rng(0)
+    rows = [
+        (day, 1, item, int(random.integers(5, 50)))
+        for item in range(n_series)
+        for day in days[item * step :][:length]
+    ]
+    index = to_pandas(demand_index.like_for_like_index(frame(spark, rows)))
+    history = to_pandas(frame(spark, rows)).rename(columns={"date": "ds", "sales": "y"})
+    assert_index_matches_all_totals(index, history)
+    assert index.demand_index.mean() == pytest.approx(1) and len(passes) < 40
+
+
+def test_a_rules_value_that_does_not_fit_its_type_is_an_error(spark):
+    def halves(history, days):
+        return pd.DataFrame({"units": 0.5}, days)
+
+    series = pack(frame(spark, [(date(2018, 1, 1), 1, 1, 1)]))
+    with pytest.raises(PythonException, match="truncated"):
+        custom.forecast_with_rule(series, halves, "units int").collect()
+
+
 def test_any_rule_gets_whole_histories_and_has_its_rows_completed(spark):
     def last_value(history, days):
         future = days[days > history.ds.max()]
