@@ -73,6 +73,21 @@ def test_a_published_run_reads_alone_and_is_never_replaced(spark, odd_dir, tmp_p
     assert_same_rows(runs.read(SCHEMAS["forecast_archive"]).drop("run"), archive, tolerance=0)
 
 
+def test_a_publication_that_stopped_between_runs_is_finished_by_the_same_call(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    archive = read_table(spark, odd_dir, "forecast_archive").distinct()
+    runs = PublishedRuns(spark, str(tmp_path))
+    stop_at_call(monkeypatch, storage.Folder, "publish", 3)
+    with pytest.raises(Stopped):
+        runs.publish(archive)
+    assert runs.dates() == RUNS[:1]
+    runs.publish(archive)
+    assert_same_rows(runs.read(SCHEMAS["forecast_archive"]).drop("run"), archive, tolerance=0)
+    with pytest.raises(RunExistsError):
+        runs.publish(archive)
+
+
 @pytest.mark.parametrize("save", [storage.save_parquet, storage.save_csv])
 def test_saving_is_an_exact_round_trip_that_refuses_an_existing_target(spark, tmp_path, save):
     values = [(DAY, 1 / 3, 1e-30), (date(1969, 12, 31), -1e20, None)]
