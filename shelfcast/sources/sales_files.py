@@ -5,8 +5,11 @@ A cell that is missing or not exactly in its format becomes null and leaves its
 alone, so no line can stop a load.
 """
 
+from collections.abc import Iterator
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -42,16 +45,21 @@ def read_sales(
     if input_format == "lines":
         return parse_lines(without_headers(_read_line_table(spark, path))).select(*CELLS)
     if input_format == "csv":
-        return parse_lines(read_body(spark.read, path)).select(*CELLS)
+        return parse_lines(_below_headers(spark.read.text(path))).select(*CELLS)
     raise ValueError(f"unknown input format {input_format!r}")
 
 
+def read_holidays(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``holiday, ds, lower_window, upper_window`` from Parquet or from headed CSV."""
+    reader = spark.read.schema(SCHEMAS["holidays"])
+    if _is_parquet(spark, path):
+        return reader.parquet(path)
+    return reader.csv(path, header=True, escape='"', mode="FAILFAST")
+
+
 def read_body(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Read ``file_name, line`` for everything below the headers, as a batch or as a stream."""
-    # With a separator that no line can hold, Spark drops each file's header without a shuffle and
-    # leaves the cells to the strict rules here.
-    body = reader.csv(path, "line string", header=True, sep="\r", quote="")
-    return body.select(F.col("_metadata.file_path").alias("file_name"), "line")
+    return _below_headers(reader.text(path), F.col("_metadata.file_path").alias("file_name"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -120,6 +128,24 @@ def without_good_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns({name: F.when(~_is_complete(), F.col(name)) for name in others})
 
 
+def _below_headers(text: DataFrame, *origin: Column) -> DataFrame:
+    """Text files' lines but the first of each, whatever it holds, found without a shuffle.
+
+    Spark's own header option would pass over blank lines and take a line of data instead.
+    """
+    # Not 0 just in the first split of a file, so the header is where this takes a new such value.
+    opening = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0L)")
+    lines = text.select(*origin, F.col("value").alias("line"), opening.alias("opening"))
+
+    def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.zeros(1, np.int64)
+        for batch in batches:
+            marks = np.append(marks[-1], batch["opening"])
+            yield batch.drop_columns("opening").filter((marks[1:] == 0) | (marks[1:] == marks[:-1]))
+
+    return lines.mapInArrow(drop_first_lines, lines.drop("opening").schema)
+
+
 def _is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in CELLS))
 

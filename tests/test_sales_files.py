@@ -62,6 +62,18 @@ def test_files_lose_only_their_header_and_blank_lines(spark, tmp_path):
     assert Counter(map(tuple, rows)) == Counter(list(LINES.values()) * 3)
 
 
+def test_both_readers_take_the_first_line_for_the_header_even_if_blank(spark, tmp_path, configure):
+    (tmp_path / "blank_first.csv").write_text("\n2018-04-02,1,1,5\n\t\n2018-04-02,1,1,6")
+    (tmp_path / "long.csv").write_text("\n".join([HEADER] + ["2018-04-02,2,1,7"] * 1000))
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = sales_files.read_sales(spark, str(tmp_path)).collect()
+    assert Counter(row.sales for row in rows) == {5: 1, None: 1, 6: 1, 7: 1000}
+    body = sales_files.without_headers(sales_files.read_numbered_lines(spark, str(tmp_path)))
+    validated = sales_files.parse_lines(body).select(*sales_files.CELLS)
+    assert Counter(validated.collect()) == Counter(rows)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_long_file(spark, tmp_path, configure):
     (tmp_path / "long.csv").write_text("\n".join(f"line {number}" for number in range(1, 3001)))
     configure({"spark.sql.files.maxPartitionBytes": "4k"})
