@@ -3,12 +3,12 @@
 import operator
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SALES_COLUMNS, SERIES, SERIES_DAY
+from shelfcast.columns import SALES_COLUMNS, SERIES
 from shelfcast.functions.dates import month_start, utc_midnight
-from shelfcast.operators.blocks import block_days, sum_in_blocks
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
@@ -29,7 +29,7 @@ def dated_rows(sales: DataFrame) -> DataFrame:
 
 def daily_history(sales: DataFrame) -> DataFrame:
     """Units for each store, item and day. A null key is a value; all-null sales give null y."""
-    return block_days(sum_in_blocks(sales)).select(*SERIES_DAY, "y")
+    return sales.groupBy(*SERIES, F.col("date").alias("ds")).agg(F.sum("sales").alias("y"))
 
 
 def complete_history(sales: DataFrame) -> DataFrame:
@@ -73,16 +73,24 @@ def of_series(rows: DataFrame, store: int, item: int) -> DataFrame:
     return rows.where((F.col("store") == store) & (F.col("item") == item))
 
 
-def among_days_of(other: DataFrame, max_days: int = 5000) -> Column:
-    """A filter on ``ds`` that keeps at least the days in ``other``, ahead of a join with it.
+def among_days_of(other: DataFrame, length: int = 1, max_ranges: int = 32) -> Column:
+    """A filter on ``ds`` that keeps at least the ``length`` days from each ``ds`` in ``other``.
 
-    The days are listed in the filter, so that the scan skips the stored pages that hold none of
-    them. If there are more than ``max_days``, everything is kept and the join does all the work.
+    It goes ahead of a join, so that the scan skips the stored pages that hold none of these days.
+    It is written as ranges, which Spark pushes even through a cast from timestamps. Beyond
+    ``max_ranges`` the closest are merged, and the join drops the days between them.
     """
-    days = without_nulls(other, "ds").select(F.unix_date("ds")).distinct().take(max_days + 1)
-    if not days or len(days) > max_days:
-        return F.lit(bool(days))
-    return F.expr(f"ds IN ({', '.join(f'date_from_unix_date({day})' for (day,) in days)})")
+    found = without_nulls(other, "ds").select(F.unix_date("ds")).distinct().toArrow()
+    days = np.sort(found.column(0).to_numpy())
+    if not len(days):
+        return F.lit(False)
+    gaps = np.diff(days)
+    widest = np.sort(np.argsort(-gaps, kind="stable")[: max_ranges - 1])
+    ranges = [
+        f"ds BETWEEN date_from_unix_date({run[0]}) AND date_from_unix_date({run[-1] + length - 1})"
+        for run in np.split(days, widest[gaps[widest] > length] + 1)
+    ]
+    return F.expr(" OR ".join(ranges))
 
 
 def series_history(sales: DataFrame, store: int, item: int) -> DataFrame:

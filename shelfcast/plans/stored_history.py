@@ -43,11 +43,11 @@ class StoredHistory:
         self.messages.upsert(unique_messages(feed).withColumnRenamed("date", "ds"))
         touched = complete_rows(feed).withColumnRenamed("date", "ds").select(*SERIES_DAY).distinct()
         on_touched_dates = among_days_of(touched)
-        recorded = self.messages.read().where(on_touched_dates).groupBy(*SERIES_DAY)
+        recorded = self.messages.read(on_touched_dates).groupBy(*SERIES_DAY)
         self.days.upsert(
             recorded.agg(F.sum("sales").alias("fed"))
             .join(touched, SERIES_DAY, "left_semi")
-            .join(self.days.read().where(on_touched_dates).drop("fed"), SERIES_DAY, "left")
+            .join(self.days.read(on_touched_dates).drop("fed"), SERIES_DAY, "left")
         )
 
     def read(self) -> DataFrame:

@@ -29,8 +29,7 @@ def get_session(app_name: str, settings: dict[str, str] | None = None) -> SparkS
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     spark = builder.config(map=settings or {}).getOrCreate()
     chosen = spark.sparkContext.getConf()
-    recommended = RECOMMENDED_SETTINGS | ({} if is_local(spark) else STATE_ON_DISK)
-    for key, value in recommended.items():
+    for key, value in RECOMMENDED_SETTINGS.items():
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
@@ -53,8 +52,8 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process, without separate executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

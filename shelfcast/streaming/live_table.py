@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.session import STATE_ON_DISK, configured, is_local
 from shelfcast.sources.keyed_table import KeyedTable
 
 
@@ -24,14 +25,19 @@ class LiveTable(ABC):
         self.table = KeyedTable(spark, f"{path}/table", self.key, self.schema, day)
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Follow ``stream``, resuming from the checkpoint; ``trigger`` is passed on to Spark."""
+        """Follow ``stream``, resuming from the checkpoint; ``trigger`` is passed on to Spark.
+
+        On a cluster, the stream keeps its state in RocksDB whatever the session says.
+        """
+        spark = stream.sparkSession
         writer = (
             self.changes(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self.store)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with configured(spark, {} if is_local(spark) else STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""

@@ -6,79 +6,107 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES, SERIES_DAY
-from shelfcast.functions.stats import error_measures
+from shelfcast.functions.stats import forecast_error
+from shelfcast.operators.blocks import FORTNIGHT
 from shelfcast.operators.history import among_days_of, unique_messages
 from shelfcast.operators.reports import forecast_in_force
-from shelfcast.operators.series import group_streaks
+from shelfcast.operators.series import group_streaks, over_series
+from shelfcast.operators.skew import broadcast_if_small
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.storage import cached
 from shelfcast.streaming.live_table import LiveTable
 
+_BLOCK = [*SERIES, "start"]
+# Up to this many fortnights are broadcast, to drop all other rows before they are shuffled.
+_MAX_BROADCAST_BLOCKS = 2_000_000
+
 
 class ForecastMonitor(LiveTable):
-    """Keeps one summary row for each series, revised whenever a message changes one of its days.
+    """Keeps a summary of each series' fortnights, revised whenever a message changes a day in one.
 
     Spark's state holds the message ids and each day's total, without a watermark, so late
-    messages count. Changed days are stored with the forecast in force for them, and the series
-    they belong to are summarised again from their stored days.
+    messages count. Changed days are stored with the forecast in force for them, and their
+    fortnights are summarised again. A batch thus reads only the forecasts and stored days of those
+    fortnights, however long the stream has run. Reading the table puts the fortnights together.
     """
 
-    key = SERIES
+    key = _BLOCK
 
     def __init__(self, spark: SparkSession, path: str, forecasts: DataFrame):
         super().__init__(spark, path)
         self._forecasts = forecasts
-        self.days = KeyedTable(
-            spark,
-            f"{path}/days",
-            SERIES_DAY,
+        schema = (
             "store bigint, item bigint, ds date, y bigint,"
-            " yhat float, yhat_upper float, yhat_lower float",
+            " yhat float, yhat_upper float, yhat_lower float"
         )
+        self.days = KeyedTable(spark, f"{path}/days", SERIES_DAY, schema, day="ds")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         by_day = unique_messages(stream).groupBy(*SERIES, F.col("date").alias("ds"))
         return by_day.agg(F.sum("sales").alias("y"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Finding its days reads the whole batch, which Spark needs to commit its state, and fills
-        # the cache that the joins below share.
+        start = FORTNIGHT.start_of(F.col("ds"))
+        # Counting its fortnights reads the whole batch, which Spark needs to commit its state, and
+        # fills the cache that the joins below share.
         with cached(batch):
-            in_force = forecast_in_force(self._forecasts.where(among_days_of(batch)))
-            self.days.upsert(batch.join(in_force, SERIES_DAY))
-            touched = self.days.read().join(batch.select(*SERIES).distinct(), SERIES, "left_semi")
-            self.table.upsert(self.summarise(touched))
+            blocks = batch.select(*SERIES, start.alias("start")).distinct()
+            touched = broadcast_if_small(blocks, _MAX_BROADCAST_BLOCKS)
+
+            def in_touched_blocks(rows: DataFrame) -> DataFrame:
+                return rows.withColumn("start", start).join(touched, _BLOCK, "left_semi")
+
+            forecasts = in_touched_blocks(self._forecasts.where(among_days_of(batch)))
+            matched = batch.join(forecast_in_force(forecasts), SERIES_DAY)
+            self.days.upsert(matched.sortWithinPartitions("ds"))
+            fortnights = among_days_of(batch.withColumn("ds", start), FORTNIGHT.days)
+            self.table.upsert(self.summarise(in_touched_blocks(self.days.read(fortnights))))
 
     @abstractmethod
     def summarise(self, days: DataFrame) -> DataFrame:
-        """One row for each series, from all its days with both sales and a forecast."""
+        """One row for each series and fortnight ``start``, from its days with a forecast."""
 
 
 class LiveErrors(ForecastMonitor):
     """Each series' bias, MAE and RMSE so far."""
 
     schema = (
-        "store bigint, item bigint, n_days bigint, last_day date,"
-        " bias double, mae double, rmse double"
+        "store bigint, item bigint, start date, n_days bigint, last_day date,"
+        " error double, absolute_error double, squared_error double"
     )
 
     def summarise(self, days: DataFrame) -> DataFrame:
-        return days.groupBy(*SERIES).agg(
+        error = forecast_error()
+        return days.groupBy(*_BLOCK).agg(
             F.count("*").alias("n_days"),
             F.max("ds").alias("last_day"),
-            *error_measures("bias", "mae", "rmse"),
+            F.sum(error).alias("error"),
+            F.sum(F.abs(error)).alias("absolute_error"),
+            F.sum(error * error).alias("squared_error"),
+        )
+
+    def read(self) -> DataFrame:
+        n_days = F.sum("n_days")
+        mae = F.sum("absolute_error") / n_days
+        by_series = super().read().groupBy(*SERIES)
+        return by_series.agg(
+            n_days.alias("n_days"),
+            F.max("last_day").alias("last_day"),
+            (F.sum("error") / n_days).alias("bias"),
+            mae.alias("mae"),
+            F.greatest(F.sqrt(F.sum("squared_error") / n_days), mae).alias("rmse"),
         )
 
 
 class LiveAlerts(ForecastMonitor):
     """Runs of ``min_days`` or more consecutive days on one side of the forecast interval.
 
-    A series' alerts are stored as one list and replaced together. That is how a late message
-    extends, joins or withdraws them.
+    A fortnight's runs are stored as one list and replaced together. That is how a late message
+    extends, joins or withdraws an alert.
     """
 
     schema = (
-        "store bigint, item bigint, alerts array<struct<"
+        "store bigint, item bigint, start date, runs array<struct<"
         "first_day: date, side: string, n_days: bigint, sales: bigint, predicted: double>>"
     )
 
@@ -89,18 +117,26 @@ class LiveAlerts(ForecastMonitor):
     def summarise(self, days: DataFrame) -> DataFrame:
         y = F.col("y").cast("double")
         side = F.when(y > F.col("yhat_upper"), "above").when(y < F.col("yhat_lower"), "below")
-        sided = days.withColumn("side", side).repartition(*SERIES)
-        runs = group_streaks(sided, [*SERIES, "side"], "ds").agg(
+        sided = days.withColumn("side", side).repartition(*_BLOCK)
+        runs = group_streaks(sided, [*_BLOCK, "side"], "ds").agg(
             F.min("ds").alias("first_day"),
             F.count("*").alias("n_days"),
             F.sum("y").alias("sales"),
             F.sum("yhat").alias("predicted"),
         )
-        alert = F.when(
-            F.col("side").isNotNull() & (F.col("n_days") >= self._min_days),
-            F.struct("first_day", "side", "n_days", "sales", "predicted"),
-        )
-        return runs.groupBy(*SERIES).agg(F.collect_list(alert).alias("alerts"))
+        run = F.struct("first_day", "side", "n_days", "sales", "predicted")
+        outside = F.when(F.col("side").isNotNull(), run)
+        return runs.groupBy(*_BLOCK).agg(F.collect_list(outside).alias("runs"))
 
     def read(self) -> DataFrame:
-        return super().read().select(*SERIES, F.inline("alerts"))
+        # Along runs that touch, their end and their summed length advance together.
+        days_so_far = F.sum("n_days").over(over_series("side").orderBy("first_day"))
+        runs = super().read().select(*SERIES, F.inline("runs"))
+        totals = [F.sum(name).alias(name) for name in ("n_days", "sales", "predicted")]
+        return (
+            runs.withColumn("streak", F.unix_date("first_day") + F.col("n_days") - days_so_far)
+            .groupBy(*SERIES, "side", "streak")
+            .agg(F.min("first_day").alias("first_day"), *totals)
+            .where(F.col("n_days") >= self._min_days)
+            .select(*SERIES, "first_day", "side", "n_days", "sales", "predicted")
+        )

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.history import complete_rows
 from shelfcast.sources.sales_files import read_body
 from shelfcast.sources.tables import SCHEMAS
 
@@ -19,12 +20,12 @@ def file_or_folder(path: str) -> str:
 
 
 def feed_stream(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
-    """Feed messages from a Parquet file or folder. A message may still come more than once.
+    """The complete feed messages in a Parquet file or folder. One may still come more than once.
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` limits the size of a batch.
     """
     reader = spark.readStream.schema(SCHEMAS["sales_feed"]).options(**options)
-    feed = reader.parquet(file_or_folder(path))
+    feed = complete_rows(reader.parquet(file_or_folder(path)))
     return feed.mapInArrow(_thin_out_copies, feed.schema)
 
 

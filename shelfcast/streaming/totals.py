@@ -50,7 +50,7 @@ class LiveHistory(LiveTable):
             F.sum("sales").alias("new_y"), F.count("*").alias("new_rows")
         )
         self.table.upsert(
-            arrived.join(self.table.read().where(among_days_of(sales)), SERIES_DAY, "left")
+            arrived.join(self.table.read(among_days_of(sales)), SERIES_DAY, "left")
             .fillna({"y": 0, "n_rows": 0, "batch_id": -1})
             .where(F.col("batch_id") < batch_id)
             .withColumns(

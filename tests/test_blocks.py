@@ -102,8 +102,18 @@ def test_numpy_sees_each_series_in_date_order_also_in_a_sliced_batch(series, odd
         assert y.tolist() == expected.get_group(key).y.tolist()
 
 
-@pytest.mark.parametrize(("wanted", "kept"), [(0, 0), (3, 3), (6, 10)])
-def test_a_day_filter_keeps_everything_beyond_its_limit(spark, wanted, kept):
-    rows = frame(spark, [(day,) for day in days_from(FIRST, 10)], "ds date")
-    other = rows.where(F.datediff("ds", F.lit(FIRST)) < wanted)
-    assert rows.where(among_days_of(other, max_days=5)).count() == kept
+@pytest.mark.parametrize(
+    ("wanted", "length", "kept"),
+    [
+        ([], 1, []),
+        ([1, 2, 7], 1, [1, 2, 7]),
+        ([0, 2, 8], 1, [0, 1, 2, 8]),
+        ([0, 2, 7], 2, [0, 1, 2, 3, 7, 8]),
+    ],
+)
+def test_a_day_filter_merges_the_closest_ranges_beyond_its_limit(spark, wanted, length, kept):
+    days = days_from(FIRST, 10)
+    rows = frame(spark, [(day,) for day in days], "ds date")
+    other = rows.where(F.datediff("ds", F.lit(FIRST)).isin(wanted))
+    found = rows.where(among_days_of(other, length, max_ranges=2)).collect()
+    assert sorted(days.index(row.ds) for row in found) == kept
