@@ -44,11 +44,16 @@ MONTH = Period(lambda day: F.dayofmonth(day) - 1, 31)
 
 
 def in_blocks(
-    rows: DataFrame, keys: Sequence[str], values: dict[str, str], period: Period = FORTNIGHT
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: dict[str, str],
+    period: Period = FORTNIGHT,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
     """Group rows with a day ``ds`` into blocks. A null key or day is a value of its own.
 
     ``values`` gives each value's name and the SQL aggregate that merges the rows of one day.
+    ``totals`` are further SQL aggregates over the whole block.
     """
     arrays = [
         f"array({period.each_slot(aggregate + ' FILTER (WHERE slot = {slot})')}) AS {name}"
@@ -59,7 +64,7 @@ def in_blocks(
     return (
         rows.withColumn("slot", F.coalesce(period.slot_of(F.col("ds")), F.lit(0)))
         .groupBy(*keys, F.expr("date_sub(ds, slot) AS start"))
-        .agg(*map(F.expr, [seen, *arrays]))
+        .agg(*map(F.expr, [seen, *arrays, *totals]))
     )
 
 

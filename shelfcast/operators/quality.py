@@ -5,43 +5,51 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SALES_COLUMNS, SERIES, SERIES_DAY
 from shelfcast.functions.stats import median_of_sorted
-from shelfcast.operators.blocks import MONTH, block_days, last_day_seen, sum_in_blocks
+from shelfcast.operators.blocks import (
+    MONTH,
+    block_days,
+    first_day_seen,
+    in_blocks,
+    last_day_seen,
+    sum_in_blocks,
+)
 from shelfcast.operators.history import complete_rows, without_nulls
-from shelfcast.operators.series import over_days, series_blocks
+from shelfcast.operators.series import gather, over_days
 
 
 def series_coverage(sales: DataFrame) -> DataFrame:
     """For each series: its span, gaps, incomplete rows and exactly repeated rows."""
-    n_complete = F.count_if(F.col("date").isNotNull() & F.col("sales").isNotNull())
-    row_counts = (
+    # A series' incomplete rows are counted together, in a block without a start.
+    different_rows = (
         without_nulls(sales, *SERIES)
-        .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("n_rows"),
-            (F.count("*") - n_complete).alias("n_incomplete"),
-            (n_complete - F.count_distinct("date", "sales")).alias("n_repeated"),
-        )
+        .groupBy(*SERIES, F.expr("if(sales IS NULL, NULL, date) AS ds"), "sales")
+        .agg(F.count("*").alias("copies"))
     )
-    blocks = series_blocks(sales).withColumn(
-        "previous_end", F.lag(last_day_seen()).over(over_days("start"))
-    )
-    # With the day's own and later bits cleared, the last day seen is the one before it.
-    previous_day = F.when(F.col("seen") != 0, last_day_seen()).otherwise(F.col("previous_end"))
-    day_counts = (
-        block_days(blocks)
-        .withColumn("seen", F.expr("seen & (shiftleft(1, slot) - 1)"))
-        .withColumn("gap", F.datediff("ds", previous_day).cast("bigint") - 1)
+    totals = ["sum(copies) AS n_rows", "sum(copies - 1) AS n_repeated"]
+    blocks = in_blocks(different_rows, SERIES, {"y": "sum(sales * copies)"}, totals=totals)
+    dated = F.col("start").isNotNull()
+    gap_before = F.datediff(first_day_seen(), F.lag(last_day_seen()).over(over_days("start"))) - 1
+    gap_within = F.expr("length(array_max(split(trim('0' FROM bin(seen)), '1')))")
+    first_day, last_day = F.min(first_day_seen()), F.max(last_day_seen())
+    n_days = F.sum(F.when(dated, F.bit_count("seen")))
+    nonpositive = F.size(F.filter("y", lambda y: y <= 0))
+    return (
+        gather(blocks, SERIES)
+        .withColumn("gap", F.greatest(gap_before, gap_within).cast("bigint"))
         .groupBy(*SERIES)
         .agg(
-            F.count("*").alias("n_days"),
-            F.min("ds").alias("first_day"),
-            F.max("ds").alias("last_day"),
-            F.sum("gap").alias("missing_days"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.when(~dated, F.col("n_rows"))).alias("n_incomplete"),
+            F.sum(F.when(dated, F.col("n_repeated"))).alias("n_repeated"),
+            n_days.alias("n_days"),
+            first_day.alias("first_day"),
+            last_day.alias("last_day"),
+            (F.datediff(last_day, first_day) + 1 - n_days).alias("missing_days"),
             F.max("gap").alias("longest_gap"),
-            F.count_if(F.col("y") <= 0).alias("n_nonpositive_days"),
+            F.sum(F.when(dated, nonpositive)).alias("n_nonpositive_days"),
         )
+        .fillna(0)
     )
-    return row_counts.join(day_counts, SERIES, "left").fillna(0)
 
 
 def demand_outliers(sales: DataFrame, threshold: float = 6.0, min_days: int = 7) -> DataFrame:
