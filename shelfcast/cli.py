@@ -5,13 +5,22 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from types import NoneType
 
 from pyspark.sql import DataFrame
 
 from shelfcast.models.seasonal_fit import Settings
-from shelfcast.plans import all_series, exploration, ingest, single_series
+from shelfcast.plans import (
+    all_series,
+    exploration,
+    ingest,
+    release,
+    review,
+    shock_scenario,
+    single_series,
+)
 from shelfcast.queries import (
     diagnostics,
     forecasting,
@@ -32,6 +41,10 @@ JOBS = [
     all_series.forecast_all_series,
     all_series.forecast_with_run_log,
     all_series.evaluate_all_series,
+    release.release_forecasts,
+    release.refresh_release,
+    review.review_models,
+    shock_scenario.plan_for_shock,
     ingest.ingest_sales,
     ingest.validate_uploads,
     ingest.take_in_uploads,
@@ -67,8 +80,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     arguments = vars(build_parser().parse_args(argv))
     function, save = arguments.pop("function"), arguments.pop("save", None)
-    if "settings" in inspect.signature(function).parameters:
-        arguments["settings"] = Settings(**{name: arguments.pop(name) for name in _MODEL_OPTIONS})
+    if settings := inspect.signature(function).parameters.get("settings"):
+        options = {name: arguments.pop(name) for name in _MODEL_OPTIONS}
+        # Where the default is to keep stored settings, options that are not given are None.
+        if given := {name: value for name, value in options.items() if value is not None}:
+            arguments["settings"] = replace(settings.default or Settings(), **given)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     result = function(get_session(f"shelfcast {function.__name__}"), **arguments)
@@ -90,8 +106,9 @@ def _add_commands(
         command.set_defaults(function=function)
         parameters = dict(inspect.signature(function).parameters)
         del parameters["spark"]
-        if parameters.pop("settings", None):
-            parameters.update(_MODEL_OPTIONS)
+        if settings := parameters.pop("settings", None):
+            for name, option in _MODEL_OPTIONS.items():
+                parameters[name] = option.replace(default=getattr(settings.default, name, None))
         for parameter in parameters.values():
             _add_parameter(command, parameter)
         commands.append(command)

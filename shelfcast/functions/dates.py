@@ -13,6 +13,11 @@ def weekday(day: Column | str) -> Column:
     return F.dayofweek(day) - 1
 
 
+def week_start(day: Column | str) -> Column:
+    """The Monday on or before the day."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def month_start(day: Column | str) -> Column:
     """First day of the calendar month."""
     return F.trunc(day, "month")

@@ -15,10 +15,14 @@ MONTHS = 12
 
 
 class Clustering(NamedTuple):
-    """``members`` has each series' cluster and distance; ``centres`` the mean profiles."""
+    """``members`` has each series' cluster and distance; ``centres`` the mean profiles.
+
+    ``converged`` tells whether the centres came to rest before the last step allowed.
+    """
 
     members: DataFrame
     centres: DataFrame
+    converged: bool
 
 
 def season_profiles(monthly: DataFrame) -> DataFrame:
@@ -41,15 +45,18 @@ def season_profiles(monthly: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> Clustering:
-    """Group the profiles into at most ``clusters`` by k-means."""
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 5, seed: int = 0, max_steps: int = 100
+) -> Clustering:
+    """Group the profiles into at most ``clusters`` by up to ``max_steps`` steps of k-means."""
     profiles = checkpoint(profiles)
-    labelled = profiles.withColumn("cluster", F.lit(0))
+    labelled, converged = profiles.withColumn("cluster", F.lit(0)), True
     # Spark's k-means fails unless it can find two different centres.
     if clusters > 1 and profiles.select("profile").distinct().limit(2).count() > 1:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster")
-        labelled = k_means.fit(vectors).transform(vectors)
+        k_means = KMeans(k=clusters, seed=seed, maxIter=max_steps, predictionCol="cluster")
+        model = k_means.fit(vectors)
+        labelled, converged = model.transform(vectors), model.summary.numIter < max_steps
     centres = labelled.groupBy("cluster").agg(
         F.count("*").alias("n_series"),
         F.array(*[F.avg(F.col("profile")[month]) for month in range(MONTHS)]).alias("mean_profile"),
@@ -58,4 +65,4 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> C
     members = labelled.join(F.broadcast(centres), "cluster").select(
         *SERIES, "n_days", "cluster", F.sqrt(mean_of(squares) * MONTHS).alias("distance")
     )
-    return Clustering(members, centres)
+    return Clustering(members, centres, converged)

@@ -7,21 +7,25 @@ arithmetic on that struct, so a saved model answers any day without Python and w
 from functools import partial
 from itertools import chain
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
 from shelfcast.models.seasonal_fit import MODEL_SCHEMA, Holidays, Settings, fit_series
 from shelfcast.models.waves import yearly_effect
-from shelfcast.operators.holidays import days_by_holiday, with_holidays
+from shelfcast.operators.holidays import can_be_carried, with_holidays
 from shelfcast.operators.numeric import solver
 from shelfcast.operators.packed import days_ahead, unpack
 
 DEFAULTS = Settings()
-NO_HOLIDAYS = Holidays.of({})
+NO_HOLIDAYS = Holidays.of([])
 COMPONENTS = ["trend", "weekly", "yearly", "multiplicative_terms", "additive_terms"]
 
-# The prediction for a row's ``ds`` and ``model``. Each formula may use those above it.
+# Up to this many holidays on one day are added by a written-out sum, which Spark can compile.
+_MAX_WRITTEN_OUT = 4
+
+# The prediction for a row's ``ds``, ``model`` and ``holiday``. Each formula may use those above it.
 _FORMULAS = {
     "place": "datediff(ds, model.first_day) div model.stretch_days",
     "stretch": "model.stretches[least(greatest(place, 0), size(model.stretches) - 1)]",
@@ -29,10 +33,11 @@ _FORMULAS = {
     "trend": "stretch.level + slope * datediff(ds, stretch.knot)",
     "weekly": "model.weekly[dayofweek(ds) - 1]",
     "yearly": yearly_effect(),
-    "terms": "weekly + yearly + coalesce(model.holiday_days[ds], 0D)",
+    "terms": "weekly + yearly + holiday",
     "multiplicative_terms": "if(model.multiplicative, terms, 0D)",
     "additive_terms": "if(model.multiplicative, 0D, terms)",
     "yhat": "trend * (1 + multiplicative_terms) + additive_terms",
+    "holiday_effect": "if(model.multiplicative AND holiday != 0, holiday * trend, holiday)",
     # Outside the history the trend may stray: by the error of its slope and by new bends.
     "days_outside": "greatest(datediff(ds, model.last_day), datediff(model.first_day, ds), 0)",
     "stray": "days_outside * sqrt(pow(model.slope_margin, 2) + model.drift * days_outside / 3)",
@@ -47,7 +52,7 @@ _FORMULAS = {
     "multiplicative_terms_margin": "if(model.multiplicative, terms_margin, 0D)",
     "additive_terms_margin": "if(model.multiplicative, 0D, terms_margin)",
 }
-_RESULTS = [*COMPONENTS, *(f"{name}_margin" for name in COMPONENTS), *PREDICTION]
+_RESULTS = [*COMPONENTS, *(f"{name}_margin" for name in COMPONENTS), "holiday_effect", *PREDICTION]
 
 
 def fit_days(
@@ -58,34 +63,67 @@ def fit_days(
 
 
 def fit(
-    series: DataFrame, settings: Settings = DEFAULTS, holidays: Holidays = NO_HOLIDAYS
+    series: DataFrame, settings: Settings = DEFAULTS, calendar: DataFrame | None = None
 ) -> DataFrame:
-    """The packed series, each with its ``model``. Series without any y are left out."""
+    """The packed series, each with its ``model``. Series without any y are left out.
+
+    With a holiday ``calendar``, a model has one more effect for each name that its series has seen.
+    Predict with the same calendar, or with one that continues it.
+    """
     usable = series.where("exists(blocks, block -> array_max(block.y) IS NOT NULL)")
-    return usable.withColumn("model", fit_days("blocks", settings, holidays))
+    if calendar is None:
+        return usable.withColumn("model", fit_days("blocks", settings))
+    covered = F.unix_date("ds").alias("day"), "holidays"
+    if can_be_carried(calendar):
+        holidays = Holidays.of(calendar.select(*covered).collect())
+        return usable.withColumn("model", fit_days("blocks", settings, holidays))
+
+    def fit_with_own(days: np.ndarray, y: np.ndarray, own: list[dict] | None) -> dict:
+        return fit_series(settings, Holidays.of(day.values() for day in own or []), days, y)
+
+    own_days = (
+        unpack(usable)
+        .join(calendar, "ds")
+        .groupBy(*SERIES)
+        .agg(F.collect_list(F.struct(*covered)).alias("own_holidays"))
+    )
+    model = solver(fit_with_own, MODEL_SCHEMA)("blocks", "own_holidays")
+    return usable.join(own_days, SERIES, "left").select(*series.columns, model.alias("model"))
 
 
-def predict(rows: DataFrame) -> DataFrame:
+def predict(rows: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Add the prediction, and the ``COMPONENTS`` with their margins, to rows of ``ds, model``.
 
     ``yhat = trend * (1 + multiplicative_terms) + additive_terms``, unclipped. Its bounds combine
-    the day's noise with the uncertainty of the trend.
+    the day's noise with the uncertainty of the trend. ``holiday_effect`` is the units that the
+    day's holidays in ``calendar`` add; one that the series has never seen adds nothing.
     """
-    if clashes := set(rows.columns) & set(_FORMULAS):
+    if clashes := set(rows.columns) & {"holiday", *_FORMULAS}:
         raise ValueError(f"the rows to predict cannot have the columns {sorted(clashes)}")
-    computed = rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in _FORMULAS.items()])
+    formulas = {"holiday": "0D"} | _FORMULAS
+    if calendar is not None:
+        rows, formulas["holiday"] = with_holidays(rows, calendar), _sum_of_holidays(calendar)
+    computed = rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in formulas.items()])
     return computed.selectExpr(*rows.columns, *_RESULTS)
 
 
-def forecast(fitted: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """y, components and predictions for each history day and the ``horizon`` days after."""
-    rows = predict(_history_and_horizon(fitted, horizon))
-    return rows.select(*SERIES_DAY, "y", *COMPONENTS, *PREDICTION)
+def forecast(
+    fitted: DataFrame, horizon: int = HORIZON_DAYS, calendar: DataFrame | None = None
+) -> DataFrame:
+    """y, components and predictions for each history day and the ``horizon`` days after.
+
+    With a ``calendar``, there are also ``is_holiday`` and ``holiday_effect``.
+    """
+    rows = predict(_history_and_horizon(fitted, horizon), calendar)
+    holidays = [] if calendar is None else ["is_holiday", "holiday_effect"]
+    return rows.select(*SERIES_DAY, "y", *COMPONENTS, *holidays, *PREDICTION)
 
 
-def forecast_ahead(fitted: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+def forecast_ahead(
+    fitted: DataFrame, horizon: int = HORIZON_DAYS, calendar: DataFrame | None = None
+) -> DataFrame:
     """Predictions for the ``horizon`` days only, beside the other columns of ``fitted``."""
-    return predict(unpack(fitted, days_ahead(horizon)))
+    return predict(unpack(fitted, days_ahead(horizon)), calendar)
 
 
 def forecast_with_uncertainty(fitted: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -128,22 +166,20 @@ def trend_bends(fitted: DataFrame) -> DataFrame:
     )
 
 
-def forecast_with_holidays(
-    series: DataFrame,
-    calendar: DataFrame,
-    horizon: int = HORIZON_DAYS,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Fit and forecast with one more effect for each holiday name in ``calendar``.
+def count_unconverged(fitted: DataFrame) -> int:
+    """The number of models that were still moving when their fit ended."""
+    return fitted.where("NOT model.converged").count()
 
-    ``holiday_effect`` is the units that the day's holidays add. A holiday that a series has never
-    seen adds nothing.
-    """
-    fitted = fit(series, settings, Holidays.of(days_by_holiday(calendar)))
-    rows = with_holidays(predict(_history_and_horizon(fitted, horizon)), calendar)
-    units = "model.holiday_days[ds] * if(model.multiplicative, trend, 1D)"
-    effect = f"if(is_holiday, {units}, 0D) AS holiday_effect"
-    return rows.selectExpr(*SERIES_DAY, "y", "is_holiday", effect, *PREDICTION)
+
+def _sum_of_holidays(calendar: DataFrame) -> str:
+    """SQL for the summed effects of a row's ``holidays``."""
+    effect = "coalesce(model.holidays[{}], 0D)".format
+    most = calendar.agg(F.max(F.size("holidays"))).first()[0] or 1
+    if most <= _MAX_WRITTEN_OUT:
+        total = " + ".join(effect(f"get(holidays, {place})") for place in range(most))
+    else:
+        total = f"aggregate(holidays, 0D, (so_far, name) -> so_far + {effect('name')})"
+    return f"if(is_holiday, {total}, 0D)"
 
 
 def _history_and_horizon(fitted: DataFrame, horizon: int) -> DataFrame:

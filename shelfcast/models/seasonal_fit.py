@@ -4,10 +4,12 @@ The form is the decomposable model of Taylor and Letham, "Forecasting at Scale"
 piecewise linear trend with a Laplace prior on its bends, and seasons with normal priors. The
 posterior mode is found by a few reweighted Gauss-Newton steps. Noise is taken to grow with the
 level, as counts do, and to be heavy-tailed, so that bulk orders and keying errors barely matter.
+Bends that noise could explain are taken out along the way, so those that remain are real.
 
 Sales are divided by the series' typical size, so every prior is a share of that size.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 from typing import Literal, NamedTuple, get_args
@@ -26,12 +28,13 @@ from shelfcast.models.waves import (
 # ``stretches`` cuts the calendar from ``first_day`` into pieces of ``stretch_days``, each with
 # one knot of the trend, so scoring finds a day's slope by division. Margins are half-widths of
 # intervals; ``drift`` is the growth of the slope's squared margin for each day ahead. ``holidays``
-# has the effect of each name, and ``holiday_days`` their sum on each day of the calendar.
+# has the effect of each name that the series has seen. ``converged`` is false for a fit that was
+# still moving at its last step.
 MODEL_SCHEMA = f"""
     first_day date, last_day date, multiplicative boolean, stretch_days int,
     stretches array<struct<knot: date, level: double, slope_before: double, slope_after: double>>,
     weekly array<double>, yearly {YEARLY_TYPE},
-    holidays map<string, double>, holiday_days map<date, double>,
+    holidays map<string, double>, converged boolean,
     noise_margin double, noise_floor double, level_margin double, slope_margin double,
     drift double, weekly_margins array<double>, yearly_margins array<double>
 """
@@ -48,9 +51,12 @@ _HOLIDAY_SD = 0.5
 _OUTLIER_SDS = 5.0
 _NOISE_FLOOR = 0.1
 _MIN_NOISE_SD = 1e-3
-# Steps end once the fit moves by less than this share of the noise.
+# Bends are judged, and then steps end, once the fit moves by less than these shares of the noise.
+_ROUGH_TOLERANCE = 0.5
 _TOLERANCE = 0.05
-_MAX_STEPS = 12
+_MAX_STEPS = 30
+# Standard errors from zero that a bend needs to stay: alone, as one of two, as one of more.
+_BEND_SDS = (1.5, 2.0, 3.5)
 _MID_MONTH_WAVES = yearly_waves(np.linspace(15, 349, 12).astype(int))
 
 
@@ -58,7 +64,8 @@ _MID_MONTH_WAVES = yearly_waves(np.linspace(15, 349, 12).astype(int))
 class Settings:
     """Choices for the seasonal model.
 
-    Bends are spread over the first ``bend_range`` of a series' history days. ``bend_scale`` is
+    The trend may bend on ``max_bends`` days, spread over the first ``bend_range`` of a series'
+    history days. They are at least four weeks apart, so a short series has fewer. ``bend_scale`` is
     the typical change of yearly growth at one of them; more makes the trend more flexible.
     """
 
@@ -80,26 +87,36 @@ class Settings:
 
 
 class Holidays(NamedTuple):
-    """A calendar for fitting: ``covers[i, j]`` tells whether ``names[i]`` covers ``days[j]``."""
+    """A calendar for fitting: ``days[i]`` is covered by ``names[numbers[i]]``."""
 
-    names: list[str]
+    names: np.ndarray
+    numbers: np.ndarray
     days: np.ndarray
-    covers: np.ndarray
 
     @classmethod
-    def of(cls, days_by_name: dict[str, list[int]]) -> "Holidays":
-        """The calendar in which each name covers the given day numbers."""
-        days = np.array(sorted(set().union(*days_by_name.values())), int)
-        covers = np.array([np.isin(days, own) for own in days_by_name.values()], float)
-        return cls(list(days_by_name), days, covers.reshape(len(days_by_name), len(days)))
+    def of(cls, names_by_day: Iterable[tuple[int, Sequence[str]]]) -> "Holidays":
+        """The calendar in which each of the day numbers is covered by the given names."""
+        covered = [(day, name) for day, names in names_by_day for name in names]
+        days, names = np.array(covered, object).reshape(-1, 2).T
+        return cls(*np.unique(names, return_inverse=True), days.astype(int))
+
+    def on(self, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The names that cover any of the ascending ``days``; for each, a row of 1 on its days."""
+        places = np.searchsorted(days[:-1], self.days)
+        seen = days[places] == self.days
+        numbers, row = np.unique(self.numbers[seen], return_inverse=True)
+        rows = np.zeros((len(numbers), len(days)))
+        rows[row, places[seen]] = 1
+        return self.names[numbers], rows
+
+
+class _Posterior(NamedTuple):
+    """Weights of the basis rows, their covariance, and the noise margin at level one."""
 
-    def on(self, days: np.ndarray) -> np.ndarray:
-        """One row for each name, with 1 on those of the distinct ``days`` that it covers."""
-        rows = np.zeros((len(self.names), len(days)))
-        if self.names:
-            _, theirs, own = np.intersect1d(days, self.days, True, return_indices=True)
-            rows[:, theirs] = self.covers[:, own]
-        return rows
+    weights: np.ndarray
+    covariance: np.ndarray
+    noise: float
+    converged: bool
 
 
 def fit_series(settings: Settings, holidays: Holidays, days: np.ndarray, y: np.ndarray) -> dict:
@@ -113,17 +130,19 @@ def fit_series(settings: Settings, holidays: Holidays, days: np.ndarray, y: np.n
     # Weekday effects are centred on the days that the series has: some stores never open Sundays.
     week = np.eye(7) - (np.bincount(weekdays(days), minlength=7) / len(days))[:, None]
     week *= settings.weekly_seasonality
+    holiday_names, holiday_rows = holidays.on(days)
     blocks = [
         (_trend_basis(days, knots), np.r_[np.inf, _YEARLY_GROWTH_SD, np.zeros(len(knots) - 1)]),
         (week.take(weekdays(days), axis=1), np.full(7, _WEEKDAY_SD)),
         (yearly_waves(days) * settings.yearly_seasonality, _HARMONIC_SD),
-        (holidays.on(days), np.full(len(holidays.names), _HOLIDAY_SD)),
+        (holiday_rows, np.full(len(holiday_names), _HOLIDAY_SD)),
     ]
     basis, prior_sd = map(np.concatenate, zip(*blocks))
     ends = np.cumsum([len(sd) for _, sd in blocks])
     trend, weekly, yearly, holiday = map(slice, [0, *ends], ends)
 
-    weights, covariance, noise = _posterior(basis, prior_sd, trend.stop, y / size, settings)
+    posterior = _posterior(basis, prior_sd, trend.stop, y / size, settings)
+    weights, covariance = posterior.weights, posterior.covariance
 
     z = NormalDist().inv_cdf(0.5 + settings.interval_width / 2)
     unit = 1.0 if multiplicative else size
@@ -137,7 +156,6 @@ def fit_series(settings: Settings, holidays: Holidays, days: np.ndarray, y: np.n
     pieces = list(zip(knots.tolist(), levels.tolist(), slopes[:1] + slopes, slopes))
     at_end, a_day_later = _trend_basis(days[-1] + np.arange(2), knots).T
     end_margins = size * margins(trend, np.column_stack([at_end, a_day_later - at_end]))
-    effects = unit * weights[holiday]
     return {
         "first_day": int(days[0]),
         "last_day": int(days[-1]),
@@ -146,9 +164,9 @@ def fit_series(settings: Settings, holidays: Holidays, days: np.ndarray, y: np.n
         "stretches": [pieces[knot] for knot in knot_of_stretch],
         "weekly": unit * weights[weekly] @ week,
         "yearly": yearly_fields(unit * weights[yearly]),
-        "holidays": list(zip(holidays.names, effects)),
-        "holiday_days": list(zip(holidays.days.tolist(), (effects @ holidays.covers).tolist())),
-        "noise_margin": noise * np.sqrt(size),
+        "holidays": list(zip(holiday_names, unit * weights[holiday])),
+        "converged": posterior.converged,
+        "noise_margin": posterior.noise * np.sqrt(size),
         "noise_floor": _NOISE_FLOOR * size,
         "level_margin": end_margins[0],
         "slope_margin": end_margins[1],
@@ -176,11 +194,12 @@ def _trend_basis(days: np.ndarray, knots: np.ndarray) -> np.ndarray:
 
 def _posterior(
     basis: np.ndarray, prior_sd: np.ndarray, n_trend: int, y: np.ndarray, settings: Settings
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Weights of the basis rows, their covariance, and the noise margin at level one."""
-    n = len(y)
-    trend, seasons, bends = slice(n_trend), slice(n_trend, None), slice(2, n_trend)
-    weights = np.zeros(len(basis))
+) -> _Posterior:
+    n, n_rows = len(y), len(basis)
+    # Counted from the end, these stay right when the rows of bends are taken out.
+    border = n_trend - n_rows
+    trend, seasons, bends = slice(border), slice(border, None), slice(2, border)
+    rows, weights = np.arange(n_rows), np.zeros(n_rows)
     weights[0] = _quantile(y, 0.5)
     prior_variance = prior_sd**2
     prior_variance[bends] = 2 * settings.bend_scale**2
@@ -205,21 +224,47 @@ def _posterior(
         np.multiply(basis[trend], trust * by_trend, out=jacobian[trend])
         np.multiply(basis[seasons], trust * by_seasons, out=jacobian[seasons])
         penalty = variance / prior_variance
-        curvature = jacobian @ jacobian.T + np.diag(penalty)
-        gradient = jacobian @ (trust * residuals) - penalty * weights
-        step = np.linalg.solve(curvature, gradient)
+        covariance = variance * np.linalg.inv(jacobian @ jacobian.T + np.diag(penalty))
+        gradient = (jacobian @ (trust * residuals) - penalty * weights) / variance
+        step = covariance @ gradient
         weights += step
+        moved = np.sqrt(abs(step @ gradient) / n)
+        converged = bool(moved < _TOLERANCE)
+        if moved < _ROUGH_TOLERANCE and not (kept := _straighten(weights, covariance, bends)).all():
+            rows, basis, weights = rows[kept], basis[kept], weights[kept]
+            prior_variance, covariance = prior_variance[kept], covariance[np.ix_(kept, kept)]
+            jacobian, converged = jacobian[: len(rows)], False
         residuals, by_trend, by_seasons = linearise()
-        if step @ gradient < _TOLERANCE**2 * variance * n:
+        freedom = len(weights) - (np.diag(covariance) / prior_variance).sum()
+        if converged:
             break
         # A Laplace prior acts as a normal one whose variance follows the bend's size.
         prior_variance[bends] = settings.bend_scale * (np.abs(weights[bends]) + 1e-4)
 
-    inverse = np.linalg.inv(curvature)
-    freedom = len(weights) - np.diag(inverse) @ penalty
     optimism = np.sqrt((n + freedom) / max(n - freedom, 1))
     noise = _quantile(np.abs(residuals), settings.interval_width) * optimism
-    return weights, variance * inverse, noise
+    restore = np.eye(n_rows)[rows]
+    return _Posterior(weights @ restore, restore.T @ covariance @ restore, noise, converged)
+
+
+def _straighten(weights: np.ndarray, covariance: np.ndarray, bends: slice) -> np.ndarray:
+    """Set the least certain bend to zero until all are certain, and tell which rows are left.
+
+    Each time, the other ``weights`` and their ``covariance`` are updated to make up for it.
+    """
+    removed = np.zeros(len(weights), bool)
+    sizes, variances = weights[bends], covariance.diagonal()[bends]
+    for n_left in range(len(sizes), 0, -1):
+        certainty = np.where(removed[bends], np.inf, sizes * sizes / (variances + removed[bends]))
+        weakest = certainty.argmin()
+        if certainty[weakest] >= _BEND_SDS[:n_left][-1] ** 2:
+            break
+        row = bends.start + weakest
+        pull = covariance[row] / covariance[row, row]
+        weights -= pull * weights[row]
+        covariance -= pull[:, None] * covariance[row]
+        removed[row] = True
+    return ~removed
 
 
 def _robust_sd(residuals: np.ndarray) -> float:

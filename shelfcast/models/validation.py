@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
 from shelfcast.functions.stats import error_measures, mean_of
-from shelfcast.models.seasonal import DEFAULTS, fit, fit_days, forecast_ahead, predict
-from shelfcast.models.seasonal_fit import Settings
+from shelfcast.models.seasonal import DEFAULTS, NO_HOLIDAYS, fit_days, forecast_ahead, predict
+from shelfcast.models.seasonal_fit import MODEL_SCHEMA, Settings, fit_series
+from shelfcast.operators.numeric import solver
 from shelfcast.operators.packed import (
     count_days,
     days_before,
@@ -63,14 +64,17 @@ def backtest_metrics(predictions: DataFrame) -> DataFrame:
 
 
 def candidate_predictions(
-    series: DataFrame, test_days: int = HORIZON_DAYS, min_days: int = TWO_YEARS
+    series: DataFrame,
+    test_days: int = HORIZON_DAYS,
+    min_days: int = TWO_YEARS,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each of the ``CANDIDATES``' predictions for each series' last ``test_days`` days."""
     candidates = [
         F.struct(
             F.lit(mode).alias("seasonality_mode"),
             F.lit(bends).alias("bends"),
-            fit_days("train", candidate_settings(mode, bends)).alias("model"),
+            fit_days("train", candidate_settings(settings, mode, bends)).alias("model"),
         )
         for mode, bends in CANDIDATES
     ]
@@ -91,10 +95,10 @@ def candidate_predictions(
     return rows.select(*SERIES, *CANDIDATE, "ds", "y", "yhat", "train_mean")
 
 
-def candidate_settings(seasonality_mode: str, bends: bool) -> Settings:
-    """The model settings that a candidate stands for."""
-    max_bends = DEFAULTS.max_bends if bends else 0
-    return replace(DEFAULTS, seasonality_mode=seasonality_mode, max_bends=max_bends)
+def candidate_settings(settings: Settings, seasonality_mode: str, bends: bool) -> Settings:
+    """``settings`` with the seasonality mode and the trend shape of a candidate."""
+    max_bends = (settings.max_bends or DEFAULTS.max_bends) if bends else 0
+    return replace(settings, seasonality_mode=seasonality_mode, max_bends=max_bends)
 
 
 def score_candidates(predictions: DataFrame) -> DataFrame:
@@ -111,21 +115,46 @@ def score_candidates(predictions: DataFrame) -> DataFrame:
     )
 
 
+def chosen_candidates(scores: DataFrame) -> DataFrame:
+    """The winner among each series' scored candidates."""
+    return scores.where("chosen").select(*SERIES, *CANDIDATE)
+
+
+def fit_as_chosen(days: Column | str, settings: Settings = DEFAULTS) -> Column:
+    """The model of a series' ``days`` under the candidate that its row names."""
+
+    def solve(days: np.ndarray, y: np.ndarray, *candidate: str | bool) -> dict:
+        return fit_series(candidate_settings(settings, *candidate), NO_HOLIDAYS, days, y)
+
+    return solver(solve, MODEL_SCHEMA)(days, *CANDIDATE)
+
+
 def forecast_as_chosen(
-    series: DataFrame, chosen: DataFrame, horizon: int = HORIZON_DAYS
+    series: DataFrame, chosen: DataFrame, horizon: int = HORIZON_DAYS, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Forecast each series under its ``chosen`` candidate, or the defaults if it has none."""
-    defaults = {"seasonality_mode": DEFAULTS.seasonality_mode, "bends": True}
-    labelled = series.join(chosen, SERIES, "left").fillna(defaults)
-    fitted = [
-        fit(
-            labelled.where((F.col("seasonality_mode") == mode) & (F.col("bends") == bends)),
-            candidate_settings(mode, bends),
-        )
-        for mode, bends in CANDIDATES
-    ]
-    rows = forecast_ahead(reduce(DataFrame.unionByName, fitted), horizon)
-    return rows.select(*SERIES_DAY, *CANDIDATE, *PREDICTION)
+    """Forecast each series under its ``chosen`` candidate, or under ``settings`` if it has none."""
+    given = {"seasonality_mode": settings.seasonality_mode, "bends": settings.max_bends > 0}
+    labelled = series.join(chosen, SERIES, "left").fillna(given)
+    fitted = labelled.withColumn("model", fit_as_chosen("blocks", settings))
+    return forecast_ahead(fitted, horizon).select(*SERIES_DAY, *CANDIDATE, *PREDICTION)
+
+
+def given_against_chosen(
+    training: DataFrame, chosen: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Two predictions for the days in the ``test`` blocks of each series that has a candidate.
+
+    ``fit`` is "given" for the model under ``settings`` and "tuned" for the ``chosen`` candidate's.
+    """
+    models = {"given": fit_days("blocks", settings), "tuned": fit_as_chosen("blocks", settings)}
+    fits = [F.struct(F.lit(name).alias("fit"), fit.alias("model")) for name, fit in models.items()]
+    fitted = (
+        training.join(chosen, SERIES)
+        .withColumns({"train_mean": mean_of(y_values("blocks")), "fits": F.array(*fits)})
+        .select(*SERIES, "test", "train_mean", F.inline_outer("fits"))
+    )
+    rows = predict(unpack(fitted, F.col("test")))
+    return rows.select(*SERIES_DAY, "fit", "y", *PREDICTION, "train_mean")
 
 
 def shock_impact(

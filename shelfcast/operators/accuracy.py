@@ -1,6 +1,7 @@
 """How forecasts compare with what was really sold. Days are always paired by key."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,18 @@ from shelfcast.functions.stats import (
 )
 from shelfcast.operators.history import without_nulls
 from shelfcast.operators.holidays import with_holidays
-from shelfcast.operators.reports import ahead_of_run, outcomes, with_actuals, without_bounds
-from shelfcast.operators.skew import with_rank
+from shelfcast.operators.reports import (
+    ahead_of_run,
+    outcomes,
+    with_actuals,
+    without_bounds,
+    without_copies,
+)
+from shelfcast.operators.skew import broadcast_if_small, with_preceding_total, with_rank
+from shelfcast.sources.storage import materialise
+
+# Up to this many pairs of store and lead week are broadcast.
+_MAX_BROADCAST_CELLS = 1_000_000
 
 
 def forecast_vs_actual(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
@@ -82,3 +93,49 @@ def skill_by_series(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
         .withColumn("ratio", ratio_if_positive(F.col("mae"), F.col("naive_mae")))
     )
     return with_rank(scores, "store", "ratio", tiebreak="item")
+
+
+def calibrate_intervals(
+    forecasts: DataFrame, sales: DataFrame, coverage: float = 0.95, min_scores: int = 20
+) -> DataFrame:
+    """The latest run's predictions, with bounds stretched as far as earlier runs needed.
+
+    Each earlier prediction whose day had passed by the latest run scores its error over half the
+    width of its interval. A store's ``factor`` for a ``lead_week`` is the least score that
+    ``coverage`` of them do not exceed (split conformal prediction), or 1 with under ``min_scores``.
+    The quantile is exact, and no task sorts a whole store.
+    """
+    latest = forecasts.agg(F.max("training_date")).first()[0]
+    ahead = ahead_of_run(forecasts)
+    lead_week = F.expr("int(datediff(ds, training_date) div 7 + 1)").alias("lead_week")
+    cell = F.struct("store", lead_week).alias("cell")
+    radius = F.abs(F.col("yhat_upper").cast("double") - F.col("yhat_lower")) / 2
+    scores = materialise(
+        outcomes(ahead.where(F.col("ds") < latest), sales)
+        .where(radius > 0)
+        .groupBy(cell, (F.abs(forecast_error()) / radius).alias("score"))
+        .count()
+    )
+    sizes = materialise(scores.groupBy("cell").agg(F.sum("count").alias("n_scores")))
+    covers = F.col("preceding") + F.col("count") >= Decimal(str(coverage)) * F.col("n_scores")
+    factors = materialise(
+        with_preceding_total(scores, "cell", ["score"], F.col("count"))
+        .join(broadcast_if_small(sizes, _MAX_BROADCAST_CELLS), "cell")
+        .groupBy("cell", "n_scores")
+        .agg(F.min(F.when(covers, F.col("score"))).alias("score"))
+    )
+    factor = F.when(F.col("n_scores") >= min_scores, F.col("score")).otherwise(1.0)
+    return (
+        without_copies(ahead.where(F.col("training_date") == latest))
+        .withColumn("cell", cell)
+        .join(broadcast_if_small(factors, _MAX_BROADCAST_CELLS), "cell", "left")
+        .select(
+            *SERIES_DAY,
+            lead_week,
+            F.coalesce("n_scores", F.lit(0)).alias("n_scores"),
+            factor.alias("factor"),
+            "yhat",
+            (F.col("yhat") + factor * radius).alias("yhat_upper"),
+            (F.col("yhat") - factor * radius).alias("yhat_lower"),
+        )
+    )

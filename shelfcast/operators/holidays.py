@@ -7,6 +7,11 @@ from shelfcast.columns import SERIES_DAY
 from shelfcast.functions.stats import ratio_if_positive
 from shelfcast.operators.history import complete_rows, without_nulls
 
+# A calendar up to this size is sent whole to every task. A larger one is joined by a shuffle.
+MAX_CARRIED_BYTES = 8 << 20
+# About what a name on a day takes beside its letters.
+_ENTRY_BYTES = 64
+
 
 def holiday_calendar(holidays: DataFrame) -> DataFrame:
     """One row for each covered day ``ds``, with the sorted names of its ``holidays``.
@@ -25,28 +30,17 @@ def holiday_calendar(holidays: DataFrame) -> DataFrame:
     )
 
 
-def with_holidays(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add ``is_holiday`` and the day's ``holidays`` (null if none) to rows with a ``ds``."""
-    # The calendar has one row for each day, however many rows it is joined to.
-    joined = rows.join(F.broadcast(calendar), "ds", "left")
-    return joined.withColumn("is_holiday", F.col("holidays").isNotNull())
-
+def can_be_carried(calendar: DataFrame) -> bool:
+    """Whether the calendar is small enough to broadcast or collect."""
+    names = calendar.select(F.explode("holidays").alias("name"))
+    size = names.agg(F.sum(F.octet_length("name") + _ENTRY_BYTES)).first()[0]
+    return (size or 0) <= MAX_CARRIED_BYTES
 
-def days_by_holiday(calendar: DataFrame, max_names: int = 1000) -> dict[str, list[int]]:
-    """Each holiday's covered days, counted from 1970, for a model to carry into its tasks.
 
-    A model learns one effect for each name, so more than ``max_names`` of them are refused.
-    """
-    rows = (
-        calendar.select(F.explode("holidays").alias("holiday"), "ds")
-        .groupBy("holiday")
-        .agg(F.collect_list(F.unix_date("ds")))
-        .limit(max_names + 1)
-        .collect()
-    )
-    if len(rows) > max_names:
-        raise ValueError(f"the calendar has more than {max_names} different holidays")
-    return dict(sorted(rows))
+def with_holidays(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add ``is_holiday`` and the day's ``holidays`` (null if none) to rows with a ``ds``."""
+    days = F.broadcast(calendar) if can_be_carried(calendar) else calendar
+    return rows.join(days, "ds", "left").withColumn("is_holiday", F.col("holidays").isNotNull())
 
 
 def holiday_uplift(sales: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -60,7 +54,7 @@ def holiday_uplift(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     on_holiday = F.col("date") == F.col("ds")
     pairs = (
         complete_rows(sales)
-        .join(F.broadcast(dates), "date")
+        .join(F.broadcast(dates) if can_be_carried(calendar) else dates, "date")
         .groupBy(*SERIES_DAY)
         .agg(
             F.sum(F.when(on_holiday, F.col("sales"))).alias("y"),

@@ -50,17 +50,19 @@ def from_packed(blocks: pa.ListArray) -> Histories:
     return Histories(days, y, bounds[_bounds(blocks.value_lengths().to_numpy())])
 
 
-def solver(solve: Callable[[np.ndarray, np.ndarray], dict], schema: str) -> Callable[..., Column]:
+def solver(solve: Callable[..., dict], schema: str) -> Callable[..., Column]:
     """Turn a numeric routine for one series into a column function of its packed days.
 
-    ``solve`` gets the ascending days and their y, and returns the fields of ``schema``. Series
-    reach Python in Arrow batches, which Spark bounds in rows and bytes.
+    ``solve`` gets the ascending days, their y and the values of any further columns, and returns
+    the fields of ``schema``. Series reach Python in Arrow batches, which Spark bounds in rows and
+    bytes.
     """
     result_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(result_type)
 
-    def solve_batch(blocks: pa.Array) -> pa.Array:
-        return pa.array([solve(days, y) for days, y in from_packed(blocks).each()], arrow_type)
+    def solve_batch(blocks: pa.Array, *further: pa.Array) -> pa.Array:
+        inputs = zip(from_packed(blocks).each(), *(column.to_pylist() for column in further))
+        return pa.array([solve(*history, *values) for history, *values in inputs], arrow_type)
 
     return F.arrow_udf(solve_batch, result_type)
 

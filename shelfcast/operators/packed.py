@@ -49,6 +49,24 @@ def pack_blocks(blocks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
+def spread_out(stored: DataFrame) -> DataFrame:
+    """Stored packed series on enough partitions to busy every core; they are small but slow."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, *SERIES)
+
+
+def until(series: DataFrame, cutoff: Day) -> DataFrame:
+    """The packed series as they stood before ``cutoff``; one that began later has no days."""
+    newest = F.try_element_at("blocks", F.lit(-1))
+    return series.withColumn("blocks", days_before(cutoff)).withColumns(
+        {
+            "first_day": F.when(F.size("blocks") > 0, F.col("first_day")),
+            "last_day": F.date_add(newest.start, F.length(F.bin(newest.seen)) - 1),
+            "n_days": count_days("blocks").cast("long"),
+        }
+    )
+
+
 def unpack(series: DataFrame, days: Column | None = None) -> DataFrame:
     """One row with ``ds`` and ``y`` for each of ``days``, beside the series' other columns."""
     # Chosen inside the generator, the days would keep Spark from compiling the loop. An outer

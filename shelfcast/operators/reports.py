@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
-from shelfcast.functions.dates import month_start, utc_midnight
+from shelfcast.functions.dates import SECONDS_PER_DAY, month_start, utc_midnight
 from shelfcast.operators.blocks import (
     block_days,
     blocks_between,
@@ -21,6 +21,7 @@ from shelfcast.operators.blocks import (
 from shelfcast.operators.hierarchy import NODE, TOTAL_LEVELS, on_levels
 from shelfcast.operators.history import complete_rows, without_nulls
 from shelfcast.operators.series import over_series
+from shelfcast.sources.storage import materialise
 
 # Model column names and what the business calls them.
 BUSINESS_NAMES = {
@@ -33,10 +34,15 @@ BUSINESS_NAMES = {
 # The close-up of a forecast, in days before its last: from a year and a half to the horizon.
 CLOSE_UP_FROM_DAYS = 545
 CLOSE_UP_TO_DAYS = 90
+# The spans of up to this many series are broadcast, to drop other sales before they are shuffled.
+MAX_BROADCAST_SPANS = 2_000_000
 
 
 def dated_forecasts(archive: DataFrame) -> DataFrame:
-    """The rows of a forecast archive with ``ds`` as a date."""
+    """The rows of a forecast archive with ``ds`` as a date; that of an instant is taken in UTC."""
+    if dict(archive.dtypes)["ds"] == "timestamp":
+        days = F.floor(F.unix_seconds("ds") / SECONDS_PER_DAY).cast("int")
+        return archive.withColumn("ds", F.date_from_unix_date(days))
     return archive.withColumn("ds", F.col("ds").cast("date"))
 
 
@@ -67,14 +73,35 @@ def forecast_in_force(forecasts: DataFrame) -> DataFrame:
     return ahead_of_run(forecasts).groupBy(*SERIES_DAY).agg(*newest)
 
 
+def series_spans(forecasts: DataFrame) -> DataFrame:
+    """The ``first_ds`` and ``last_ds`` predicted for each series, computed once."""
+    extremes = F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds")
+    return materialise(forecasts.groupBy(*SERIES).agg(*extremes))
+
+
+def sales_within_spans(sales: DataFrame, spans: DataFrame, lag: int = 0) -> DataFrame:
+    """At least the complete sales rows that, moved ``lag`` days ahead, lie in their series' span.
+
+    The extent of all spans reaches the scan as a filter. One ended series can stretch that over
+    years, so each series is also cut to its own; with too many series, a later join has to do so.
+    """
+    n_series, first, last = spans.agg(F.count("*"), F.min("first_ds"), F.max("last_ds")).first()
+    in_extent = F.col("date").between(*(F.date_sub(F.lit(day), lag) for day in (first, last)))
+    rows = complete_rows(sales).where(in_extent).withColumn("date", F.date_add("date", lag))
+    if n_series > MAX_BROADCAST_SPANS:
+        return rows
+    within = rows.join(F.broadcast(spans), SERIES).where("date BETWEEN first_ds AND last_ds")
+    return within.select(rows.columns)
+
+
 def with_actuals(forecasts: DataFrame, sales: DataFrame, **earlier: int) -> DataFrame:
     """Each prediction once, with ``y``: the units sold on its day, or null if there are no sales.
 
     Each keyword adds a column of that name with the units sold the given number of days earlier.
     """
-    lags = {"y": 0, **earlier}
-    histories = {name: _history_for(forecasts, sales, lag) for name, lag in lags.items()}
-    return _predicted_days(_forecast_blocks(forecasts), **histories)
+    spans, lags = series_spans(forecasts), {"y": 0, **earlier}
+    sold = {name: sum_in_blocks(sales_within_spans(sales, spans, lags[name])) for name in lags}
+    return _predicted_days(_forecast_blocks(forecasts), **sold)
 
 
 def outcomes(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
@@ -140,7 +167,8 @@ def close_ups_with_actuals(
         F.date_sub("last_day", from_days),
         F.date_sub("last_day", to_days),
     )
-    return _predicted_days(recent, y=_history_for(forecasts, sales))
+    history = sum_in_blocks(sales_within_spans(sales, series_spans(forecasts)))
+    return _predicted_days(recent, y=history)
 
 
 def monthly_totals(forecasts: DataFrame) -> DataFrame:
@@ -209,16 +237,6 @@ def _forecast_blocks(forecasts: DataFrame) -> DataFrame:
     return in_blocks(forecasts, ["training_date", *SERIES], values)
 
 
-def _history_for(forecasts: DataFrame, sales: DataFrame, lag: int = 0) -> DataFrame:
-    """The history in blocks, moved ``lag`` days ahead, over the span of the ``forecasts``.
-
-    The span reaches the scan as a filter, so other sales are not even read.
-    """
-    span = [forecasts.select(F.date_sub(extreme("ds"), lag)).scalar() for extreme in (F.min, F.max)]
-    within = complete_rows(sales).where(F.col("date").between(*span))
-    return sum_in_blocks(within.withColumn("date", F.date_add("date", lag)))
-
-
 def _predicted_days(blocks: DataFrame, **histories: DataFrame) -> DataFrame:
     """Rows of forecast blocks, each with a column for its day's y in each of the ``histories``."""
     for name, history in histories.items():

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.history import complete_rows, without_nulls
@@ -12,13 +12,19 @@ from shelfcast.operators.profile import distinct_stores
 
 def store_header(sales: DataFrame) -> list[int]:
     """The stores that head a wide table, ascending; refuses more than Spark allows a pivot."""
-    limit = int(sales.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    limit = _widest_header(sales.sparkSession)
     stores = distinct_stores(without_nulls(sales, "store")).take(limit + 1)
     if len(stores) > limit:
-        raise ValueError(f"more than {limit} stores: name the ones to show side by side")
+        raise ValueError(f"more than {limit} stores: show them in several tables, see header_pages")
     return [row.store for row in stores]
 
 
+def header_pages(spark: SparkSession, stores: Sequence[int]) -> list[Sequence[int]]:
+    """Any number of ``stores``, cut into headers that are no wider than Spark allows a pivot."""
+    limit = _widest_header(spark)
+    return [stores[start : start + limit] for start in range(0, max(len(stores), 1), limit)]
+
+
 def wide_history(sales: DataFrame, stores: Sequence[int] | None = None) -> DataFrame:
     """Units for each item and day. ``stores`` is the header and defaults to all stores."""
     return _side_by_side(sales, ["item", "ds"], _header(sales, stores))
@@ -50,6 +56,10 @@ def store_totals_wide(sales: DataFrame, stores: Sequence[int] | None = None) ->
     return _side_by_side(complete, ["ds"], _header(sales, stores)).orderBy("ds")
 
 
+def _widest_header(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.pivotMaxValues"))
+
+
 def _header(sales: DataFrame, stores: Sequence[int] | None) -> Sequence[int]:
     return store_header(sales) if stores is None else stores
 

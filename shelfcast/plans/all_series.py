@@ -10,10 +10,13 @@ from shelfcast.functions.stats import error_measures, forecast_error
 from shelfcast.models import seasonal
 from shelfcast.models.seasonal_fit import Settings
 from shelfcast.operators.history import dated_rows
+from shelfcast.operators.holidays import holiday_calendar
 from shelfcast.operators.packed import pack
 from shelfcast.operators.reports import as_published, with_business_names
 from shelfcast.plans.job import Job
-from shelfcast.sources.sales_files import InputFormat, read_sales
+from shelfcast.plans.model_registry import ModelRegistry
+from shelfcast.sources.sales_files import InputFormat, read_holidays, read_sales
+from shelfcast.sources.storage import materialise
 
 
 def forecast_all_series(
@@ -24,16 +27,30 @@ def forecast_all_series(
     training_date: date | None = None,
     input_format: InputFormat | None = None,
     settings: Settings = seasonal.DEFAULTS,
+    holidays_path: str | None = None,
+    save_models: bool = False,
 ) -> Job:
     """Forecast every series and publish the table and its business report.
 
     Writes ``forecasts`` and offers it to SQL as ``new_forecasts``. The same rows under business
     names are the ``report``. Its subfolder ``observed=true`` holds the complete rows, the days
     with sales, and reads on its own. ``training_date`` defaults to today.
+
+    With ``holidays_path``, each holiday in that table gets its own effect. With ``save_models``,
+    the same fit is kept as the registry ``models``, which answers requests later.
     """
     job = Job("forecast_all_series", output_dir)
     sales = read_sales(spark, input_path, input_format)
-    forecasts = _write_forecasts(job, sales, horizon, training_date or date.today(), settings)
+    calendar = holiday_calendar(read_holidays(spark, holidays_path)) if holidays_path else None
+    fitted = seasonal.fit(pack(sales, keep_unknown_days=True), settings, calendar)
+    fitted = materialise(fitted) if save_models else fitted
+    rows = seasonal.forecast(fitted, horizon, calendar)
+    forecasts = job.write("forecasts", as_published(rows, training_date or date.today()))
+    if save_models:
+        registry = ModelRegistry(spark, f"{job.output_dir}/models")
+        registry.setup.settle(settings, calendar)
+        registry.save(fitted)
+        job.report(unconverged_models=seasonal.count_unconverged(fitted))
     forecasts.createOrReplaceTempView("new_forecasts")
     report = with_business_names(forecasts)
     # Two filtered writes spare the sort that a write partitioned by a column would take.
@@ -62,7 +79,8 @@ def forecast_with_run_log(
     job = Job("forecast_with_run_log", output_dir)
     training_date = training_date or date.today()
     sales = read_sales(spark, input_path, input_format)
-    forecasts = _write_forecasts(job, sales, horizon, training_date, settings)
+    rows = seasonal.forecast(seasonal.fit(pack(sales, keep_unknown_days=True), settings), horizon)
+    forecasts = job.write("forecasts", as_published(rows, training_date))
     job.write("run_log", run_log(sales, forecasts, horizon, training_date))
     return job.finish()
 
@@ -129,10 +147,3 @@ def run_log(sales: DataFrame, forecasts: DataFrame, horizon: int, training_date:
             F.col("rmse").alias("sigma"),
         )
     )
-
-
-def _write_forecasts(
-    job: Job, sales: DataFrame, horizon: int, training_date: date, settings: Settings
-) -> DataFrame:
-    fitted = seasonal.fit(pack(sales, keep_unknown_days=True), settings)
-    return job.write("forecasts", as_published(seasonal.forecast(fitted, horizon), training_date))

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.columns import SERIES
 from shelfcast.operators import profile, wide
 from shelfcast.operators.history import as_sales, daily_history
 from shelfcast.plans.job import Job
 from shelfcast.sources.sales_files import InputFormat, read_sales
+from shelfcast.sources.storage import materialise
 
 
 def explore_stores_and_items(
@@ -19,25 +22,32 @@ def explore_stores_and_items(
 ) -> Job:
     """Turn raw sales into rankings, a daily history, its summary and per-store wide tables.
 
-    ``stores`` heads the wide tables and defaults to all stores. The input is read once: every
-    other table is made from the written ``daily_history``.
+    ``stores`` heads the wide tables and defaults to all stores. Those beyond the width that Spark
+    allows a pivot go into further wide tables, whose names end in ``_2``, ``_3`` and so on. The
+    input is read once: every other table is made from the written ``daily_history``.
     """
     job = Job("explore_stores_and_items", output_dir)
     history = job.write("daily_history", daily_history(read_sales(spark, input_path, input_format)))
     sales = as_sales(history)
-    header = wide.store_header(sales) if stores is None else stores
-    job.write_together(
-        history_summary=profile.describe(history),
-        stores=profile.distinct_stores(sales),
-        distinct_items=profile.distinct_items(sales),
-        top_store_items=profile.top_store_items(sales),
-        wide_history=wide.wide_history(sales, header),
-        store_totals_wide=wide.store_totals_wide(sales, header),
-    )
-    job.write("wide_history_without_item", job.tables["wide_history"].drop("item"))
+    totals = materialise(sales.groupBy(*SERIES).agg(F.sum("sales").alias("sales")))
+    found = [row.store for row in profile.distinct_stores(totals).collect()]
+    header = [store for store in found if store is not None] if stores is None else list(stores)
+    tables = {
+        "history_summary": lambda: profile.describe(history),
+        "stores": profile.distinct_stores(totals),
+        "distinct_items": profile.distinct_items(totals),
+        "top_store_items": profile.top_store_items(totals),
+    }
+    for number, page in enumerate(wide.header_pages(spark, header), 1):
+        suffix = f"_{number}" if number > 1 else ""
+        tables[f"wide_history{suffix}"] = wide.wide_history(sales, page)
+        tables[f"store_totals_wide{suffix}"] = wide.store_totals_wide(sales, page)
+    job.write_together(**tables)
+    for name in [name for name in tables if name.startswith("wide_history")]:
+        job.write(name.replace("history", "history_without_item"), job.tables[name].drop("item"))
     job.report(
-        distinct_stores=job.tables["stores"].count(),
+        distinct_stores=found,
         distinct_items=job.tables["distinct_items"].first()[0],
-        stores_shown=list(header),
+        stores_shown=header,
     )
     return job.finish()

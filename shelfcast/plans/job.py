@@ -2,15 +2,18 @@
 
 import logging
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.storage import save_csv, save_parquet
 
 log = logging.getLogger("shelfcast")
 
+_MAX_WRITES_AT_ONCE = 8
+
 
 class Job:
     """One run of a job. ``tables`` reads back what it wrote and ``figures`` is what it reported.
@@ -35,11 +38,18 @@ class Job:
         self.tables[name] = save_csv(rows, f"{self.output_dir}/{name}")
         return self.tables[name]
 
-    def write_together(self, **tables: DataFrame) -> list[DataFrame]:
-        """Write independent Parquet tables at the same time, so small ones share the cluster."""
-        with ThreadPoolExecutor(len(tables)) as pool:
+    def write_together(self, **tables: DataFrame | Callable[[], DataFrame]) -> list[DataFrame]:
+        """Write independent Parquet tables at the same time, so small ones share the cluster.
+
+        A table that takes Spark jobs of its own to set up is best given as a function.
+        """
+
+        def write(name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+            return self.write(name, rows if isinstance(rows, DataFrame) else rows())
+
+        with ThreadPoolExecutor(min(len(tables), _MAX_WRITES_AT_ONCE)) as pool:
             writes = [
-                pool.submit(inheritable_thread_target(rows.sparkSession)(self.write), name, rows)
+                pool.submit(inheritable_thread_target(SparkSession.active())(write), name, rows)
                 for name, rows in tables.items()
             ]
             return [write.result() for write in writes]

@@ -8,6 +8,7 @@ from shelfcast.columns import PREDICTION, SERIES
 from shelfcast.models import seasonal
 from shelfcast.models.seasonal_fit import MODEL_SCHEMA
 from shelfcast.operators.skew import salted_lookup
+from shelfcast.plans.model_setup import StoredSetup
 from shelfcast.sources.keyed_table import KeyedTable
 
 # A copy of a model weighs as much as some fifty requests, so shards of this size add little.
@@ -15,12 +16,13 @@ _REQUESTS_PER_SHARD = 2000
 
 
 class ModelRegistry:
-    """The latest seasonal model of every series, stored under ``path``."""
+    """The latest seasonal model of every series, stored under ``path`` with their ``setup``."""
 
     def __init__(self, spark: SparkSession, path: str):
         model_type = StructType.fromDDL(MODEL_SCHEMA).simpleString()
         schema = f"store bigint, item bigint, model {model_type}"
         self.table = KeyedTable(spark, path, SERIES, schema)
+        self.setup = StoredSetup(spark, path)
 
     def save(self, fitted: DataFrame) -> None:
         """Store the models of ``seasonal.fit``, replacing earlier ones of the same series."""
@@ -30,9 +32,16 @@ class ModelRegistry:
         """The stored ``store, item, model`` rows."""
         return self.table.read()
 
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """``answer_requests`` from the stored models and their calendar."""
+        calendar = self.setup.read().calendar if self.setup.exists() else None
+        return answer_requests(requests, self.load(), calendar)
 
-def answer_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
-    """One answer for each request, for any date, from ``models`` alone.
+
+def answer_requests(
+    requests: DataFrame, models: DataFrame, calendar: DataFrame | None = None
+) -> DataFrame:
+    """One answer for each request, for any date, from ``models`` and their calendar alone.
 
     ``status`` is "invalid" for a request without date, store or item, "unknown" for a series
     without a model, and otherwise "ok". A much-requested series is spread over several tasks.
@@ -42,5 +51,5 @@ def answer_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
     matched = salted_lookup(
         requests, models.select(*SERIES, "model"), SERIES, "request_id", _REQUESTS_PER_SHARD
     )
-    answers = seasonal.predict(matched.withColumn("ds", F.col("date")))
+    answers = seasonal.predict(matched.withColumn("ds", F.col("date")), calendar)
     return answers.select("request_id", "date", *SERIES, status.alias("status"), *PREDICTION)

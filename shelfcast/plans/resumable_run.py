@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
-from shelfcast.models import seasonal
+from shelfcast.models.seasonal_fit import Settings
 from shelfcast.operators.packed import PACKED_SCHEMA
+from shelfcast.plans.model_setup import Setup, StoredSetup
 from shelfcast.sources.storage import Folder, no_rows
 
 _OUTPUT_SCHEMA = (
@@ -41,8 +42,18 @@ class ResumableRun:
         self._horizon = horizon
         self._chunks = chunks
 
-    def attempt(self, series: DataFrame, max_chunks: int | None = None) -> bool:
-        """Forecast the unfinished chunks, or ``max_chunks`` of them; tell whether all are done."""
+    def attempt(
+        self,
+        series: DataFrame,
+        max_chunks: int | None = None,
+        settings: Settings | None = None,
+        calendar: DataFrame | None = None,
+    ) -> bool:
+        """Forecast the unfinished chunks, or ``max_chunks`` of them; tell whether all are done.
+
+        The first attempt's settings and calendar hold for all later ones, which refuse others.
+        """
+        setup = StoredSetup(self._spark, self._root.path).settle(settings, calendar)
         if not self._root.has("input"):
             chunk = F.pmod(F.xxhash64(*SERIES), F.lit(self._chunks))
             self._root.add("input", series.withColumn("chunk", chunk), partition_by="chunk")
@@ -52,7 +63,7 @@ class ResumableRun:
         if finished and pending:
             number += self.published().agg(F.coalesce(F.max("attempt"), F.lit(0))).first()[0]
         for name in pending[:max_chunks]:
-            self._forecasts.add(name, self._forecast_chunk(name, number))
+            self._forecasts.add(name, self._forecast_chunk(name, number, setup))
         return max_chunks is None or len(pending) <= max_chunks
 
     def published(self) -> DataFrame:
@@ -61,9 +72,9 @@ class ResumableRun:
             return no_rows(self._spark, _OUTPUT_SCHEMA)
         return self._spark.read.schema(_OUTPUT_SCHEMA).parquet(self._forecasts.path).drop("chunk")
 
-    def _forecast_chunk(self, name: str, attempt: int) -> DataFrame:
+    def _forecast_chunk(self, name: str, attempt: int, setup: Setup) -> DataFrame:
         series = self._spark.read.schema(PACKED_SCHEMA).parquet(self._input.child(name))
-        return seasonal.forecast_ahead(seasonal.fit(series), self._horizon).select(
+        return setup.forecast_ahead(series, self._horizon).select(
             *SERIES_DAY,
             *PREDICTION,
             F.lit(self._training_date).alias("training_date"),

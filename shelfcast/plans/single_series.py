@@ -70,7 +70,7 @@ def outlook_for_one_series(
 def _profile_and_forecast(
     job: Job, sales: DataFrame, store: int, item: int, horizon: int, settings: Settings
 ) -> DataFrame:
-    fitted = seasonal.fit(pack(of_series(sales, store, item)))
+    fitted = seasonal.fit(pack(of_series(sales, store, item)), settings)
     by_day, components = job.write_together(
         sales_by_day=profile.sales_by_day(sales), components=seasonal.forecast(fitted, horizon)
     )

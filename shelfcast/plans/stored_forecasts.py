@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
-from shelfcast.models import seasonal
+from shelfcast.models.seasonal_fit import Settings
 from shelfcast.operators.history import sales_with_feed, unique_messages
 from shelfcast.operators.packed import pack
 from shelfcast.operators.reports import without_copies
+from shelfcast.plans.model_setup import Setup, StoredSetup
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.storage import checkpoint
 
@@ -51,15 +52,22 @@ class RefreshedForecasts:
             " yhat_lower double, training_date date, feed_digest bigint"
         )
         self.table = KeyedTable(spark, path, SERIES, schema)
+        self._setup = StoredSetup(spark, path)
         self._horizon = horizon
 
     def exists(self) -> bool:
         """Whether any forecasts have been published."""
         return self.table.exists()
 
-    def publish(self, sales: DataFrame, training_date: date) -> None:
-        """Forecast every series in ``sales``."""
-        self._refit(pack(sales), training_date)
+    def publish(
+        self,
+        sales: DataFrame,
+        training_date: date,
+        settings: Settings | None = None,
+        calendar: DataFrame | None = None,
+    ) -> None:
+        """Forecast every series in ``sales``. All refreshes keep these settings and calendar."""
+        self._refit(pack(sales), training_date, self._setup.settle(settings, calendar))
 
     def refresh(self, sales: DataFrame, feed: DataFrame, training_date: date) -> int:
         """Refit the series whose messages changed, replace all their rows, and count them.
@@ -79,13 +87,13 @@ class RefreshedForecasts:
             rows = sales_with_feed(sales, feed)
             if count <= MAX_BROADCAST_SERIES:
                 rows = rows.join(F.broadcast(changed), SERIES, "left_semi")
-            self._refit(pack(rows).join(changed, SERIES), training_date)
+            self._refit(pack(rows).join(changed, SERIES), training_date, self._setup.settle())
         return count
 
     def read(self) -> DataFrame:
         """The current forecasts, each with the date of its fit."""
         return self.table.read().drop("feed_digest")
 
-    def _refit(self, series: DataFrame, training_date: date) -> None:
-        rows = seasonal.forecast_ahead(seasonal.fit(series), self._horizon)
+    def _refit(self, series: DataFrame, training_date: date, setup: Setup) -> None:
+        rows = setup.forecast_ahead(series, self._horizon)
         self.table.upsert(rows.withColumn("training_date", F.lit(training_date)))

@@ -6,47 +6,60 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
+from shelfcast.columns import HORIZON_DAYS, SERIES_DAY
 from shelfcast.models import clusters, pooled, seasonal, validation
+from shelfcast.models.seasonal import DEFAULTS
+from shelfcast.models.seasonal_fit import Settings
 from shelfcast.plans.job import Job
 
 
 def backtest(
-    series: DataFrame, output_dir: str, cutoffs: Sequence[date], horizon: int = HORIZON_DAYS
+    series: DataFrame,
+    output_dir: str,
+    cutoffs: Sequence[date],
+    horizon: int = HORIZON_DAYS,
+    settings: Settings = DEFAULTS,
 ) -> Job:
     """Refit at each cutoff; write the out-of-sample ``predictions`` and their ``metrics``."""
     job = Job("backtest", output_dir)
-    predictions = job.write("predictions", validation.backtest(series, cutoffs, horizon))
-    job.write("metrics", validation.backtest_metrics(predictions))
+    predictions = validation.backtest(series, cutoffs, horizon, settings=settings)
+    job.write("metrics", validation.backtest_metrics(job.write("predictions", predictions)))
     return job.finish()
 
 
-def tune(series: DataFrame, output_dir: str, test_days: int = HORIZON_DAYS) -> Job:
+def tune(
+    series: DataFrame, output_dir: str, test_days: int = HORIZON_DAYS, settings: Settings = DEFAULTS
+) -> Job:
     """Try each candidate; write its ``predictions``, the ``scores`` and the ``chosen_settings``."""
     job = Job("tune", output_dir)
-    predictions = job.write("predictions", validation.candidate_predictions(series, test_days))
-    scores = job.write("scores", validation.score_candidates(predictions))
-    job.write("chosen_settings", scores.where("chosen").select(*SERIES, *validation.CANDIDATE))
+    predictions = validation.candidate_predictions(series, test_days, settings=settings)
+    scores = validation.score_candidates(job.write("predictions", predictions))
+    job.write("chosen_settings", validation.chosen_candidates(job.write("scores", scores)))
     return job.finish()
 
 
-def find_bends(series: DataFrame, output_dir: str) -> Job:
+def find_bends(series: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> Job:
     """Fit every series once; write the ``fitted`` series with their models, and their ``bends``."""
     job = Job("find_bends", output_dir)
-    fitted = job.write("fitted", seasonal.fit(series))
+    fitted = job.write("fitted", seasonal.fit(series, settings))
     job.write("bends", seasonal.trend_bends(fitted))
+    job.report(unconverged_models=seasonal.count_unconverged(fitted))
     return job.finish()
 
 
 def train_pooled_model(
-    sales: DataFrame, output_dir: str, cutoff: date, horizon: int = HORIZON_DAYS
+    sales: DataFrame,
+    output_dir: str,
+    cutoff: date,
+    horizon: int = HORIZON_DAYS,
+    level_days: int = pooled.LEVEL_DAYS,
 ) -> Job:
     """Train one ``model`` on the days before ``cutoff`` and test its ``predictions`` on the next.
 
     Reports the held-out ``mae`` beside ``mean_mae``, that of each series' earlier mean.
     """
     job = Job("train_pooled_model", output_dir)
-    model = job.write("model", pooled.fit(sales.where(F.col("date") < cutoff)))
+    model = job.write("model", pooled.fit(sales.where(F.col("date") < cutoff), level_days))
     held_out = pooled.predict_from(model, sales, cutoff, horizon)
     predictions = job.write("predictions", held_out.select(*SERIES_DAY, "y", "yhat", "mean_y"))
     job.report(**pooled.holdout_errors(predictions).first().asDict())
@@ -57,5 +70,6 @@ def cluster_by_season(monthly: DataFrame, output_dir: str, count: int = 5) -> Jo
     """Cluster the series of a monthly history; write the ``members`` and the ``centres``."""
     job = Job("cluster_by_season", output_dir)
     clustering = clusters.cluster_profiles(clusters.season_profiles(monthly), count)
-    job.write_together(**clustering._asdict())
+    job.write_together(members=clustering.members, centres=clustering.centres)
+    job.report(converged=clustering.converged)
     return job.finish()

@@ -11,15 +11,19 @@ from shelfcast.models import (
     coherent,
     custom,
     fourier,
+    lead_time,
     pooled,
     ratio,
     seasonal,
     smoothing,
     validation,
 )
+from shelfcast.models.seasonal import DEFAULTS
+from shelfcast.models.seasonal_fit import Settings
+from shelfcast.operators.packed import spread_out
 from shelfcast.plans import studies
 from shelfcast.queries.inputs import HISTORY_SQL, HOLDOUT_START, Inputs, output_folder
-from shelfcast.sources.storage import save_parquet
+from shelfcast.sources.storage import materialise, save_parquet
 
 BACKTEST_CUTOFFS = (date(2017, 4, 6), date(2017, 7, 5), HOLDOUT_START)
 
@@ -194,52 +198,66 @@ FROM days d ASOF LEFT JOIN recent r
 
 
 def forecast_components(
-    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every series' forecast explained by its trend, weekly and yearly parts."""
-    rows = seasonal.forecast(seasonal.fit(Inputs(spark, data_dir).series), horizon)
-    return rows.drop("additive_terms", "yhat_upper", "yhat_lower")
+    rows = seasonal.forecast(seasonal.fit(Inputs(spark, data_dir).series, settings), horizon)
+    terms = f"{settings.seasonality_mode}_terms"
+    return rows.select(*SERIES_DAY, "y", "trend", "weekly", "yearly", terms, "yhat")
 
 
 def component_uncertainty(
-    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The full forecast table, with lower and upper bounds for the trend and each season."""
-    fitted = seasonal.fit(Inputs(spark, data_dir).series)
+    fitted = seasonal.fit(Inputs(spark, data_dir).series, settings)
     return seasonal.forecast_with_uncertainty(fitted, horizon)
 
 
 def changepoint_forecast(
-    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = HORIZON_DAYS,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """A forecast whose trend bends where growth changed; the bends are saved too."""
-    job = studies.find_bends(Inputs(spark, data_dir).series, output_folder(spark, output_dir))
+    series, folder = Inputs(spark, data_dir).series, output_folder(spark, output_dir)
+    job = studies.find_bends(series, folder, settings)
     rows = seasonal.forecast(job.tables["fitted"], horizon)
     return rows.select(*SERIES_DAY, "y", "trend", *PREDICTION)
 
 
-def trend_bends(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_bends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which each series' fitted trend bends, and by how much."""
-    return seasonal.trend_bends(seasonal.fit(Inputs(spark, data_dir).series))
+    return seasonal.trend_bends(seasonal.fit(Inputs(spark, data_dir).series, settings))
 
 
-def season_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_curves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The shape of each series' week and year, with bounds, ready to plot."""
-    return seasonal.season_curves(seasonal.fit(Inputs(spark, data_dir).series))
+    return seasonal.season_curves(seasonal.fit(Inputs(spark, data_dir).series, settings))
 
 
-def holiday_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS) -> DataFrame:
+def holiday_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A forecast with learned holiday effects on top of trend and seasons."""
     inputs = Inputs(spark, data_dir)
-    return seasonal.forecast_with_holidays(inputs.series, inputs.calendar, horizon)
+    calendar = materialise(inputs.calendar)
+    rows = seasonal.forecast(seasonal.fit(inputs.series, settings, calendar), horizon, calendar)
+    return rows.select(*SERIES_DAY, "y", "is_holiday", "holiday_effect", *PREDICTION)
 
 
 def pooled_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = HOLDOUT_START,
+    output_dir: str | None = None,
+    level_days: int = pooled.LEVEL_DAYS,
 ) -> DataFrame:
     """One model trained across all stores and items, saved, and tested on held-out days."""
-    sales = Inputs(spark, data_dir).sales
-    job = studies.train_pooled_model(sales, output_folder(spark, output_dir), cutoff)
+    sales, folder = Inputs(spark, data_dir).sales, output_folder(spark, output_dir)
+    job = studies.train_pooled_model(sales, folder, cutoff, level_days=level_days)
     return job.tables["predictions"].select(*SERIES_DAY, "y", "yhat")
 
 
@@ -262,27 +280,43 @@ def rolling_backtest(
     data_dir: str,
     cutoffs: Sequence[date] = BACKTEST_CUTOFFS,
     output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Out-of-sample predictions from refits at past cutoffs; their errors are saved too."""
     series, folder = Inputs(spark, data_dir).series, output_folder(spark, output_dir)
-    return studies.backtest(series, folder, cutoffs).tables["predictions"]
+    return studies.backtest(series, folder, cutoffs, settings=settings).tables["predictions"]
 
 
 def tune_model_per_series(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each series' best seasonality mode and trend shape by held-out error, with the evidence."""
-    job = studies.tune(Inputs(spark, data_dir).series, output_folder(spark, output_dir))
-    return job.tables["scores"]
+    series, folder = Inputs(spark, data_dir).series, output_folder(spark, output_dir)
+    return studies.tune(series, folder, settings=settings).tables["scores"]
 
 
 def tuned_forecast(
-    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = HORIZON_DAYS,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each series' next days under the settings that did best on its held-out days."""
-    series = Inputs(spark, data_dir).series
-    chosen = studies.tune(series, output_folder(spark, output_dir)).tables["chosen_settings"]
-    return validation.forecast_as_chosen(series, chosen, horizon)
+    series = spread_out(materialise(Inputs(spark, data_dir).series))
+    job = studies.tune(series, output_folder(spark, output_dir), settings=settings)
+    return validation.forecast_as_chosen(series, job.tables["chosen_settings"], horizon, settings)
+
+
+def lead_time_demand(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = HOLDOUT_START,
+    spans: Sequence[int] = lead_time.SPANS,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Quantiles of each series' total demand over the next week, four weeks and quarter."""
+    return lead_time.lead_time_demand(Inputs(spark, data_dir).series, cutoff, spans, settings)
 
 
 def shock_impact_estimate(
@@ -290,6 +324,8 @@ def shock_impact_estimate(
     data_dir: str,
     first_day: date = date(2016, 3, 7),
     last_day: date = date(2016, 5, 1),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """What each series would have sold without a demand shock, and the units gained or lost."""
-    return validation.shock_impact(Inputs(spark, data_dir).series, first_day, last_day)
+    series = Inputs(spark, data_dir).series
+    return validation.shock_impact(series, first_day, last_day, settings=settings)

@@ -10,8 +10,9 @@ from shelfcast.operators.holidays import holiday_calendar
 from shelfcast.operators.packed import pack
 from shelfcast.operators.reports import dated_forecasts
 from shelfcast.operators.series import series_days
-from shelfcast.sources.storage import scratch_folder
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.sales_files import read_sales
+from shelfcast.sources.storage import Folder, scratch_folder
+from shelfcast.sources.tables import read_table, table_path
 
 # Default parameters of the named queries: a chain of ten stores whose history closed with 2017.
 STORES = tuple(range(1, 11))
@@ -26,10 +27,18 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    @property
+    def sales_path(self) -> str:
+        """The table ``daily_sales.parquet``, or else the headed CSV ``daily_sales.csv``."""
+        folder = Folder(self.spark, self.data_dir)
+        if not folder.has("daily_sales.parquet") and folder.has("daily_sales.csv"):
+            return folder.child("daily_sales.csv")
+        return table_path(self.data_dir, "daily_sales")
+
     @property
     def sales(self) -> DataFrame:
         """The loaded sales rows, as they are."""
-        return read_table(self.spark, self.data_dir, "daily_sales")
+        return read_sales(self.spark, self.sales_path)
 
     @property
     def history(self) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES_DAY
-from shelfcast.operators import accuracy, reports
+from shelfcast.operators import accuracy, inventory, reports
 from shelfcast.queries.inputs import (
     ACTUALS_SQL,
     FORECASTS_SQL,
@@ -201,3 +201,62 @@ scores AS (
 SELECT *, if(ratio IS NULL, NULL, rank() OVER (PARTITION BY store ORDER BY ratio DESC))::INT AS rank
 FROM scores
 """
+
+
+def calibrate_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.95) -> DataFrame:
+    """The latest run's bounds, corrected by the errors that earlier runs really made."""
+    inputs = Inputs(spark, data_dir)
+    return accuracy.calibrate_intervals(inputs.forecasts, inputs.sales, coverage)
+
+
+CALIBRATE_INTERVALS_SQL = f"""
+WITH {FORECASTS_SQL}, {HISTORY_SQL},
+ahead AS (
+    SELECT *, ((ds - training_date) // 7 + 1)::INT AS lead_week,
+        abs(yhat_upper::DOUBLE - yhat_lower) / 2 AS radius,
+        (SELECT max(training_date) FROM forecasts) AS latest
+    FROM forecasts WHERE ds >= training_date
+),
+cells AS (
+    SELECT store, lead_week, count(*) AS n,
+        list_sort(list(abs(y - yhat::DOUBLE) / radius)) AS scores
+    FROM ahead JOIN history USING (store, item, ds) WHERE ds < latest AND radius > 0 GROUP BY ALL
+),
+factors AS (SELECT * EXCLUDE (scores), scores[(95 * n + 99) // 100] AS score FROM cells)
+SELECT store, item, ds, lead_week, coalesce(n, 0) AS n_scores, if(n >= 20, score, 1) AS factor,
+    yhat, yhat + factor * radius AS yhat_upper, yhat - factor * radius AS yhat_lower
+FROM ahead LEFT JOIN factors USING (store, lead_week) WHERE training_date = latest
+"""
+
+
+def replenishment_replay(spark: SparkSession, data_dir: str, cover: float = 1.1) -> DataFrame:
+    """Weekly ordering from the published forecasts, replayed against what was really sold."""
+    inputs = Inputs(spark, data_dir)
+    return inventory.replay_replenishment(inputs.forecasts, inputs.sales_with_feed, cover)
+
+
+REPLENISHMENT_REPLAY_SQL = f"""
+WITH RECURSIVE {FORECASTS_SQL}, {ACTUALS_SQL},
+days AS (
+    SELECT store, item, ds, date_trunc('week', ds)::DATE AS week,
+        arg_max(yhat, training_date) AS yhat
+    FROM forecasts WHERE training_date <= week GROUP BY ALL
+),
+weeks AS MATERIALIZED (
+    SELECT store, item, week, greatest(1.1 * sum(yhat::DOUBLE), 0) AS target,
+        greatest(sum(y), 0)::BIGINT AS demand,
+        row_number() OVER (PARTITION BY store, item ORDER BY week) AS step
+    FROM days LEFT JOIN actuals USING (store, item, ds)
+    GROUP BY store, item, week HAVING count(*) = 7
+),
+replay AS (
+    SELECT *, 0::DOUBLE AS opening FROM weeks WHERE step = 1
+    UNION ALL
+    SELECT w.*, greatest(greatest(r.opening, r.target) - r.demand, 0)
+    FROM replay r JOIN weeks w ON w.store = r.store AND w.item = r.item AND w.step = r.step + 1
+)
+SELECT store, item, week, target, demand, greatest(target - opening, 0) AS ordered,
+    greatest(demand - opening - ordered, 0) AS lost,
+    greatest(opening + ordered - demand, 0) AS closing_stock
+FROM replay
+"""

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models import seasonal
+from shelfcast.models.seasonal_fit import Settings
 from shelfcast.operators.reports import run_inventory
-from shelfcast.plans.model_registry import ModelRegistry, answer_requests
+from shelfcast.plans.model_registry import ModelRegistry
 from shelfcast.plans.resumable_run import ResumableRun
 from shelfcast.plans.stored_forecasts import CurrentForecasts, RefreshedForecasts
 from shelfcast.plans.stored_history import StoredHistory
@@ -35,9 +36,11 @@ def publish_forecast_runs(
     runs.publish(archive.where(~F.col("training_date").isin(runs.dates())))
     for latest in runs.dates()[-1:]:
         try:
-            runs.publish(archive.where(F.col("training_date") == latest))
+            runs.publish(spark.read.parquet(runs.path_of(latest)))
         except RunExistsError as refusal:
             log.info("a repeat was refused, as it should be: %s", refusal)
+        else:
+            raise RuntimeError(f"the published run of {latest} was not protected from a repeat")
     return run_inventory(runs.read(SCHEMAS["forecast_archive"]))
 
 
@@ -95,12 +98,13 @@ def refresh_changed_forecasts(
     training_date: date = HISTORY_END,
     refresh_date: date = date(2018, 4, 1),
     output_dir: str | None = None,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Publish every series' forecast, then refit only the series that the feed touches."""
     inputs = Inputs(spark, data_dir)
     forecasts = RefreshedForecasts(spark, f"{output_folder(spark, output_dir)}/refreshed_forecasts")
     if not forecasts.exists():
-        forecasts.publish(inputs.sales, training_date)
+        forecasts.publish(inputs.sales, training_date, settings)
     forecasts.refresh(inputs.sales, inputs.feed, refresh_date)
     return forecasts.read()
 
@@ -111,19 +115,24 @@ def forecast_resume_after_stop(
     training_date: date = HISTORY_END,
     chunks: int = 2,
     output_dir: str | None = None,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """A forecast run in two attempts: the first stops halfway, the second does only the rest."""
     series, path = Inputs(spark, data_dir).series, f"{output_folder(spark, output_dir)}/run"
-    ResumableRun(spark, path, training_date, chunks=chunks).attempt(series, chunks // 2)
+    ResumableRun(spark, path, training_date, chunks=chunks).attempt(series, chunks // 2, settings)
     restarted = ResumableRun(spark, path, training_date, chunks=chunks)
     restarted.attempt(series)
     return restarted.published()
 
 
 def score_saved_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Save a model for each series, then answer the forecast requests from the saved models."""
     inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/models"
-    ModelRegistry(spark, path).save(seasonal.fit(inputs.series))
-    return answer_requests(inputs.requests, ModelRegistry(spark, path).load())
+    registry = ModelRegistry(spark, path)
+    registry.save(seasonal.fit(inputs.series, *registry.setup.settle(settings)))
+    return ModelRegistry(spark, path).answer(inputs.requests)

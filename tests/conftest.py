@@ -51,6 +51,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def chain_dir():
     """Five years of a chain of ten stores, with real seasons to find."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

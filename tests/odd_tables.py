@@ -82,7 +82,7 @@ def _sales(random) -> list[tuple]:
             rows.append((day, 2, 1, int(random.poisson(shock * demand(day, bend=1)))))
         if day >= date(2017, 5, 3):
             rows.append((day, 3, 1, int(random.poisson(demand(day, 60)))))
-        if t >= 700:
+        if t >= 700 and not 1000 <= t < 1005:
             rows.append((day, 1, 2, 7))
         if random.random() < 0.1:
             rows.append((day, 1, 3, int(random.integers(-1, 5))))

@@ -8,6 +8,7 @@ from shelfcast.columns import SERIES
 from shelfcast.models import clusters
 from shelfcast.operators.history import monthly_history
 from shelfcast.queries.diagnostics import cluster_series_by_season
+from shelfcast.queries.inputs import Inputs
 from tests.support import frame, to_pandas
 
 
@@ -38,3 +39,9 @@ def test_series_of_one_shape_share_a_cluster_whatever_their_size(spark):
     members = to_pandas(clusters.cluster_profiles(profiles).members)
     assert len(members) == 2 and members.cluster.nunique() == 1
     np.testing.assert_allclose(members.distance, 0, atol=1e-12)
+
+
+def test_a_clustering_tells_whether_it_came_to_rest(spark, chain_dir):
+    profiles = clusters.season_profiles(monthly_history(Inputs(spark, chain_dir).sales))
+    assert clusters.cluster_profiles(profiles).converged
+    assert not clusters.cluster_profiles(profiles, max_steps=1).converged

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from shelfcast.columns import SERIES, SERIES_DAY
+from shelfcast.models import pooled
 from shelfcast.models.validation import CANDIDATE
 from shelfcast.operators.hierarchy import LEVEL_KEYS, TOTAL_LEVELS
 from shelfcast.plans import studies
@@ -17,7 +18,9 @@ from tests.support import (
     assert_same_rows,
     assert_sound_bounds,
     coverage,
+    days_from,
     error_against_earlier_mean,
+    frame,
     horizon_of,
     long_series,
     to_pandas,
@@ -114,6 +117,49 @@ def test_the_pooled_model_beats_the_means_and_says_so(spark, chain_dir, chain_hi
     assert job.figures["mae"] / job.figures["mean_mae"] == pytest.approx(share)
 
 
+def test_a_young_chain_learns_its_week_from_every_series(spark):
+    days = days_from(date(2017, 1, 1), 200)
+    chain = [(day, store, 1, 10 + 10 * (day.weekday() == 5)) for day in days for store in range(10)]
+    model = pooled.fit(frame(spark, chain)).first()
+    np.testing.assert_allclose(model.weekday, [0.877] * 6 + [1.754], atol=0.01)
+    assert model.converged
+    newcomer = [(day, 1, 2, 10 + 20 * (day.weekday() == 0)) for day in days[-21:]]
+    assert pooled.fit(frame(spark, chain + newcomer)).where("item = 1").first() != model
+
+
+def test_short_series_do_not_flatten_the_shared_year(spark):
+    days = days_from(date(2014, 1, 1), 1095)
+    year = 1 + 0.5 * np.cos(2 * np.pi * np.arange(1095) / 365)
+    long = [(day, 1, 0, round(100 * year[t])) for t, day in enumerate(days)]
+    short = [(day, 1, 1 + t // 60, round(100 * year[t])) for t, day in enumerate(days)]
+    week = pooled.fit(frame(spark, long + short)).where("item = 1").first().week
+    assert week[0] / week[26] == pytest.approx(3, rel=0.1)
+
+
+def test_the_quantiles_of_a_span_hold_most_totals(run, chain_dir, chain_history):
+    rows, lead = run("lead_time_demand", chain_dir), (chain_history.ds - CUTOFF).dt.days
+    assert len(rows) == 3 * len(chain_history[lead < 0].groupby(SERIES))
+    for span, own in rows.groupby("span_days"):
+        totals = chain_history[lead.between(0, span - 1)].groupby(SERIES).y.sum(min_count=span)
+        np.testing.assert_array_equal(own.actual, own.join(totals, on=SERIES).y)
+    means = long_series(chain_history[lead < 0]).groupby(SERIES).y.mean()
+    known = rows.join(means, on=SERIES).dropna()
+    assert 0.8 < known.actual.between(known.p05, known.p95).mean() < 0.97
+    assert (known.p95 - known.p05).sum() < 0.4 * known.actual.sum()
+    by_mean = (known.y * known.span_days - known.actual).abs().sum()
+    assert (known.p50 - known.actual).abs().sum() < 0.6 * by_mean
+
+
+def test_the_quantiles_of_a_span_rest_on_earlier_days_alone(run, odd_dir, tmp_path):
+    rows = run("lead_time_demand", odd_dir).drop(columns="actual")
+    altered = run("lead_time_demand", altered_dir(tmp_path, HOLDOUT_START, date.max))
+    assert_same_rows(altered.drop(columns="actual"), rows)
+    assert rows.eval("0 <= p05 <= p50 <= p95").all() and np.isfinite(rows.p95).all()
+    for series, units in odd_tables.CONSTANT.items():
+        own = rows.groupby(SERIES).get_group(series)
+        np.testing.assert_allclose(own.p50, max(units, 0) * own.span_days.astype(float))
+
+
 def test_new_series_borrow_seasons_from_their_donors(run, chain_dir, chain_history):
     rows = run("new_series_forecast", chain_dir)
     earlier = chain_history[chain_history.ds < CUTOFF]

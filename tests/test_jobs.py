@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,9 +10,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shelfcast import cli
-from shelfcast.columns import SALES_COLUMNS, SERIES, SERIES_DAY
-from shelfcast.operators.reports import BUSINESS_NAMES
+from shelfcast.columns import PREDICTION, SALES_COLUMNS, SERIES, SERIES_DAY
+from shelfcast.operators.reports import BUSINESS_NAMES, dated_forecasts
 from shelfcast.plans import all_series, exploration, ingest, single_series
+from shelfcast.plans.model_registry import ModelRegistry
 from shelfcast.sources.tables import table_path
 from tests import odd_tables
 from tests.support import (
@@ -30,7 +32,7 @@ PROFILES = ["sales_by_year", "sales_by_month", "sales_by_weekday"]
 @pytest.fixture(scope="module")
 def sales_csv(tmp_path_factory):
     """The odd sales as a headed CSV file."""
-    path = tmp_path_factory.mktemp("upload") / "sales.csv"
+    path = tmp_path_factory.mktemp("upload") / "daily_sales.csv"
     with path.open("w", newline="") as file:
         csv.writer(file).writerows([SALES_COLUMNS, *odd_tables.build()["daily_sales"]])
     return str(path)
@@ -122,7 +124,43 @@ def test_the_exploration_writes_what_the_queries_return(spark, run, odd_dir, sal
     assert len(job.tables) == 8
     for name, table in job.tables.items():
         assert_same_rows(table, run(queries.get(name, name), odd_dir))
-    assert (job.figures["distinct_stores"], job.figures["distinct_items"]) == (10, 7)
+    assert job.figures["distinct_stores"] == [None, -1, *range(1, 8), 2**40]
+    assert job.figures["distinct_items"] == 7
+
+
+def test_stores_beyond_the_widest_table_go_into_further_ones(spark, sales_csv, tmp_path, configure):
+    configure({"spark.sql.pivotMaxValues": "5"})
+    tables = exploration.explore_stores_and_items(spark, sales_csv, str(tmp_path)).tables
+    assert tables["store_totals_wide"].columns == ["ds", "-1", "1", "2", "3", "4"]
+    assert tables["wide_history_without_item_2"].columns == ["ds", "5", "6", "7", str(2**40)]
+    assert tables["top_store_items"].count() == 10
+
+
+@pytest.mark.parametrize("name", ["series_coverage", "rolling_backtest", "single_series_job"])
+def test_a_named_query_gives_the_same_rows_from_csv(run, odd_dir, sales_csv, name):
+    assert_same_rows(run(name, str(Path(sales_csv).parent)), run(name, odd_dir))
+
+
+def test_the_main_run_takes_a_calendar_and_saves_its_models(spark, odd_dir, sales_csv, tmp_path):
+    holidays = table_path(odd_dir, "holidays")
+    job = all_series.forecast_all_series(
+        spark, sales_csv, str(tmp_path), holidays_path=holidays, save_models=True
+    )
+    published = dated_forecasts(job.tables["forecasts"]).withColumnRenamed("ds", "date")
+    requests = published.selectExpr("xxhash64(date, store, item) AS request_id", "date", *SERIES)
+    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    assert registry.load().where("size(model.holidays) > 0").count() > 0
+    columns = ["date", *SERIES, *PREDICTION]
+    assert_same_rows(registry.answer(requests).select(columns), published.select(columns))
+
+
+@pytest.mark.parametrize("name", ["forecast_one_series", "outlook_for_one_series"])
+def test_the_command_line_passes_settings_to_one_series(spark, sales_csv, tmp_path, name):
+    options = ["--store", "2", "--seasonality-mode", "additive", "--interval-width", "0.8"]
+    cli.main(["job", name, sales_csv, str(tmp_path), *options])
+    rows = to_pandas(spark.read.parquet(str(tmp_path / "components")))
+    assert (rows.multiplicative_terms == 0).all() and rows.additive_terms.std() > 5
+    assert coverage(rows) == pytest.approx(0.8, abs=0.03)
 
 
 def test_ingested_sales_are_offered_to_sql(spark, odd_dir, sales_csv, tmp_path):

@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from shelfcast.operators import reports
 from shelfcast.queries import diagnostics, forecasting, histories, profiles, reporting, upkeep
+from tests.support import assert_same_rows
 
 SHUFFLES = {
     histories.daily_history: 1,
     histories.wide_history: 1,
     histories.rolling_demand: 2,
     histories.fill_history_gaps: 2,
+    diagnostics.series_coverage: 3,
     diagnostics.demand_outliers: 1,
     diagnostics.demand_autocorrelation: 2,
     diagnostics.trend_break_by_series: 2,
@@ -64,11 +67,31 @@ def test_best_sellers_are_cut_down_inside_every_task(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(profiles.top_items_per_store))
 
 
-@pytest.mark.parametrize("query", [forecasting.forecast_components, forecasting.trend_bends])
+@pytest.mark.parametrize(
+    "query",
+    [forecasting.forecast_components, forecasting.trend_bends, forecasting.lead_time_demand],
+)
 def test_each_series_is_fitted_once(plan_of, query):
     assert plan_of(query).count("ArrowEvalPython") == 1
 
 
+def test_the_tuned_forecast_fits_once_on_the_series_that_tuning_packed(plan_of):
+    plan = plan_of(forecasting.tuned_forecast)
+    assert plan.count("ArrowEvalPython") == 1
+    assert "collect_list" not in plan and "daily_sales" not in plan
+
+
+def test_sales_without_a_forecast_are_dropped_before_their_shuffle(
+    spark, plan_of, run, odd_dir, monkeypatch
+):
+    plan, expected = plan_of(reporting.forecast_report), run("forecast_report", odd_dir)
+    assert "BroadcastHashJoin" in plan[plan.rindex("- Exchange ") :]
+    assert "GreaterThanOrEqual(date,2014-05-01)" in plan
+    monkeypatch.setattr(reports, "MAX_BROADCAST_SPANS", 0)
+    assert "Broadcast" not in plan_of(reporting.forecast_report)
+    assert_same_rows(reporting.forecast_report(spark, odd_dir), expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.columns import SERIES, SERIES_DAY
-from shelfcast.models import seasonal
+from shelfcast.models import seasonal, seasonal_fit
 from shelfcast.models.seasonal_fit import Settings, fit_series
-from shelfcast.operators.holidays import days_by_holiday, holiday_calendar
+from shelfcast.operators import holidays as holiday_operators
+from shelfcast.operators.holidays import holiday_calendar
 from shelfcast.operators.packed import pack
 from shelfcast.queries import forecasting
 from shelfcast.queries.inputs import HOLIDAY_DAYS_SQL, Inputs
@@ -51,6 +52,10 @@ def forecast_of(spark, units_by_item, model_settings=seasonal.DEFAULTS):
     return result.assign(truth=truth)
 
 
+def holiday_forecast_of(series, calendar):
+    return seasonal.forecast(seasonal.fit(series, calendar=calendar), calendar=calendar)
+
+
 @pytest.mark.parametrize("name", FORECASTS)
 def test_every_series_gets_its_days_and_a_finite_forecast(run, odd_dir, odd_history, name):
     result = run(name, odd_dir)
@@ -152,15 +157,55 @@ def test_a_learned_holiday_carries_into_the_horizon(spark):
     holidays.append(("Never seen", date(2018, 3, 1), 0, 0))
     rows = [(day, 1, 1, round(demand(day) * (1 + (day in fairs)))) for day in FIVE_YEARS]
     calendar = holiday_calendar(frame(spark, holidays, SCHEMAS["holidays"]))
-    result = to_pandas(seasonal.forecast_with_holidays(pack(frame(spark, rows)), calendar))
+    result = to_pandas(holiday_forecast_of(pack(frame(spark, rows)), calendar))
     effects = result.set_index("ds").holiday_effect
     assert effects[pd.Timestamp(fairs[-1])] == pytest.approx(demand(fairs[-1]), rel=0.15)
     assert effects[pd.Timestamp("2018-03-01")] == 0
 
 
-def test_a_calendar_too_large_to_carry_into_tasks_is_refused(spark, odd_dir):
-    with pytest.raises(ValueError, match="more than 2 different holidays"):
-        days_by_holiday(Inputs(spark, odd_dir).calendar, max_names=2)
+def test_a_calendar_too_large_to_carry_into_tasks_gives_the_same_rows(
+    spark, run, odd_dir, monkeypatch
+):
+    expected, inputs = run("holiday_forecast", odd_dir), Inputs(spark, odd_dir)
+    monkeypatch.setattr(holiday_operators, "MAX_CARRIED_BYTES", 0)
+    rows = holiday_forecast_of(inputs.series, inputs.calendar)
+    assert_same_rows(rows.select(*expected), expected)
+
+
+def test_any_number_of_holidays_may_share_the_days(spark):
+    days = FIVE_YEARS[:400]
+    holidays = [(f"name {number}", days[number % 20 * 19], 0, 0) for number in range(1001)]
+    rows = [(day, 1, 1, 80 if t % 19 == 0 and t < 380 else 40) for t, day in enumerate(days)]
+    calendar = holiday_calendar(frame(spark, holidays, SCHEMAS["holidays"]))
+    result = to_pandas(holiday_forecast_of(pack(frame(spark, rows)), calendar)).dropna()
+    np.testing.assert_allclose(result.holiday_effect, result.y - 40, atol=0.5)
+
+
+def test_only_real_bends_are_reported(spark):
+    noise = np.random.default_rng(0).poisson
+    shapes = [
+        lambda t: 100 + t,
+        lambda t: noise(100 + t / 10),
+        lambda t: 100 + t + 2 * max(t - 913, 0),
+        lambda t: noise(demand(FIVE_YEARS[t], 60, bend=1)),
+    ]
+    rows = [
+        (day, 1, item, int(units(t)))
+        for item, units in enumerate(shapes)
+        for t, day in enumerate(FIVE_YEARS)
+    ]
+    fitted = seasonal.fit(pack(frame(spark, rows)))
+    bends = to_pandas(seasonal.trend_bends(fitted))
+    assert set(bends.item) == {2, 3} and bends.groupby("item").size().max() <= 2
+    assert ((bends.bend_day - pd.Timestamp(FIVE_YEARS[905])).dt.days.abs() < 100).all()
+    assert seasonal.count_unconverged(fitted) == 0
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    days, y = np.arange(1826), np.array([demand(day, bend=1) for day in FIVE_YEARS])
+    assert fit_series(Settings(), seasonal.NO_HOLIDAYS, days, y)["converged"]
+    monkeypatch.setattr(seasonal_fit, "_MAX_STEPS", 1)
+    assert not fit_series(Settings(), seasonal.NO_HOLIDAYS, days, y)["converged"]
 
 
 def test_a_chain_is_fitted_far_better_than_by_lines_with_honest_bounds(run, chain_dir):

@@ -8,9 +8,11 @@ import pytest
 
 from shelfcast.columns import PREDICTION, SERIES, SERIES_DAY
 from shelfcast.models import seasonal
+from shelfcast.models.seasonal_fit import Settings
 from shelfcast.operators.packed import pack
 from shelfcast.plans import stored_forecasts
 from shelfcast.plans.model_registry import ModelRegistry, answer_requests
+from shelfcast.plans.model_setup import SetupChangedError
 from shelfcast.plans.resumable_run import ResumableRun
 from shelfcast.plans.stored_history import StoredHistory
 from shelfcast.queries.inputs import Inputs
@@ -31,6 +33,7 @@ from tests.support import (
 
 NEW_YEAR, SPRING = date(2018, 1, 1), date(2018, 4, 1)
 FORECAST = [*SERIES_DAY, *PREDICTION]
+ADDITIVE = Settings(seasonality_mode="additive", interval_width=0.8)
 
 
 @pytest.fixture
@@ -38,8 +41,9 @@ def inputs(spark, odd_dir):
     return Inputs(spark, odd_dir)
 
 
-def unbroken_run(sales):
-    return seasonal.forecast_ahead(seasonal.fit(pack(sales))).select(*FORECAST)
+def unbroken_run(sales, settings=seasonal.DEFAULTS, calendar=None):
+    fitted = seasonal.fit(pack(sales), settings, calendar)
+    return seasonal.forecast_ahead(fitted, calendar=calendar).select(*FORECAST)
 
 
 def test_merges_may_overlap_repeat_and_stop(spark, run, inputs, tmp_path, monkeypatch):
@@ -85,7 +89,8 @@ def test_a_stopped_run_keeps_whole_series_and_fits_only_the_rest(
     def restarted():
         return ResumableRun(spark, str(tmp_path), NEW_YEAR, chunks=3)
 
-    stop_at_call(monkeypatch, Folder, "publish", 3)
+    # The setup, the input and one chunk are written before the stop.
+    stop_at_call(monkeypatch, Folder, "publish", 4)
     with pytest.raises(Stopped):
         restarted().attempt(inputs.series)
     early = to_pandas(restarted().published())
@@ -102,6 +107,26 @@ def test_a_stopped_run_keeps_whole_series_and_fits_only_the_rest(
     assert files_under(tmp_path) == files
 
 
+def test_a_resumed_run_keeps_its_setup_and_refuses_another(spark, inputs, tmp_path):
+    resumable = ResumableRun(spark, str(tmp_path), NEW_YEAR, chunks=2)
+    assert not resumable.attempt(inputs.series, 1, ADDITIVE, inputs.calendar)
+    with pytest.raises(SetupChangedError, match="additive"):
+        resumable.attempt(inputs.series, settings=Settings())
+    with pytest.raises(SetupChangedError, match="calendar"):
+        resumable.attempt(inputs.series, calendar=inputs.calendar.where("year(ds) > 2013"))
+    assert resumable.attempt(inputs.series)
+    expected = unbroken_run(inputs.sales, ADDITIVE, inputs.calendar)
+    assert_same_rows(resumable.published().select(*FORECAST), expected)
+
+
+def test_a_refresh_keeps_the_setup_of_the_first_forecast(spark, inputs, tmp_path):
+    first, later = (stored_forecasts.RefreshedForecasts(spark, str(tmp_path)) for _ in range(2))
+    first.publish(inputs.sales, NEW_YEAR, ADDITIVE, inputs.calendar)
+    later.refresh(inputs.sales, inputs.feed, SPRING)
+    expected = unbroken_run(inputs.sales_with_feed, ADDITIVE, inputs.calendar)
+    assert_same_rows(later.read().select(*FORECAST), expected)
+
+
 def test_both_attempts_of_the_named_run_publish_series(run, odd_dir):
     rows = run("forecast_resume_after_stop", odd_dir)
     assert set(rows.attempt) == {1, 2} and not rows.duplicated(SERIES_DAY).any()
