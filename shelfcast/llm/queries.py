@@ -78,6 +78,11 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training example for each assistant turn of the conversations."""
+    return chat.expand_replies(read_text_table(spark, data_dir, "conversations"))
+
+
 def audit_examples(examples: DataFrame) -> DataFrame:
     """Read formatted chat examples back, into checksums to hold against their conversations.
 
