@@ -20,6 +20,7 @@ from shelfcast.operators.series import gather, over_series, series_blocks
 from shelfcast.sources.storage import materialise
 
 _MIN_VARIANCE = 1e-9
+_MAX_BROADCAST_TOTALS = 1_000_000
 
 
 def forecast(
@@ -63,12 +64,14 @@ def reconcile(base: DataFrame) -> DataFrame:
     gaps = _beside_their_series(base, series, TOTAL_LEVELS).agg(
         ((F.max("base_yhat") - F.sum("yhat")) / F.sum("variance")).alias("gap")
     )
+    sizes = dict(base.groupBy("level").count().collect())
     for level in TOTAL_LEVELS:
         keys = [*LEVEL_KEYS[level], "ds"]
         share = F.col("gap") * F.col("variance") / len(TOTAL_LEVELS)
         level_gaps = gaps.where(F.col("level") == level).select(*keys, "gap")
-        # The chain has one row for each day of the horizon.
-        joined = series.join(F.broadcast(level_gaps) if level == "chain" else level_gaps, keys)
+        # Few totals would crowd a shuffle, and are broadcast. Many give it keys enough to be even.
+        few = sizes.get(level, 0) <= _MAX_BROADCAST_TOTALS
+        joined = series.join(F.broadcast(level_gaps) if few else level_gaps, keys)
         series = joined.withColumn("yhat", F.col("yhat") + share).drop("gap")
     return _beside_their_series(base, series, ALL_LEVELS).agg(
         F.max("y").alias("y"), F.max("base_yhat").alias("base_yhat"), F.sum("yhat").alias("yhat")

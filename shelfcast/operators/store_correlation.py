@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from shelfcast.operators.blocks import sum_in_blocks
 from shelfcast.operators.history import complete_rows
 from shelfcast.operators.numeric import from_blocks
+from shelfcast.operators.skew import broadcast_if_small
+from shelfcast.sources.storage import materialise
 
 SCHEMA = "item bigint, store_a bigint, store_b bigint, n_days bigint, correlation double"
+_MAX_BROADCAST_ITEMS = 2_000_000
 
 
 def correlate_stores(sales: DataFrame, stores_per_tile: int = 64) -> DataFrame:
@@ -17,12 +20,15 @@ def correlate_stores(sales: DataFrame, stores_per_tile: int = 64) -> DataFrame:
 
     Pairing rows would multiply the history by the number of stores. Instead stores are hashed
     into tiles, and a task compares two tiles of one item as a store-by-day matrix. Its size does
-    not depend on how many stores sell the item, and only finished coefficients leave it.
+    not depend on how many stores sell the item, and only finished coefficients leave it. Each item
+    has just the tiles that its own stores need, so one sold in few stores is not copied at all.
     """
-    n_tiles = sales.select(F.ceil(F.count_distinct("store") / stores_per_tile)).scalar()
+    n_tiles = F.ceil(F.count_distinct("store") / stores_per_tile).alias("n_tiles")
+    widely_sold = materialise(sales.groupBy("item").agg(n_tiles).where("n_tiles > 1"))
     return (
         sum_in_blocks(complete_rows(sales))
-        .withColumn("n_tiles", n_tiles)
+        .join(broadcast_if_small(widely_sold, _MAX_BROADCAST_ITEMS), "item", "left")
+        .fillna({"n_tiles": 1})
         .withColumn("tile", F.pmod(F.hash("store"), "n_tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .selectExpr("*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile")

@@ -269,10 +269,10 @@ def new_series_forecast(
 
 
 def coherent_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Forecasts for series, items, stores and the chain, reconciled so that they add up."""
-    return coherent.forecast(Inputs(spark, data_dir).sales, cutoff)
+    return coherent.forecast(Inputs(spark, data_dir).sales, cutoff, settings=settings)
 
 
 def rolling_backtest(
