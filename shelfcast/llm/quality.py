@@ -5,7 +5,7 @@ with a threshold in place of resampling. Everything here is made of SQL function
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,18 +104,34 @@ def _mean_log_ratio(found: Column, log_ratios: Sequence[float]) -> Column:
 
 
 def _repeat_words(found: Column) -> Column:
-    """Sorting brings equal windows side by side, so the work is not quadratic in a long text."""
+    """Sorting brings equal windows side by side, so the work is not quadratic in a long text.
 
-    def placed(gram: list[Column], start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *gram).alias("gram"), start.alias("start"))
+    All windows are sorted as numbers, a hash above their start. Only those with a twin there are
+    then sorted by their words.
+    """
+
+    def numbered(gram: list[Column], start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*gram), 32) + start
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        gram = F.concat_ws(" ", *(found[start + n] for n in range(_REPEAT_WIDTH)))
+        return F.struct(gram.alias("gram"), start.alias("start"))
+
+    suspects = _twins(windows(found, _REPEAT_WIDTH, numbered), lambda one: F.shiftright(one, 32))
+    starts = _twins(F.transform(suspects, spelled), lambda one: one["gram"])["start"]
+    places = F.transform(starts, lambda at: F.array(*(at + n for n in range(_REPEAT_WIDTH))))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, which must lead their order, is also that of another."""
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
             before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
-            return (window["gram"] == before["gram"]) | (window["gram"] == after["gram"])
+            return (key(item) == key(before)) | (key(item) == key(after))
 
-        starts = F.filter(ordered, has_twin)["start"]
-        places = F.transform(starts, lambda at: F.array(*(at + n for n in range(_REPEAT_WIDTH))))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(windows(found, _REPEAT_WIDTH, placed)), covered)
+    return let(F.sort_array(items), with_twin)
