@@ -15,8 +15,9 @@ from shelfcast.sources.storage import materialise
 # Stands for every language or source that a recipe does not name, null included.
 OTHER = "*"
 
-# A cutoff is narrowed down by the first 12 bits of the order, then by 24, then by all 64.
-_SHIFTS = (52, 40, 0)
+# A cutoff is narrowed down by this many bits of the order at a time.
+_DIGIT_BITS = 8
+_PLAN = "leaf array<string>, leaf_quota bigint, last_epoch int, rest bigint, cutoff bigint"
 
 Node = tuple[str, ...]
 
@@ -57,7 +58,6 @@ def mix_sources(
     Texts are not shuffled and no leaf is sorted. What is collected and broadcast is one row for
     each leaf, so the recipe bounds it.
     """
-    spark = docs.sparkSession
     tokens = F.regexp_count(text_or_empty(), F.lit(WORD)) if tokens is None else tokens
     placed = docs.select(
         F.struct("*").alias("row"),
@@ -76,14 +76,8 @@ def mix_sources(
     for leaf, quota in quotas.items():
         last_epoch, rest = divmod(quota, supply[leaf])
         plan.append({"leaf": leaf, "leaf_quota": quota, "last_epoch": last_epoch, "rest": rest})
-    schema = "leaf array<string>, leaf_quota bigint, last_epoch int, rest bigint, cutoff bigint"
-    for wider, shift in zip((None, *_SHIFTS), _SHIFTS):
-        planned = sizes.join(F.broadcast(constant_rows(spark, plan, schema)), "leaf")
-        found = _narrow_cutoffs(planned, seed, wider, shift)
-        plan = [entry | found.get(entry["leaf"], {}) for entry in plan]
-
     drawn = (
-        placed.join(F.broadcast(constant_rows(spark, plan, schema)), "leaf")
+        _with_plan(placed, _with_cutoffs(plan, sizes, seed))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), "last_epoch")))
         .withColumn("sort_key", _sort_key(seed, "epoch"))
         .where("epoch < last_epoch OR sort_key <= cutoff")
@@ -141,23 +135,35 @@ def _leaf(recipe: Mapping[str, Domain]) -> Column:
     return F.coalesce(*leaves, F.lit(None).cast("array<string>"))
 
 
-def _narrow_cutoffs(
-    planned: DataFrame, seed: int, wider: int | None, shift: int
-) -> dict[Node, dict[str, int]]:
-    """For each leaf, the range of sort keys in which its last epoch reaches ``rest`` tokens.
+def _with_cutoffs(plan: list[dict], sizes: DataFrame, seed: int) -> list[dict]:
+    """Add each leaf's ``cutoff``: the sort key at which its last epoch reaches ``rest`` tokens.
 
-    A range is the keys that agree but for their last ``shift`` bits, and is looked for within the
-    ``wider`` one found before. Returns it as ``cutoff``, with the ``rest`` that it must supply.
+    This is a radix selection. Each pass sums the tokens by the next digit of the key, within the
+    range found before, so a task sees 256 sums of a leaf at most however large that is.
     """
-    key = _sort_key(seed, "last_epoch")
-    if wider is not None:
-        planned = planned.where(F.shiftright(key, wider) == F.col("cutoff"))
-    ranges = planned.groupBy("leaf", "rest", F.shiftright(key, shift).alias("cutoff")).agg(
-        F.sum("n_tokens").alias("held")
-    )
+    key, in_range = _sort_key(seed, "last_epoch"), F.lit(True)
     earlier = F.sum("held").over(Window.partitionBy("leaf").orderBy("cutoff")) - F.col("held")
-    reaching = ranges.withColumn("rest", F.col("rest") - earlier).where("rest BETWEEN 1 AND held")
-    return {tuple(row.leaf): {"cutoff": row.cutoff, "rest": row.rest} for row in reaching.collect()}
+    shift, is_crowded = 64, True
+    while shift:
+        shift = shift - _DIGIT_BITS if is_crowded else 0
+        reaching = (
+            _with_plan(sizes, plan)
+            .where(in_range)
+            .groupBy("leaf", "rest", F.shiftright(key, shift).alias("cutoff"))
+            .agg(F.sum("n_tokens").alias("held"), F.count("*").alias("n_rows"))
+            .withColumn("rest", F.col("rest") - earlier)
+            .where("rest BETWEEN 1 AND held")
+            .collect()
+        )
+        found = {tuple(row.leaf): {"cutoff": row.cutoff, "rest": row.rest} for row in reaching}
+        plan = [entry | found.get(entry["leaf"], {}) for entry in plan]
+        in_range = F.shiftright(key, shift) == F.col("cutoff")
+        is_crowded = any(row.n_rows > 1 << _DIGIT_BITS for row in reaching)
+    return plan
+
+
+def _with_plan(rows: DataFrame, plan: list[dict]) -> DataFrame:
+    return rows.join(F.broadcast(constant_rows(rows.sparkSession, plan, _PLAN)), "leaf")
 
 
 def _sort_key(seed: int, epoch: str) -> Column:
