@@ -1,6 +1,7 @@
 """Shared storage: scratch folders, lineage cuts and writes that never replace anything."""
 
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -73,6 +74,21 @@ def save_parquet(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def parquet_origin(rows: DataFrame) -> str | None:
+    """The Parquet file or folder of which ``rows`` is a plain and whole reading, if it is one."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    path = literal_path(plan.relation().location().rootPaths().head().toString())
+    whole = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return path if set(whole.inputFiles()) == set(rows.inputFiles()) else None
+
+
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write headed CSV files to a path that must not exist, and return what reads back."""
     rows.write.options(**CSV_OPTIONS).csv(path, mode="errorifexists")

@@ -97,6 +97,15 @@ def test_saving_is_an_exact_round_trip_that_refuses_an_existing_target(spark, tm
         save(rows, path)
 
 
+def test_only_a_plain_and_whole_reading_has_a_parquet_origin(spark, tmp_path):
+    rows, path = frame(spark, [(1, DAY, 1), (2, DAY, 2)], SCHEMA), str(tmp_path / "out")
+    stored = storage.save_parquet(rows, path)
+    assert storage.parquet_origin(stored.select(stored.columns)) == f"file:{path}"
+    some_files = spark.read.parquet(path, pathGlobFilter="part-00000*")
+    for changed in (rows, stored.where("item = 1"), stored.toDF("value", "ds", "item"), some_files):
+        assert storage.parquet_origin(changed) is None
+
+
 @pytest.mark.parametrize("cut", [storage.checkpoint, storage.materialise])
 def test_lineage_is_cut_in_the_shared_folder(spark, cut):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
