@@ -1,17 +1,23 @@
 """Exact deduplication of a growing corpus, as a stream with state on disk that never expires."""
 
-import re
 from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.bloom import BloomFilter
+from shelfcast.llm.bloom import mostly_among
 from shelfcast.llm.columns import text_or_empty, unpack
 from shelfcast.operators.skew import salted_lookup
 from shelfcast.session import STATE_ON_DISK, configured
-from shelfcast.sources.storage import Folder, materialise, no_rows, save_parquet, scratch_folder
+from shelfcast.sources.storage import (
+    Folder,
+    literal_path,
+    materialise,
+    no_rows,
+    save_parquet,
+    scratch_folder,
+)
 from shelfcast.streaming.sources import file_or_folder
 
 _DOCUMENTS = "doc_id bigint, text string"
@@ -23,8 +29,6 @@ _CHANGES = (
 )
 _COLLISIONS = f"digest binary, locator {_LOCATOR}, text string"
 _ROWS_PER_SHARD = 1000
-# The filter that spares other texts the shuffle stops growing here, at under 3 MB.
-_FILTER_CAPACITY = 3_000_000
 
 
 def sha256(text: Column) -> Column:
@@ -57,8 +61,8 @@ class DedupStream:
 
     def catch_up(self) -> None:
         """Take in the files that have been added since the last call."""
-        reader = self._spark.readStream.schema(_DOCUMENTS).option("maxFileAge", "36500d")
-        docs = reader.parquet(file_or_folder(self._source))
+        reader = self._spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+        docs = reader.schema(_DOCUMENTS).parquet(file_or_folder(self._source))
         digests = docs.select(
             self._digest(text_or_empty()).alias("digest"), "doc_id", _locator(docs)
         )
@@ -78,7 +82,7 @@ class DedupStream:
         and of repeated ids the last locator wins. A null text equals the empty one. Texts are
         compared whole, and other columns are not read.
         """
-        collisions = self._read(self._collisions, _COLLISIONS)
+        collisions = self._read(self._collisions, _COLLISIONS).distinct()
         disputed = collisions.select("digest").distinct()
         # Rows that differ from their digest's first copy are told apart by their own bytes.
         members = (
@@ -131,30 +135,33 @@ class DedupStream:
             self._collisions.add(name, self._find_collisions(changes))
 
     def _find_collisions(self, changes: DataFrame) -> DataFrame:
-        """The rows of one batch whose bytes differ from those of their digest's first copy."""
-        known = changes.where(F.col("group_size") > 1).select("digest", "original")
-        arrived = changes.where(F.col("group_size").isNull()).select("digest", "locator")
-        hits = salted_lookup(arrived, known, ["digest"], "locator", _ROWS_PER_SHARD)
-        is_copy = F.col("locator") != F.col("original")
-        wanted = hits.where(is_copy).unionByName(known.withColumn("locator", F.col("original")))
-        texts = self._with_texts(materialise(wanted))
-        originals = texts.where(~is_copy).select("digest", F.col("text").alias("original_text"))
-        pairs = salted_lookup(
-            texts.where(is_copy), originals, ["digest"], "locator", _ROWS_PER_SHARD
+        """The rows of one batch whose bytes differ from those of their digest's first copy.
+
+        Now and then, such a row of an earlier batch is found again.
+        """
+        known = changes.where("group_size > 1").selectExpr("digest", "original AS locator")
+        arrived = changes.where("group_size IS NULL").select("digest", "locator")
+        texts = self._fetch(mostly_among(arrived, known, "digest").unionByName(known))
+        originals = (
+            mostly_among(texts, known, "locator")
+            .join(known, "locator", "semi")
+            .selectExpr("digest", "text AS original")
         )
-        return pairs.where("text != original_text").select("digest", "locator", "text")
+        pairs = salted_lookup(texts, originals, ["digest"], "locator", _ROWS_PER_SHARD)
+        return pairs.where("text != original").select("digest", "locator", "text")
 
-    def _with_texts(self, wanted: DataFrame) -> DataFrame:
-        """Add the ``text`` at each ``locator``, reading only the files that are named."""
-        files = wanted.groupBy("locator.file").count().collect()
+    def _fetch(self, wanted: DataFrame) -> DataFrame:
+        """The texts at the ``wanted`` locators and a few more, from just the files named there."""
+        files = [file for (file,) in wanted.select("locator.file").distinct().collect()]
         if not files:
-            return wanted.withColumn("text", F.lit(""))
-        capacity = min(sum(n_rows for _, n_rows in files), _FILTER_CAPACITY)
-        likely = BloomFilter.of(wanted.select(F.col("locator").alias("key")), capacity, n_hashes=5)
-        paths = (re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file)) for file, _ in files)
-        docs = self._spark.read.schema(_DOCUMENTS).parquet(*paths)
+            return no_rows(self._spark, _COLLISIONS)
+        docs = self._spark.read.schema(_DOCUMENTS).parquet(*map(literal_path, map(unquote, files)))
         texts = docs.select(_locator(docs), text_or_empty().alias("text"))
-        return materialise(texts.where(likely.may_hold(F.col("locator"))).join(wanted, "locator"))
+        found = mostly_among(texts, wanted, "locator")
+        found = materialise(found.withColumn("digest", self._digest(F.col("text"))))
+        if lost := wanted.join(found, ["locator", "digest"], "anti").first():
+            raise OSError(f"{lost.locator.file} has changed since it was taken in")
+        return found
 
     def _read(self, log: Folder, schema: str) -> DataFrame:
         if not log.names():
