@@ -99,26 +99,26 @@ def link_fingerprints(
     ``fingerprint`` must be unique. Not every close pair is listed: each search reports one link for
     each fingerprint that it connects, so a dense cluster gives no more links than members.
 
-    Executors build one forest for each shard of about ``shard_size`` nodes. A shard that a cluster
-    crowds is split into parts, and each part also searches the forests of the parts before it. The
-    forests take 16 bytes a node and are broadcast up to ``max_broadcast_nodes`` nodes in all.
-    Beyond that, each is shuffled to just the tasks that search it, with the same result.
+    Executors build one forest for each shard of about ``shard_size`` nodes, and those nodes search
+    it where it lies. A shard that a cluster crowds is split into parts, and each part's forest is
+    broadcast for the later parts to search as well. Such forests take 16 bytes a node; beyond
+    ``max_broadcast_nodes`` nodes in all they travel by a shuffle, with the same result.
     """
     n_prints = fingerprints.count()
     masks = block_masks(max_distance, n_prints)
     forests = materialise(_forests(fingerprints, masks, n_prints // shard_size + 1, shard_size))
-    searches = forests.select(
-        "mask",
-        "shard",
-        F.col("part").alias("origin"),
-        F.explode(F.sequence(F.lit(0), "part")).alias("part"),
-        F.col("nodes").alias("probes"),
+    shared = forests.where("part < n_parts - 1")
+    visitors = forests.where("part > 0").selectExpr(
+        "mask", "shard", "part AS home", "explode(sequence(0, part - 1)) AS part", "nodes AS probes"
     )
     key, n_tasks = ["mask", "shard", "part"], shuffle_partitions(fingerprints.sparkSession)
-    if n_prints * len(masks) <= max_broadcast_nodes:
-        work = searches.repartition(n_tasks, *key, "origin").join(F.broadcast(forests), key)
-    else:
-        work = searches.join(forests, key).repartition(n_tasks, *key, "origin")
+    work = forests.withColumn("probes", F.col("nodes"))
+    if n_shared := shared.agg(F.sum(F.size("nodes"))).first()[0]:
+        if n_shared <= max_broadcast_nodes:
+            visits = visitors.repartition(n_tasks, *key, "home").join(F.broadcast(shared), key)
+        else:
+            visits = visitors.join(shared, key).repartition(n_tasks, *key, "home")
+        work = work.unionByName(visits.drop("home"))
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +181,7 @@ def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
 def _forests(
     fingerprints: DataFrame, masks: list[int], n_shards: int, shard_size: int
 ) -> DataFrame:
-    """``mask, shard, part, nodes, edges``; a part has about twice ``shard_size`` nodes at most."""
+    """The forest of each ``part`` of each shard; one has twice ``shard_size`` nodes at most."""
     tree = F.col("fingerprint").bitwiseAND(F.col("mask"))
     entries = fingerprints.select(
         "fingerprint", F.explode(constant(masks, "array<bigint>")).alias("mask")
@@ -191,7 +191,7 @@ def _forests(
         .agg(F.ceil(F.count("*") / shard_size).alias("n_parts"))
         .where(F.col("n_parts") > 2)
     )
-    part = F.pmod(F.xxhash64(F.lit("part"), "fingerprint"), F.coalesce("n_parts", F.lit(1)))
+    part = F.pmod(F.xxhash64(F.lit("part"), "fingerprint"), F.col("n_parts"))
 
     def plant(nodes: pa.Array, mask: pa.Array) -> pa.Array:
         forests = map(Forest.of, (own.values.to_numpy() for own in nodes), mask.to_pylist())
@@ -199,7 +199,8 @@ def _forests(
 
     return (
         entries.join(broadcast_if_small(crowded, _MAX_BROADCAST_SHARDS), ["mask", "shard"], "left")
-        .groupBy("mask", "shard", part.alias("part"))
+        .fillna({"n_parts": 1})
+        .groupBy("mask", "shard", "n_parts", part.alias("part"))
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
         .withColumn("edges", F.arrow_udf(plant, "array<bigint>")("nodes", "mask"))
     )
