@@ -6,7 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.bloom import mostly_among
+from shelfcast.llm.bloom import mostly_among, split_off_suspects
 from shelfcast.llm.columns import text_or_empty, unpack
 from shelfcast.operators.skew import salted_lookup
 from shelfcast.session import STATE_ON_DISK, configured
@@ -15,7 +15,7 @@ from shelfcast.sources.storage import (
     literal_path,
     materialise,
     no_rows,
-    save_parquet,
+    parquet_origin,
     scratch_folder,
 )
 from shelfcast.streaming.sources import file_or_folder
@@ -172,16 +172,25 @@ class DedupStream:
 def mark_copies(docs: DataFrame) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row, as ``DedupStream.verdicts`` does.
 
-    The rows are first written to shared scratch storage, which gives them locators. Documents that
-    already lie in Parquet files need no such copy: give their path to ``DedupStream``.
+    Rows read straight from Parquet are streamed where they lie. Any others are first written to
+    shared scratch storage, which gives them locators.
     """
-    folder = scratch_folder(docs.sparkSession, "dedup")
-    landed = save_parquet(docs, f"{folder}/documents")
-    stream = DedupStream(docs.sparkSession, f"{folder}/documents", folder)
+    folder, source = scratch_folder(docs.sparkSession, "dedup"), parquet_origin(docs)
+    if source is None:
+        docs.write.parquet(source := f"{folder}/documents")
+    stream = DedupStream(docs.sparkSession, source, folder)
     stream.catch_up()
-    located = landed.select(F.struct("*").alias("row"), _locator(landed))
-    judged = located.join(stream.verdicts(), "locator")
-    return unpack(judged, F.struct("keep_id", "group_size", "kept"))
+    copies = materialise(stream.verdicts().where("group_size > 1").drop("doc_id", "digest"))
+    stored = docs.sparkSession.read.schema(docs.schema).parquet(source)
+    located = stored.select(F.struct("*").alias("row"), _locator(stored))
+    suspects, single = split_off_suspects(located, copies, "locator")
+    judged = suspects.join(copies, "locator", "left").unionByName(single, allowMissingColumns=True)
+    verdict = F.struct(
+        F.coalesce("keep_id", "row.doc_id").alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce("kept", F.lit(True)).alias("kept"),
+    )
+    return unpack(judged, verdict)
 
 
 def _group_summary() -> list[Column]:
