@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import over_texts
 from shelfcast.llm.bk_tree import Forest
+from shelfcast.llm.bloom import split_off_suspects
 from shelfcast.llm.columns import constant, document_key
 from shelfcast.llm.components import connected_components, unite
 from shelfcast.operators.skew import broadcast_if_small, salted_lookup
@@ -64,9 +65,7 @@ def group_near_duplicates(
     and empty ones have the fingerprint 0, which links like any other. Repeated rows each count. A
     null id names a component only if it has no other.
     """
-    prints = _fingerprints(docs, shingle_words)
-    groups = _groups(prints, max_distance)
-    return salted_lookup(prints, groups, ["fingerprint"], "document", _ROWS_PER_SHARD).select(
+    return _members(docs, shingle_words, max_distance).select(
         "doc_id",
         "fingerprint",
         F.when(~F.col("leader.anonymous"), F.col("leader.id")).alias("component_id"),
@@ -80,12 +79,14 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of ``group_near_duplicates``: that of the smallest id.
 
     Null ids come last, and equal ids are ordered by a hash of the text. Of rows equal in both, any
-    one stays.
+    one stays. ``docs`` is read more than once, so store it first if it is costly to compute.
     """
-    groups = _groups(_fingerprints(docs, shingle_words), max_distance)
-    leaders = groups.where("is_leading").select(F.col("leader").alias("document"))
+    members = _members(docs, shingle_words, max_distance).where("component_size > 1")
+    members = materialise(members.selectExpr("document", "document = leader AS stays").distinct())
     keyed = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    return keyed.dropDuplicates(["document"]).join(leaders, "document").select("row.*")
+    suspects, single = split_off_suspects(keyed, members, "document")
+    judged = suspects.dropDuplicates(["document"]).join(members, "document", "left")
+    return judged.where("stays IS NOT FALSE").select("row.*").union(single.select("row.*"))
 
 
 def link_fingerprints(
@@ -150,13 +151,15 @@ def block_masks(max_distance: int, n_prints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's ``document`` key and fingerprint, with its component's ``leader`` and size."""
     columns = document_key().alias("document"), fingerprint(shingle_words).alias("fingerprint")
-    return materialise(docs.select("doc_id", *columns))
+    prints = materialise(docs.select("doc_id", *columns))
+    groups = _groups(prints, max_distance)
+    return salted_lookup(prints, groups, ["fingerprint"], "document", _ROWS_PER_SHARD)
 
 
 def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
-    """For each fingerprint: its component's ``leader`` and size, and whether that is its own."""
     classes = materialise(
         prints.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("n"))
     )
@@ -174,14 +177,14 @@ def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
     return (
         salted_lookup(linked, totals, ["root"], "fingerprint", _ROWS_PER_SHARD)
         .unionByName(alone)
-        .selectExpr("fingerprint", "leader", "component_size", "first = leader AS is_leading")
+        .select("fingerprint", "leader", "component_size")
     )
 
 
 def _forests(
     fingerprints: DataFrame, masks: list[int], n_shards: int, shard_size: int
 ) -> DataFrame:
-    """The forest of each ``part`` of each shard; one has twice ``shard_size`` nodes at most."""
+    """The forest of each ``part`` of each shard; no part is far over twice ``shard_size``."""
     tree = F.col("fingerprint").bitwiseAND(F.col("mask"))
     entries = fingerprints.select(
         "fingerprint", F.explode(constant(masks, "array<bigint>")).alias("mask")

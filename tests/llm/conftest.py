@@ -2,6 +2,8 @@
 
 import pytest
 
+from shelfcast.llm import bloom
+
 
 @pytest.fixture(autouse=True)
 def few_partitions(configure):
@@ -14,6 +16,12 @@ def corpus_dir(chain_dir):
     return chain_dir
 
 
+@pytest.fixture(params=[True, False], ids=["sieved", "too many keys to sieve"])
+def with_and_without_sieve(request, monkeypatch):
+    if not request.param:
+        monkeypatch.setattr(bloom, "_SIEVE_CAPACITY", 0)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def plan(rows):

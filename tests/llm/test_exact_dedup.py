@@ -1,6 +1,7 @@
 """The deduplicating stream is exact across batches, crashes and colliding digests."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,6 +64,19 @@ def test_later_files_meet_the_state_of_earlier_ones_despite_a_crash(
     assert "RocksDB" in (tmp_path / "dedup/checkpoints/state/offsets/0").read_text()
 
 
+def test_a_source_file_that_was_changed_is_noticed(spark, tmp_path):
+    source = tmp_path / "documents"
+    source.mkdir()
+    stream = DedupStream(spark, str(source), str(tmp_path / "dedup"))
+    pq.write_table(arrow_table([(1, "cat")], DOCUMENTS), source / "first.parquet")
+    stream.catch_up()
+    pq.write_table(arrow_table([(1, "dog")], DOCUMENTS), source / "first.parquet")
+    pq.write_table(arrow_table([(2, "cat")], DOCUMENTS), source / "second.parquet")
+    with pytest.raises(StreamingQueryException, match="first.parquet has changed"):
+        stream.catch_up()
+
+
+@pytest.mark.usefixtures("with_and_without_sieve")
 def test_one_row_of_each_text_is_kept_among_odd_rows_and_columns(spark):
     rows = [*ODD_DOCUMENTS, (1, ODD_DOCUMENTS[-1][1]), (2, ODD_DOCUMENTS[-1][1] + ".")]
     docs = with_extra_columns(documents(spark, rows), "locator", "_metadata", "digest", "kept")
@@ -71,5 +85,17 @@ def test_one_row_of_each_text_is_kept_among_odd_rows_and_columns(spark):
     assert {(row.locator, row["_metadata"], row.digest) for row in found} == {("extra",) * 3}
 
 
+def test_rows_read_straight_from_parquet_are_not_copied(spark, tmp_path):
+    path = str(tmp_path / "documents")
+    documents(spark, ODD_DOCUMENTS).withColumn("odd", F.col("doc_id") % 2).write.parquet(
+        path, partitionBy="odd"
+    )
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/documents"))
+    found = mark_copies(spark.read.parquet(path))
+    assert bag(found.select(VERDICT).collect()) == bag(brute_force(ODD_DOCUMENTS))
+    assert set(scratch.glob("*/documents")) == before
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert mark_copies(documents(spark, [])).collect() == []
