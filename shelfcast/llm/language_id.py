@@ -46,18 +46,21 @@ def fit_languages(
     without a letter teach nothing; if no row is left, the model knows no language.
     """
     sample = materialise(_balanced_sample(examples, max_examples, n_landmarks))
-    landmarks = sample.orderBy("rank", "lang").limit(n_landmarks).collect()
-    if not landmarks:
-        return LanguageModel((), np.zeros(0, np.int64), np.zeros((0, 0)))
     kinds = character_kinds()
-    spectra = [spectrum(landmark.text, kinds) for landmark in landmarks]
+
+    def spectra_of(texts: pa.Array) -> list[np.ndarray]:
+        return [spectrum(text, kinds) for text in texts.to_pylist()]
+
+    landmarks = sample.orderBy("rank", "lang").limit(n_landmarks)
+    as_ngrams = over_texts(lambda texts: pa.array(spectra_of(texts)), "array<bigint>")
+    if not (spectra := list(landmarks.select(as_ngrams).toArrow().column(0).to_numpy())):
+        return LanguageModel((), np.zeros(0, np.int64), np.zeros((0, 0)))
     ngrams = distinct(np.concatenate(spectra))
     presence = np.column_stack([np.isin(ngrams, own, assume_unique=True) for own in spectra])
     scale = 1 / np.sqrt(np.maximum(presence.sum(axis=0), 1))
 
     def kernel_rows(texts: pa.Array) -> pa.Array:
-        found = [spectrum(text, kinds) for text in texts.to_pylist()]
-        rows = _multiply(found, ngrams, presence) * scale
+        rows = _multiply(spectra_of(texts), ngrams, presence) * scale
         return pa.FixedSizeListArray.from_arrays(rows.astype(np.float32).ravel(), len(scale))
 
     kernel = over_texts(kernel_rows, "array<float>", max_rows=_TEXTS_PER_PRODUCT)
