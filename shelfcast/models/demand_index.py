@@ -66,6 +66,8 @@ def like_for_like_index(sales: DataFrame, tolerance: float = 1e-10) -> DataFrame
     The index averages 1 over each group of days that some chain of series connects. Passes end
     when every day's sales are matched within the relative ``tolerance``.
     """
+    if tolerance < 1e-12:
+        raise ValueError("rounding keeps the sums from matching more closely than 1e-12")
     sold = pack_blocks(demand_blocks(series_blocks(sales))).selectExpr(
         "blocks",
         "arrays_zip(blocks.start, blocks.seen) AS days",
@@ -103,6 +105,7 @@ def _fit_index(
         if best and not result.misfit <= best.misfit + 1e-12:
             # Scaling each day never makes the fit worse, and neither does a short Newton step.
             trial, reach = best.log_index + np.log(sales / best.modelled), max(reach / 8, 0.25)
+            best = None
             steps.clear()
             continue
         best, step = result, np.log(sales / result.modelled)
