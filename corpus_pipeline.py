@@ -5,6 +5,8 @@ but the last return the columns of ``documents`` and drop any others. No table i
 empty one gives an empty one. Texts are always read whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from shelfcast.llm.language_id import fit_languages, identify_languages
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.llm.tables import RECIPE, read_text_table, standard_vocabulary
+from shelfcast.session import get_session
 from shelfcast.sources.storage import save_parquet, scratch_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -72,9 +75,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to shared scratch storage."""
-    docs, folder = read_text_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents and return the last one's result.
+
+    Each result is a new subfolder of ``output_dir``, or else of shared scratch storage.
+    """
+    docs = read_text_table(spark, sf_dir, "documents")
+    folder = output_dir or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         docs = save_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised mix.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="gets a Parquet table for each stage")
+    arguments = parser.parse_args()
+    run(get_session("shelfcast corpus pipeline"), arguments.data_dir, arguments.output_dir)
