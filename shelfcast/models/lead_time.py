@@ -49,7 +49,8 @@ def lead_time_demand(
         )
     )
     past_miss = F.expr("if(number < 0, try_divide(abs(y - yhat), noise), NULL)")
-    coming = [F.max_by(name, "number").alias(name) for name in by_span.columns[-5:]]
+    figures = "n_days", "y", "yhat", "trend_margin", "noise"
+    coming = [F.max_by(name, "number").alias(name) for name in figures]
     stretch = F.greatest(F.percentile(past_miss, _WIDTH), F.lit(1.0))
     margin = F.hypot(F.col("stretch") * F.col("noise"), F.col("trend_margin"))
     quantiles = {"p05": -margin, "p50": 0, "p95": margin}
