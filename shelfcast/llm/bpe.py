@@ -37,7 +37,11 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. A piece that occurs several times in them is merged once."""
+        """The ids of each text. A piece that occurs several times in them is merged once.
+
+    Of equally ranked pairs the leftmost merges first. Repeated rows are each encoded. An empty
+    table gives an empty one, and other columns stay unless an added one has their name.
+    """
         pieces, counts = [], []
         for text in texts.to_pylist():
             found = self._pattern.findall(text, concurrent=False)

@@ -39,7 +39,7 @@ def expand_replies(
 
     Every row is a turn, repeated ones too. A null ``turn`` comes last, and ties are ordered by role
     and text. A null role or text is empty, and rows with a null ``conv_id`` are one conversation.
-    Other columns are dropped. Nothing is truncated.
+    Other columns are dropped, nothing is truncated, and an empty table gives no example.
 
     A conversation's last example holds all of it, so it must fit one value. Its examples together
     grow with the square of its length. They are made only after the shuffle, and a conversation

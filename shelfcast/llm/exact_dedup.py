@@ -173,7 +173,8 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row, as ``DedupStream.verdicts`` does.
 
     Rows read straight from Parquet are streamed where they lie. Any others are first written to
-    shared scratch storage, which gives them locators.
+    shared scratch storage, which gives them locators. An empty table gives an empty one, and other
+    columns stay unless an added one has their name.
     """
     folder, source = scratch_folder(docs.sparkSession, "dedup"), parquet_origin(docs)
     if source is None:

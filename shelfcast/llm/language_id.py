@@ -82,7 +82,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the best language's regression output, held between 0 and 1; it is low for text
     unlike any that was learned. A tie goes to the language that sorts first. A text that is null or
-    has no letter gets ``und`` and 0, as does every text if the model knows no language.
+    has no letter gets ``und`` and 0, as does every text if the model knows no language. Repeated
+    rows are each judged. An empty table gives an empty one, and other columns stay unless an added
+    one has their name.
     """
     kinds, names = character_kinds(), np.array([*model.languages, UNDETERMINED], object)
 

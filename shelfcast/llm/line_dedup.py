@@ -19,7 +19,8 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
 
     Every row is returned. A null or empty text, or one shorter than a window, stays as it is; a
     text of any length is read whole. Null ids come last, and rows with one id are ordered by a hash
-    of their text. Rows equal in both are one document listed twice, and get the same result.
+    of their text. Rows equal in both are one document listed twice, and get the same result. An
+    empty table gives an empty one, and other columns stay unless an added one has their name.
     """
     if width < 1:
         raise ValueError("a window needs at least one line")

@@ -56,7 +56,8 @@ def mix_sources(
     order hashes ``doc_id``, null or not, and ``text``, so rows equal in both are drawn together.
 
     Texts are not shuffled and no leaf is sorted. What is collected and broadcast is one row for
-    each leaf, so the recipe bounds it.
+    each leaf, so the recipe bounds it. An empty table gives an empty one, and other columns stay
+    unless an added one has their name.
     """
     tokens = F.regexp_count(text_or_empty(), F.lit(WORD)) if tokens is None else tokens
     placed = docs.select(

@@ -62,7 +62,8 @@ def judge_quality(
       under both models scores 0; the default leaves a margin for rare words.
 
     A verdict depends on the whole text and on nothing else, so equal texts get equal ones. A null
-    or empty text has no words, scores 0 and fails.
+    or empty text has no words, scores 0 and fails. An empty table gives an empty one, and other
+    columns stay unless an added one has their name.
     """
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

@@ -63,7 +63,8 @@ def group_near_duplicates(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that a chain of links reaches. Texts are hashed whole. Null
     and empty ones have the fingerprint 0, which links like any other. Repeated rows each count. A
-    null id names a component only if it has no other.
+    null id names a component only if it has no other. An empty table gives an empty one, and other
+    columns are not read.
     """
     return _members(docs, shingle_words, max_distance).select(
         "doc_id",
@@ -79,7 +80,8 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of ``group_near_duplicates``: that of the smallest id.
 
     Null ids come last, and equal ids are ordered by a hash of the text. Of rows equal in both, any
-    one stays. ``docs`` is read more than once, so store it first if it is costly to compute.
+    one stays, with all its columns. ``docs`` is read more than once, so store it first if it is
+    costly to compute.
     """
     members = _members(docs, shingle_words, max_distance).where("component_size > 1")
     members = materialise(members.selectExpr("document", "document = leader AS stays").distinct())

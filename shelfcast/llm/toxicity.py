@@ -89,7 +89,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ``weight`` that it adds to the evidence.
 
     The result depends on the whole ``text`` and on nothing else. A null or empty text has no
-    matches, and the score of every text without any.
+    matches, and the score of every text without any. Repeated rows are each scored. An empty table
+    gives an empty one, and other columns stay unless an added one has their name.
     """
     kinds = character_kinds()
     scored = attach(docs, over_texts(lambda texts: _score(Words.of(texts, kinds), model), _SCORES))

@@ -43,7 +43,9 @@ def judge_urls(
     of them occur in the pages, they are checked in several passes.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Repeated rows
-    are each judged. Null, empty and repeated entries of the list change nothing.
+    are each judged. Null, empty and repeated entries of the list change nothing. A URL of any
+    length is read whole. An empty table gives an empty one, and other columns stay unless an added
+    one has their name.
     """
     url = F.coalesce("url", F.lit(""))
     parsed = pages.select(
