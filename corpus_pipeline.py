@@ -1,8 +1,7 @@
 """From raw documents to a tokenised training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of ``documents`` and drop any others. No table is too small: an
-empty one gives an empty one. Texts are always read whole.
+but the last return the columns of ``documents``.
 """
 
 import argparse
@@ -30,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts, and others without a letter, score 0 and go; so does everything if no
     document has a ``lang``. A null ``lang`` becomes the predicted one. Repeated rows stay repeated.
+    Texts are read whole, extra columns are dropped, and no rows give no rows.
     """
     identified = identify_languages(docs.select(COLUMNS), fit_languages(docs))
     accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -37,14 +37,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row of the largest id for each text. Null is the least id and the empty text."""
+    """Keep the row of the largest id for each text. Null is the least id and the empty text.
+
+    Of repeated rows, one stays. Texts are read whole, extra columns are dropped, and no rows give
+    no rows.
+    """
     return mark_copies(docs.select(COLUMNS)).where("kept").select(COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that of the smallest id, a null one last.
 
-    Texts without a word, null included, are copies of one another.
+    Texts without a word, null included, are copies of one another. Of repeated rows, one stays.
+    Texts are read whole, extra columns are dropped, and no rows give no rows.
     """
     return drop_near_duplicates(docs.select(COLUMNS), shingle_words=3, max_distance=3)
 
@@ -53,13 +58,18 @@ def mix_to_recipe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Draw the mix from one epoch, so that it brings back none of the repeats just removed.
 
     A null language or source counts among the recipe's others. Texts without a word are not drawn,
-    and repeated rows are drawn together.
+    and repeated rows are drawn together. Texts are read whole, extra columns are dropped, and no
+    rows give no rows.
     """
     return mix_sources(docs.select(COLUMNS), RECIPE, budget_share=MIX_SHARE).select(COLUMNS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by its token ids, none if it is null, and check that they decode."""
+    """Replace every row's text by its token ids, none if it is null, and check that they decode.
+
+    Repeated rows stay repeated. Texts are read whole, extra columns are dropped, and no rows give
+    no rows.
+    """
     encoded = encode_and_verify(docs.select(COLUMNS), standard_vocabulary())
     lossless = F.col("decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)
     added = {"n_tokens": F.size("token_ids").cast("long"), "lossless": lossless}
