@@ -33,7 +33,11 @@ def over_texts(
     arrow_type = to_arrow_type(result_type)
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        parts = [function(part).cast(arrow_type) for part in _slices(texts, max_bytes, max_rows)]
+        parts = []
+        for part in _slices(texts, max_bytes, max_rows):
+            parts.append(function(part).cast(arrow_type))
+            # A worker outlives its task, and would otherwise sit on this memory while idle.
+            pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(in_slices, result_type)(F.make_valid_utf8(text_or_empty()))
