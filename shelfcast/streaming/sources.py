@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.history import complete_rows
 from shelfcast.sources.sales_files import read_body
+from shelfcast.sources.storage import Folder
 from shelfcast.sources.tables import SCHEMAS
 
 
@@ -25,7 +26,9 @@ def feed_stream(spark: SparkSession, path: str, **options: str | int) -> DataFra
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` limits the size of a batch.
     """
     reader = spark.readStream.schema(SCHEMAS["sales_feed"]).options(**options)
-    feed = complete_rows(reader.parquet(file_or_folder(path)))
+    # Partition columns are found only under a plain folder name.
+    is_partitioned = Folder(spark, path).has("*=*")
+    feed = complete_rows(reader.parquet(path if is_partitioned else file_or_folder(path)))
     return feed.mapInArrow(_thin_out_copies, feed.schema)
 
 
