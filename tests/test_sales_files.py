@@ -88,6 +88,13 @@ def test_a_parquet_folder_is_recognised_by_its_files(spark, tmp_path):
     assert list(map(tuple, sales_files.read_sales(spark, path).collect())) == rows
 
 
+def test_holidays_are_read_from_csv(spark, tmp_path):
+    lines = ["holiday,ds,lower_window,upper_window", '"Fair, the ""big"" one",2018-04-02,-1,']
+    (tmp_path / "holidays.csv").write_text("\n".join(lines))
+    holidays = sales_files.read_holidays(spark, str(tmp_path / "holidays.csv"))
+    assert holidays.collect() == [('Fair, the "big" one', date(2018, 4, 2), -1, None)]
+
+
 def test_an_unknown_format_is_refused(spark):
     with pytest.raises(ValueError, match="unknown input format"):
         sales_files.read_sales(spark, "anywhere", "xml")
