@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. Those that run Python lower the session's limit on
+the size of Arrow batches.
 """
 
 import argparse
@@ -22,6 +23,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.2
 # The share of the clean tokens that the mix takes. What it leaves is its room to meet the weights.
 MIX_SHARE = 0.8
+# A batch of texts and its ids are held several times over, outside the executor's heap.
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,6 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     document has a ``lang``. A null ``lang`` becomes the predicted one. Repeated rows stay repeated.
     Texts are read whole, extra columns are dropped, and no rows give no rows.
     """
+    _use_small_batches(spark)
     identified = identify_languages(docs.select(COLUMNS), fit_languages(docs))
     accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
@@ -51,6 +55,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Texts without a word, null included, are copies of one another. Of repeated rows, one stays.
     Texts are read whole, extra columns are dropped, and no rows give no rows.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs.select(COLUMNS), shingle_words=3, max_distance=3)
 
 
@@ -70,12 +75,18 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Repeated rows stay repeated. Texts are read whole, extra columns are dropped, and no rows give
     no rows.
     """
+    _use_small_batches(spark)
     encoded = encode_and_verify(docs.select(COLUMNS), standard_vocabulary())
     lossless = F.col("decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)
     added = {"n_tokens": F.size("token_ids").cast("long"), "lossless": lossless}
     return encoded.withColumns(added).drop("text")
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark reads this setting when the stage's result is written, so it has to stay in force."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("exact_dedup", drop_exact_copies),
