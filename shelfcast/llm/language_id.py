@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import LETTER, MARK, character_kinds, code_points, distinct, over_texts
@@ -46,15 +46,16 @@ def fit_languages(
     without a letter teach nothing; if no row is left, the model knows no language.
     """
     sample = materialise(_balanced_sample(examples, max_examples, n_landmarks))
+    if not (first_ranks := sample.select("rank").orderBy("rank").take(n_landmarks)):
+        return LanguageModel((), np.zeros(0, np.int64), np.zeros((0, 0)))
     kinds = character_kinds()
 
     def spectra_of(texts: pa.Array) -> list[np.ndarray]:
         return [spectrum(text, kinds) for text in texts.to_pylist()]
 
-    landmarks = sample.orderBy("rank", "lang").limit(n_landmarks)
     as_ngrams = over_texts(lambda texts: pa.array(spectra_of(texts)), "array<bigint>")
-    if not (spectra := list(landmarks.select(as_ngrams).toArrow().column(0).to_numpy())):
-        return LanguageModel((), np.zeros(0, np.int64), np.zeros((0, 0)))
+    landmarks = _in_order(sample.where(F.col("rank") <= first_ranks[-1].rank), as_ngrams)
+    spectra = list(landmarks["value"][:n_landmarks].to_numpy())
     ngrams = distinct(np.concatenate(spectra))
     presence = np.column_stack([np.isin(ngrams, own, assume_unique=True) for own in spectra])
     scale = 1 / np.sqrt(np.maximum(presence.sum(axis=0), 1))
@@ -63,15 +64,13 @@ def fit_languages(
         rows = _multiply(spectra_of(texts), ngrams, presence) * scale
         return pa.FixedSizeListArray.from_arrays(rows.astype(np.float32).ravel(), len(scale))
 
-    kernel = over_texts(kernel_rows, "array<float>", max_rows=_TEXTS_PER_PRODUCT)
-    seen = sample.select("lang", "rank", kernel.alias("kernel")).toArrow()
-    seen = seen.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    seen = _in_order(sample, over_texts(kernel_rows, "array<float>", max_rows=_TEXTS_PER_PRODUCT))
     languages, labels = np.unique(seen["lang"].to_numpy(), return_inverse=True)
 
     # In this basis the landmarks are orthonormal, and the kernel regression is a plain ridge.
     strengths, directions = np.linalg.eigh(_multiply(spectra, ngrams, presence) * scale)
     basis = directions[:, strengths > 1e-6] / np.sqrt(strengths[strengths > 1e-6])
-    features = seen["kernel"].combine_chunks().flatten().to_numpy().reshape(len(seen), -1) @ basis
+    features = seen["value"].combine_chunks().flatten().to_numpy().reshape(len(seen), -1) @ basis
     gram = features.T @ features + ridge * np.eye(basis.shape[1])
     coefficients = basis @ np.linalg.solve(gram, features.T @ np.eye(len(languages))[labels])
     return LanguageModel(tuple(languages), ngrams, presence @ (scale[:, None] * coefficients))
@@ -134,6 +133,12 @@ def _multiply(spectra: list[np.ndarray], ngrams: np.ndarray, table: np.ndarray)
     return presence @ table[used] / np.sqrt(np.maximum(sizes, 1))[:, None]
 
 
+def _in_order(sample: DataFrame, value: Column) -> pa.Table:
+    """The sample's ``lang`` and ``value``, in an order that does not depend on its partitions."""
+    rows = sample.select("rank", "lang", value.alias("value")).toArrow()
+    return rows.sort_by([("rank", "ascending"), ("lang", "ascending")])
+
+
 def _balanced_sample(examples: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
     """``lang, text, rank``. A hash filter thins each language out before its texts are ranked."""
     usable = examples.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
