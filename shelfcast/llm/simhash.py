@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import over_texts
 from shelfcast.llm.bk_tree import Forest
 from shelfcast.llm.bloom import split_off_suspects
-from shelfcast.llm.columns import constant, document_key
+from shelfcast.llm.columns import constant, constant_rows, document_key
 from shelfcast.llm.components import connected_components, unite
 from shelfcast.operators.skew import broadcast_if_small, salted_lookup
 from shelfcast.session import shuffle_partitions
@@ -96,6 +96,7 @@ def link_fingerprints(
     max_distance: int = 3,
     shard_size: int = 4096,
     max_broadcast_nodes: int = 2_000_000,
+    max_parts: int = 16,
 ) -> DataFrame:
     """Links ``one, other`` that connect whatever lies within ``max_distance`` bits.
 
@@ -105,11 +106,12 @@ def link_fingerprints(
     Executors build one forest for each shard of about ``shard_size`` nodes, and those nodes search
     it where it lies. A shard that a cluster crowds is split into parts, and each part's forest is
     broadcast for the later parts to search as well. Such forests take 16 bytes a node; beyond
-    ``max_broadcast_nodes`` nodes in all they travel by a shuffle, with the same result.
+    ``max_broadcast_nodes`` nodes in all they travel by a shuffle, with the same result. A shard
+    of more than ``max_parts`` parts is sharded anew by more bits, so that the work on a large
+    cluster does not grow with the square of its size.
     """
-    n_prints = fingerprints.count()
-    masks = block_masks(max_distance, n_prints)
-    forests = materialise(_forests(fingerprints, masks, n_prints // shard_size + 1, shard_size))
+    shards = shard_fingerprints(fingerprints, max_distance, shard_size, max_parts)
+    forests = materialise(_forests(shards))
     shared = forests.where("part < n_parts - 1")
     visitors = forests.where("part > 0").selectExpr(
         "mask", "shard", "part AS home", "explode(sequence(0, part - 1)) AS part", "nodes AS probes"
@@ -133,6 +135,42 @@ def link_fingerprints(
     return tasks.mapInArrow(search_all, "one bigint, other bigint")
 
 
+def shard_fingerprints(
+    fingerprints: DataFrame, max_distance: int, shard_size: int, max_parts: int
+) -> DataFrame:
+    """``mask, shard, n_parts, fingerprint``, such that any two within the distance share a shard.
+
+    The members of a shard beyond ``max_parts`` are entered under ``finer_masks`` instead, until all
+    fit or no more bits can be fixed. Only masks are collected, whose number the distance bounds.
+    """
+    spark, n_prints = fingerprints.sparkSession, fingerprints.count()
+    tree = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    shard = F.pmod(F.xxhash64(tree), F.lit(n_prints // shard_size + 1))
+    overfull = (F.col("n_parts") > max_parts) & (64 - F.bit_count("mask") > max_distance)
+
+    def enter(prints: DataFrame, masks: Column) -> DataFrame:
+        entries = prints.select("fingerprint", F.explode(masks).alias("mask"))
+        return entries.withColumn("shard", shard)
+
+    def settle(entries: DataFrame) -> DataFrame:
+        crowded = materialise(
+            entries.groupBy("mask", "shard")
+            .agg(F.ceil(F.count("*") / shard_size).alias("n_parts"))
+            .where(F.col("n_parts") > 2)
+        )
+        sizes = broadcast_if_small(crowded, _MAX_BROADCAST_SHARDS)
+        sized = entries.join(sizes, ["mask", "shard"], "left").fillna({"n_parts": 1})
+        if not (coarse := crowded.where(overfull).select("mask").distinct().collect()):
+            return sized
+        steps = [{"mask": mask, "finer": finer_masks(mask, max_distance)} for (mask,) in coarse]
+        steps = F.broadcast(constant_rows(spark, steps, "mask bigint, finer array<bigint>"))
+        moved = enter(sized.where(overfull).join(steps, "mask"), F.col("finer"))
+        return sized.where(~overfull).unionByName(settle(materialise(moved.distinct())))
+
+    first_masks = constant(block_masks(max_distance, n_prints), "array<bigint>")
+    return settle(enter(fingerprints, first_masks))
+
+
 def block_masks(max_distance: int, n_prints: int) -> list[int]:
     """Bit masks such that fingerprints within ``max_distance`` agree under at least one.
 
@@ -150,6 +188,19 @@ def block_masks(max_distance: int, n_prints: int) -> list[int]:
         masks = finer
         if n_prints <= _STRANGERS_PER_TREE << min(mask.bit_count() for mask in masks):
             break
+    return _signed(masks)
+
+
+def finer_masks(mask: int, max_distance: int) -> list[int]:
+    """Extensions of ``mask``, such that close fingerprints that agree under it still do under one.
+
+    The bits that it leaves free are dealt into one block more than can differ.
+    """
+    free, n_blocks = [1 << bit for bit in range(64) if not mask >> bit & 1], max_distance + 1
+    return _signed([mask % 2**64 + sum(free[n::n_blocks]) for n in range(n_blocks)])
+
+
+def _signed(masks: list[int]) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
@@ -183,19 +234,8 @@ def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _forests(
-    fingerprints: DataFrame, masks: list[int], n_shards: int, shard_size: int
-) -> DataFrame:
-    """The forest of each ``part`` of each shard; no part is far over twice ``shard_size``."""
-    tree = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    entries = fingerprints.select(
-        "fingerprint", F.explode(constant(masks, "array<bigint>")).alias("mask")
-    ).withColumn("shard", F.pmod(F.xxhash64(tree), F.lit(n_shards)))
-    crowded = materialise(
-        entries.groupBy("mask", "shard")
-        .agg(F.ceil(F.count("*") / shard_size).alias("n_parts"))
-        .where(F.col("n_parts") > 2)
-    )
+def _forests(shards: DataFrame) -> DataFrame:
+    """The forest of each ``part`` of each shard."""
     part = F.pmod(F.xxhash64(F.lit("part"), "fingerprint"), F.col("n_parts"))
 
     def plant(nodes: pa.Array, mask: pa.Array) -> pa.Array:
@@ -203,10 +243,8 @@ def _forests(
         return pa.array([forest.edges for forest in forests], pa.list_(pa.int64()))
 
     return (
-        entries.join(broadcast_if_small(crowded, _MAX_BROADCAST_SHARDS), ["mask", "shard"], "left")
-        .fillna({"n_parts": 1})
-        .groupBy("mask", "shard", "n_parts", part.alias("part"))
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
+        shards.groupBy("mask", "shard", "n_parts", part.alias("part"))
+        .agg(F.sort_array(F.collect_set("fingerprint")).alias("nodes"))
         .withColumn("edges", F.arrow_udf(plant, "array<bigint>")("nodes", "mask"))
     )
 
