@@ -29,10 +29,15 @@ def fit_log_ratios(
     texts = trusted.select("text", F.lit(True).alias("trusted")).unionByName(
         raw.select("text", F.lit(False).alias("trusted"))
     )
-    hashed = let(words(text_or_empty()), lambda found: _buckets(found, n_buckets))
+    # Spark compiles expressions over rows but interprets lambdas, so words are hashed as rows.
+    following = F.slice("word", 2, F.size("word")).alias("following")
+    pair = F.when(F.col("following").isNotNull(), F.xxhash64("word", "following"))
     counts = (
-        texts.select("trusted", F.explode(hashed).alias("bucket"))
-        .groupBy("bucket")
+        texts.select("trusted", words(text_or_empty()).alias("word"))
+        .select("trusted", F.inline(F.arrays_zip("word", following)))
+        .select("trusted", F.explode(F.array(F.xxhash64("word"), pair)).alias("gram"))
+        .where(F.col("gram").isNotNull())
+        .groupBy(F.pmod("gram", F.lit(n_buckets)))
         .agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
     )
     found = counts.collect()

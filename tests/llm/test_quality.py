@@ -1,6 +1,7 @@
 """Quality counts are exact, and the likelihood ratio tells junk from trusted text."""
 
 import math
+import random
 import struct
 from collections import Counter
 
@@ -52,6 +53,15 @@ def test_counts_are_those_made_by_hand(spark):
     assert bag(found) == bag((doc_id, *counts_by_hand(text), "extra") for doc_id, text in rows)
 
 
+def test_overlapping_repeats_of_few_words_are_counted_as_by_hand(spark):
+    chance = random.Random(0)
+    texts = ["a b a b", "a a a b b b"]
+    texts += [" ".join(chance.choices("abc", k=chance.randrange(14))) for _ in range(500)]
+    rows = judge_quality(documents(spark, list(enumerate(texts))), [0.0]).orderBy("doc_id")
+    found = [row.n_repeat_words for row in rows.collect()]
+    assert found[:2] == [0, 0] and found == [counts_by_hand(text)[4] for text in texts]
+
+
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     trusted = [(n, prose(n, 300)) for n in range(20)]
     raw = [*trusted, (20, prose(20, 300)), (21, prose(21, 300, "$$ ## !! || %%")), (22, None)]
