@@ -6,28 +6,20 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.bloom import mostly_among, split_off_suspects
 from shelfcast.llm.columns import text_or_empty, unpack
+from shelfcast.llm.locators import LOCATOR, locate, locator, rows_at, rows_except
 from shelfcast.operators.skew import salted_lookup
 from shelfcast.session import STATE_ON_DISK, configured
-from shelfcast.sources.storage import (
-    Folder,
-    literal_path,
-    materialise,
-    no_rows,
-    parquet_origin,
-    scratch_folder,
-)
+from shelfcast.sources.storage import Folder, literal_path, materialise, no_rows, scratch_folder
 from shelfcast.streaming.sources import file_or_folder
 
 _DOCUMENTS = "doc_id bigint, text string"
-_LOCATOR = "struct<file string, position bigint>"
-_ARRIVALS = f"digest binary, doc_id bigint, locator {_LOCATOR}, batch bigint"
+_ARRIVALS = f"digest binary, doc_id bigint, locator {LOCATOR}, batch bigint"
 _CHANGES = (
-    f"digest binary, locator {_LOCATOR}, original {_LOCATOR},"
-    f" keeper struct<doc_id bigint, locator {_LOCATOR}>, group_size bigint"
+    f"digest binary, locator {LOCATOR}, original {LOCATOR},"
+    f" keeper struct<doc_id bigint, locator {LOCATOR}>, group_size bigint"
 )
-_COLLISIONS = f"digest binary, locator {_LOCATOR}, text string"
+_COLLISIONS = f"digest binary, locator {LOCATOR}, text string"
 _ROWS_PER_SHARD = 1000
 
 
@@ -63,9 +55,8 @@ class DedupStream:
         """Take in the files that have been added since the last call."""
         reader = self._spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
         docs = reader.schema(_DOCUMENTS).parquet(file_or_folder(self._source))
-        digests = docs.select(
-            self._digest(text_or_empty()).alias("digest"), "doc_id", _locator(docs)
-        )
+        digest = self._digest(text_or_empty()).alias("digest")
+        digests = docs.select(digest, "doc_id", locator(docs))
         self._drain("digests", digests, self._log_arrivals)
 
         arrivals = self._spark.readStream.schema(_ARRIVALS).parquet(self._arrivals.child("batch-*"))
@@ -135,29 +126,27 @@ class DedupStream:
             self._collisions.add(name, self._find_collisions(changes))
 
     def _find_collisions(self, changes: DataFrame) -> DataFrame:
-        """The rows of one batch whose bytes differ from those of their digest's first copy.
-
-        Now and then, such a row of an earlier batch is found again.
-        """
-        known = changes.where("group_size > 1").selectExpr("digest", "original AS locator")
+        """The rows of one batch whose bytes differ from those of their digest's first copy."""
+        known = changes.where("group_size > 1").select("digest", "original")
         arrived = changes.where("group_size IS NULL").select("digest", "locator")
-        texts = self._fetch(mostly_among(arrived, known, "digest").unionByName(known))
-        originals = (
-            mostly_among(texts, known, "locator")
-            .join(known, "locator", "semi")
-            .selectExpr("digest", "text AS original")
-        )
-        pairs = salted_lookup(texts, originals, ["digest"], "locator", _ROWS_PER_SHARD)
+        # Each digest has one first copy, so a join on locators has no hot key.
+        firsts = changes.where("group_size IS NOT NULL").selectExpr("original AS locator")
+        hits = arrived.join(firsts, "locator", "anti").withColumn("is_first", F.lit(False))
+        wanted = known.selectExpr("digest", "original AS locator", "true AS is_first")
+        texts = self._fetch(materialise(wanted.unionByName(hits)))
+        originals = texts.where("is_first").selectExpr("digest", "text AS original")
+        copies = texts.where("NOT is_first")
+        pairs = salted_lookup(copies, originals, ["digest"], "locator", _ROWS_PER_SHARD)
         return pairs.where("text != original").select("digest", "locator", "text")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """The texts at the ``wanted`` locators and a few more, from just the files named there."""
+        """The texts at the ``wanted`` locators, from just the files named there."""
         files = [file for (file,) in wanted.select("locator.file").distinct().collect()]
         if not files:
-            return no_rows(self._spark, _COLLISIONS)
+            return no_rows(self._spark, f"{_COLLISIONS}, is_first boolean")
         docs = self._spark.read.schema(_DOCUMENTS).parquet(*map(literal_path, map(unquote, files)))
-        texts = docs.select(_locator(docs), text_or_empty().alias("text"))
-        found = mostly_among(texts, wanted, "locator")
+        texts = docs.select(locator(docs), text_or_empty().alias("text"))
+        found = rows_at(texts, wanted.drop("digest"))
         found = materialise(found.withColumn("digest", self._digest(F.col("text"))))
         if lost := wanted.join(found, ["locator", "digest"], "anti").first():
             raise OSError(f"{lost.locator.file} has changed since it was taken in")
@@ -176,16 +165,10 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     shared scratch storage, which gives them locators. An empty table gives an empty one, and other
     columns stay unless an added one has their name.
     """
-    folder, source = scratch_folder(docs.sparkSession, "dedup"), parquet_origin(docs)
-    if source is None:
-        docs.write.parquet(source := f"{folder}/documents")
-    stream = DedupStream(docs.sparkSession, source, folder)
-    stream.catch_up()
-    copies = materialise(stream.verdicts().where("group_size > 1").drop("doc_id", "digest"))
-    stored = docs.sparkSession.read.schema(docs.schema).parquet(source)
-    located = stored.select(F.struct("*").alias("row"), _locator(stored))
-    suspects, single = split_off_suspects(located, copies, "locator")
-    judged = suspects.join(copies, "locator", "left").unionByName(single, allowMissingColumns=True)
+    located, verdicts = _stream_whole(docs)
+    copies = materialise(verdicts.where("group_size > 1").drop("doc_id", "digest"))
+    copied = rows_at(located, copies.select("locator")).join(copies, "locator")
+    judged = copied.unionByName(rows_except(located, copies), allowMissingColumns=True)
     verdict = F.struct(
         F.coalesce("keep_id", "row.doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -194,14 +177,25 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     return unpack(judged, verdict)
 
 
-def _group_summary() -> list[Column]:
-    return [F.max(F.struct("doc_id", "locator")).alias("keeper"), F.count("*").alias("group_size")]
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """The rows that ``mark_copies`` marks as kept, with their own columns and no others.
 
+    They are filtered where they lie; only the texts of copies are shuffled, to be compared.
+    """
+    located, verdicts = _stream_whole(docs)
+    return rows_except(located, verdicts.where("NOT kept")).select("row.*")
+
+
+def _stream_whole(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with its ``locator``, and the verdicts of a new stream over them all."""
+    source, located = locate(docs)
+    stream = DedupStream(docs.sparkSession, source, scratch_folder(docs.sparkSession, "dedup"))
+    stream.catch_up()
+    return located, stream.verdicts()
 
-def _locator(docs: DataFrame) -> Column:
-    origin = docs.metadataColumn("_metadata")
-    place = F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("position"))
-    return place.alias("locator")
+
+def _group_summary() -> list[Column]:
+    return [F.max(F.struct("doc_id", "locator")).alias("keeper"), F.count("*").alias("group_size")]
 
 
 def _name(batch: int) -> str:

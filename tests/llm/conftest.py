@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfcast.llm import bloom
+from shelfcast.llm import bloom, locators
 
 
 @pytest.fixture(autouse=True)
@@ -16,6 +16,12 @@ def corpus_dir(chain_dir):
     return chain_dir
 
 
+@pytest.fixture(params=[True, False], ids=["one pass", "several passes"])
+def in_one_pass_or_several(request, monkeypatch):
+    if not request.param:
+        monkeypatch.setattr(locators, "_BITMAPS_PER_PASS", 1)
+
+
 @pytest.fixture(params=[True, False], ids=["sieved", "too many keys to sieve"])
 def with_and_without_sieve(request, monkeypatch):
     if not request.param:

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
-from shelfcast.llm.exact_dedup import DedupStream, mark_copies, sha256
+from shelfcast.llm.exact_dedup import DedupStream, drop_copies, mark_copies, sha256
 from shelfcast.sources.storage import Folder
 from tests.llm.support import (
     DOCUMENTS,
@@ -76,7 +76,7 @@ def test_a_source_file_that_was_changed_is_noticed(spark, tmp_path):
         stream.catch_up()
 
 
-@pytest.mark.usefixtures("with_and_without_sieve")
+@pytest.mark.usefixtures("in_one_pass_or_several")
 def test_one_row_of_each_text_is_kept_among_odd_rows_and_columns(spark):
     rows = [*ODD_DOCUMENTS, (1, ODD_DOCUMENTS[-1][1]), (2, ODD_DOCUMENTS[-1][1] + ".")]
     docs = with_extra_columns(documents(spark, rows), "locator", "_metadata", "digest", "kept")
@@ -85,6 +85,15 @@ def test_one_row_of_each_text_is_kept_among_odd_rows_and_columns(spark):
     assert {(row.locator, row["_metadata"], row.digest) for row in found} == {("extra",) * 3}
 
 
+def test_copies_are_dropped_without_a_shuffle_of_the_rows(spark, plan_of):
+    rows = [*ODD_DOCUMENTS, *((n, "hot") for n in range(500))]
+    docs = with_extra_columns(documents(spark, rows), "locator", "page", "listed", "kept")
+    kept = drop_copies(docs)
+    assert kept.columns == docs.columns and "Exchange hash" not in plan_of(kept)
+    stay = [[doc_id] for doc_id, _, _, stays in brute_force(rows) if stays]
+    assert bag(kept.select("doc_id").collect()) == bag(stay)
+
+
 def test_rows_read_straight_from_parquet_are_not_copied(spark, tmp_path):
     path = str(tmp_path / "documents")
     documents(spark, ODD_DOCUMENTS).withColumn("odd", F.col("doc_id") % 2).write.parquet(
