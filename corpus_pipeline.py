@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.bpe import encode_and_verify
-from shelfcast.llm.exact_dedup import mark_copies
+from shelfcast.llm.exact_dedup import drop_copies
 from shelfcast.llm.language_id import fit_languages, identify_languages
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.simhash import drop_near_duplicates
@@ -46,7 +46,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Of repeated rows, one stays. Texts are read whole, extra columns are dropped, and no rows give
     no rows.
     """
-    return mark_copies(docs.select(COLUMNS)).where("kept").select(COLUMNS)
+    return drop_copies(docs.select(COLUMNS))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

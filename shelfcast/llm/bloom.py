@@ -12,8 +12,6 @@ from shelfcast.sources.storage import materialise
 
 # Each level then passes a sixteenth of the wrong keys at most, which keeps a cascade shallow.
 _MIN_HASHES = 4
-# Up to this many keys, in under 3 MB, are sent to every task to thin rows out ahead of a join.
-_SIEVE_CAPACITY = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -80,33 +78,6 @@ class Cascade:
         return F.coalesce(*denials, F.lit(len(self.levels) % 2 == 1))
 
 
-def mostly_among(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """All rows whose ``column`` has a value in ``others``, and at most a few besides.
-
-    A Bloom filter picks them without a shuffle. If there are too many values for one, a join does.
-    """
-    likely = _sieve(others, column)
-    return rows.join(others, column, "semi") if likely is None else rows.where(likely)
-
-
-def split_off_suspects(
-    rows: DataFrame, others: DataFrame, column: str
-) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``column`` may have a value in ``others``, and those where it surely has not.
-
-    Only the first need the shuffle of a join. With too many values for a filter, that is all rows.
-    """
-    likely = _sieve(others, column)
-    return (rows, rows.limit(0)) if likely is None else (rows.where(likely), rows.where(~likely))
-
-
-def _sieve(others: DataFrame, column: str) -> Column | None:
-    keys = others.select(F.col(column).alias("key"))
-    if (n_keys := keys.count()) > _SIEVE_CAPACITY:
-        return None
-    return BloomFilter.of(keys, n_keys, n_hashes=5).may_hold(F.col(column))
-
-
 def _bits(key: Column, n_words: int, n_hashes: int, seed: int) -> Column:
     hashes = (F.xxhash64(F.lit(seed), F.lit(number), key) for number in range(n_hashes))
     return F.array(*(F.pmod(value, F.lit(64 * n_words)) for value in hashes))

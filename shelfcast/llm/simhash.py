@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import over_texts
 from shelfcast.llm.bk_tree import Forest
-from shelfcast.llm.bloom import split_off_suspects
 from shelfcast.llm.columns import constant, constant_rows, document_key
 from shelfcast.llm.components import connected_components, unite
+from shelfcast.llm.locators import locate, rows_except
 from shelfcast.operators.skew import broadcast_if_small, salted_lookup
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.storage import materialise
@@ -66,7 +66,7 @@ def group_near_duplicates(
     null id names a component only if it has no other. An empty table gives an empty one, and other
     columns are not read.
     """
-    return _members(docs, shingle_words, max_distance).select(
+    return _members(docs, document_key(), shingle_words, max_distance).select(
         "doc_id",
         "fingerprint",
         F.when(~F.col("leader.anonymous"), F.col("leader.id")).alias("component_id"),
@@ -79,16 +79,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of ``group_near_duplicates``: that of the smallest id.
 
-    Null ids come last, and equal ids are ordered by a hash of the text. Of rows equal in both, any
-    one stays, with all its columns. ``docs`` is read more than once, so store it first if it is
-    costly to compute.
+    Null ids come last, and equal ids are ordered by a hash of the text. Of rows equal in both, the
+    first by file and position stays, with all its columns. No text is shuffled: rows are filtered
+    where they lie in Parquet, or else in a copy written to shared scratch storage.
     """
-    members = _members(docs, shingle_words, max_distance).where("component_size > 1")
-    members = materialise(members.selectExpr("document", "document = leader AS stays").distinct())
-    keyed = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    suspects, single = split_off_suspects(keyed, members, "document")
-    judged = suspects.dropDuplicates(["document"]).join(members, "document", "left")
-    return judged.where("stays IS NOT FALSE").select("row.*").union(single.select("row.*"))
+    _, located = locate(docs)
+    texts = located.select("row.doc_id", "row.text", "locator")
+    key = document_key().withField("locator", F.col("locator"))
+    surplus = _members(texts, key, shingle_words, max_distance).where("document != leader")
+    return rows_except(located, surplus.select("document.locator")).select("row.*")
 
 
 def link_fingerprints(
@@ -204,9 +203,9 @@ def _signed(masks: list[int]) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _members(docs: DataFrame, key: Column, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``document`` key and fingerprint, with its component's ``leader`` and size."""
-    columns = document_key().alias("document"), fingerprint(shingle_words).alias("fingerprint")
+    columns = key.alias("document"), fingerprint(shingle_words).alias("fingerprint")
     prints = materialise(docs.select("doc_id", *columns))
     groups = _groups(prints, max_distance)
     return salted_lookup(prints, groups, ["fingerprint"], "document", _ROWS_PER_SHARD)
