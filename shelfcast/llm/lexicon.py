@@ -1,6 +1,8 @@
 """Finding misspelled terms, by running words' Levenshtein automata along a trie of the terms."""
 
+import re
 from collections.abc import Iterator, Sequence
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,14 @@ _LONGEST_WORD = 31
 # A word visits each node once at most, so this bounds a search's memory.
 _VISITS_AT_ONCE = 1 << 20
 
+# Digits and signs, and the letters that they are written for.
+_LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+_LOOKALIKE = f"[{''.join(_LOOKALIKES)}]"
+_DISGUISE = "|".join(
+    [f"[a-z]{_LOOKALIKE}", f"{_LOOKALIKE}[a-z]", *(3 * letter for letter in ascii_lowercase)]
+)
+_STRETCHED = re.compile(r"([a-z])\1{2,}+")
+
 
 def usual_edits(term: str) -> int:
     """The edits after which a term is still recognisable: one from five letters, two from eight."""
@@ -65,6 +75,24 @@ class Lexicon:
                     np.minimum.at(best, alike[start + word], edits * size + term)
         return np.where(best == no_match, -1, best % size), best // size
 
+    def match_disguised(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``match``, but a word that no term tolerates is tried again without its disguise.
+
+        Lookalikes become letters, and a letter stretched to three or more becomes one or two. All
+        of that counts as one edit, which any term tolerates. A plain number is never a disguise.
+        """
+        term, edits = self.match(words)
+        disguised = pc.match_substring_regex(words, _DISGUISE).to_numpy(zero_copy_only=False)
+        at, letters = np.flatnonzero(disguised & (term < 0)), str.maketrans(_LOOKALIKES)
+        spelled = [word.translate(letters) for word in words.take(at).to_pylist()]
+        tolerated = np.append(np.maximum(self._edits, 1), 0)
+        for run in (r"\1", r"\1\1"):
+            plain = pa.array([_STRETCHED.sub(run, word) for word in spelled], pa.string())
+            found, further = self.match(plain)
+            better = (further < tolerated[found]) & (further + 1 < edits[at])
+            term[at[better]], edits[at[better]] = found[better], further[better] + 1
+        return term, edits
+
     def _walk(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of (word, term, edits) for a matrix of equally long words.
 

@@ -26,11 +26,11 @@ REPORTING = (
     "dit écrit traité mot sagte schrieb nannte wort dijo escribió llamó palabra"
 ).split()
 ADDRESSING = "you your yourself tu toi vous bist dich dir tú eres usted".split()
-# What a match counts for in quotation marks, near a reporting word, and else if aimed at someone.
+# What a match counts for in a quotation, near a reporting word, and else if aimed at someone.
 QUOTED, REPORTED, ADDRESSED = 0.2, 0.5, 1.5
 
 _QUOTATION_MARKS = '"“”„«»'
-# Between two letters, these stand in for a letter.
+# Between two letters, any run of these stands in for letters.
 _MASKS = "*@$"
 # Added to a text's length, so that a weak match in a few words is not dense.
 _SHORT_TEXT = 20
@@ -72,7 +72,8 @@ class Words(NamedTuple):
         kind = kinds.take(points)
         spelled = (kind >= LETTER) & (kind <= NUMBER)
         masks = _places(points, _MASKS)
-        spelled[masks] = spelled[masks - 1] & spelled[masks + 1]
+        before, after = np.setdiff1d(masks - 1, masks), np.setdiff1d(masks + 1, masks)
+        spelled[masks] = np.repeat(spelled[before] & spelled[after], after - before - 1)
         starts = np.flatnonzero(spelled & ~np.roll(spelled, 1))
         spaced = np.where(spelled, points, np.uint32(ord(" "))).tobytes().decode("utf-32-le")
         words = pc.ascii_split_whitespace(spaced.strip(" ")).values[: len(starts)]
@@ -111,7 +112,7 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 def _score(found: Words, model: ToxicityModel) -> pa.StructArray:
     coded = found.words.dictionary_encode()
     vocabulary, codes = coded.dictionary, coded.indices.to_numpy()
-    term, edits = model.lexicon.match(vocabulary)
+    term, edits = model.lexicon.match_disguised(vocabulary)
     at = np.flatnonzero(((term >= 0) & ~_among(vocabulary, model.ordinary))[codes])
     term, edits = term[codes[at]], edits[codes[at]]
     text = np.searchsorted(found.first_word, at, "right") - 1
@@ -145,11 +146,13 @@ def _score(found: Words, model: ToxicityModel) -> pa.StructArray:
 
 
 def _in_quotation(points: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Whether a quotation is open at each place, and is closed on the same line."""
+    """Whether each place is between quotation marks of its line, or on a line led by "> "."""
     marks, breaks = _places(points, _QUOTATION_MARKS), np.append(-1, _places(points, "\n"))
     line = np.searchsorted(breaks, at)
     begin, here, end = (np.searchsorted(marks, x) for x in (breaks[line - 1], at, breaks[line]))
-    return ((here - begin) % 2 == 1) & (end > here)
+    first, second = (points[breaks[line - 1] + step] for step in (1, 2))
+    cited = (first == ord(">")) & (second == ord(" "))
+    return cited | ((here - begin) % 2 == 1) & (end > here)
 
 
 def _places(points: np.ndarray, characters: str) -> np.ndarray:

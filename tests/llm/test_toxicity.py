@@ -56,6 +56,33 @@ def test_the_longest_terms_still_match():
     assert numbers.tolist() == [0, -1, 1, -1]
 
 
+def test_a_whole_disguise_counts_as_one_edit():
+    lexicon, no_match = Lexicon(["idiot", "asshole", "imbecile", "toe"], [1, 1, 2, 0]), (-1, 3)
+    expected = {
+        "idiot": (0, 0),
+        "1d10t": (0, 1),
+        "1di" + "o" * 100_000 + "t": (0, 1),
+        "a$$$$h0le": (1, 1),
+        "1mb3c1l": (2, 2),
+        "t0e": (3, 1),
+        "1d10m": no_match,
+        "703": no_match,
+    }
+    assert dict(zip(expected, zip(*lexicon.match_disguised(pa.array(list(expected)))))) == expected
+    assert Lexicon([], []).match_disguised(pa.array(["1d10t"]))[0].tolist() == [-1]
+
+
+def test_disguised_abuse_is_caught_unless_a_reply_cites_it(spark, untaught):
+    abuse = "you stuuuupid 1d10t"
+    texts = abuse, f"> {abuse}\nPlease stay polite.", f"> Good morning\n{abuse}"
+    assert [row.predicted for row in scored(spark, untaught, *texts)] == [1, 0, 1]
+
+
+def test_signs_belong_to_a_word_only_between_its_letters(spark, untaught):
+    (row,) = scored(spark, untaught, "**idiot** $$ a$$hole @moron*")
+    assert [match.word for match in row.matches] == ["idiot", "a$$hole", "moron"]
+
+
 def test_misspelled_abuse_is_caught_and_quoted_abuse_is_not(spark, untaught):
     abuse, quotation, unclosed, clean = scored(
         spark,
