@@ -16,7 +16,7 @@ from shelfcast.llm.language_id import fit_languages, identify_languages
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.llm.tables import RECIPE, read_text_table, standard_vocabulary
-from shelfcast.session import get_session
+from shelfcast.session import configured, get_session
 from shelfcast.sources.storage import save_parquet, scratch_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -24,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.2
 # The share of the clean tokens that the mix takes. What it leaves is its room to meet the weights.
 MIX_SHARE = 0.8
 # A batch of texts and its ids are held several times over, outside the executor's heap.
-ARROW_BATCH_BYTES = 4 << 20
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def _use_small_batches(spark: SparkSession) -> None:
     """Spark reads this setting when the stage's result is written, so it has to stay in force."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, value)
 
 
 STAGES = [
@@ -99,12 +100,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents and return the last one's result.
 
-    Each result is a new subfolder of ``output_dir``, or else of shared scratch storage.
+    Each result is a new subfolder of ``output_dir``, or else of shared scratch storage. The
+    session's settings are left as they were.
     """
     docs = read_text_table(spark, sf_dir, "documents")
     folder = output_dir or scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = save_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    with configured(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            docs = save_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 

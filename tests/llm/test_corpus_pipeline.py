@@ -57,8 +57,11 @@ def test_an_empty_table_passes_through(spark, name):
     assert STAGES[name](spark, frame(spark, [], SCHEMAS["documents"]), "unused").collect() == []
 
 
-def test_the_corpus_comes_out_deduplicated_mixed_and_tokenised(spark, corpus_dir):
+def test_the_corpus_comes_out_deduplicated_mixed_and_tokenised(spark, corpus_dir, configure):
+    own_settings = dict.fromkeys(corpus_pipeline.SMALL_BATCHES, "123456789")
+    configure(own_settings)
     docs = read_table(corpus_dir, "documents")
     rows = to_pandas(corpus_pipeline.run(spark, corpus_dir)).merge(docs)
     assert 0.5 * len(docs) < len(rows) < 0.9 * len(docs)
     assert rows.text.is_unique and rows.lossless.all() and (rows.n_tokens > 0).all()
+    assert own_settings.items() <= spark.conf.getAll.items()
