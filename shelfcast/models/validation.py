@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.columns import HORIZON_DAYS, PREDICTION, SERIES, SERIES_DAY
 from shelfcast.functions.stats import error_measures, mean_of
@@ -139,6 +141,16 @@ def forecast_as_chosen(
     return forecast_ahead(fitted, horizon).select(*SERIES_DAY, *CANDIDATE, *PREDICTION)
 
 
+def fit_given_and_tuned(
+    settings: Settings, days: np.ndarray, y: np.ndarray, *candidate: str | bool
+) -> dict:
+    """One series' models under ``settings`` and under a candidate; equal settings share a fit."""
+    chosen = candidate_settings(settings, *candidate)
+    given = fit_series(settings, NO_HOLIDAYS, days, y)
+    tuned = given if chosen == settings else fit_series(chosen, NO_HOLIDAYS, days, y)
+    return {"given": given, "tuned": tuned}
+
+
 def given_against_chosen(
     training: DataFrame, chosen: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -146,10 +158,15 @@ def given_against_chosen(
 
     ``fit`` is "given" for the model under ``settings`` and "tuned" for the ``chosen`` candidate's.
     """
-    models = {"given": fit_days("blocks", settings), "tuned": fit_as_chosen("blocks", settings)}
-    fits = [F.struct(F.lit(name).alias("fit"), fit.alias("model")) for name, fit in models.items()]
+    model_type = StructType.fromDDL(MODEL_SCHEMA).simpleString()
+    fit = solver(partial(fit_given_and_tuned, settings), f"given {model_type}, tuned {model_type}")
+    fits = [
+        F.struct(F.lit(name).alias("fit"), F.col("models")[name].alias("model"))
+        for name in ("given", "tuned")
+    ]
     fitted = (
         training.join(chosen, SERIES)
+        .withColumn("models", fit("blocks", *CANDIDATE))
         .withColumns({"train_mean": mean_of(y_values("blocks")), "fits": F.array(*fits)})
         .select(*SERIES, "test", "train_mean", F.inline_outer("fits"))
     )

@@ -8,7 +8,7 @@ import pytest
 
 from shelfcast import cli
 from shelfcast.columns import SERIES, SERIES_DAY
-from shelfcast.models import seasonal
+from shelfcast.models import seasonal, validation
 from shelfcast.models.seasonal_fit import Settings
 from shelfcast.plans import release
 from shelfcast.plans.model_setup import SetupChangedError
@@ -109,6 +109,23 @@ def test_a_review_tests_both_fits_on_unseen_days(spark, run, chain_dir, chain_hi
     assert job.tables["candidate_scores"].count() == 4 * len(tested)
 
 
+@pytest.mark.parametrize(
+    ("mode", "bends", "n_fits"),
+    [("multiplicative", True, 1), ("multiplicative", False, 2), ("additive", True, 2)],
+)
+def test_a_review_fits_again_only_where_tuning_chose_other_settings(
+    monkeypatch, mode, bends, n_fits
+):
+    fitted, fit = [], validation.fit_series
+    monkeypatch.setattr(validation, "fit_series", lambda *x: fitted.append(x[0]) or fit(*x))
+    days = np.arange(900)
+    models = validation.fit_given_and_tuned(Settings(), days, 20.0 + days % 7, mode, bends)
+    assert len(fitted) == len(set(fitted)) == n_fits
+    assert models["given"]["multiplicative"]
+    assert models["tuned"]["multiplicative"] == (mode == "multiplicative")
+    assert (len(models["tuned"]["stretches"]) > 1) == bends
+
+
 def test_a_scenario_adds_up_for_each_store_and_the_chain(spark, odd_dir, tmp_path):
     rows = to_pandas(jobs.shock_scenario_job(spark, odd_dir, output_dir=str(tmp_path)))
     assert rows[rows.item == 1].factor.mean() == pytest.approx(2.2, rel=0.1)
