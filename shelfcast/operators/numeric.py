@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from shelfcast.operators.blocks import FORTNIGHT
 
 _SLOTS = np.arange(FORTNIGHT.days)
+# Unfolded days and models as Python objects take several times the room of their Arrow batch.
+SERIES_AT_ONCE = 256
 
 
 class Histories(NamedTuple):
@@ -55,17 +57,27 @@ def solver(solve: Callable[..., dict], schema: str) -> Callable[..., Column]:
 
     ``solve`` gets the ascending days, their y and the values of any further columns, and returns
     the fields of ``schema``. Series reach Python in Arrow batches, which Spark bounds in rows and
-    bytes.
+    bytes, and are unfolded ``in_slices``.
     """
     result_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(result_type)
 
-    def solve_batch(blocks: pa.Array, *further: pa.Array) -> pa.Array:
+    def solve_slice(blocks: pa.Array, *further: pa.Array) -> pa.Array:
         inputs = zip(from_packed(blocks).each(), *(column.to_pylist() for column in further))
         return pa.array([solve(*history, *values) for history, *values in inputs], arrow_type)
 
+    def solve_batch(blocks: pa.Array, *further: pa.Array) -> pa.Array:
+        return in_slices(solve_slice, blocks, *further)
+
     return F.arrow_udf(solve_batch, result_type)
 
 
+def in_slices(compute: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """The result of ``compute`` for a batch's columns, taking ``SERIES_AT_ONCE`` rows at a time."""
+    begins = range(0, max(len(columns[0]), 1), SERIES_AT_ONCE)
+    slices = ([column.slice(begin, SERIES_AT_ONCE) for column in columns] for begin in begins)
+    return pa.concat_arrays([compute(*sliced) for sliced in slices])
+
+
 def _bounds(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)])
