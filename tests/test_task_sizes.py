@@ -15,6 +15,7 @@ from tests.support import assert_same_rows
 
 BY_SERIES = [
     forecasting.holiday_forecast,
+    forecasting.tune_model_per_series,
 ]
 
 
