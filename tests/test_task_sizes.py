@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.operators import numeric, series
-from shelfcast.queries import forecasting
+from shelfcast.queries import forecasting, upkeep
 from shelfcast.queries.inputs import Inputs
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.storage import source_bytes
@@ -16,6 +16,7 @@ from tests.support import assert_same_rows
 BY_SERIES = [
     forecasting.holiday_forecast,
     forecasting.tune_model_per_series,
+    upkeep.score_saved_models,
 ]
 
 
