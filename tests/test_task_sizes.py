@@ -19,6 +19,7 @@ BY_SERIES = [
     upkeep.score_saved_models,
     forecasting.component_uncertainty,
     histories.fill_history_gaps,
+    histories.rolling_demand,
 ]
 
 
