@@ -74,7 +74,7 @@ def suspected_stockouts(
         )
     )
     gaps = (
-        block_days(in_series_order(gather(sold, SERIES)))
+        block_days(in_series_order(gather(sold, SERIES, sized_like=sales)))
         .select(
             *SERIES,
             F.col("ds").alias("last_sale"),

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.operators import numeric, series
-from shelfcast.queries import forecasting, histories, upkeep
+from shelfcast.queries import diagnostics, forecasting, histories, upkeep
 from shelfcast.queries.inputs import Inputs
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.storage import source_bytes
@@ -20,6 +20,7 @@ BY_SERIES = [
     forecasting.component_uncertainty,
     histories.fill_history_gaps,
     histories.rolling_demand,
+    diagnostics.suspected_stockouts,
 ]
 
 
