@@ -21,6 +21,7 @@ BY_SERIES = [
     histories.fill_history_gaps,
     histories.rolling_demand,
     diagnostics.suspected_stockouts,
+    forecasting.season_curves,
 ]
 
 
