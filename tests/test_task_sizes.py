@@ -6,7 +6,9 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.operators import numeric, series
-from shelfcast.queries import diagnostics, forecasting, histories, upkeep
+from shelfcast.plans import release
+from shelfcast.plans.model_registry import ModelRegistry
+from shelfcast.queries import diagnostics, forecasting, histories, jobs, upkeep
 from shelfcast.queries.inputs import Inputs
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.storage import source_bytes
@@ -72,3 +74,19 @@ def test_a_batch_is_unfolded_a_few_series_at_a_time(count):
 
     assert numeric.in_slices(add, numbers, numbers).to_pylist() == list(range(0, 2 * count, 2))
     assert max(sizes) <= numeric.SERIES_AT_ONCE
+
+
+def test_a_release_fits_in_small_tasks_without_a_shuffle(spark, odd_dir, monkeypatch, capsys):
+    for module in (series, release):
+        monkeypatch.setattr(module, "SOURCE_BYTES_PER_TASK", 1000)
+    tasks, save = [], ModelRegistry.save
+
+    def watched_save(registry, fitted):
+        fitted.explain()
+        tasks.append(fitted.rdd.getNumPartitions())
+        save(registry, fitted)
+
+    monkeypatch.setattr(ModelRegistry, "save", watched_save)
+    jobs.forecast_release_job(spark, odd_dir)
+    assert "Exchange" not in capsys.readouterr().out
+    assert tasks[0] > shuffle_partitions(spark)
