@@ -24,6 +24,7 @@ BY_SERIES = [
     histories.rolling_demand,
     diagnostics.suspected_stockouts,
     forecasting.season_curves,
+    forecasting.rolling_backtest,
 ]
 
 
