@@ -25,6 +25,7 @@ BY_SERIES = [
     diagnostics.suspected_stockouts,
     forecasting.season_curves,
     forecasting.rolling_backtest,
+    jobs.forecast_all_series_job,
 ]
 
 
