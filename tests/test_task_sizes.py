@@ -26,6 +26,7 @@ BY_SERIES = [
     forecasting.season_curves,
     forecasting.rolling_backtest,
     jobs.forecast_all_series_job,
+    diagnostics.robust_trend,
 ]
 
 
