@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import HORIZON_DAYS, SERIES, SERIES_DAY
 from shelfcast.models.waves import weekdays
 from shelfcast.operators.blocks import block_days, demand_blocks, first_day_seen, last_day_seen
-from shelfcast.operators.numeric import from_packed
+from shelfcast.operators.numeric import from_packed, in_slices
 from shelfcast.operators.packed import days_ahead, unpack
 from shelfcast.operators.series import over_days, over_series, series_blocks
 
@@ -27,7 +27,7 @@ def forecast(
 
     @F.arrow_udf("level double, offsets array<double>, squares double")
     def smooth(blocks: pa.Array) -> pa.Array:
-        return _smooth_together(blocks, level_rate, weekday_rate)
+        return in_slices(lambda some: _smooth_together(some, level_rate, weekday_rate), blocks)
 
     return unpack(series.withColumn("state", smooth("blocks")), days_ahead(horizon)).selectExpr(
         *SERIES_DAY,

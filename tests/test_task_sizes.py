@@ -27,6 +27,7 @@ BY_SERIES = [
     forecasting.rolling_backtest,
     jobs.forecast_all_series_job,
     diagnostics.robust_trend,
+    forecasting.smoothing_forecast,
 ]
 
 
