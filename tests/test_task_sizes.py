@@ -6,12 +6,13 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.operators import numeric, series
+from shelfcast.operators.packed import spread_out
 from shelfcast.plans import release
 from shelfcast.plans.model_registry import ModelRegistry
 from shelfcast.queries import diagnostics, forecasting, histories, jobs, upkeep
 from shelfcast.queries.inputs import Inputs
 from shelfcast.session import shuffle_partitions
-from shelfcast.sources.storage import source_bytes
+from shelfcast.sources.storage import materialise, source_bytes
 from shelfcast.sources.tables import table_path
 from tests.support import assert_same_rows
 
@@ -28,6 +29,7 @@ BY_SERIES = [
     jobs.forecast_all_series_job,
     diagnostics.robust_trend,
     forecasting.smoothing_forecast,
+    forecasting.tuned_forecast,
 ]
 
 
@@ -94,3 +96,9 @@ def test_a_release_fits_in_small_tasks_without_a_shuffle(spark, odd_dir, monkeyp
     jobs.forecast_release_job(spark, odd_dir)
     assert "Exchange" not in capsys.readouterr().out
     assert tasks[0] > shuffle_partitions(spark)
+
+
+def test_stored_series_are_spread_by_their_size(spark, odd_dir, monkeypatch):
+    stored, wanted = materialise(Inputs(spark, odd_dir).series), 3 * usual_tasks(spark)
+    monkeypatch.setattr(series, "SOURCE_BYTES_PER_TASK", source_bytes(stored) // wanted)
+    assert spread_out(stored).rdd.getNumPartitions() >= wanted
