@@ -30,6 +30,7 @@ BY_SERIES = [
     diagnostics.robust_trend,
     forecasting.smoothing_forecast,
     forecasting.tuned_forecast,
+    forecasting.coherent_forecast,
 ]
 
 
