@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SALES_COLUMNS, SERIES, SERIES_DAY
 from shelfcast.functions.stats import median_of_sorted
 from shelfcast.operators.blocks import (
+    FORTNIGHT,
     MONTH,
     block_days,
     first_day_seen,
@@ -19,14 +20,6 @@ from shelfcast.operators.series import gather, over_days
 
 def series_coverage(sales: DataFrame) -> DataFrame:
     """For each series: its span, gaps, incomplete rows and exactly repeated rows."""
-    # A series' incomplete rows are counted together, in a block without a start.
-    different_rows = (
-        without_nulls(sales, *SERIES)
-        .groupBy(*SERIES, F.expr("if(sales IS NULL, NULL, date) AS ds"), "sales")
-        .agg(F.count("*").alias("copies"))
-    )
-    totals = ["sum(copies) AS n_rows", "sum(copies - 1) AS n_repeated"]
-    blocks = in_blocks(different_rows, SERIES, {"y": "sum(sales * copies)"}, totals=totals)
     dated = F.col("start").isNotNull()
     gap_before = F.datediff(first_day_seen(), F.lag(last_day_seen()).over(over_days("start"))) - 1
     gap_within = F.expr("length(array_max(split(trim('0' FROM bin(seen)), '1')))")
@@ -34,7 +27,7 @@ def series_coverage(sales: DataFrame) -> DataFrame:
     n_days = F.sum(F.when(dated, F.bit_count("seen")))
     nonpositive = F.size(F.filter("y", lambda y: y <= 0))
     return (
-        gather(blocks, SERIES)
+        gather(_counted_blocks(sales), SERIES)
         .withColumn("gap", F.greatest(gap_before, gap_within).cast("bigint"))
         .groupBy(*SERIES)
         .agg(
@@ -93,3 +86,30 @@ def file_verdicts(lines: DataFrame, good: DataFrame, rejected: DataFrame) -> Dat
         ],
         F.coalesce(F.sum("sales"), F.lit(0)).alias("good_units"),
     )
+
+
+def _counted_blocks(sales: DataFrame) -> DataFrame:
+    """Each series' fortnights with their ``y``, ``n_rows`` and ``n_repeated``.
+
+    A day's different values are the bits of one number for each ``band`` of 64 values, so telling
+    repeats apart takes no group for every row. A series' incomplete rows are counted together, in
+    a block without a start.
+    """
+    rows = without_nulls(sales, *SERIES).selectExpr(
+        *SERIES, "if(sales IS NULL, NULL, date) AS ds", "sales", "shiftright(sales, 6) AS band"
+    )
+    values = {"y": "sum(sales)", "bits": "bit_or(shiftleft(1L, sales & 63))"}
+    n_different = FORTNIGHT.each_slot("coalesce(bit_count(bits[{slot}]), 0)", " + ")
+    return (
+        in_blocks(rows, [*SERIES, "band"], values, totals=["count(*) AS n_rows"])
+        .withColumn("n_repeated", F.expr(f"n_rows - ({n_different})"))
+        .drop("band", "bits")
+        .transform(gather, [*SERIES, "start"])
+        .groupBy(*SERIES, "start")
+        .agg(
+            F.bit_or("seen").alias("seen"),
+            F.expr(f"array({FORTNIGHT.each_slot('sum(y[{slot}])')}) AS y"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_repeated").alias("n_repeated"),
+        )
+    )

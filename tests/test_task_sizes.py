@@ -1,11 +1,13 @@
 """More sales make more tasks, not larger ones, and leave the results as they are."""
 
 import os
+import re
+from datetime import date
 
 import pyarrow as pa
 import pytest
 
-from shelfcast.operators import numeric, series
+from shelfcast.operators import numeric, quality, series
 from shelfcast.operators.packed import spread_out
 from shelfcast.plans import release
 from shelfcast.plans.model_registry import ModelRegistry
@@ -14,7 +16,7 @@ from shelfcast.queries.inputs import Inputs
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.storage import materialise, source_bytes
 from shelfcast.sources.tables import table_path
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 BY_SERIES = [
     forecasting.holiday_forecast,
@@ -31,6 +33,7 @@ BY_SERIES = [
     forecasting.smoothing_forecast,
     forecasting.tuned_forecast,
     forecasting.coherent_forecast,
+    diagnostics.series_coverage,
 ]
 
 
@@ -103,3 +106,14 @@ def test_stored_series_are_spread_by_their_size(spark, odd_dir, monkeypatch):
     stored, wanted = materialise(Inputs(spark, odd_dir).series), 3 * usual_tasks(spark)
     monkeypatch.setattr(series, "SOURCE_BYTES_PER_TASK", source_bytes(stored) // wanted)
     assert spread_out(stored).rdd.getNumPartitions() >= wanted
+
+
+def test_repeats_are_counted_exactly_without_a_group_for_every_row(spark, capsys):
+    day = date(2017, 3, 1)
+    different = [-(2**31), -65, -64, -1, 0, 31, 32, 63, 64, 127, 128, 2**31 - 1]
+    rows = [(day, 1, 1, units) for units in [*different, -1, 63, 63, 2**31 - 1, None]]
+    rows += [(date(2017, 3, 4), 1, 1, units) for units in (100, -60, -60)] + [(None, 1, 1, 7)] * 2
+    coverage = quality.series_coverage(frame(spark, rows))
+    coverage.explain()
+    assert not re.search(r"keys=\[[^\]]*\bsales#", capsys.readouterr().out)
+    assert coverage.collect() == [(1, 1, 22, 3, 5, 2, day, date(2017, 3, 4), 2, 2, 1)]
