@@ -34,6 +34,7 @@ BY_SERIES = [
     forecasting.tuned_forecast,
     forecasting.coherent_forecast,
     diagnostics.series_coverage,
+    forecasting.fourier_forecast,
 ]
 
 
