@@ -4,7 +4,9 @@ import os
 import re
 from datetime import date
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.operators import numeric, quality, series
@@ -14,7 +16,7 @@ from shelfcast.plans.model_registry import ModelRegistry
 from shelfcast.queries import diagnostics, forecasting, histories, jobs, upkeep
 from shelfcast.queries.inputs import Inputs
 from shelfcast.session import shuffle_partitions
-from shelfcast.sources.storage import materialise, source_bytes
+from shelfcast.sources.storage import materialise, save_csv, source_bytes, source_rows
 from shelfcast.sources.tables import table_path
 from tests.support import assert_same_rows, frame
 
@@ -36,6 +38,9 @@ BY_SERIES = [
     diagnostics.series_coverage,
     forecasting.fourier_forecast,
 ]
+SIZED_BY_ROWS = [
+    forecasting.tune_model_per_series,
+]
 
 
 def usual_tasks(spark) -> int:
@@ -69,6 +74,36 @@ def test_large_sales_get_more_tasks_and_the_same_rows(
     assert most_tasks() > 2 * usual_tasks(spark)
 
 
+@pytest.mark.parametrize("query", SIZED_BY_ROWS, ids=lambda query: query.__name__)
+def test_many_sales_in_few_bytes_get_more_tasks_and_the_same_rows(
+    spark, run, odd_dir, most_tasks, monkeypatch, query
+):
+    expected = run(query.__name__, odd_dir)
+    count = Inputs(spark, odd_dir).sales.count()
+    monkeypatch.setattr(series, "SOURCE_ROWS_PER_TASK", count // (3 * usual_tasks(spark)))
+    assert_same_rows(query(spark, odd_dir), expected)
+    assert most_tasks() >= 3 * usual_tasks(spark)
+
+
+def test_rows_are_counted_in_parquet_sources_only_and_nothing_is_computed(spark, tmp_path):
+    stored = materialise(spark.range(7))
+    assert source_rows(stored.where("raise_error('computed') IS NULL")) == 7
+    assert source_rows(stored.union(materialise(spark.range(3)))) == 10
+    assert source_rows(stored.union(save_csv(spark.range(5), str(tmp_path / "csv")))) == 7
+
+
+def test_millions_of_days_without_a_sale_are_not_gathered_in_one_task(spark, tmp_path, configure):
+    item, day = np.divmod(np.arange(5_000_000), 2000)
+    nothing = np.zeros(len(day), np.int32)
+    dates = pa.array(day.astype(np.int32), pa.date32())
+    table = pa.table({"date": dates, "store": item % 10, "item": item, "sales": nothing})
+    pq.write_table(table, table_path(tmp_path, "daily_sales"), compression="zstd")
+    sales = Inputs(spark, str(tmp_path)).sales
+    configure({"spark.sql.shuffle.partitions": "1"})
+    assert source_bytes(sales) < series.SOURCE_BYTES_PER_TASK
+    assert series.series_blocks(sales).rdd.getNumPartitions() >= 3
+
+
 def test_a_source_of_unknown_size_asks_for_no_further_tasks(spark, odd_dir):
     sales = Inputs(spark, odd_dir).sales
     assert source_bytes(sales) == os.path.getsize(table_path(odd_dir, "daily_sales"))
