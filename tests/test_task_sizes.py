@@ -42,6 +42,7 @@ SIZED_BY_ROWS = [
     forecasting.tune_model_per_series,
     upkeep.score_saved_models,
     forecasting.component_uncertainty,
+    histories.fill_history_gaps,
 ]
 
 
@@ -83,10 +84,26 @@ def test_many_sales_in_few_bytes_get_more_tasks_and_the_same_rows(
     expected = run(query.__name__, odd_dir)
     count = Inputs(spark, odd_dir).sales.count()
     monkeypatch.setattr(series, "SOURCE_ROWS_PER_TASK", count // (3 * usual_tasks(spark)))
+    monkeypatch.setattr(series, "MAX_SHARES_PER_SUM", 2)
     assert_same_rows(query(spark, odd_dir), expected)
     assert most_tasks() >= 3 * usual_tasks(spark)
 
 
+def test_sales_too_many_for_the_session_are_summed_in_more_tasks(
+    spark, run, odd_dir, most_tasks, monkeypatch, configure
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(series, "MAX_SHARES_PER_SUM", 1)
+    size, wanted = os.path.getsize(table_path(odd_dir, "daily_sales")), 3 * usual_tasks(spark)
+    monkeypatch.setattr(series, "SOURCE_BYTES_PER_TASK", size // wanted)
+    settings = spark.conf.getAll
+    filled = histories.fill_history_gaps(spark, odd_dir)
+    assert most_tasks() >= wanted and len(filled.inputFiles()) > wanted // 2
+    assert spark.conf.getAll == settings
+    monkeypatch.undo()
+    assert_same_rows(filled, run("fill_history_gaps", odd_dir))
+
+
 def test_rows_are_counted_in_parquet_sources_only_and_nothing_is_computed(spark, tmp_path):
     stored = materialise(spark.range(7))
     assert source_rows(stored.where("raise_error('computed') IS NULL")) == 7
