@@ -11,7 +11,13 @@ from shelfcast.functions.dates import week_start
 from shelfcast.operators.blocks import block_days, demand_blocks, sum_in_blocks
 from shelfcast.operators.history import complete_rows
 from shelfcast.operators.reports import sales_within_spans, series_spans
-from shelfcast.operators.series import gather, in_series_order, over_days, over_series
+from shelfcast.operators.series import (
+    gather,
+    in_series_order,
+    over_days,
+    over_series,
+    stored_blocks,
+)
 from shelfcast.operators.skew import with_preceding_total
 from shelfcast.sources.storage import materialise
 
@@ -62,7 +68,7 @@ def suspected_stockouts(
     ``lost_units`` is that rate over the gap. Only gaps long enough on the calendar are joined with
     the stores' open days.
     """
-    sold = materialise(demand_blocks(sum_in_blocks(complete_rows(sales))))
+    sold = stored_blocks(demand_blocks(sum_in_blocks(complete_rows(sales))))
     in_store = Window.partitionBy("store").orderBy(F.unix_date("ds"))
     any_sale = sold.groupBy("store", "start").agg(F.bit_or("seen").alias("seen"))
     open_days = materialise(

@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.operators import numeric, quality, series
+from shelfcast.operators import dynamics, numeric, quality, series
+from shelfcast.operators.blocks import block_days, sum_in_blocks
 from shelfcast.operators.packed import spread_out
 from shelfcast.plans import release
 from shelfcast.plans.model_registry import ModelRegistry
@@ -111,6 +113,31 @@ def test_sales_too_many_for_the_session_are_summed_in_more_tasks(
     assert_same_rows(filled, run("fill_history_gaps", odd_dir))
 
 
+@pytest.mark.parametrize(
+    "days_of",
+    [
+        lambda sales: dynamics.rolling_demand(series.series_days(sales)),
+        lambda sales: block_days(series.stored_blocks(sum_in_blocks(sales))),
+    ],
+    ids=["gathered", "stored"],
+)
+def test_a_task_sums_few_daily_files_however_many_shuffle_partitions_follow(
+    spark, tmp_path, monkeypatch, configure, days_of
+):
+    n_days, item = 8 * usual_tasks(spark), np.arange(100)
+    for day in range(n_days):
+        dates = pa.array([day] * len(item), pa.date32())
+        table = pa.table({"date": dates, "store": item % 10, "item": item})
+        pq.write_table(table, tmp_path / f"{day}.parquet")
+    configure({"spark.sql.shuffle.partitions": "200"})
+    monkeypatch.setattr(series, "SOURCE_ROWS_PER_TASK", len(item))
+    # Each row sells the number of the task that reads it.
+    sales = spark.read.parquet(str(tmp_path)).withColumn("sales", F.spark_partition_id())
+    rows_by_task = dict(days_of(sales).groupBy("y").count().collect())
+    assert sum(rows_by_task.values()) == n_days * len(item)
+    assert max(rows_by_task.values()) <= 2 * len(item)
+
+
 def test_rows_are_counted_in_parquet_sources_only_and_nothing_is_computed(spark, tmp_path):
     stored = materialise(spark.range(7))
     assert source_rows(stored.where("raise_error('computed') IS NULL")) == 7
