@@ -38,7 +38,7 @@ def forecast(
     is_active = F.bool_or(F.col("seen").bitwiseAND(recent) != 0).over(over_series())
     blocks = series_blocks(sales).withColumn("is_active", is_active).where("is_active")
     totals = add_blocks(on_levels(blocks, TOTAL_LEVELS).groupBy(*NODE, "start"))
-    nodes = pack_blocks(gather(totals, NODE), NODE).unionByName(
+    nodes = pack_blocks(gather(totals, NODE, sized_like=sales), NODE).unionByName(
         pack_blocks(blocks).withColumn("level", F.lit("series"))
     )
     fitted = nodes.withColumn("model", fit_days(days_before(cutoff), settings))

@@ -138,6 +138,23 @@ def test_a_task_sums_few_daily_files_however_many_shuffle_partitions_follow(
     assert max(rows_by_task.values()) <= 2 * len(item)
 
 
+def test_totals_are_fitted_in_as_many_tasks_as_their_series(
+    spark, odd_dir, most_tasks, monkeypatch
+):
+    sales = Inputs(spark, odd_dir).sales
+    monkeypatch.setattr(series, "SOURCE_ROWS_PER_TASK", sales.count() // (3 * usual_tasks(spark)))
+    forecasting.coherent_forecast(spark, odd_dir)
+    assert most_tasks() >= 2 * series.partitions_for(sales)
+
+
+def test_stored_blocks_are_gathered_without_another_copy(spark, odd_dir, monkeypatch):
+    sales = Inputs(spark, odd_dir).sales
+    stored = series.stored_blocks(sum_in_blocks(sales))
+    monkeypatch.setattr(series, "SOURCE_ROWS_PER_TASK", sales.count() // (3 * usual_tasks(spark)))
+    gathered = series.gather(stored, ["store", "item"], sized_like=sales)
+    assert set(gathered.inputFiles()) == set(stored.inputFiles())
+
+
 def test_rows_are_counted_in_parquet_sources_only_and_nothing_is_computed(spark, tmp_path):
     stored = materialise(spark.range(7))
     assert source_rows(stored.where("raise_error('computed') IS NULL")) == 7
