upsert_current_forecasts: stop merging the stored table on read

Symptom: Keeping the current forecasts shuffled nine times the size of the archive.
Evidence: On a 28 MB archive, 162 of 249 shuffled MB came from the final read, which ranked the stored runs twice and joined them to drop replaced rows.
Fix: Runs are applied newest first, and days already stored drop out in the shuffle that merges a run's copies; such upserts only add keys, which the table records, so it is read as a plain scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 729 -> 406 s, shuffle 2.80 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.65 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 570 -> 185 MB; at 6 GB of input CPU 2780 -> 1137 s, shuffle 16.66 -> 5.05 GB, spill 4.85 -> 0.00 GB, read 4.49 -> 3.95 GB, longest task 45 -> 14 s, peak JVM execution memory of a task 1678 -> 604 MB; with hot keys, at 1 GB of input CPU 702 -> 428 s, shuffle 2.79 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.65 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 638 -> 185 MB.

@@ -122,6 +122,11 @@ def blocks_between(blocks: DataFrame, first: Day, last: Day) -> DataFrame:
     return _narrowed(blocks, bits_between(F.col("start"), first, last))
 
 
+def blocks_except(blocks: DataFrame, bits: str) -> DataFrame:
+    """Fortnights without the days whose bit is set in the column ``bits``, which may be null."""
+    return _narrowed(blocks, F.bitwise_not(F.coalesce(bits, F.lit(0))))
+
+
 def demand_blocks(blocks: DataFrame) -> DataFrame:
     """Fortnights narrowed to the days with a positive y."""
     positive = FORTNIGHT.each_slot("if(y[{slot}] > 0, shiftleft(1, {slot}), 0)", " | ")

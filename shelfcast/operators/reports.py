@@ -4,6 +4,7 @@
 where they are needed, ``yhat_upper`` and ``yhat_lower``. Copies of a row count once.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from shelfcast.functions.dates import SECONDS_PER_DAY, month_start, utc_midnight
 from shelfcast.operators.blocks import (
     block_days,
     blocks_between,
+    blocks_except,
     in_blocks,
     last_day_seen,
     sum_in_blocks,
@@ -51,9 +53,17 @@ def without_bounds(forecasts: DataFrame) -> DataFrame:
     return forecasts.drop("yhat_upper", "yhat_lower")
 
 
-def without_copies(forecasts: DataFrame) -> DataFrame:
-    """Each prediction once."""
-    return _predicted_days(_forecast_blocks(forecasts))
+def without_copies(forecasts: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Each prediction once, and none whose run, series and day have a row in ``taken``.
+
+    Those rows go through the shuffle that merges the copies, as one bit each, and need no join.
+    """
+    if taken is None:
+        return _predicted_days(_forecast_blocks(forecasts))
+    keys = without_nulls(taken.select("training_date", *SERIES_DAY))
+    rows = forecasts.unionByName(keys.withColumn("taken", F.lit(1)), allowMissingColumns=True)
+    blocks = _forecast_blocks(rows, totals=["bit_or(shiftleft(taken, slot)) AS taken"])
+    return _predicted_days(blocks_except(blocks, "taken"))
 
 
 def latest_run(forecasts: DataFrame) -> DataFrame:
@@ -231,10 +241,10 @@ def _predictions_of(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name in PREDICTION]
 
 
-def _forecast_blocks(forecasts: DataFrame) -> DataFrame:
+def _forecast_blocks(forecasts: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     """Each run's predictions in fortnights. Copies merge on the way, before they are shuffled."""
     values = {name: f"max({name})" for name in _predictions_of(forecasts)}
-    return in_blocks(forecasts, ["training_date", *SERIES], values)
+    return in_blocks(forecasts, ["training_date", *SERIES], values, totals=totals)
 
 
 def _predicted_days(blocks: DataFrame, **histories: DataFrame) -> DataFrame:

@@ -32,11 +32,15 @@ class CurrentForecasts:
         """Take over the rows of one run in ``forecasts`` that are new or later than those stored.
 
         Runs may arrive in any order, and more than once. For the newest run, the usual case,
-        file statistics show that no stored row can stand in its way.
+        file statistics show that no stored row can stand in its way. The oldest run so far can only
+        add keys, so a table that is filled newest first is read without a merge.
         """
-        run = without_copies(forecasts.where(F.col("training_date") == training_date))
-        as_recent = self.read().where(F.col("training_date") >= training_date)
-        self.table.upsert(run.join(as_recent, SERIES_DAY, "left_anti"))
+        trained, stored = F.col("training_date"), self.read()
+        as_recent = stored.where(trained >= training_date)
+        taken = as_recent.withColumn("training_date", F.lit(training_date))
+        rows = without_copies(forecasts.where(trained == training_date), taken)
+        all_new = not self.table.needs_merge() and stored.where(trained < training_date).isEmpty()
+        self.table.upsert(rows, all_new)
 
     def read(self) -> DataFrame:
         """The current predictions."""

@@ -55,10 +55,15 @@ FROM forecasts GROUP BY ALL
 def upsert_current_forecasts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the archived runs one at a time to the table of current forecasts."""
+    """Apply the archived runs one at a time to the table of current forecasts.
+
+    The newest goes first, so that no row is stored only to be replaced. The order matters only to
+    rows that lack part of their key; an archive with such rows is applied oldest first.
+    """
     forecasts = Inputs(spark, data_dir).forecasts
     current = CurrentForecasts(spark, f"{output_folder(spark, output_dir)}/current_forecasts")
-    for training_date in training_dates(forecasts):
+    all_keyed = forecasts.where("store IS NULL OR item IS NULL OR ds IS NULL").isEmpty()
+    for training_date in sorted(training_dates(forecasts), reverse=all_keyed):
         current.apply(forecasts, training_date)
     return current.read()
 

@@ -40,6 +40,18 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, day):
     assert files.items() <= files_under(tmp_path).items()
 
 
+def test_a_table_needs_no_merge_until_a_key_is_replaced(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["item"], SCHEMA, max_parts=3)
+    expected = {}
+    for number, item in enumerate([0, 1, 2, 3, 4, 0, 5, 6, 7]):
+        table.upsert(frame(spark, [(item, DAY, number)], SCHEMA), all_new=item not in expected)
+        expected[item] = (item, DAY, number)
+        assert rows_of(table) == sorted(expected.values())
+        assert table.needs_merge() == (number >= 5)
+    table.compact()
+    assert not table.needs_merge()
+
+
 def test_all_rows_of_a_key_are_replaced_together(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["item"], SCHEMA)
     table.upsert(frame(spark, [(1, DAY, 1), (1, DAY + timedelta(1), 1), (2, DAY, 1)], SCHEMA))

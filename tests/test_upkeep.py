@@ -1,6 +1,6 @@
 """Stored histories, forecasts and models stay right under replay, disorder and stops."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -15,8 +15,10 @@ from shelfcast.plans.model_registry import ModelRegistry, answer_requests
 from shelfcast.plans.model_setup import SetupChangedError
 from shelfcast.plans.resumable_run import ResumableRun
 from shelfcast.plans.stored_history import StoredHistory
+from shelfcast.queries import upkeep
 from shelfcast.queries.inputs import Inputs
 from shelfcast.sources.storage import Folder
+from tests import odd_tables
 from tests.odd_tables import CONSTANT, RUNS
 from tests.support import (
     Stopped,
@@ -68,6 +70,50 @@ def test_runs_may_arrive_in_any_order_and_twice(spark, run, inputs, tmp_path):
     assert_same_rows(current.read(), run("upsert_current_forecasts", inputs.data_dir))
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 0, 2), (1, 0, 2), (2, 0, 1)])
+def test_runs_that_add_and_runs_that_replace_give_one_table(spark, run, inputs, tmp_path, order):
+    current = stored_forecasts.CurrentForecasts(spark, str(tmp_path))
+    for number in order:
+        current.apply(inputs.forecasts, RUNS[number])
+    assert_same_rows(current.read(), run("upsert_current_forecasts", inputs.data_dir), tolerance=0)
+
+
+def test_each_run_is_shuffled_once_and_the_table_never(spark, odd_dir, monkeypatch, capsys):
+    add = Folder.add
+
+    def watched_add(folder, name, rows):
+        rows.explain()
+        add(folder, name, rows)
+
+    monkeypatch.setattr(Folder, "add", watched_add)
+    upkeep.upsert_current_forecasts(spark, odd_dir).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Exchange") == len(RUNS)
+    assert "Join" not in plans and "Window" not in plans
+
+
+def test_an_archive_applied_again_changes_nothing(spark, run, odd_dir, tmp_path):
+    for _ in range(2):
+        rows = upkeep.upsert_current_forecasts(spark, odd_dir, str(tmp_path))
+        assert_same_rows(rows, run("upsert_current_forecasts", odd_dir), tolerance=0)
+
+
+@pytest.mark.parametrize(
+    ("key", "kept"),
+    [
+        ((datetime(2018, 1, 1), 1, 1), [2]),
+        ((datetime(2018, 1, 1), None, 1), [0, 2]),
+        ((datetime(2018, 1, 1), 1, None), [0, 2]),
+        ((None, 1, 1), [0, 2]),
+    ],
+)
+def test_copies_count_once_also_with_null_keys_and_predictions(spark, tmp_path, key, kept):
+    archive = [(*key, float(number), None, None, day) for number, day in enumerate(RUNS)] * 2
+    data_dir = odd_tables.write(tmp_path, {"forecast_archive": archive})
+    rows = upkeep.upsert_current_forecasts(spark, data_dir).select("training_date", *PREDICTION)
+    assert sorted(rows.collect()) == [(RUNS[number], number, None, None) for number in kept]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_only_changed_series_are_refitted(spark, inputs, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(stored_forecasts, "MAX_BROADCAST_SERIES", broadcast_limit)
