series_coverage: carry narrower rows through its shuffles

Symptom: Auditing the series shuffled eight times the size of the sales.
Evidence: On 50 MB of sales its three shuffles wrote 192, 112 and 91 MB; each carried fourteen 64-bit daily sums a row, though only their signs reach the result.
Fix: The sums travel only as far and as wide as needed: beside their day's value bits at first, where the two compress together, then as tinyints where they fit, and last as a count of nonpositive days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 649 -> 579 s, shuffle 4.06 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.93 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2932 -> 2808 s, shuffle 25.00 -> 15.61 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 6.01 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 570 -> 419 MB; with hot keys, at 1 GB of input CPU 661 -> 738 s, shuffle 4.04 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.90 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -25,7 +25,6 @@ def series_coverage(sales: DataFrame) -> DataFrame:
     gap_within = F.expr("length(array_max(split(trim('0' FROM bin(seen)), '1')))")
     first_day, last_day = F.min(first_day_seen()), F.max(last_day_seen())
     n_days = F.sum(F.when(dated, F.bit_count("seen")))
-    nonpositive = F.size(F.filter("y", lambda y: y <= 0))
     return (
         gather(_counted_blocks(sales), SERIES)
         .withColumn("gap", F.greatest(gap_before, gap_within).cast("bigint"))
@@ -39,7 +38,7 @@ def series_coverage(sales: DataFrame) -> DataFrame:
             last_day.alias("last_day"),
             (F.datediff(last_day, first_day) + 1 - n_days).alias("missing_days"),
             F.max("gap").alias("longest_gap"),
-            F.sum(F.when(dated, nonpositive)).alias("n_nonpositive_days"),
+            F.sum(F.when(dated, F.col("n_nonpositive"))).alias("n_nonpositive_days"),
         )
         .fillna(0)
     )
@@ -89,27 +88,52 @@ def file_verdicts(lines: DataFrame, good: DataFrame, rejected: DataFrame) -> Dat
 
 
 def _counted_blocks(sales: DataFrame) -> DataFrame:
-    """Each series' fortnights with their ``y``, ``n_rows`` and ``n_repeated``.
+    """Each series' fortnights with their ``n_rows``, ``n_repeated`` and ``n_nonpositive`` days.
 
-    A day's different values are the bits of one number for each ``band`` of 64 values, so telling
-    repeats apart takes no group for every row. A series' incomplete rows are counted together, in
-    a block without a start.
+    The daily sums are only needed for their sign, and go no further than this step.
     """
-    rows = without_nulls(sales, *SERIES).selectExpr(
-        *SERIES, "if(sales IS NULL, NULL, date) AS ds", "sales", "shiftright(sales, 6) AS band"
-    )
-    values = {"y": "sum(sales)", "bits": "bit_or(shiftleft(1L, sales & 63))"}
-    n_different = FORTNIGHT.each_slot("coalesce(bit_count(bits[{slot}]), 0)", " + ")
+    y = "sum(coalesce(small_y[{slot}], y[{slot}]))"
+    seen = FORTNIGHT.each_slot("if(" + y + " IS NULL, 0, shiftleft(1, {slot}))", " | ")
+    n_nonpositive = FORTNIGHT.each_slot("if(" + y + " <= 0, 1, 0)", " + ")
     return (
-        in_blocks(rows, [*SERIES, "band"], values, totals=["count(*) AS n_rows"])
-        .withColumn("n_repeated", F.expr(f"n_rows - ({n_different})"))
-        .drop("band", "bits")
-        .transform(gather, [*SERIES, "start"])
+        gather(_banded_blocks(sales), [*SERIES, "start"])
         .groupBy(*SERIES, "start")
         .agg(
-            F.bit_or("seen").alias("seen"),
-            F.expr(f"array({FORTNIGHT.each_slot('sum(y[{slot}])')}) AS y"),
+            F.expr(seen).alias("seen"),
+            F.expr(n_nonpositive).alias("n_nonpositive"),
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_repeated").alias("n_repeated"),
         )
     )
+
+
+def _banded_blocks(sales: DataFrame) -> DataFrame:
+    """The daily sums, ``n_rows`` and ``n_repeated`` of each series, fortnight and band of values.
+
+    A day's different values are the bits of one number for each ``band`` of 64 values, so telling
+    repeats apart takes no group for every row. A series' incomplete rows are counted in blocks
+    without a start. Sums that all fit a tinyint are in ``small_y``, which is cheaper to shuffle;
+    others are in ``y``.
+    """
+    rows = without_nulls(sales, *SERIES).selectExpr(
+        *SERIES, "if(sales IS NULL, NULL, date) AS ds", "sales", "shiftright(sales, 6) AS band"
+    )
+    values = {"y": "sum(sales)", "bits": "bit_or(shiftleft(1L, sales & 63))"}
+    # On a day with one row the bits follow from the sum, so side by side the two compress as one.
+    by_day = [
+        f"{aggregate} FILTER (WHERE slot = {slot}) AS {name}_{slot}"
+        for slot in range(FORTNIGHT.days)
+        for name, aggregate in values.items()
+    ]
+    n_different = FORTNIGHT.each_slot("coalesce(bit_count(bits_{slot}), 0)", " + ")
+    sums = FORTNIGHT.each_slot("y_{slot}")
+    is_small = f"least({sums}) >= -128 AND greatest({sums}) <= 127"
+    blocks = in_blocks(rows, [*SERIES, "band"], values={}, totals=[*by_day, "count(*) AS n_rows"])
+    return blocks.selectExpr(
+        *SERIES,
+        "start",
+        "n_rows",
+        f"n_rows - ({n_different}) AS n_repeated",
+        f"if({is_small}, CAST(array({sums}) AS array<tinyint>), NULL) AS small_y",
+        f"if({is_small}, NULL, array({sums})) AS y",
+    )

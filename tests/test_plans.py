@@ -62,6 +62,15 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "yhat_upper" not in plan_of(reporting.forecast_revisions)
 
 
+def test_coverage_gathers_counts_by_series_and_no_daily_sums(plan_of):
+    steps = plan_of(diagnostics.series_coverage, "formatted")
+    by_band, _, by_series = (
+        re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput (.*)", steps)
+    )
+    assert by_band[4:] == ["sum", "bit_or"] * 14 + ["count"]
+    assert by_series == ["store", "item", "start", "seen", "n_nonpositive", "n_rows", "n_repeated"]
+
+
 def test_best_sellers_are_cut_down_inside_every_task(plan_of):
     assert "TakeOrderedAndProject" in plan_of(profiles.top_store_items)
     assert re.search("WindowGroupLimit.*Partial", plan_of(profiles.top_items_per_store))
@@ -101,6 +110,7 @@ def test_sales_without_a_forecast_are_dropped_before_their_shuffle(
         upkeep.score_saved_models,
         reporting.forecast_vs_actual,
         diagnostics.demand_autocorrelation,
+        diagnostics.series_coverage,
     ],
 )
 def test_the_widest_loops_stay_small_enough_for_the_jvm_to_compile(plan_of, query):
