daily_history_complete: shuffle neighbouring sums in one row

Symptom: Building the complete daily history shuffled four times the size of the sales.
Evidence: Most series have one row a day, so summing before the shuffle left 16.9 of 19.3 million rows, each with three keys for one number.
Fix: Sixteen neighbouring days or items share one shuffled row; a first scan picks whichever the tasks read together, and keeps the plain sum if wide rows would take more memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 482 s, shuffle 2.22 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.00 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 2719 -> 2228 s, shuffle 13.21 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 6.01 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 671 -> 201 MB; with hot keys, at 1 GB of input CPU 508 -> 529 s, shuffle 1.84 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.95 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SALES_COLUMNS, SERIES
 from shelfcast.functions.dates import month_start, utc_midnight
+from shelfcast.operators.neighbours import densest_key, sum_along
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
@@ -27,14 +28,20 @@ def dated_rows(sales: DataFrame) -> DataFrame:
     return without_nulls(sales, "date", *SERIES)
 
 
-def daily_history(sales: DataFrame) -> DataFrame:
-    """Units for each store, item and day. A null key is a value; all-null sales give null y."""
+def daily_history(sales: DataFrame, share_keys: bool = False) -> DataFrame:
+    """Units for each store, item and day. A null key is a value; all-null sales give null y.
+
+    With ``share_keys``, neighbouring sums are shuffled in one row if enough of them are stored
+    together. Finding that out takes one more scan, which runs at once.
+    """
+    if share_keys and (key := densest_key(sales)):
+        return sum_along(sales, key)
     return sales.groupBy(*SERIES, F.col("date").alias("ds")).agg(F.sum("sales").alias("y"))
 
 
-def complete_history(sales: DataFrame) -> DataFrame:
+def complete_history(sales: DataFrame, share_keys: bool = False) -> DataFrame:
     """The daily history of complete rows: no column is ever null."""
-    return daily_history(complete_rows(sales))
+    return daily_history(complete_rows(sales), share_keys)
 
 
 def monthly_history(sales: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ DAILY_HISTORY_TS_SQL = f"SELECT * REPLACE (ds::TIMESTAMP AS ds) FROM ({DAILY_HIS
 
 def daily_history_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily history with UTC timestamps and without incomplete records."""
-    return history.with_timestamps(history.complete_history(Inputs(spark, data_dir).sales))
+    days = history.complete_history(Inputs(spark, data_dir).sales, share_keys=True)
+    return history.with_timestamps(days)
 
 
 DAILY_HISTORY_COMPLETE_SQL = f"FROM ({DAILY_HISTORY_TS_SQL}) WHERE COLUMNS(*) IS NOT NULL"

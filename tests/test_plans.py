@@ -10,6 +10,7 @@ from tests.support import assert_same_rows
 
 SHUFFLES = {
     histories.daily_history: 1,
+    histories.daily_history_complete: 1,
     histories.wide_history: 1,
     histories.rolling_demand: 2,
     histories.fill_history_gaps: 2,
@@ -62,6 +63,12 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "yhat_upper" not in plan_of(reporting.forecast_revisions)
 
 
+def test_the_complete_history_is_shuffled_many_sums_to_a_row(plan_of):
+    steps = plan_of(histories.daily_history_complete, "formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*)", steps)
+    assert shuffled.count("sum#") == 16
+
+
 def test_coverage_gathers_counts_by_series_and_no_daily_sums(plan_of):
     steps = plan_of(diagnostics.series_coverage, "formatted")
     by_band, _, by_series = (
